@@ -1,0 +1,66 @@
+"""Numeric expressions shared by labels, scores and reports."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Scores are ranked at this many decimals, so the order of a floating-point sum breaks no tie.
+RANKING_DECIMALS = 9
+MIN_CORRELATION_PAIRS = 3
+
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def is_finite(value: Column) -> Column:
+    """Whether a double is neither NaN nor infinite, as a range that Parquet scans can apply."""
+    return value.between(-sys.float_info.max, sys.float_info.max)
+
+
+def direction(value: Column) -> Column:
+    """1 (up) above zero, else 0 (down); null stays null."""
+    return (value > 0).cast("int")
+
+
+def clip(value: Column, bound: float) -> Column:
+    """Limit a value to ``[-bound, bound]``; null stays null."""
+    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
+
+
+def for_ranking(score: Column) -> Column:
+    """A score at the precision at which scores are compared."""
+    return F.round(score, RANKING_DECIMALS)
+
+
+def parse_integer(text: Column) -> Column:
+    """The value of a text that is exactly a 64-bit integer, else null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+
+def parse_decimal(text: Column) -> Column:
+    """The value of a text that is exactly a finite decimal number, else null."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+
+
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """Aggregate: the sum of a count over the rows that meet a condition, 0 if none does."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether a group holds two different values."""
+    return F.min(value) < F.max(value)
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: the correlation of complete pairs; null with under three or a constant side."""
+    complete = x.isNotNull() & y.isNotNull()
+    x, y = F.when(complete, x), F.when(complete, y)
+    defined = (F.count(x) >= MIN_CORRELATION_PAIRS) & varies(x) & varies(y)
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(defined, clip(correlation, 1.0))

@@ -1,0 +1,131 @@
+"""Joins of a large, possibly skewed table with a table that may or may not be small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from textsignal.sources.storage import checkpoint
+
+BROADCAST_SETTING = "spark.textsignal.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Share of the large side that is counted to find its hot keys. Only balance depends on it.
+HOT_KEY_SAMPLE = 0.02
+
+_SLOT_BYTES = 8
+
+
+class Lookup:
+    """The looked-up side of a join: a vocabulary, a set of thread ids, a table of prices.
+
+    It is computed once and measured. If it is within the broadcast limit, the other
+    side is not shuffled at all. Otherwise the join shuffles, and each hot key of the other side
+    is spread over as many tasks as its share of the rows calls for.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        self.rows = checkpoint(rows)
+        row_bytes = _fields_bytes([(F.col(field.name), field.dataType) for field in rows.schema])
+        self.size, total_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = (total_bytes or 0) <= broadcast_limit(rows.sparkSession)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """``facts.join(self.rows, self.on, how)``, for inner, left, left_semi and left_anti."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.on, how)
+        return _salted_join(facts, self.rows, self.on, how)
+
+    def join_occurrences(self, tokens: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for rows that repeat a lot; each result row stands for ``occurrences`` of them.
+
+        Equal rows are counted first only when they would otherwise be shuffled one by one.
+        """
+        if self.is_small:
+            counted = tokens.withColumn("occurrences", F.lit(1).cast("bigint"))
+        else:
+            counted = tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences"))
+        return self.join(counted, how)
+
+
+def lookup_join(
+    facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a ``Lookup`` that is needed only once."""
+    return Lookup(rows, on).join(facts, how)
+
+
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each row the columns of its group's summary row; rows without one drop out.
+
+    Without ``by`` the summary has at most one row and becomes a scalar subquery.
+    """
+    if by:
+        return lookup_join(rows, summary, by)
+    attached = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
+    return attached.where(F.col("_summary").isNotNull()).select(*rows.columns, "_summary.*")
+
+
+def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group without a window, which would gather it in one task."""
+    if by:
+        rows = checkpoint(rows)
+    summary = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+    return attach(rows, summary, by)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes a ``Lookup`` broadcasts; negative if the session has broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that fill over half a shuffle partition, with the ``_salts`` each one needs.
+
+    Shares add up to one, so there are fewer than two such keys per shuffle partition.
+    """
+    slots = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    shares = with_totals(counts, _sampled=F.sum("count"))
+    salts = F.ceil(F.col("count") * slots / F.col("_sampled")).cast("int")
+    return checkpoint(shares.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))
+
+
+def _salted_join(facts: DataFrame, rows: DataFrame, on: list[str], how: str) -> DataFrame:
+    # Keys are compared as one struct so that a hot null key is found and spread as well.
+    key = F.struct(on)
+    hot = F.broadcast(hot_keys(facts, on).select(key.alias("_hot_key"), "_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # Unlike a random salt, the partition id is the same when a lost task is run again, and
+    # unlike a hash of the row it also separates exact copies.
+    spread = salted(facts, F.spark_partition_id() % salts)
+    copied = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _fields_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column:
+    """The size of a row or struct as Spark holds it in memory."""
+    return sum((_value_bytes(value, kind) for value, kind in fields), F.lit(_SLOT_BYTES))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + slot + slot
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, F.lit(0)) + slot
+    if isinstance(kind, StructType):
+        return _fields_bytes([(value[field.name], field.dataType) for field in kind]) + slot
+    return slot

@@ -1,0 +1,57 @@
+"""Operations that depend on row order, without sending a table or a hot key through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from textsignal.sources.storage import checkpoint
+
+
+def latest(rows: DataFrame, keys: Sequence[str], time: str = "fetched_at") -> DataFrame:
+    """Each key's row with the greatest ``time``. Rows are reduced before they are shuffled."""
+    values = F.struct([name for name in rows.columns if name not in keys])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, time).alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group with their ``place`` from 1.
+
+    Spark applies the limit before the shuffle too, so each task sends ``k`` rows per group.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique number that rises with ``order``, with gaps."""
+    return checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_sum_before(
+    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows of the table, under a total ``order``.
+
+    The table is cut into ranges. Each range sums its own rows and starts from the total of the
+    ranges before it.
+    """
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = (Window.unboundedPreceding, -1)
+    # There is one total per shuffle partition, whatever the size of the table.
+    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total"))
+    start = F.sum("_total").over(Window.orderBy("_range").rowsBetween(*earlier))
+    starts = F.broadcast(totals.select("_range", start.alias("_start")))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(*earlier))
+    before = F.coalesce("_start", F.lit(0)) + F.coalesce(within, F.lit(0))
+    return ranges.join(starts, "_range").select(*rows.columns, before.alias(name))
+
+
+def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 0 without gaps, under a total ``order``."""
+    return with_sum_before(rows, order, F.lit(1), name)

@@ -1,0 +1,93 @@
+"""Shared storage for intermediate results, so that losing an executor loses no work."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="textsignal-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """Where a job writes: the requested folder, or else a new one in shared storage."""
+    return requested.rstrip("/") if requested else _unused_folder(spark, "output")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in shared storage that is removed when the application ends."""
+    folder = _unused_folder(spark, "scratch")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a large intermediate result once, as Parquet, so later steps prune its columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a result once into a reliable checkpoint, keeping its partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while several actions read them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes of a file, or None for a folder."""
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the subfolders in which a Spark write has completed."""
+    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/textsignal-{purpose}-{uuid.uuid4().hex}"
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path of a location, as Spark's own readers resolve them."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,183 @@
+"""Parquet tables that jobs can replace, append to and upsert into, safely and repeatably.
+
+Every write goes to a new numbered subfolder and counts only once Spark has marked it complete.
+Readers therefore never see half a write, a stopped run leaves the table as it was, and nothing
+is ever overwritten or deleted. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from textsignal.sources.storage import checkpoint, finished_writes, output_folder
+
+BatchId = int | str
+
+_FULL = "full"
+_BATCH = "batch"
+_VERSION = "_version"
+
+
+class _Write(NamedTuple):
+    number: int
+    kind: str
+    batch: str
+    folder: str
+
+
+class Table:
+    """A table made of its last full write and the batches appended since.
+
+    ``merge`` reduces those rows to the table's content, for example by summing counts per key.
+    It must accept its own output, so that ``compact`` can store that in place of the batches.
+    A batch thus costs its own size to write, however large the table has grown.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge = merge
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._writes())
+
+    def has(self, batch: BatchId) -> bool:
+        """Whether a batch has been appended already."""
+        return bool(self._batch_folders(batch))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        current: list[str] = []
+        for write in self._writes():
+            current = [write.folder] if write.kind == _FULL else [*current, write.folder]
+        return current
+
+    def read(self) -> DataFrame:
+        """The current content. Later writes do not change the returned DataFrame."""
+        return self._merged(self._stored_rows())
+
+    def read_batch(self, batch: BatchId) -> DataFrame:
+        """The rows that one batch appended."""
+        return self._scan(self._batch_folders(batch))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content, and return them as stored."""
+        folder = self.replacement_folder()
+        self._write(rows, folder)
+        return self._scan([folder])
+
+    def replacement_folder(self) -> str:
+        """A new folder that replaces the content as soon as a Spark write completes in it."""
+        return self._next_folder(_FULL, "all")
+
+    def ensure(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored content if an earlier run finished it; otherwise build and store it."""
+        return self.read() if self.exists() else self.replace(build())
+
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
+        """Add a batch, unless one with this id has been added before."""
+        if not self.has(batch):
+            self._write(rows, self._next_folder(_BATCH, batch))
+
+    def compact(self) -> None:
+        """Fold the appended batches into one full write, which keeps reads short."""
+        self._write(self._merged(self._stored_rows()), self.replacement_folder())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows) if self._merge else rows
+
+    def _stored_rows(self) -> DataFrame:
+        if folders := self.folders():
+            return self._scan(folders)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self.spark.range(1).select(nulls).limit(0)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+        self._schema = rows.schema
+
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for name in finished_writes(self.spark, self.path):
+            number, _, kind, batch = name.split("-", 3)
+            writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
+        return writes
+
+    def _batch_folders(self, batch: BatchId) -> list[str]:
+        wanted = (_BATCH, str(batch))
+        return [write.folder for write in self._writes() if (write.kind, write.batch) == wanted]
+
+    def _next_number(self) -> int:
+        return max((write.number for write in self._writes()), default=0) + 1
+
+    def _next_folder(self, kind: str, batch: BatchId) -> str:
+        attempt = uuid.uuid4().hex[:8]
+        return f"{self.path}/{self._next_number():08d}-{attempt}-{kind}-{quote(str(batch), '')}"
+
+
+class KeyedTable(Table):
+    """A table with one row per key, in which a later batch's row replaces an earlier one's."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+        super().__init__(spark, path, f"{schema}, {_VERSION} int", self._newest_rows)
+        self.keys = list(keys)
+        self._columns = StructType.fromDDL(schema).fieldNames()
+
+    def upsert(self, rows: DataFrame, batch: BatchId) -> None:
+        """Insert new keys and update known ones, unless this batch has been applied before."""
+        self.append(rows, batch)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that equal it in its key columns."""
+        rows = self._stored_rows()
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return self._merged(rows).select(self._columns)
+
+    def plus(self, increments: DataFrame, counters: Sequence[str]) -> DataFrame:
+        """``keys..., counters...`` for the keys of ``increments``, added to the stored values."""
+        increments = checkpoint(increments.select(*self.keys, *counters))
+        stored = self.read(matching=increments.select(self.keys)).select(increments.columns)
+        sums = [F.sum(name).alias(name) for name in counters]
+        return stored.union(increments).groupBy(self.keys).agg(*sums)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        version = F.lit(self._next_number()).alias(_VERSION)
+        super()._write(rows.select(*self._columns, version), folder)
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        values = F.struct([name for name in self._columns if name not in self.keys])
+        newest = rows.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("newest"))
+        return newest.select(*self.keys, "newest.*")
+
+
+def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Store a job's result as the table ``name``, replacing an earlier run's, and return it."""
+    spark = rows.sparkSession
+    return Table(spark, f"{output_folder(spark, output_dir)}/{name}").replace(rows)
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """Load a result that an earlier run stored with ``publish``."""
+    return Table(spark, f"{output_dir}/{name}").read()
