@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that make up a token after lower-casing. Terms also keep the underscore.
-WORD_CHARACTERS = "0-9a-z"
-TERM_CHARACTERS = "0-9a-z_"
+# Words are runs of ASCII letters and digits, and terms may also hold underscores. Java matches
+# these named classes faster than the same characters spelled out in brackets.
+WORD_CHARACTER = r"\p{Alnum}"
+WORD_BREAK = r"\P{Alnum}"
+TERM_CHARACTER = r"\w"
 SENTENCE_ENDS = ".!?\n"
 
 # ASCII punctuation in classifier documents: two marks become spaces and the others are deleted.
@@ -28,7 +30,7 @@ class WordList:
     """
 
     def __init__(self, entries: Iterable[str]):
-        token = re.compile(f"[{TERM_CHARACTERS}]+")
+        token = re.compile(f"{TERM_CHARACTER}+", re.ASCII)
         self.words = frozenset(filter(token.fullmatch, map(str.lower, entries)))
         # One SQL fragment becomes a hash set in the plan; ``isin`` would cost a JVM call per word.
         literals = ", ".join(f"'{word}'" for word in sorted(self.words))
@@ -46,17 +48,17 @@ class WordList:
 
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased."""
-    return _matches(text, f"[{WORD_CHARACTERS}]+")
+    return _matches(text, f"{WORD_CHARACTER}+")
 
 
 def terms(text: Column | str, stop_words: WordList) -> Column:
     """The runs of ASCII letters, digits and underscores, lower-cased, less the stop words."""
-    return stop_words.remove_from(_matches(text, f"[{TERM_CHARACTERS}]+"))
+    return stop_words.remove_from(_matches(text, f"{TERM_CHARACTER}+"))
 
 
 def sentence_terms(text: Column | str, stop_words: WordList) -> Column:
     """Like ``terms``, with a null wherever a sentence ends. This is the input of ``ngrams``."""
-    tokens = stop_words.remove_from(_matches(text, f"[{TERM_CHARACTERS}]+|[{SENTENCE_ENDS}]"))
+    tokens = stop_words.remove_from(_matches(text, f"{TERM_CHARACTER}+|[{SENTENCE_ENDS}]"))
     return F.transform(tokens, lambda token: F.when(~token.isin(*SENTENCE_ENDS), token))
 
 
@@ -71,8 +73,9 @@ def ngrams(tokens: Column | str, n: int) -> Column:
 
 def strip_punctuation(text: Column | str) -> Column:
     """Remove ASCII punctuation as classifier documents do: ``don't a-b c!d`` is ``dont ab c d``."""
-    spaced = F.regexp_replace(text, f"[{re.escape(SPACED_PUNCTUATION)}]", " ")
-    return F.regexp_replace(spaced, f"[{re.escape(DELETED_PUNCTUATION)}]", "")
+    for mark in SPACED_PUNCTUATION:
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return F.regexp_replace(text, f"[{re.escape(DELETED_PUNCTUATION)}]", "")
 
 
 def mentions_any(text: Column | str, keywords: Iterable[str]) -> Column:

@@ -54,8 +54,8 @@ def predict_by_all_approaches(tokens: DataFrame, bag: BagOfWords) -> DataFrame:
         return calls.fillna({"prediction": 0})
 
     def nearest_day() -> DataFrame:
-        members, labels = nearest_days.fit_day_sets(tokens, by), bag.documents.drop("split")
-        calls = nearest_days.predict_nearest(members, labels, by, keep_ties=False)
+        sets, labels = nearest_days.fit_day_sets(tokens, by), bag.documents.drop("split")
+        calls = nearest_days.predict_nearest(sets, labels, by, keep_ties=False)
         return for_test_days("nearest_day", calls.withColumnRenamed("test_day", "day"))
 
     def classifiers() -> DataFrame:

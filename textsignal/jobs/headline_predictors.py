@@ -13,7 +13,7 @@ from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_to
 from textsignal.operators.metrics import accuracy_measures
 from textsignal.session import concurrently
 from textsignal.sources.headline_files import load_headline_files
-from textsignal.sources.storage import materialize
+from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import publish
 
 
@@ -61,8 +61,8 @@ def run_nearest_day(
     texts = headline_texts(load_headline_files(spark, input_dir, output_dir), cut, repeat_first)
     tokens = headline_tokens(texts)
     vocabulary = nearest_days.vocabulary_lookup(nearest_days.up_day_vocabulary(tokens))
-    members = materialize(nearest_days.day_sets(tokens, vocabulary, by))
-    pairs = nearest_days.predict_nearest(members, nearest_days.day_labels(texts, by), by, keep_ties)
+    sets = checkpoint(nearest_days.day_sets(tokens, vocabulary, by))
+    pairs = nearest_days.predict_nearest(sets, nearest_days.day_labels(texts, by), by, keep_ties)
     vocabulary_words = F.lit(vocabulary.size).cast("bigint").alias("vocabulary_words")
     return publish(pairs, output_dir, "nearest_days").agg(
         vocabulary_words, *nearest_days.pair_accuracy_measures(by)

@@ -1,82 +1,116 @@
-"""Spark ML classifiers over bag-of-words vectors."""
+"""Logistic regression, a random forest, a decision tree and a linear SVC on term vectors."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property, partial
+from itertools import product
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark import SparkContext
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
-    RandomForestClassifier,
+    LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions.splits import TEST_FOLD, held_out_fold, is_train
 from textsignal.operators.bag_of_words import BagOfWords, term_indices
+from textsignal.operators.trees import Forest, Sample, grow_trees
+from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 
-SEED = 17
-# Non-zero vector entries per partition of the training set.
-PARTITION_ENTRIES = 100_000
+# Non-zero vector entries per partition of a linear model's training set.
+PARTITION_ENTRIES = 500_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class Classifier:
-    """A Spark ML estimator with its fixed ``settings`` and the one ``parameter`` that is tuned.
+class Model(Protocol):
+    """A fitted classifier."""
 
-    The first of the ``candidates`` is the parameter's default. ``outputs`` name what a model
-    reports about a document besides its prediction.
-    """
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """Add the 0/1 ``prediction`` and the classifier's other outputs to rows of ``features``."""
+
+    def weights(self) -> dict[int, float]:
+        """The weight of each feature that the model uses."""
+
+
+class Trial(NamedTuple):
+    """A value of the tuned parameter, fitted on the training documents outside one fold."""
+
+    value: float
+    held_out: int
+
+
+@dataclass(frozen=True)
+class LinearClassifier:
+    """A Spark ML linear model, tuned by its penalty. The first candidate is the default."""
 
     name: str
-    estimator: Callable[..., Estimator]
-    settings: Mapping[str, Any]
-    parameter: str
+    estimator: Callable[..., LogisticRegression | LinearSVC]
     candidates: tuple[float, ...]
     outputs: tuple[str, ...]
+    parameter: str = "reg_param"
+
+    def fit(self, features: FeatureSet, trials: Sequence[Trial]) -> list[Model]:
+        """One model per trial, fitted side by side."""
+        documents = features.ordered_training
+
+        def fit_one(trial: Trial) -> Model:
+            estimator = self.estimator(regParam=trial.value)
+            return _LinearModel(estimator.fit(documents.where(F.col("fold") != trial.held_out)))
+
+        return concurrently(documents.sparkSession, [partial(fit_one, trial) for trial in trials])
+
+
+@dataclass(frozen=True)
+class TreeClassifier:
+    """A single tree or a random forest, tuned by its depth. The first candidate is the default."""
+
+    name: str
+    trees: int
+    candidates: tuple[int, ...]
+    outputs: tuple[str, ...]
+    parameter: str = "max_depth"
+
+    def fit(self, features: FeatureSet, trials: Sequence[Trial]) -> list[Model]:
+        """One model per trial. All are grown together; a shallower one is the top of a deeper."""
+        seeds = range(self.trees) if self.trees > 1 else [None]
+        folds = sorted({trial.held_out for trial in trials})
+        samples = [Sample(fold, seed) for fold in folds for seed in seeds]
+        deepest = int(max(trial.value for trial in trials))
+        grown = grow_trees(features.training, features.keys, samples, deepest, features.size)
+        trees = dict(zip(samples, grown))
+        return [
+            Forest([trees[Sample(fold, seed)] for seed in seeds], int(depth))
+            for depth, fold in trials
+        ]
 
 
-LOGISTIC_REGRESSION = Classifier(
+Classifier = LinearClassifier | TreeClassifier
+
+LOGISTIC_REGRESSION = LinearClassifier(
     "logistic_regression",
-    LogisticRegression,
-    settings={"maxIter": 10, "elasticNetParam": 0.8},
-    parameter="regParam",
+    partial(LogisticRegression, maxIter=10, elasticNetParam=0.8),
     candidates=(0.3, 0.1, 0.03),
     outputs=("probability",),
 )
-RANDOM_FOREST = Classifier(
-    "random_forest",
-    RandomForestClassifier,
-    settings={"numTrees": 10, "seed": SEED},
-    parameter="maxDepth",
-    candidates=(5, 3, 2),
-    outputs=("probability",),
+RANDOM_FOREST = TreeClassifier(
+    "random_forest", trees=10, candidates=(5, 4, 3), outputs=("probability",)
 )
-DECISION_TREE = Classifier(
-    "decision_tree",
-    DecisionTreeClassifier,
-    settings={"seed": SEED, "leafCol": "leaf"},
-    parameter="maxDepth",
-    candidates=(3, 2, 4),
-    outputs=("leaf", "probability"),
+DECISION_TREE = TreeClassifier(
+    "decision_tree", trees=1, candidates=(3, 2, 4), outputs=("leaf", "probability")
 )
-LINEAR_SVC = Classifier(
-    "linear_svc",
-    LinearSVC,
-    settings={"maxIter": 10},
-    parameter="regParam",
-    candidates=(0.1, 1.0, 10.0),
-    outputs=("margin",),
+LINEAR_SVC = LinearClassifier(
+    "linear_svc", partial(LinearSVC, maxIter=10), candidates=(0.1, 1.0, 10.0), outputs=("margin",)
 )
 CLASSIFIERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, DECISION_TREE, LINEAR_SVC)
 
@@ -84,85 +118,108 @@ CLASSIFIERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, DECISION_TREE, LINEAR_SVC)
 class FeatureSet:
     """The vectors of a bag of daily documents, prepared once for any number of fits.
 
-    Spark ML holds a weight or a list of splits per feature in one process. ``max_features`` keeps
-    only that many of the most frequent terms, for vocabularies too large for that.
+    Spark ML keeps a linear model's coefficients in one process. For a vocabulary too large for
+    that, ``max_features`` keeps only so many of the most frequent terms.
     """
 
     def __init__(self, bag: BagOfWords, max_features: int | None = None):
-        self.keys = bag.keys
         vocabulary = bag.vocabulary()
         if max_features is not None:
             vocabulary = vocabulary.where(F.col("term_index") < max_features)
+        self.keys = bag.keys
         self.indices = term_indices(vocabulary)
-        self.vectors = checkpoint(bag.vectors(self.indices).withColumn("fold", held_out_fold("day")))
-
-        training = self.vectors.where(is_train()).withMetadata("label", _BINARY_LABEL)
+        self.size = self.indices.size
+        self.vectors = checkpoint(
+            bag.vectors(self.indices).withColumn("fold", held_out_fold("day"))
+        )
+        self.training = self.vectors.where(is_train())
         entries = F.sum(F.array_size(F.unwrap_udt("features")["indices"])).alias("entries")
-        self._classes = training.groupBy("fold", "label").agg(entries).collect()
-        # Bootstrap samples and the order of sums follow the layout of the rows. Deriving it from
-        # the training documents alone makes every model independent of how the input was stored.
+        self._classes = self.training.groupBy("fold", "label").agg(entries).collect()
+
+    @cached_property
+    def ordered_training(self) -> DataFrame:
+        """The training vectors in a layout that depends on them alone.
+
+        An optimiser's sums follow the order of the rows, so this makes its result repeatable.
+        """
         partitions = math.ceil(sum(row.entries for row in self._classes) / PARTITION_ENTRIES)
-        laid_out = training.repartition(max(partitions, 1), *self.keys)
-        self._training = checkpoint(laid_out.sortWithinPartitions(*self.keys))
+        labelled = self.training.withMetadata("label", _BINARY_LABEL)
+        laid_out = labelled.repartition(max(partitions, 1), *self.keys)
+        return checkpoint(laid_out.sortWithinPartitions(*self.keys))
 
     def can_train(self, held_out: int = TEST_FOLD) -> bool:
         """Whether there are features, and both labels outside the ``held_out`` fold."""
-        return self.indices.size > 0 and self._labels(held_out) == {0, 1}
+        return self.size > 0 and self._labels(held_out) == {0, 1}
 
     def fit(
-        self, classifier: Classifier, value: float | None = None, held_out: int = TEST_FOLD
-    ) -> Model:
-        """Fit on the training documents outside ``held_out``, the tuned parameter at ``value``."""
-        tuned = {classifier.parameter: classifier.candidates[0] if value is None else value}
-        estimator = classifier.estimator(**classifier.settings, **tuned)
-        return estimator.fit(self._training.where(F.col("fold") != held_out))
+        self, classifier: Classifier, values: Sequence[float], folds: Sequence[int]
+    ) -> dict[Trial, Model]:
+        """A model for each parameter value and held-out fold.
+
+        If the other folds hold just one label, the model predicts that. If training as a whole
+        allows no model, it predicts 0.
+        """
+        trials = [Trial(*pair) for pair in product(values, folds)]
+        models: dict[Trial, Model] = {
+            trial: _ConstantModel(int(self.can_train() and self._labels(trial.held_out) == {1}))
+            for trial in trials
+        }
+        if feasible := [trial for trial in trials if self.can_train(trial.held_out)]:
+            models.update(zip(feasible, classifier.fit(self, feasible)))
+        return models
+
+    def fit_default(self, classifier: Classifier) -> Model:
+        """The model of all training documents under the default settings."""
+        (model,) = self.fit(classifier, classifier.candidates[:1], [TEST_FOLD]).values()
+        return model
 
     def predict_all(self, classifier: Classifier) -> DataFrame:
         """``keys..., split, label, outputs..., prediction``; no rows unless ``can_train``."""
-        if self.can_train():
-            scored = self.fit(classifier).transform(self.vectors)
-        else:
-            vector, number = F.col("features"), F.lit(0)
-            scored = self.vectors.limit(0).withColumns(
-                {"probability": vector, "rawPrediction": vector, "leaf": number, "prediction": number}
-            )
-        outputs = [_output(name) for name in (*classifier.outputs, "prediction")]
-        return scored.select(*self.keys, "split", "label", *outputs)
-
-    def predict_held_out(
-        self, classifier: Classifier, value: float | None = None, held_out: int = TEST_FOLD
-    ) -> DataFrame:
-        """``keys..., label, fold, prediction`` for one fold, from a model that has not seen it.
-
-        If the other folds hold just one label, that is the prediction; if training as a whole
-        allows no model, it is 0.
-        """
-        documents = self.vectors.where(F.col("fold") == held_out)
-        if self.can_train(held_out):
-            scored = self.fit(classifier, value, held_out).transform(documents)
-        else:
-            constant = max(self._labels(held_out), default=0) if self.can_train() else 0
-            scored = documents.withColumn("prediction", F.lit(constant))
-        return scored.select(*self.keys, "label", "fold", _output("prediction"))
+        scored = self.fit_default(classifier).transform(self.vectors)
+        outputs = scored.select(*self.keys, "split", "label", *classifier.outputs, "prediction")
+        return outputs if self.can_train() else outputs.limit(0)
 
     def term_weights(self, classifier: Classifier) -> DataFrame:
-        """``term, weight`` of the terms a model uses: coefficients, or a tree model's importances."""
-        weights = pa.table({"term_index": pa.array([], "int64"), "weight": pa.array([], "double")})
-        if self.can_train():
-            model = self.fit(classifier)
-            is_linear = hasattr(model, "coefficients")
-            values = (model.coefficients if is_linear else model.featureImportances).toArray()
-            used = values.nonzero()[0]
-            weights = pa.table({"term_index": used, "weight": values[used]})
-        table = self.vectors.sparkSession.createDataFrame(weights)
-        return self.indices.rows.join(table, "term_index").select("term", "weight")
+        """``term, weight`` of the terms that the default model uses."""
+        weights = self.fit_default(classifier).weights()
+        columns = [pa.array(weights.keys(), "int64"), pa.array(weights.values(), "double")]
+        used = self.vectors.sparkSession.createDataFrame(pa.table(columns, ["term_index", "weight"]))
+        return self.indices.rows.join(used, "term_index").select("term", "weight")
 
     def _labels(self, held_out: int) -> set[int]:
         return {row.label for row in self._classes if row.fold != held_out}
 
 
-def _output(name: str) -> Column:
-    """A plain column from Spark ML's output, whose vectors hold one value per class."""
-    vector = {"probability": "probability", "margin": "rawPrediction"}.get(name)
-    value = vector_to_array(F.col(vector))[1] if vector else F.col(name).cast("int")
-    return value.alias(name)
+class _LinearModel:
+    def __init__(self, model: LogisticRegressionModel | LinearSVCModel):
+        # The training summary holds the session. It would be sent with every scoring task, and
+        # cannot be serialised at all once the session has observed any metrics.
+        model._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
+        self._model = model
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        margin = vector_to_array(F.col("rawPrediction"))[1]
+        return self._model.transform(documents).withColumns(
+            {
+                "margin": margin,
+                "probability": 1 / (1 + F.exp(-margin)),
+                "prediction": F.col("prediction").cast("int"),
+            }
+        )
+
+    def weights(self) -> dict[int, float]:
+        coefficients = self._model.coefficients.toArray()
+        used = coefficients.nonzero()[0]
+        return dict(zip(used.tolist(), coefficients[used].tolist()))
+
+
+class _ConstantModel(NamedTuple):
+    label: int
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        outputs = {"leaf": 1, "probability": float(self.label), "margin": 2.0 * self.label - 1}
+        outputs["prediction"] = self.label
+        return documents.withColumns({name: F.lit(value) for name, value in outputs.items()})
+
+    def weights(self) -> dict[int, float]:
+        return {}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions.splits import split_by_cycle
-from textsignal.functions.text import WORD_CHARACTERS, WordList, strip_punctuation, words
+from textsignal.functions.text import WORD_BREAK, WORD_CHARACTER, WordList, strip_punctuation, words
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.ordering import with_position
 
@@ -22,7 +22,6 @@ DOCUMENT_KEYS = ("day", "sp500")
 RUN_BITS = (20, 40)
 
 _DOCUMENT = (*DOCUMENT_KEYS, "label")
-_BREAK = f"[^{WORD_CHARACTERS}]"
 
 
 def with_unique_order(posts: DataFrame) -> DataFrame:
@@ -91,9 +90,10 @@ def _in_order(separator: str = "") -> Column:
 
 def _inner_words() -> Column:
     """The words of ``text`` that touch neither of its ends."""
-    return F.regexp_extract_all("text", F.lit(rf"{_BREAK}([{WORD_CHARACTERS}]++)(?!\z)"))
+    return F.regexp_extract_all("text", F.lit(rf"{WORD_BREAK}({WORD_CHARACTER}++)(?!\z)"))
 
 
 def _outer_fragments(pieces: DataFrame) -> DataFrame:
     """Replace everything from the first word break of ``text`` to its last with one space."""
-    return pieces.withColumn("text", F.regexp_replace("text", f"(?s){_BREAK}(.*{_BREAK})?", " "))
+    middle = f"(?s){WORD_BREAK}(.*{WORD_BREAK})?"
+    return pieces.withColumn("text", F.regexp_replace("text", middle, " "))

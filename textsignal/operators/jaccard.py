@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,10 +36,11 @@ _MATCHES = "test_day date, train_day date, shared_words bigint, union_words bigi
 _Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def most_similar(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def most_similar(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each test day, every training day of its group tied for the highest similarity.
 
-    ``members`` has one row per ``by..., day, split, word`` and is read twice. The result has
+    ``sets`` is read twice. Its rows of ``by..., day, split, piece, words`` are disjoint parts of
+    the days' sets, and a word is in the same ``piece`` in all of them. The result has
     ``by..., test_day, train_day, shared_words, union_words, jaccard``.
     """
 
@@ -48,33 +48,33 @@ def most_similar(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return np.nonzero(jaccard == jaccard.max(axis=1, keepdims=True))
 
     rank = F.rank().over(Window.partitionBy(*by, "test_day").orderBy(F.desc("jaccard")))
-    return _compare(members, by, row_maxima).withColumn("rank", rank).where("rank = 1").drop("rank")
+    return _compare(sets, by, row_maxima).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
-def k_most_similar(members: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def k_most_similar(sets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Like ``most_similar``, for the ``k`` best training days; the earlier day wins a tie."""
 
     def row_leaders(jaccard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         columns = np.argsort(-jaccard, axis=1, kind="stable")[:, :k]
         return np.indices(columns.shape)[0].ravel(), columns.ravel()
 
-    leaders = _compare(members, by, row_leaders)
+    leaders = _compare(sets, by, row_leaders)
     order = [F.desc("jaccard"), "train_day"]
     return top_per_group(leaders, [*by, "test_day"], order, k).drop("place")
 
 
-def similarity_matrix(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def similarity_matrix(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like ``most_similar``, but every cell of every tile: test days times training days rows."""
 
     def all_cells(jaccard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, columns = np.indices(jaccard.shape)
         return rows.ravel(), columns.ravel()
 
-    return _compare(members, by, all_cells)
+    return _compare(sets, by, all_cells)
 
 
-def _compare(members: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
-    tiled = _assign_tiles(members, by)
+def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
+    tiled = _assign_tiles(sets, by)
     tile = [*by, *_TILE]
 
     def multiply(shard: pa.Table) -> pa.Table:
@@ -95,22 +95,23 @@ def _compare(members: DataFrame, by: Sequence[str], choose: _Choice) -> DataFram
     return overlaps.groupBy(tile).applyInArrow(finish, schema(by, _MATCHES))
 
 
-def _assign_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Send each member to its block's tiles: one for every block of the other side."""
+def _assign_tiles(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Send each piece to its block's tiles: one for every block of the other side."""
     number = F.unix_date("day")
-    placed = members.select(
+    placed = sets.select(
         *by,
         is_test().alias("is_test"),
         F.floor(number / BLOCK_DAYS).cast("int").alias("block"),
         F.pmod(number, BLOCK_DAYS).alias("offset"),
-        "word",
+        "piece",
+        "words",
     )
     tests, block = F.col("is_test"), F.col("block")
-    blocks = placed.groupBy(*by, "is_test", "block").count()
+    blocks = placed.groupBy(*by, "is_test", "block").agg(F.sum(F.array_size("words")).alias("n"))
     layout = blocks.groupBy(*by).agg(
         F.collect_list(F.when(tests, block)).alias("test_blocks"),
         F.collect_list(F.when(~tests, block)).alias("train_blocks"),
-        F.ceil(2 * F.max("count") / SHARD_MEMBERS).alias("shards"),
+        F.ceil(2 * F.max("n") / SHARD_MEMBERS).alias("shards"),
     )
     opposite = F.when(tests, F.col("train_blocks")).otherwise(F.col("test_blocks"))
     copies = attach(placed, layout, by).withColumn("other", F.explode(opposite))
@@ -118,22 +119,24 @@ def _assign_tiles(members: DataFrame, by: Sequence[str]) -> DataFrame:
         *by,
         F.when(tests, block).otherwise(F.col("other")).alias("test_block"),
         F.when(tests, F.col("other")).otherwise(block).alias("train_block"),
-        F.pmod(F.xxhash64("word"), "shards").alias("shard"),
+        F.pmod("piece", "shards").alias("shard"),
         "is_test",
         "offset",
-        "word",
+        "words",
     )
 
 
 def _overlaps(shard: pa.Table) -> dict[str, pa.Array]:
     """One row with a shard's days, their set sizes and the words that each two of them share."""
-    word = pc.dictionary_encode(shard["word"].combine_chunks()).indices.to_numpy()
-    by_word = np.argsort(word)
-    word = word[by_word]
     # Training days take the matrix's first rows and test days the rest.
-    slot = (shard["offset"].to_numpy() + BLOCK_DAYS * shard["is_test"].to_numpy())[by_word]
-    days, row, sizes = np.unique(slot, return_inverse=True, return_counts=True)
+    slots = shard["offset"].to_numpy() + BLOCK_DAYS * shard["is_test"].to_numpy()
+    days, piece_rows = np.unique(slots, return_inverse=True)
     trained = np.searchsorted(days, BLOCK_DAYS)
+    pieces = shard["words"].combine_chunks()
+    word = pieces.flatten().dictionary_encode().indices.to_numpy()
+    by_word = np.argsort(word)
+    word, row = word[by_word], piece_rows[pieces.value_parent_indices().to_numpy()[by_word]]
+    sizes = np.bincount(row, minlength=len(days))
 
     shared = np.zeros((len(days) - trained, trained), np.int32)
     for first in range(0, word[-1] + 1, _MATRIX_WORDS):

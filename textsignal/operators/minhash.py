@@ -1,4 +1,4 @@
-"""MinHash: signatures that estimate Jaccard similarity, and locality-sensitive search with them."""
+"""MinHash: signatures that estimate Jaccard similarity, and locality-sensitive search."""
 
 from __future__ import annotations
 
@@ -10,25 +10,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType
 
-from textsignal.functions.splits import is_train
+from textsignal.functions.splits import TEST, TRAIN, is_train
 from textsignal.operators.joins import lookup_join
 from textsignal.operators.ordering import top_per_group
-from textsignal.operators.similarity_join import WordSets, may_reach, similarity_ceiling
+from textsignal.operators.similarity_join import (
+    DESCRIPTION,
+    collisions,
+    copies_on,
+    may_reach,
+    measure,
+    similarity_ceiling,
+)
+from textsignal.operators.word_sets import WordSets
+from textsignal.sources.storage import checkpoint
 
 SIGNATURE_SIZE = 256
 
 # The chance of missing a pair exactly at the threshold; closer pairs are missed far less often.
-MISS_RATE = 0.005
+MISS_RATE = 0.01
 # Unrelated days still share their common words. Bands are made long enough that a test set meets
-# about ``CHANCE_COLLISIONS`` of them per band, however many training sets there are.
+# at most about ``CHANCE_COLLISIONS`` of them per band, however many training sets there are.
 UNRELATED_SIMILARITY = 0.15
 CHANCE_COLLISIONS = 30
 MIN_BAND_ROWS = 3
-
-# A larger set is hashed in pieces of about this many words, whose minima are then combined.
-PIECE_WORDS = 10_000
+# A test set without a close neighbour gets the best of what it meets in this many bands.
+FALLBACK_BANDS = 3
 
 _SEED = 0
 
@@ -49,90 +57,95 @@ class Banding(NamedTuple):
         return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**rows))), rows)
 
 
-def signatures(words: DataFrame, keys: Sequence[str], size: int = SIGNATURE_SIZE) -> DataFrame:
-    """``keys..., signature``: the ``size`` smallest word hashes of each set (bottom-k MinHash)."""
-    hashes = words.select(*keys, F.xxhash64("word").alias("hash")).distinct()
-    smallest = top_per_group(hashes, keys, ["hash"], size)
-    return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list("hash")).alias("signature"))
+def signatures(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., signature`` from ``set_pieces``: each set's smallest hashes (bottom-k MinHash)."""
+    parts = F.flatten(F.collect_list(_smallest("hashes")))
+    signed = pieces.groupBy(*keys).agg(_smallest(parts).alias("signature"))
+    return signed.where(F.array_size("signature") > 0)
 
 
-def estimate_similarity(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+def estimate_similarity(left: Column | str, right: Column | str) -> Column:
     """The Jaccard similarity of two sets, from their ``signatures`` alone.
 
     The smallest hashes of the union are a uniform sample of it; this is the share of that sample
     which both sets hold.
     """
-    sample = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
+    sample = _smallest(F.array_union(left, right))
     in_both = F.array_intersect(sample, F.array_intersect(left, right))
     return F.array_size(in_both) / F.array_size(sample)
 
 
 def band_candidates(sets: WordSets, threshold: float) -> DataFrame:
-    """Collisions that include nearly every pair at or above ``threshold``, and all equal sets."""
-    banding = Banding.for_search(threshold, sets.distinct.where(is_train()).count())
-    band = F.explode(F.sequence(F.lit(0), F.lit(banding.bands - 1)))
-    values = F.slice("minima", F.col("band") * banding.rows + 1, banding.rows)
-    summaries = sets.distinct.drop("content")
-    buckets = (
-        summaries.join(_minima(sets, banding.bands * banding.rows), "set_id")
-        .withColumn("band", band)
-        .select(*summaries.columns, F.xxhash64("band", values).alias("bucket"))
-    )
-    return sets.collisions(buckets)
+    """``collisions`` that include nearly every pair that reaches ``threshold``, and all equal sets.
+
+    They come with the ``test_band`` in which they happened.
+    """
+    training_sets, most_pieces = sets.pieces.agg(F.count_if(is_train()), F.max("pieces")).first()
+    banding = Banding.for_search(threshold, training_sets)
+    minima = _piece_minima(sets.pieces, banding.bands * banding.rows)
+    if most_pieces != 1:
+        minima = _combine_pieces(minima)
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(band, F.slice("minima", band * banding.rows + 1, banding.rows))
+
+    bands = F.sequence(F.lit(0), F.lit(banding.bands - 1))
+    hashed = checkpoint(minima.select(*DESCRIPTION, F.transform(bands, bucket).alias("buckets")))
+    return collisions(hashed.select(*DESCRIPTION, F.posexplode("buckets").alias("band", "bucket")))
 
 
 def approximate_nearest(sets: WordSets, threshold: float) -> DataFrame:
-    """``test, train, jaccard`` for every test set, with nulls if it collides with nothing.
+    """``test_<key>..., train_<key>..., jaccard`` for every test set; nulls if it meets none.
 
     The match is almost surely the nearest set if that one reaches ``threshold``. Otherwise it is
-    the colliding set whose sketch looks closest. ``jaccard`` is always exact.
+    whichever set it met whose sketch looks closest. ``jaccard`` is always exact, and of equal
+    training sets the one with the smallest keys is named.
     """
     # Each promising training set is a group of its own; all others compete for one place.
-    promising = F.when(may_reach(threshold), F.col("train_set_id"))
-    closest = F.min(F.struct(-similarity_ceiling(), "train_set_id", "train_size"))
+    promising = may_reach(threshold)
     shortlist = (
         band_candidates(sets, threshold)
-        .groupBy("test_set_id", "test_size", promising)
-        .agg(closest.alias("closest"))
-        .select("test_set_id", "test_size", "closest.train_set_id", "closest.train_size")
+        .where((F.col("test_band") < FALLBACK_BANDS) | promising)
+        .groupBy("test_set_id", F.when(promising, F.col("train_set_id")))
+        .agg(F.max(F.struct(similarity_ceiling(), "train_set_id")).alias("closest"))
+        .select("test_set_id", "closest.train_set_id")
     )
     order = [F.desc("jaccard"), "train_set_id"]
-    nearest = top_per_group(sets.measure(shortlist), ["test_set_id"], order, 1)
-    return lookup_join(sets.copies("test"), nearest, ["test_set_id"], "left").select(
-        F.col("set_id").alias("test"), F.col("train_set_id").alias("train"), "jaccard"
-    )
+    nearest = checkpoint(top_per_group(measure(sets, shortlist), ["test_set_id"], order, 1))
 
+    test_keys, train_keys = ([f"{split}_{key}" for key in sets.keys] for split in (TEST, TRAIN))
+    first = F.min(F.struct(train_keys)).alias("first")
+    names = copies_on(sets, TRAIN).groupBy("train_set_id").agg(first)
+    named = lookup_join(nearest, names, ["train_set_id"])
+    matched = lookup_join(copies_on(sets, TEST), named, ["test_set_id"], "left")
+    return matched.select(*test_keys, "first.*", "jaccard")
 
-def _minima(sets: WordSets, count: int) -> DataFrame:
-    """``set_id, minima``: each distinct set's smallest word under ``count`` hash functions."""
-    pieces = sets.distinct.select("set_id", F.ceil(F.col("size") / PIECE_WORDS).alias("pieces"))
-    word_hash = F.xxhash64("word")
-    hashes = (
-        lookup_join(sets.members, pieces, ["set_id"])
-        .groupBy("set_id", F.pmod(word_hash, "pieces"))
-        .agg(F.collect_list(word_hash).alias("hashes"))
-        .select("set_id", "hashes")
-    )
-    # Multiplying by an odd number permutes the 64-bit word hashes.
-    multipliers = np.random.default_rng(_SEED).integers(2**63, size=count, dtype=np.uint64) * 2 + 1
 
-    def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _smallest(hashes: Column | str) -> Column:
+    return F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE)
+
+
+def _piece_minima(pieces: DataFrame, count: int) -> DataFrame:
+    """Replace ``hashes`` with ``minima``: their smallest value under ``count`` permutations."""
+    # Multiplying by an odd number, with overflow, permutes the 64-bit hashes.
+    multipliers = np.random.default_rng(_SEED).integers(-(2**63), 2**63, count) | 1
+
+    def minimise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            minima = _smallest_products(batch["hashes"], multipliers)
-            yield pa.record_batch({"set_id": batch["set_id"], "minima": minima})
+            hashes = batch["hashes"].flatten().to_numpy()
+            starts = batch["hashes"].offsets.to_numpy()[:-1]
+            minima = np.column_stack([np.minimum.reduceat(hashes * m, starts) for m in multipliers])
+            offsets = np.arange(0, minima.size + 1, count, dtype=np.int32)
+            lists = pa.ListArray.from_arrays(offsets, minima.ravel())
+            yield batch.drop_columns("hashes").append_column("minima", lists)
+
+    schema = pieces.select(*DESCRIPTION).schema.add("minima", ArrayType(LongType()))
+    return pieces.select(*DESCRIPTION, "hashes").mapInArrow(minimise, schema)
+
+
+def _combine_pieces(minima: DataFrame) -> DataFrame:
+    def smaller(left: Column, right: Column) -> Column:
+        return F.zip_with(left, right, lambda a, b: F.least(a, b))
 
-    schema = StructType([hashes.schema["set_id"], *StructType.fromDDL("minima array<bigint>")])
     parts = F.collect_list("minima")
-    rest = F.slice(parts, 2, F.array_size(parts))
-    combined = F.reduce(rest, parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
-    return hashes.mapInArrow(hash_pieces, schema).groupBy("set_id").agg(combined.alias("minima"))
-
-
-def _smallest_products(pieces: pa.ListArray, multipliers: np.ndarray) -> pa.ListArray:
-    hashes = pieces.flatten().to_numpy()
-    offsets = pieces.offsets.to_numpy()
-    minima = np.empty((len(pieces), len(multipliers)), np.int64)
-    for column, multiplier in enumerate(multipliers.view(np.int64)):
-        minima[:, column] = np.minimum.reduceat(hashes * multiplier, offsets[:-1] - offsets[0])
-    bounds = np.arange(len(pieces) + 1, dtype=np.int32) * len(multipliers)
-    return pa.ListArray.from_arrays(bounds, minima.ravel())
+    return minima.groupBy(*DESCRIPTION).agg(F.reduce(parts, parts[0], smaller).alias("minima"))

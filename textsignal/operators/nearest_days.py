@@ -16,10 +16,11 @@ from textsignal.functions.splits import is_train
 from textsignal.operators.jaccard import k_most_similar, most_similar
 from textsignal.operators.joins import Lookup
 from textsignal.operators.metrics import accuracy_measures
-from textsignal.sources.storage import materialize
+from textsignal.sources.storage import checkpoint
 
 MIN_COUNT = 50
 VOTERS = 5
+PIECE_WORDS = 16_384
 
 
 def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -34,22 +35,33 @@ def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFram
 
 def vocabulary_lookup(vocabulary: DataFrame) -> Lookup:
     """A vocabulary in the form in which ``day_sets`` takes it."""
-    return Lookup(vocabulary.select("word"), ["word"])
+    return Lookup(vocabulary.drop("occurrences"), ["word"])
 
 
 def day_sets(tokens: DataFrame, vocabulary: Lookup, by: Sequence[str] = ()) -> DataFrame:
-    """``by..., day, split, word``: each vocabulary word of a day's labelled rows, once.
+    """``by..., day, split, piece, words``: the distinct vocabulary words of a day's labelled rows.
 
-    A set stays a group of rows, so a day with very many words is spread like any other data.
+    A large vocabulary is cut into pieces by hash, and a set has a row for each piece it touches.
+    That bounds every row, however much text a day has. Any further column of the vocabulary cuts
+    the sets too, and is kept.
     """
-    columns = [*by, "day", "split", "word"]
-    labelled = tokens.where(F.col("label").isNotNull()).select(columns)
-    return vocabulary.join_occurrences(labelled, "left_semi").select(columns).distinct()
+    day = [*by, "day", "split"]
+    labelled = tokens.where(F.col("label").isNotNull()).select(*day, "word")
+    piece = F.pmod(F.hash("word"), 1 + vocabulary.size // PIECE_WORDS).alias("piece")
+    kinds = [name for name in vocabulary.rows.columns if name != "word"]
+    members = vocabulary.join_occurrences(labelled)
+    return members.groupBy(*day, piece, *kinds).agg(F.collect_set("word").alias("words"))
 
 
 def fit_day_sets(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fit the default vocabulary and store the ``day_sets`` under it, ready to be compared."""
-    return materialize(day_sets(tokens, vocabulary_lookup(up_day_vocabulary(tokens)), by))
+    return checkpoint(day_sets(tokens, vocabulary_lookup(up_day_vocabulary(tokens)), by))
+
+
+def merge_sets(sets: DataFrame) -> DataFrame:
+    """Unite ``day_sets`` that were made from different rows of the same days."""
+    united = F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")
+    return sets.groupBy([name for name in sets.columns if name != "words"]).agg(united)
 
 
 def day_labels(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,23 +70,23 @@ def day_labels(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def predict_nearest(
-    members: DataFrame, labels: DataFrame, by: Sequence[str] = (), keep_ties: bool = True
+    sets: DataFrame, labels: DataFrame, by: Sequence[str] = (), keep_ties: bool = True
 ) -> DataFrame:
     """``by..., test_day, train_day, jaccard, prediction, label`` from ``day_sets``.
 
     Training days tied for nearest each give a row, or only the earliest without ``keep_ties``.
     """
-    matches = most_similar(members, by) if keep_ties else k_most_similar(members, 1, by)
+    matches = most_similar(sets, by) if keep_ties else k_most_similar(sets, 1, by)
     return with_labels(matches, labels, by)
 
 
 def predict_by_vote(
-    members: DataFrame, labels: DataFrame, by: Sequence[str] = (), voters: int = VOTERS
+    sets: DataFrame, labels: DataFrame, by: Sequence[str] = (), voters: int = VOTERS
 ) -> DataFrame:
     """Predict a rise if more than half of a test day's nearest training days rose."""
     neighbours, up_votes = F.count("*"), F.count_if(F.col("prediction") == 1)
     return (
-        with_labels(k_most_similar(members, voters, by), labels, by)
+        with_labels(k_most_similar(sets, voters, by), labels, by)
         .groupBy(*by, F.col("test_day").alias("day"))
         .agg(
             neighbours.cast("int").alias("neighbours"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions.dates import utc_day
@@ -15,12 +15,15 @@ from textsignal.functions.numbers import direction, is_finite
 from textsignal.functions.text import mentions_any
 from textsignal.operators.bloom import BloomFilter
 from textsignal.operators.joins import Lookup, lookup_join
+from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 
 # A title that contains one of these is about the index.
 INDEX_KEYWORDS = ("SP500", "S&P500")
 THREAD_FILTER_ERROR_RATE = 1e-9
 
+_HEAD_BYTES = 4
+
 
 def matching_titles(posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS) -> DataFrame:
     """The rows of a known thread whose title contains a keyword, ignoring case."""
@@ -82,33 +85,38 @@ def dated_relevant_comments(
 def stock_keyword_hits(posts: DataFrame, stock_keywords: DataFrame) -> DataFrame:
     """``symbol, post_id, keyword`` for every place where a title contains a stock's keyword.
 
-    The keyword table grows with the number of stocks, so this is an equi-join rather than a test
-    of each keyword against each title. A keyword's *anchor* is its first 1, 2, 4, 8, ...
-    characters, as many as it has. Each position of a title is looked up under each anchor width
-    in use, and the characters after it confirm the match.
+    The keyword table grows with the number of stocks, so no title is tested against every keyword.
+    One equi-join finds the positions at which a title has the first bytes of some keyword, along
+    with the lengths of such keywords. A second looks up the text of just those lengths.
     """
-    keyword = F.col("keyword")
-    width = F.expr("shiftleft(1, length(bin(length(keyword))) - 1)")
-    keywords = (
-        stock_keywords.select("symbol", F.lower(keyword).alias("keyword"))
-        .where(keyword != "")
-        .distinct()
-    )
-    anchors = Lookup(keywords.withColumn("anchor", F.left(keyword, width)), ["anchor"])
-    # Widths are powers of two, so there are at most 31 of them.
-    widths = anchors.rows.agg(F.collect_set(F.length("anchor"))).scalar()
 
-    width = F.col("width")
-    each_position = F.concat(F.lit("(?s)(?=(.{"), width, F.lit(","), 2 * width - 1, F.lit("}))."))
-    windows = (
+    def lowered_bytes(text: str) -> Column:
+        return F.lower(text).cast("binary").alias(text)
+
+    keywords = stock_keywords.where("keyword != ''").select("symbol", lowered_bytes("keyword"))
+    starts = keywords.select(
+        F.substring("keyword", 1, _HEAD_BYTES).alias("head"), F.length("keyword").alias("length")
+    )
+    whole_keywords, heads, widths = concurrently(
+        posts.sparkSession,
+        [
+            lambda: Lookup(keywords.distinct(), ["keyword"]),
+            lambda: Lookup(starts.distinct(), ["head"]),
+            lambda: starts.agg(F.collect_set(F.length("head"))).first()[0],
+        ],
+    )
+    positions = (
         posts.dropna(subset=["post_id", "title"])
-        .select("post_id", F.lower("title").alias("title"), widths.alias("widths"))
-        .withColumn("width", F.explode("widths"))
-        .withColumn("window", F.explode(F.regexp_extract_all("title", each_position)))
-        .select("post_id", "window", F.left("window", width).alias("anchor"))
+        .select("post_id", lowered_bytes("title"))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("title"))))
+        .withColumn("head", F.substring("title", "at", "width"))
+    )
+    spans = heads.join(positions).select(
+        "post_id", F.substring("title", "at", "length").alias("keyword")
     )
-    hits = anchors.join_occurrences(windows).where(F.col("window").startswith(keyword))
-    return hits.select("symbol", "post_id", "keyword")
+    hits = whole_keywords.join_occurrences(spans)
+    return hits.select("symbol", "post_id", F.col("keyword").cast("string"))
 
 
 def stock_comments(posts: DataFrame, stock_keywords: DataFrame) -> DataFrame:

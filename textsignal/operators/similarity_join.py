@@ -1,104 +1,102 @@
 """Find the test sets and training sets that are closely similar, without comparing all of them.
 
-Sets are proposed by an equi-join on *buckets* that similar sets share: a rare word for the exact
+Pairs are proposed by an equi-join on *buckets* that similar sets share: a rare word for the exact
 search, a MinHash band for the approximate one. Three things keep that join in hand:
 
 * Equal sets are compared once, and their copies are put back at the end.
 * A crowded bucket is cut into slices, each of which is a join key of its own.
 * A small bit sketch rules out dissimilar sets inside the join, so they never become rows.
-
-Sets stay one row per word throughout, so none has to fit in a row or in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from textsignal.functions.splits import is_test, is_train
-from textsignal.operators.joins import lookup_join
-from textsignal.sources.storage import checkpoint, materialize
+from textsignal.functions.splits import TEST, TRAIN, is_test, is_train
+from textsignal.operators.joins import Lookup, lookup_join
+from textsignal.operators.word_sets import SKETCH, WordSets
+from textsignal.session import concurrently
+from textsignal.sources.storage import checkpoint
 
-# Training sets per slice of a bucket.
+# Training sets per slice of a bucket, and the share of them that is counted to find out.
 SLICE_SETS = 2_000
+CROWDING_SAMPLE = 0.02
+
+# The columns of ``WordSets.pieces`` that go through the bucket join.
+DESCRIPTION = ("split", "set_id", "size", *SKETCH)
 
-_SKETCH_LONGS = 8
-_SKETCH = tuple(f"sketch_{part}" for part in range(_SKETCH_LONGS))
+# Word frequencies are counted in a hash table of this fixed size, which every task gets.
+_FREQUENCY_SLOTS = 1 << 18
 # Bounds are loosened by this much, so that floating point cannot exclude a pair on the threshold.
 _SLACK = 1e-9
 
 
-class WordSets:
-    """Sets prepared for similarity search, from rows of ``set_id, split, word``.
+def prefix_candidates(sets: WordSets, threshold: float) -> DataFrame:
+    """``collisions`` that include every pair with a similarity of at least ``threshold``.
 
-    ``members`` has each such row once. ``distinct`` has one ``set_id`` for each ``content`` on
-    each side, with its ``size`` and sketch.
+    With all sets sorted from rare words to common ones, the first word that two such sets share
+    leaves enough words after it, in both, to reach the threshold. So only each set's rarest words
+    need to be buckets (the prefix and position filters of Xiao et al., 2008).
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The similarity threshold must be above 0 and at most 1")
+    least = threshold - _SLACK
+    size, remaining = F.col("size"), F.col("remaining")
+    prefix = F.slice("hashes", 1, (size - least * size + 1).cast("int"))
+    prefixes = (
+        checkpoint(_rare_words_first(sets.pieces).withColumn("hashes", prefix))
+        .select(*DESCRIPTION, F.posexplode("hashes").alias("at", "word"))
+        .dropna(subset="word")
+        .withColumn("remaining", size - F.col("at"))
+    )
+    # In the smaller set of a pair that word comes earlier still. Two lanes per word keep the rows
+    # for which it comes late in both sets, and those are the most, from ever meeting.
+    overlap_share = least / (1 + least)
+    early = remaining >= 2 * overlap_share * size
+    lanes = F.when(is_test(), F.array(early)).when(early, F.lit([True, False]))
+    lane = F.explode(lanes.otherwise(F.lit([True])))
+    buckets = prefixes.withColumn("lane", lane).select(
+        *DESCRIPTION, "remaining", F.xxhash64("word", "lane").alias("bucket")
+    )
+    needed = overlap_share * (F.col("test_size") + F.col("train_size"))
+    return collisions(buckets).where(F.least("test_remaining", "train_remaining") >= needed)
+
 
-    def __init__(self, words: DataFrame):
-        self.members = materialize(words.select("set_id", "split", "word").distinct())
-        self._all = checkpoint(_summarise(self.members))
-        distinct = self._all.groupBy("split", "content", "size", *_SKETCH)
-        self.distinct = checkpoint(distinct.agg(F.min("set_id").alias("set_id")))
-
-    def collisions(self, buckets: DataFrame) -> DataFrame:
-        """Join the test and training rows of each ``bucket``.
-
-        ``buckets`` holds columns of ``distinct``; they come out prefixed ``test_`` and ``train_``.
-        """
-        buckets = materialize(buckets)
-        slices = F.ceil(F.count("*") / SLICE_SETS).alias("slices")
-        crowded = buckets.where(is_train()).groupBy("bucket").agg(slices).where("slices > 1")
-        sliced = lookup_join(buckets, crowded, ["bucket"], "left").fillna({"slices": 1})
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        one_slice = F.pmod(F.xxhash64("set_id"), "slices")
-
-        def side(name: str, rows: DataFrame, part: Column) -> DataFrame:
-            carried = [column for column in buckets.columns if column not in ("bucket", "split")]
-            renamed = [F.col(column).alias(f"{name}_{column}") for column in carried]
-            return rows.select("bucket", part.alias("slice"), *renamed)
-
-        tests = side("test", sliced.where(is_test()), every_slice)
-        trains = side("train", sliced.where(is_train()), one_slice)
-        return tests.join(trains.hint("merge"), ["bucket", "slice"])
-
-    def measure(self, candidates: DataFrame) -> DataFrame:
-        """The exact ``shared_words`` and ``jaccard`` of the colliding pairs that share a word."""
-        pair = ["test_set_id", "test_size", "train_set_id", "train_size"]
-        tests = self.members.where(is_test()).select(F.col("set_id").alias("test_set_id"), "word")
-        trains = self.members.where(is_train()).select(
-            F.col("set_id").alias("train_set_id"), "word"
-        )
-        shared = F.count("*")
-        union = F.col("test_size") + F.col("train_size") - shared
-        return (
-            lookup_join(tests, candidates.select(pair).distinct(), ["test_set_id"])
-            .join(trains.hint("merge"), ["train_set_id", "word"], "left_semi")
-            .groupBy(pair)
-            .agg(shared.alias("shared_words"), (shared / union).alias("jaccard"))
-            .drop("test_size", "train_size")
-        )
-
-    def copies(self, split: str) -> DataFrame:
-        """Every ``set_id`` of a side with the ``<split>_set_id`` that stood for it."""
-        on_side = F.col("split") == split
-        stand_ins = self.distinct.where(on_side).select(
-            "content", F.col("set_id").alias(f"{split}_set_id")
-        )
-        sets = self._all.where(on_side).select("content", "set_id")
-        return lookup_join(sets, stand_ins, ["content"]).drop("content")
+def collisions(buckets: DataFrame) -> DataFrame:
+    """Join the test and training rows of each ``bucket``.
+
+    The other columns, ``DESCRIPTION`` among them, come out prefixed ``test_`` and ``train_``.
+    """
+    counted = buckets.where(is_train()).sample(CROWDING_SAMPLE, seed=0).groupBy("bucket")
+    crowded = counted.agg(F.ceil(F.count("*") / CROWDING_SAMPLE / SLICE_SETS).alias("slices"))
+    sliced = lookup_join(buckets, crowded.where("slices > 1"), ["bucket"], "left")
+    slices = F.coalesce("slices", F.lit(1))
+
+    def side(split: str, part: Column) -> DataFrame:
+        carried = [name for name in buckets.columns if name not in ("bucket", "split")]
+        rows = sliced.where(F.col("split") == split)
+        return rows.select("bucket", part.alias("slice"), *_prefixed(split, *carried))
+
+    tests = side(TEST, F.explode(F.sequence(F.lit(0), slices - 1)))
+    trains = side(TRAIN, F.pmod("set_id.low", slices))
+    return tests.join(trains.hint("merge"), ["bucket", "slice"])
 
 
 def similarity_ceiling() -> Column:
     """The highest Jaccard similarity that a row of ``collisions`` can have.
 
-    Each word flips one bit of its set's sketch, so two sketches differ in no more bits than the
-    sets differ in words.
+    Two sketches differ in no more bits than their sets differ in words.
     """
-    flipped = F.expr(" + ".join(f"bit_count(test_{part} ^ train_{part})" for part in _SKETCH))
+    flipped = F.expr(" + ".join(f"bit_count(test_{part} ^ train_{part})" for part in SKETCH))
     differing = F.greatest(flipped, F.abs(F.col("test_size") - F.col("train_size")))
     sizes = F.col("test_size") + F.col("train_size")
-    return (sizes - differing) / (sizes + differing)
+    return 2 * sizes / (sizes + differing) - 1
 
 
 def may_reach(threshold: float) -> Column:
@@ -106,52 +104,73 @@ def may_reach(threshold: float) -> Column:
     return similarity_ceiling() >= threshold - _SLACK
 
 
+def measure(sets: WordSets, candidates: DataFrame) -> DataFrame:
+    """The exact ``shared_words, jaccard`` of each distinct ``test_set_id, train_set_id``."""
+    ids = ["test_set_id", "train_set_id"]
+    pairs = checkpoint(candidates.select(ids).distinct())
+
+    def pieces_of(split: str) -> Lookup:
+        key = f"{split}_set_id"
+        pieces = sets.pieces.where(F.col("split") == split)
+        pieces = pieces.select(_prefixed(split, "set_id", "size", "piece", "pieces", "hashes"))
+        return Lookup(pieces.join(pairs.select(key).distinct(), key, "left_semi"), [key])
+
+    tests, trains = concurrently(
+        pairs.sparkSession, [lambda: pieces_of(TEST), lambda: pieces_of(TRAIN)]
+    )
+    coarser = F.least("test_pieces", "train_pieces")
+    shared = F.sum(F.array_size(F.array_intersect("test_hashes", "train_hashes")))
+    union = F.max("test_size") + F.max("train_size") - shared
+    return (
+        trains.join(tests.join(pairs))
+        .where(F.col("test_piece") % coarser == F.col("train_piece") % coarser)
+        .groupBy(ids)
+        .agg(shared.alias("shared_words"), (shared / union).alias("jaccard"))
+    )
+
+
 def similar_pairs(sets: WordSets, candidates: DataFrame, threshold: float) -> DataFrame:
-    """``test, train, shared_words, jaccard`` of the candidates that reach ``threshold``."""
-    pairs = sets.measure(candidates.where(may_reach(threshold)))
+    """``test_<key>..., train_<key>..., shared_words, jaccard`` where ``threshold`` is reached."""
+    pairs = measure(sets, candidates.where(may_reach(threshold)))
     pairs = pairs.where(F.col("jaccard") >= threshold)
-    for side in ("test", "train"):
-        copies = sets.copies(side).withColumnRenamed("set_id", side)
-        pairs = lookup_join(copies, pairs, [f"{side}_set_id"])
-    return pairs.select("test", "train", "shared_words", "jaccard")
+    for split in (TEST, TRAIN):
+        pairs = lookup_join(copies_on(sets, split), pairs, [f"{split}_set_id"])
+    keys = [f"{split}_{key}" for split in (TEST, TRAIN) for key in sets.keys]
+    return pairs.select(*keys, "shared_words", "jaccard")
 
 
-def prefix_candidates(sets: WordSets, threshold: float) -> DataFrame:
-    """Collisions that include every pair with a similarity of at least ``threshold``.
+def copies_on(sets: WordSets, split: str) -> DataFrame:
+    """``<split>_<key>..., <split>_set_id`` of every set on one side."""
+    return sets.copies.where(F.col("split") == split).select(_prefixed(split, *sets.keys, "set_id"))
 
-    With all sets sorted from rare words to common ones, the first word that two such sets share
-    leaves enough words after it, in both, to reach the threshold. So only each set's rarest words
-    need to be buckets (the prefix and position filters of Xiao et al., 2008).
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("The similarity threshold must be above 0 and at most 1")
-    least = threshold - _SLACK
-    frequencies = sets.members.groupBy("word").agg(
-        F.count("*").alias("frequency"),
-        (F.bool_or(is_test()) & F.bool_or(is_train())).alias("on_both_sides"),
-    )
-    common_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "word")
-    ranked = (
-        lookup_join(sets.members, frequencies, ["word"])
-        .where("on_both_sides")
-        .select("set_id", F.xxhash64("word").alias("bucket"), "frequency", "word")
-        .select("set_id", "bucket", F.row_number().over(common_first).alias("remaining"))
-    )
-    prefixes = ranked.join(sets.distinct.drop("content"), "set_id").where(
-        F.col("remaining") >= least * F.col("size")
-    )
-    needed = least / (1 + least) * (F.col("test_size") + F.col("train_size"))
-    return sets.collisions(prefixes).where(F.least("test_remaining", "train_remaining") >= needed)
-
-
-def _summarise(members: DataFrame) -> DataFrame:
-    """Each set's ``size``, sketch and ``content``, a 128-bit fingerprint of its words."""
-    hashed = members.withColumn("bit", F.pmod(F.hash("word"), 64 * _SKETCH_LONGS))
-    sketch = [
-        F.expr(f"bit_xor(if(bit div 64 = {part}, shiftleft(1L, bit % 64), 0L))").alias(name)
-        for part, name in enumerate(_SKETCH)
-    ]
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "word")).alias(f"half_{seed}") for seed in (0, 1)]
-    return hashed.groupBy("set_id", "split").agg(
-        F.count("*").alias("size"), F.struct(halves).alias("content"), *sketch
+
+def _prefixed(split: str, *names: str) -> list[Column]:
+    return [F.col(name).alias(f"{split}_{name}") for name in names]
+
+
+def _rare_words_first(pieces: DataFrame) -> DataFrame:
+    """Sort ``hashes`` by how many pairs each word would propose; those with none become null."""
+    pairs = F.count_if(is_test()).cast("double") * F.count_if(is_train())
+    counted = (
+        pieces.select("split", F.explode("hashes").alias("hash"))
+        .groupBy(F.pmod("hash", _FREQUENCY_SLOTS).alias("slot"))
+        .agg(pairs.alias("pairs"))
+        .where("pairs > 0")
+        .toArrow()
     )
+    table = np.zeros(_FREQUENCY_SLOTS, np.float32)
+    table[counted["slot"].to_numpy()] = counted["pairs"].to_numpy()
+    costs = pieces.sparkSession.sparkContext.broadcast(table)
+
+    def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["hashes"]
+            hashes = lists.flatten().to_numpy()
+            cost = costs.value[hashes % _FREQUENCY_SLOTS]
+            order = np.lexsort((hashes, cost, lists.value_parent_indices().to_numpy()))
+            words = pa.array(hashes[order], mask=cost[order] == 0)
+            ordered = pa.ListArray.from_arrays(lists.offsets, words)
+            yield batch.drop_columns("hashes").append_column("hashes", ordered)
+
+    schema = pieces.select(*DESCRIPTION).schema.add("hashes", ArrayType(LongType()))
+    return pieces.select(*DESCRIPTION, "hashes").mapInArrow(sort_pieces, schema)

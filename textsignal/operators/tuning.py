@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.functions.numbers import for_ranking
@@ -18,53 +17,87 @@ from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet
 from textsignal.operators.metrics import confusion
-from textsignal.operators.naive_bayes import SMOOTHING, NaiveBayesModel, held_out_predictions
+from textsignal.operators.naive_bayes import (
+    SMOOTHING,
+    SMOOTHING_GRID,
+    NaiveBayesModel,
+    held_out_predictions,
+)
 from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 
 NAIVE_BAYES = "naive_bayes"
 MODEL_NAMES = (NAIVE_BAYES, *(classifier.name for classifier in CLASSIFIERS))
+CANDIDATE = ("model", "candidate", "parameter_name", "parameter_value")
 
 # Means of equal fold scores must come out equal, whichever order they were summed in.
 _MEAN_DECIMALS = 12
 
 
-class Search(NamedTuple):
-    """The ``candidates`` with their ``cv_auc`` and ``best``, and the winners' test predictions."""
+class Search:
+    """The outcome of cross-validating the candidates of one or more models.
 
-    candidates: DataFrame
-    predictions: DataFrame
-    keys: list[str]
+    ``calls`` has ``CANDIDATE..., is_default, keys..., label, fold, prediction``. In it each
+    candidate predicts every fold from the other two, and the test documents after a refit on all
+    three. Candidates are numbered from 1, and the lowest number wins a tie.
+    """
+
+    def __init__(self, calls: DataFrame):
+        self.calls = calls
+        auc, is_validation = F.col("auc"), F.col("fold") != TEST_FOLD
+        scores = (
+            confusion(calls, [*CANDIDATE, "fold"])
+            .groupBy(*CANDIDATE)
+            .agg(
+                F.round(F.avg(F.when(is_validation, auc)), _MEAN_DECIMALS).alias("cv_auc"),
+                F.max(F.when(~is_validation, auc)).alias("test_auc"),
+            )
+        )
+        order = [for_ranking(F.col("cv_auc")).desc_nulls_last(), "candidate"]
+        best = F.row_number().over(Window.partitionBy("model").orderBy(order)) == 1
+        test_auc = F.when(best, F.col("test_auc"))
+        self.report = checkpoint(
+            scores.select(*CANDIDATE, "cv_auc", best.alias("best"), test_auc.alias("test_auc"))
+        )
 
-    def report(self) -> DataFrame:
-        """The candidates with ``test_auc``, which only the winners have."""
-        scores = confusion(self.predictions, self.keys)
-        test_auc = scores.select(*self.keys, F.col("auc").alias("test_auc"))
-        return self.candidates.join(test_auc, self.keys, "left")
+    def test_predictions(self, tuned: bool) -> DataFrame:
+        """The test documents' ``calls`` by each model's best candidate, or by its default one."""
+        calls = self.calls.where(F.col("fold") == TEST_FOLD)
+        if tuned:
+            # One row per model.
+            winners = F.broadcast(self.report.where("best").select("model", "candidate"))
+            calls = calls.join(winners, winners.columns, "left_semi")
+        return (calls if tuned else calls.where("is_default")).drop("fold", "is_default")
 
 
 def search_smoothing(bag: BagOfWords) -> Search:
-    """Choose the smoothing of naive Bayes; the smallest value wins a tie."""
-    return _best_smoothing(checkpoint(held_out_predictions(bag)))
+    """Choose the smoothing of naive Bayes. No rows if training lacks a label or any feature."""
+    smoothing = F.col("smoothing")
+    candidate = _candidate(NAIVE_BAYES, "smoothing", SMOOTHING_GRID, smoothing, SMOOTHING)
+    calls = held_out_predictions(bag).select(*candidate, *bag.keys, "label", "fold", "prediction")
+    return Search(checkpoint(calls))
 
 
 def search_parameters(
     features: FeatureSet, classifiers: Sequence[Classifier] = CLASSIFIERS
 ) -> Search:
-    """Choose each Spark ML classifier's parameter and refit it; the first candidate wins a tie."""
-    keys = ["model", "candidate", "parameter_name", "parameter_value"]
-    trials = [
-        (classifier, value, fold)
-        for classifier in classifiers
-        for value in classifier.candidates
-        for fold in range(FOLDS)
-    ]
-    validated = _run_trials(features, trials).where(F.lit(features.can_train()))
-    candidates = checkpoint(_rank(validated, keys[:1], keys[1:]))
-    # One row per classifier.
-    chosen = {row.model: row.parameter_value for row in candidates.where("best").collect()}
-    refits = [(classifier, chosen.get(classifier.name), TEST_FOLD) for classifier in classifiers]
-    return Search(candidates, _run_trials(features, refits).where(F.lit(bool(chosen))), keys)
+    """Choose each classifier's parameter. No rows if training lacks a label or any feature."""
+
+    def held_out_calls(classifier: Classifier) -> DataFrame:
+        name, parameter, values = classifier.name, classifier.parameter, classifier.candidates
+        models = features.fit(classifier, values, [*range(FOLDS), TEST_FOLD])
+        document = [*features.keys, "label", "fold", "prediction"]
+        calls = union_all(
+            model.transform(features.vectors.where(F.col("fold") == fold)).select(
+                F.lit(float(value)).alias("value"), *document
+            )
+            for (value, fold), model in models.items()
+        )
+        candidate = _candidate(name, parameter, values, F.col("value"), values[0])
+        return checkpoint(calls.select(*candidate, *document).where(F.lit(features.can_train())))
+
+    jobs = [partial(held_out_calls, classifier) for classifier in classifiers]
+    return Search(union_all(concurrently(features.vectors.sparkSession, jobs)))
 
 
 def default_predictions(bag: BagOfWords, max_features: int | None = None) -> DataFrame:
@@ -72,42 +105,39 @@ def default_predictions(bag: BagOfWords, max_features: int | None = None) -> Dat
 
     If training lacks a label or any feature, every model predicts 0.
     """
-    columns = ["model", *bag.keys, "label", "prediction"]
+    spark = bag.rows.sparkSession
 
     def naive_bayes() -> DataFrame:
         calls = NaiveBayesModel.fit(bag).predict(bag).select(*bag.keys, "prediction")
         called = bag.documents.where(is_test()).join(calls, list(bag.keys), "left")
-        return called.fillna({"prediction": 0}).withColumn("model", F.lit(NAIVE_BAYES))
+        return called.fillna({"prediction": 0})
 
-    def others() -> DataFrame:
-        return _default_trials(FeatureSet(bag, max_features))
+    def others() -> list[DataFrame]:
+        features = FeatureSet(bag, max_features)
+        fits = [partial(features.fit_default, classifier) for classifier in CLASSIFIERS]
+        documents = features.vectors.where(is_test())
+        return [model.transform(documents) for model in concurrently(spark, fits)]
 
-    parts = concurrently(bag.rows.sparkSession, [naive_bayes, others])
-    return union_all(part.select(columns) for part in parts)
+    first, rest = concurrently(spark, [naive_bayes, others])
+    return union_all(
+        calls.select(F.lit(name).alias("model"), *bag.keys, "label", "prediction")
+        for name, calls in zip(MODEL_NAMES, [first, *rest])
+    )
 
 
 def default_and_tuned_predictions(bag: BagOfWords, max_features: int | None = None) -> DataFrame:
-    """``model, tuned, keys..., label, prediction`` for the test documents: ten models in all.
+    """The test predictions of all five classifiers, with ``tuned`` false and true.
 
     There are no rows if training lacks a label or any feature.
     """
-
-    def naive_bayes() -> tuple[DataFrame, DataFrame]:
-        calls = checkpoint(held_out_predictions(bag)).withColumn("model", F.lit(NAIVE_BAYES))
-        default = calls.where((F.col("fold") == TEST_FOLD) & (F.col("smoothing") == SMOOTHING))
-        return default, _best_smoothing(calls).predictions
-
-    def others() -> tuple[DataFrame, DataFrame]:
-        features = FeatureSet(bag, max_features)
-        jobs = [partial(_default_trials, features), partial(search_parameters, features)]
-        default, search = concurrently(spark, jobs)
-        return default.where(F.lit(features.can_train())), search.predictions
-
-    spark = bag.rows.sparkSession
+    searches = [
+        lambda: search_smoothing(bag),
+        lambda: search_parameters(FeatureSet(bag, max_features)),
+    ]
     return union_all(
-        calls.select("model", F.lit(tuned).alias("tuned"), *bag.keys, "label", "prediction")
-        for family in concurrently(spark, [naive_bayes, others])
-        for tuned, calls in zip((False, True), family)
+        search.test_predictions(tuned).withColumn("tuned", F.lit(tuned))
+        for search in concurrently(bag.rows.sparkSession, searches)
+        for tuned in (False, True)
     )
 
 
@@ -116,43 +146,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _best_smoothing(calls: DataFrame) -> Search:
-    candidates = checkpoint(_rank(calls, [], ["smoothing"]))
-    chosen = candidates.where("best").select("smoothing").scalar()
-    winner = calls.where((F.col("fold") == TEST_FOLD) & (F.col("smoothing") == chosen))
-    return Search(candidates, winner, ["smoothing"])
-
-
-def _rank(calls: DataFrame, by: Sequence[str], candidate: Sequence[str]) -> DataFrame:
-    """``by..., candidate..., cv_auc, best``: one row per candidate, from its fold predictions."""
-    folds = confusion(calls.where(F.col("fold") != TEST_FOLD), [*by, *candidate, "fold"])
-    scores = folds.groupBy(*by, *candidate).agg(
-        F.round(F.avg("auc"), _MEAN_DECIMALS).alias("cv_auc")
-    )
-    order = Window.partitionBy(*by).orderBy(for_ranking(F.col("cv_auc")).desc(), *candidate)
-    return scores.withColumn("best", F.row_number().over(order) == 1)
-
-
-def _default_trials(features: FeatureSet) -> DataFrame:
-    return _run_trials(features, [(classifier, None, TEST_FOLD) for classifier in CLASSIFIERS])
-
-
-def _run_trials(
-    features: FeatureSet, trials: Iterable[tuple[Classifier, float | None, int]]
-) -> DataFrame:
-    """Fit a model per (classifier, parameter value, held-out fold) and predict that fold."""
-
-    def run(classifier: Classifier, value: float | None, fold: int) -> DataFrame:
-        place = 0 if value is None else classifier.candidates.index(value)
-        value = classifier.candidates[place]
-        return features.predict_held_out(classifier, value, fold).withColumns(
-            {
-                "model": F.lit(classifier.name),
-                "candidate": F.lit(place + 1),
-                "parameter_name": F.lit(classifier.parameter),
-                "parameter_value": F.lit(float(value)),
-            }
-        )
-
-    jobs = [partial(run, *trial) for trial in trials]
-    return union_all(concurrently(features.vectors.sparkSession, jobs))
+def _candidate(
+    model: str, parameter: str, values: Sequence[float], value: Column, default: float
+) -> list[Column]:
+    number = F.array_position(F.lit([float(each) for each in values]), value).cast("int")
+    described = [F.lit(model), number, F.lit(parameter), value, value == default]
+    return [column.alias(name) for column, name in zip(described, (*CANDIDATE, "is_default"))]

@@ -10,7 +10,7 @@ from textsignal.operators import classifiers
 from textsignal.operators.classifiers import Classifier, FeatureSet
 from textsignal.operators.importance import term_importance
 from textsignal.operators.joins import attach
-from textsignal.operators.tuning import search_parameters
+from textsignal.operators.tuning import CANDIDATE, search_parameters
 from textsignal.plans.inputs import load_document_bag
 from textsignal.plans.reports import publish_with_auc
 from textsignal.sources.store import publish
@@ -50,10 +50,10 @@ def classifier_cross_validation(
     """Tune one parameter of each of the four by threefold cross-validation; score the winners."""
     bag = load_document_bag(spark, data_dir)
     search = search_parameters(FeatureSet(bag))
-    stored = publish(search.predictions.drop("fold"), output_dir, "tuned_predictions")
+    publish(search.test_predictions(tuned=True), output_dir, "tuned_predictions")
     training = bag.documents.where(is_train()).agg(F.count("*").alias("train_docs"))
-    report = attach(search._replace(predictions=stored).report(), training)
-    return report.select(*search.keys, "train_docs", "cv_auc", "best", "test_auc")
+    report = attach(search.report, training)
+    return report.select(*CANDIDATE, "train_docs", "cv_auc", "best", "test_auc")
 
 
 def classifier_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def naive_bayes_predictions(
 
 def naive_bayes_smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the smoothing by threefold cross-validation, and score the winner on the test days."""
-    return search_smoothing(load_document_bag(spark, data_dir)).report()
+    report = search_smoothing(load_document_bag(spark, data_dir)).report
+    return report.select(F.col("parameter_value").alias("smoothing"), "cv_auc", "best", "test_auc")
 
 
 def ngram_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,11 @@ from textsignal.operators import nearest_days as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens
 from textsignal.operators.jaccard import most_similar, similarity_matrix
-from textsignal.operators.joins import Lookup
 from textsignal.operators.ordering import with_index
 from textsignal.operators.word_scores import fit_and_predict
 from textsignal.plans.inputs import load_headline_texts, load_headline_tokens, load_index_comments
 from textsignal.session import concurrently
-from textsignal.sources.storage import materialize
+from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import publish
 
 SWEPT_MIN_COUNTS = (25, 50, 100, 200)
@@ -36,13 +35,11 @@ def day_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's day as the sorted list of the vocabulary words in its headlines."""
     tokens = load_headline_tokens(spark, data_dir)
     vocabulary = predictor.vocabulary_lookup(predictor.up_day_vocabulary(tokens))
+    words = F.sort_array(F.flatten(F.collect_list("words")))
     return (
         predictor.day_sets(tokens, vocabulary, _BY_SYMBOL)
         .groupBy(*DAY_KEYS, "split")
-        .agg(
-            F.count("*").alias("set_size"),
-            F.concat_ws(" ", F.sort_array(F.collect_list("word"))).alias("words"),
-        )
+        .agg(F.sum(F.array_size("words")).alias("set_size"), F.concat_ws(" ", words).alias("words"))
     )
 
 
@@ -51,8 +48,8 @@ def jaccard_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The calendar bounds its size per symbol. The predictors never form these rows.
     """
-    members, _ = _sets_and_labels(spark, data_dir)
-    return similarity_matrix(members, _BY_SYMBOL)
+    sets, _ = _sets_and_labels(spark, data_dir)
+    return similarity_matrix(sets, _BY_SYMBOL)
 
 
 def nearest_day_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,26 +66,27 @@ def nearest_day_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     """Test accuracy for each vocabulary threshold, from one tokenisation under the lowest."""
     texts = load_headline_texts(spark, data_dir)
     tokens = headline_tokens(texts)
-    thresholds = F.explode(F.lit(list(SWEPT_MIN_COUNTS))).alias("min_count")
-    vocabularies = Lookup(
-        predictor.up_day_vocabulary(tokens, min(SWEPT_MIN_COUNTS))
-        .select("*", thresholds)
-        .where(F.col("occurrences") >= F.col("min_count"))
-        .drop("occurrences"),
-        ["word"],
+    thresholds = F.lit(list(SWEPT_MIN_COUNTS))
+    reached = F.array_max(F.filter(thresholds, lambda least: least <= F.col("occurrences")))
+    vocabulary = predictor.vocabulary_lookup(
+        predictor.up_day_vocabulary(tokens, min(SWEPT_MIN_COUNTS)).withColumn("reached", reached)
     )
-    members = vocabularies.join(materialize(predictor.day_sets(tokens, vocabularies, _BY_SYMBOL)))
-    matches = most_similar(members, ["min_count", *_BY_SYMBOL])
+
+    def per_threshold(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("min_count", F.explode(thresholds)).where("min_count <= reached")
+
+    sets = per_threshold(checkpoint(predictor.day_sets(tokens, vocabulary, _BY_SYMBOL)))
+    matches = most_similar(sets, ["min_count", *_BY_SYMBOL])
     accuracies = (
         predictor.with_labels(matches, predictor.day_labels(texts, _BY_SYMBOL), _BY_SYMBOL)
         .groupBy("min_count")
         .agg(*predictor.pair_accuracy_measures(_BY_SYMBOL))
     )
-    sizes = vocabularies.rows.groupBy("min_count").agg(F.count("*").alias("vocabulary_words"))
+    size = F.count("*").alias("vocabulary_words")
     return (
         spark.range(1)
-        .select(thresholds)
-        .join(sizes, "min_count", "left")
+        .select(F.explode(thresholds).alias("min_count"))
+        .join(per_threshold(vocabulary.rows).groupBy("min_count").agg(size), "min_count", "left")
         .join(accuracies, "min_count", "left")
         .fillna(0, subset=["vocabulary_words", "test_days", "pairs", "correct"])
     )
@@ -97,8 +95,8 @@ def nearest_day_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 def nearest_post_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the index's test days from the training day with the most similar forum comments."""
     comments = load_index_comments(spark, data_dir)
-    members = predictor.fit_day_sets(comment_tokens(comments))
-    return predictor.predict_nearest(members, predictor.day_labels(comments))
+    sets = predictor.fit_day_sets(comment_tokens(comments))
+    return predictor.predict_nearest(sets, predictor.day_labels(comments))
 
 
 def predictor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +130,5 @@ def predictor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sets_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     texts = load_headline_texts(spark, data_dir)
-    members = predictor.fit_day_sets(headline_tokens(texts), _BY_SYMBOL)
-    return members, predictor.day_labels(texts, _BY_SYMBOL)
+    sets = predictor.fit_day_sets(headline_tokens(texts), _BY_SYMBOL)
+    return sets, predictor.day_labels(texts, _BY_SYMBOL)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.operators import minhash
-from textsignal.operators.headlines import DAY_KEYS, text_words, with_day
+from textsignal.operators.headlines import DAY_KEYS, headline_texts, text_words, with_day
 from textsignal.operators.joins import lookup_join
 from textsignal.operators.nearest_days import day_labels
-from textsignal.operators.similarity_join import WordSets, prefix_candidates, similar_pairs
-from textsignal.plans.inputs import load_headline_texts
+from textsignal.operators.similarity_join import prefix_candidates, similar_pairs
+from textsignal.operators.word_sets import WordSets, set_pieces
 from textsignal.sources.store import publish
-from textsignal.sources.tables import load_stop_words, load_table
+from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 # Days this similar are close: one reprints much of the other.
 CLOSE_SIMILARITY = 0.6
@@ -23,48 +23,48 @@ NEIGHBOUR_SIMILARITY = 0.5
 def similar_days_across_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day and training day, of any symbols, whose headlines are close. Exact."""
     sets = _day_sets(spark, data_dir)
-    pairs = similar_pairs(sets, prefix_candidates(sets, CLOSE_SIMILARITY), CLOSE_SIMILARITY)
-    return pairs.select(*_day_of("test"), *_day_of("train"), "shared_words", "jaccard")
+    return similar_pairs(sets, prefix_candidates(sets, CLOSE_SIMILARITY), CLOSE_SIMILARITY)
 
 
 def lsh_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close test and training days by locality-sensitive hashing, which may miss a rare pair."""
     sets = _day_sets(spark, data_dir)
-    pairs = similar_pairs(sets, minhash.band_candidates(sets, CLOSE_SIMILARITY), CLOSE_SIMILARITY)
-    return pairs.select(*_day_of("test"), *_day_of("train"), "jaccard")
+    candidates = minhash.band_candidates(sets, CLOSE_SIMILARITY)
+    return similar_pairs(sets, candidates, CLOSE_SIMILARITY).drop("shared_words")
 
 
 def lsh_nearest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each test day from an approximately nearest training day of any symbol."""
     nearest = minhash.approximate_nearest(_day_sets(spark, data_dir), NEIGHBOUR_SIMILARITY)
+    nearest = nearest.withColumnsRenamed({f"test_{key}": key for key in DAY_KEYS})
+    neighbour = ["train_symbol", "train_day"]
     labels = day_labels(with_day(load_table(spark, data_dir, "daily_headlines")), ["symbol"])
-    labels = labels.select(F.struct(*DAY_KEYS).alias("train"), F.col("label").alias("prediction"))
-    predicted = lookup_join(nearest, labels, ["train"], "left")
-    return predicted.select("test.*", *_day_of("train"), "jaccard", "prediction")
+    predicted = lookup_join(nearest, labels.toDF(*neighbour, "prediction"), neighbour, "left")
+    return predicted.select(*nearest.columns, "prediction")
 
 
 def minhash_day_similarity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a signature per day, and estimate from those how like the previous day each one is."""
-    signatures = minhash.signatures(_day_words(spark, data_dir), DAY_KEYS)
+    pieces = set_pieces(_texts(spark, data_dir), DAY_KEYS, _words(spark, data_dir))
+    signatures = publish(minhash.signatures(pieces, DAY_KEYS), output_dir, "day_signatures")
     history = Window.partitionBy("symbol").orderBy("day")
-    paired = publish(signatures, output_dir, "day_signatures").withColumns(
+    paired = signatures.withColumns(
         {f"previous_{name}": F.lag(name).over(history) for name in ("day", "signature")}
     )
     estimate = minhash.estimate_similarity("signature", "previous_signature").alias("estimate")
     return paired.dropna(subset="previous_day").select(*DAY_KEYS, "previous_day", estimate)
 
 
-def _day_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = load_stop_words(spark, data_dir).remove_from(F.array_distinct(text_words()))
-    texts = load_headline_texts(spark, data_dir)
-    return texts.select(*DAY_KEYS, "split", F.explode(words).alias("word"))
+def _day_sets(spark: SparkSession, data_dir: str) -> WordSets:
+    return WordSets(_texts(spark, data_dir), DAY_KEYS, _words(spark, data_dir))
 
 
-def _day_sets(spark: SparkSession, data_dir: str) -> WordSets:
-    return WordSets(_day_words(spark, data_dir).withColumn("set_id", F.struct(*DAY_KEYS)))
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    headlines = with_day(load_text_table(spark, data_dir, "daily_headlines"))
+    return headline_texts(headlines, repeat_first=False)
 
 
-def _day_of(side: str) -> list[Column]:
-    return [F.col(f"{side}.{key}").alias(f"{side}_{key}") for key in DAY_KEYS]
+def _words(spark: SparkSession, data_dir: str) -> Column:
+    return load_stop_words(spark, data_dir).remove_from(text_words())

@@ -1,23 +1,31 @@
 """Landing folders: where delivered text files wait to be loaded.
 
-A landing folder holds files at any depth. A path step such as ``symbol=ACME`` tags the files
-below it, and a step ``file_name=...`` gives the name under which a file was first delivered.
+A landing folder holds files at any depth. Paths can carry tags, as a folder (``symbol=ACME/a.csv``)
+or in a file's name (``symbol=ACME&a.csv``). The tag ``file_name`` gives the name under which a file
+was first delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from urllib.parse import quote, urlencode
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.sources.storage import mounted_path
 from textsignal.sources.store import Table
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _EMPTY_TAG = "__HIVE_DEFAULT_PARTITION__"
+# Restored files end in an extra line break, so that streams see even empty ones. Unlike LF, CRLF
+# never alters the last line.
+_FINAL_BREAK = "\r\n"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +51,11 @@ def file_name(path: Column) -> Column:
 
 
 def path_tag(path: Column, tag: str) -> Column:
-    """The value of a path's last ``tag=value`` step, or null without one."""
-    value = F.try_element_at(F.regexp_extract_all(path, F.lit(f"/{tag}=([^/]*)(?=/)")), F.lit(-1))
-    # The value was escaped once to name a folder and once more as part of a URI.
+    """The value of a path's last ``tag=value``, or null without one."""
+    value = F.try_element_at(F.regexp_extract_all(path, F.lit(f"/{tag}=([^/]*)/")), F.lit(-1))
+    in_name = F.get(F.regexp_extract_all(path, F.lit(f"[/&]{tag}=([^/&]*)&[^/]*$")), 0)
+    value = F.coalesce(in_name, value)
+    # The value was escaped once to be part of a name and once more as part of a URI.
     return F.when(value == _EMPTY_TAG, "").otherwise(_unescape(_unescape(value)))
 
 
@@ -57,13 +67,33 @@ def restore_files(archive: DataFrame, folder: str, tags: Sequence[str] = ()) ->
     spark = archive.sparkSession
     landing = Table(spark, folder)
     if not landing.exists():
-        steps = [*tags, "file_name"]
-        # The writer ends each file with a line break. Unlike LF, CRLF never alters the last line.
-        writer = archive.select(*steps, "content").write.partitionBy(steps)
-        writer.text(landing.replacement_folder(), lineSep="\r\n")
+        files = archive.select(*tags, "file_name", "content")
+        target = landing.replacement_folder()
+        if mount := mounted_path(spark, target):
+            _write_flat(files, Path(mount))
+        else:
+            files.write.partitionBy(*tags, "file_name").text(target, lineSep=_FINAL_BREAK)
     return landing.folders()[0]
 
 
+def _write_flat(files: DataFrame, folder: Path) -> None:
+    """Have the tasks write the files side by side. A folder per file is slow on a mounted disk."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tags, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                # Readers pass over the draft, and a repeated task replaces the file atomically.
+                draft = folder / f".{uuid.uuid4().hex}"
+                with draft.open("wb") as file:
+                    file.writelines([content.as_buffer(), _FINAL_BREAK.encode()])
+                draft.replace(folder / f"{urlencode(tags, quote_via=quote)}&.txt")
+            yield batch.select(["file_name"])
+
+    folder.mkdir(parents=True)
+    files.mapInArrow(write, "file_name string").count()
+    (folder / "_SUCCESS").touch()
+
+
 def _lines(scan: DataFrame) -> DataFrame:
     value = F.col("value")
     return scan.select(

@@ -63,10 +63,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists."""
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """A location's plain path if it is on a mounted file system, and None for any other store."""
     file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def file_size(spark: SparkSession, location: str) -> int | None:

@@ -12,7 +12,12 @@ from textsignal.functions.numbers import direction, sum_if
 from textsignal.functions.splits import is_test
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
 from textsignal.operators.joins import lookup_join
-from textsignal.operators.nearest_days import day_sets, predict_nearest, vocabulary_lookup
+from textsignal.operators.nearest_days import (
+    day_sets,
+    merge_sets,
+    predict_nearest,
+    vocabulary_lookup,
+)
 from textsignal.operators.word_scores import score_lookup, summed_score
 from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import KeyedTable, Table
@@ -56,14 +61,14 @@ def track_nearest_days(
     spark = texts.sparkSession
     by = ["symbol"]
     words = vocabulary_lookup(vocabulary)
-    test_sets = Table(spark, f"{output_dir}/test_sets", training_sets.schema, DataFrame.distinct)
+    test_sets = Table(spark, f"{output_dir}/test_sets", training_sets.schema, merge_sets)
     table = KeyedTable(spark, f"{output_dir}/predictions", DAY_KEYS, _MATCHED_DAYS)
 
     def match(arrived: DataFrame, batch: int) -> None:
         test_sets.append(day_sets(headline_tokens(arrived), words, by), batch)
         days = test_sets.read_batch(batch).groupBy(by).agg(F.collect_set("day").alias("changed"))
-        members = lookup_join(training_sets.unionByName(test_sets.read()), days, by)
-        needed = members.where(~is_test() | F.array_contains("changed", F.col("day")))
+        sets = lookup_join(training_sets.unionByName(test_sets.read()), days, by)
+        needed = sets.where(~is_test() | F.array_contains("changed", F.col("day")))
         nearest = predict_nearest(
             checkpoint(needed.drop("changed")), training_labels, by, keep_ties=False
         )
