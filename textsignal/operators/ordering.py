@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsignal.functions.numbers import constant
 from textsignal.sources.storage import checkpoint
 
+# ``monotonically_increasing_id`` has the row number in this many bits, below the partition number.
+_ROW_BITS = 33
+
 
 def latest(rows: DataFrame, keys: Sequence[str], time: str = "fetched_at") -> DataFrame:
     """Each key's row with the greatest ``time``. Rows are reduced before they are shuffled."""
@@ -54,4 +59,10 @@ def with_sum_before(
 
 def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 without gaps, under a total ``order``."""
-    return with_sum_before(rows, order, F.lit(1), name)
+    placed = with_position(rows, order, name)
+    partition = F.shiftright(name, _ROW_BITS)
+    # One count per shuffle partition, whatever the size of the table.
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = constant(list(starts), "array<bigint>")[partition]
+    return placed.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))

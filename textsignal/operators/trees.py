@@ -7,7 +7,6 @@ serves any number of trees at once, such as every tree of every cross-validation
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -18,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HASH_RANGE = 1 << 30
+from textsignal.functions.numbers import constant, uniform
+
 # The Poisson(1) distribution function. A bootstrap sample holds a document that many times.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(8)))
 
@@ -110,9 +110,9 @@ def _weighted_cases(
 ) -> DataFrame:
     """Each document once per tree that learns from it, its weight under ``downs`` or ``ups``."""
     numbered = [{"tree": tree, **sample._asdict()} for tree, sample in enumerate(samples)]
-    copies = F.inline(_literal(numbered, "array<struct<tree: int, held_out: int, seed: int>>"))
+    copies = F.inline(constant(numbered, "array<struct<tree: int, held_out: int, seed: int>>"))
     is_random, label = F.col("seed").isNotNull(), F.col("label")
-    draw = _uniform("seed", *keys)
+    draw = uniform("seed", *keys)
     weight = F.when(is_random, sum((draw >= p).cast("int") for p in _POISSON_CDF)).otherwise(1)
     return (
         documents.select("*", copies)
@@ -137,7 +137,7 @@ def _best_splits(cases: DataFrame, trees: Sequence[Tree], level: int) -> DataFra
         cases.withColumn("node", _descend(tree, level))
         .where(F.col("node") >= 2**level)
         .select("*", F.posexplode(vector["indices"]).alias("at", "feature"))
-        .where(_uniform("seed", "node", "feature") < F.col("feature_share"))
+        .where(uniform("seed", "node", "feature") < F.col("feature_share"))
         .groupBy("tree", "node", "feature", vector["values"][F.col("at")].alias("value"))
         .agg(F.sum("downs").alias("downs"), F.sum("ups").alias("ups"))
     )
@@ -184,12 +184,4 @@ def _node_table(trees: Sequence[Tree]) -> Column:
         [tree[n]._asdict() if n in tree else None for n in range(max(tree) + 1)] for tree in trees
     ]
     node = "struct<downs: bigint, ups: bigint, feature: int, threshold: double>"
-    return _literal(nodes, f"array<array<{node}>>")
-
-
-def _literal(value: list, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def _uniform(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), _HASH_RANGE) / _HASH_RANGE
+    return constant(nodes, f"array<array<{node}>>")

@@ -10,7 +10,7 @@ from textsignal.functions.numbers import is_finite, sum_if
 from textsignal.operators.headlines import DAY_KEYS, text_words
 from textsignal.operators.joins import lookup_join
 from textsignal.operators.prices import daily_changes
-from textsignal.sources.delimited import FILE_VERDICTS, HEADER, MALFORMED
+from textsignal.sources.delimited import FILE_VERDICTS, MALFORMED
 from textsignal.sources.headline_files import BAD_DATE, BAD_LABEL
 
 VALUE_KINDS = ("empty", "integer", "decimal", "timestamp", "date", "other")
@@ -22,7 +22,7 @@ def headline_file_report(parsed: DataFrame) -> DataFrame:
     is_record = reason.isNull() | ~reason.isin(*FILE_VERDICTS)
     records, accepted = F.count_if(is_record), F.count_if(reason.isNull())
     report = parsed.groupBy("path", "file_name").agg(
-        (F.count_if(reason == HEADER) > 0).alias("header_ok"),
+        F.bool_or("is_header").alias("header_ok"),
         records.alias("records"),
         *(F.count_if(reason == fault).alias(fault) for fault in (MALFORMED, BAD_DATE, BAD_LABEL)),
         accepted.alias("accepted"),

@@ -20,6 +20,13 @@ from textsignal.sources.headline_files import load_headline_files
 from textsignal.sources.storage import output_folder
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "headline_store_upsert",
+    "word_count_incremental_merge",
+    "price_store_upsert",
+    "daily_corpus_backfill",
+]
+
 
 def headline_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -15,6 +15,15 @@ from textsignal.plans.inputs import load_document_bag
 from textsignal.plans.reports import publish_with_auc
 from textsignal.sources.store import publish
 
+__all__ = [
+    "logistic_regression_predictions",
+    "random_forest_predictions",
+    "decision_tree_predictions",
+    "linear_svc_predictions",
+    "classifier_cross_validation",
+    "classifier_term_importance",
+]
+
 
 def logistic_regression_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

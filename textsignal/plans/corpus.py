@@ -14,6 +14,13 @@ from textsignal.plans.inputs import load_document_bag, load_index_comments
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "daily_corpus",
+    "corpus_day_lookup",
+    "corpus_vocabulary",
+    "corpus_count_vectors",
+]
+
 DEFAULT_LOOKUP_DAY = date(2022, 5, 4)
 
 

@@ -16,6 +16,15 @@ from textsignal.sources.storage import output_folder
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "headline_csv_load",
+    "post_csv_load",
+    "forum_dataset_job",
+    "social_posts_union",
+    "microblog_thread_roots",
+    "microblog_dataset_job",
+]
+
 
 def headline_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

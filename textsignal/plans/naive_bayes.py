@@ -20,6 +20,15 @@ from textsignal.sources.storage import output_folder
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
+__all__ = [
+    "naive_bayes_model",
+    "naive_bayes_predictions",
+    "naive_bayes_smoothing_search",
+    "ngram_day_classifier",
+    "comment_classifier",
+    "saved_model_scoring",
+]
+
 
 def naive_bayes_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

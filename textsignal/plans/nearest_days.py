@@ -16,6 +16,17 @@ from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import publish
 
+__all__ = [
+    "jaccard_vocabulary",
+    "day_word_sets",
+    "jaccard_day_pairs",
+    "nearest_day_predictions",
+    "nearest_days_vote",
+    "nearest_day_threshold_sweep",
+    "nearest_post_day",
+    "predictor_agreement",
+]
+
 SWEPT_MIN_COUNTS = (25, 50, 100, 200)
 
 _BY_SYMBOL = ("symbol",)

@@ -14,6 +14,13 @@ from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "keyword_threads",
+    "relevant_comments",
+    "bloom_relevant_comments",
+    "bloom_error_sweep",
+]
+
 SWEPT_ERROR_RATES = (0.1, 0.01, 0.001, 1e-9)
 
 

@@ -23,6 +23,14 @@ from textsignal.plans.inputs import load_headline_texts, load_stock_comments
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_lexicon, load_table, load_text_table
 
+__all__ = [
+    "lexicon_sentiment_job",
+    "headline_lexicon_predictions",
+    "daily_sentiment_by_source",
+    "sentiment_index_correlation",
+    "stock_sentiment_correlation",
+]
+
 MAX_LAG_DAYS = 3
 
 _SCORES = ("positive_words", "negative_words", "score")

@@ -14,6 +14,13 @@ from textsignal.operators.word_sets import WordSets, set_pieces
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
+__all__ = [
+    "similar_days_across_symbols",
+    "lsh_similar_days",
+    "lsh_nearest_day",
+    "minhash_day_similarity",
+]
+
 # Days this similar are close: one reprints much of the other.
 CLOSE_SIMILARITY = 0.6
 # From this similarity on, the approximate search is all but sure to find the nearest day.

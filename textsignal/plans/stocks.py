@@ -19,6 +19,15 @@ from textsignal.sources.storage import materialize, output_folder
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
+__all__ = [
+    "price_label_job",
+    "stock_thread_matches",
+    "post_price_merge_job",
+    "posts_next_trading_day",
+    "stock_day_term_counts",
+    "per_stock_classifiers",
+]
+
 
 def price_label_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each stock's daily changes and up/down labels, and quarantine unusable prices."""

@@ -19,6 +19,17 @@ from textsignal.sources.tables import load_lexicon, load_table, load_text_table
 from textsignal.streaming import forum, headlines, microblog, prices
 from textsignal.streaming.runner import REPLAY_BATCHES, replay
 
+__all__ = [
+    "stream_post_file_landing",
+    "stream_forum_comment_upsert",
+    "stream_relevant_comments",
+    "stream_price_labels",
+    "stream_daily_sentiment",
+    "stream_day_classification",
+    "stream_headline_predictions",
+    "stream_nearest_day",
+]
+
 
 def stream_post_file_landing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

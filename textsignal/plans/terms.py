@@ -13,6 +13,14 @@ from textsignal.sources.storage import output_folder
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
+__all__ = [
+    "comment_random_split",
+    "comment_ngram_counts",
+    "approx_frequent_words",
+    "approx_vocabulary_size",
+    "term_change_correlation",
+]
+
 
 def comment_random_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

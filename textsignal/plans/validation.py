@@ -13,6 +13,14 @@ from textsignal.sources.post_files import POST_FORMAT
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "headline_file_validation",
+    "post_file_column_types",
+    "post_day_validation",
+    "headline_label_audit",
+    "headline_split_balance",
+]
+
 
 def headline_file_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -12,6 +12,14 @@ from textsignal.plans.inputs import load_headline_texts, restore_headline_files,
 from textsignal.sources.storage import output_folder
 from textsignal.sources.tables import load_stop_words
 
+__all__ = [
+    "word_score_job",
+    "nearest_day_job",
+    "text_classifier_job",
+    "approach_comparison_job",
+    "collection_to_report_job",
+]
+
 
 def word_score_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the headline files to word scores, day predictions and test accuracy."""

@@ -15,6 +15,19 @@ from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
+__all__ = [
+    "headline_day_words",
+    "word_scores",
+    "top_scored_words",
+    "word_score_predictions",
+    "word_score_explanations",
+    "word_score_auc",
+    "word_score_accuracy_by_symbol",
+    "word_score_parameter_sweep",
+    "word_score_walk_forward",
+    "comment_word_score_predictions",
+]
+
 SWEPT_MIN_TOTALS = (25, 50, 100, 200)
 SWEPT_BOUNDS = (0.25, 0.5, 1.0)
 

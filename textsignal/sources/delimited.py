@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textsignal.operators.joins import lookup_join
-from textsignal.session import concurrently
 from textsignal.sources.landing import file_name
-from textsignal.sources.storage import cached, checkpoint
+from textsignal.sources.storage import checkpoint
 from textsignal.sources.store import BatchId, Table
 
 # What a file's first line can turn out to be. The last two reject the whole file.
@@ -28,8 +27,6 @@ FILE_VERDICTS = (HEADER, EMPTY_FILE, BAD_HEADER)
 MALFORMED = "malformed"
 UNCLOSED_QUOTE = "unclosed_quote"
 
-QUARANTINE_SCHEMA = "file_name string, reason string, record string"
-
 
 @dataclass(frozen=True)
 class DelimitedFormat:
@@ -52,7 +49,7 @@ class DelimitedFormat:
 
 
 def read_records(lines: DataFrame, layout: DelimitedFormat, **file_columns: Column) -> DataFrame:
-    """``path, file_name, reason, record, fields`` for the lines of a landing folder.
+    """``path, file_name, is_header, reason, record, fields`` for the lines of a landing folder.
 
     Each file has a row whose ``reason`` is one of the ``FILE_VERDICTS``, and a rightly headed file
     one more per record. ``fields`` is set if there is no reason against a record. ``file_columns``
@@ -73,53 +70,49 @@ def read_records(lines: DataFrame, layout: DelimitedFormat, **file_columns: Colu
     else:
         records = kept.select(*carried, "fault", F.col("line").alias("record"))
 
-    record = F.col("record")
+    record, is_header = F.col("record"), F.col("fault").eqNullSafe(HEADER)
     reason = F.coalesce("fault", F.when(~layout.is_well_formed(record), MALFORMED))
     return (
         records.where((record != "") | (F.col("fault") == EMPTY_FILE))
-        .select(*carried, reason.alias("reason"), "record")
+        .select(*carried, is_header.alias("is_header"), reason.alias("reason"), "record")
         .withColumn("fields", F.when(F.col("reason").isNull(), layout.split(record)))
     )
 
 
 class LoadTarget:
-    """A typed table of accepted records, and the quarantine for everything that was rejected."""
+    """Where parsed records land: a typed table of the accepted ones, and a quarantine.
+
+    They are the partitions ``outcome=accepted`` and ``outcome=quarantined`` of one stored table, so
+    the files are parsed once and neither is ever published without the other.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str, schema: str):
-        self.accepted = Table(spark, f"{output_dir}/{name}", schema)
-        self.quarantine = Table(spark, f"{output_dir}/{name}_quarantine", QUARANTINE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._columns = StructType.fromDDL(schema).fieldNames()
+        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+        self.table = Table(
+            spark, path, f"{schema}, reason string, record string", partitions={"outcome": outcome}
+        )
 
-    def replace(self, parsed: DataFrame) -> DataFrame:
-        """Store a whole folder's records in place of an earlier load; return the accepted rows."""
-        with cached(_without_accepted_text(parsed)) as rows:
-            accepted, rejected = self._separate(rows)
-            writes = [
-                lambda: self.accepted.replace(accepted),
-                lambda: self.quarantine.replace(rejected),
-            ]
-            return concurrently(parsed.sparkSession, writes)[0]
+    def replace(self, parsed: DataFrame) -> None:
+        """Store a whole folder's records in place of an earlier load."""
+        self.table.replace(self._to_store(parsed))
 
     def append(self, parsed: DataFrame, batch: BatchId) -> None:
         """Add one batch of records. A batch that is offered again adds nothing."""
-        with cached(_without_accepted_text(parsed)) as rows:
-            accepted, rejected = self._separate(rows)
-            writes = [
-                lambda: self.accepted.append(accepted, batch),
-                lambda: self.quarantine.append(rejected, batch),
-            ]
-            concurrently(parsed.sparkSession, writes)
-
-    def _separate(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        reason = F.col("reason")
-        return (
-            parsed.where(reason.isNull()).select(self._columns),
-            parsed.where(reason != HEADER).select("file_name", "reason", "record"),
-        )
+        self.table.append(self._to_store(parsed), batch)
 
+    def accepted(self) -> DataFrame:
+        """The accepted rows, under the declared schema."""
+        return self.table.read().where(F.col("reason").isNull()).select(self._columns)
 
-def _without_accepted_text(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    def quarantined(self) -> DataFrame:
+        """``file_name, reason, record`` of each rejected record, and once per rejected file."""
+        return self.table.read().dropna(subset="reason").select("file_name", "reason", "record")
+
+    def _to_store(self, parsed: DataFrame) -> DataFrame:
+        reason = F.col("reason")
+        rejected_text = F.when(reason.isNotNull(), F.col("record")).alias("record")
+        return parsed.where(~F.col("is_header")).select(*self._columns, reason, rejected_text)
 
 
 def _toggles_quote() -> Column:

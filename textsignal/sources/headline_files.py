@@ -22,7 +22,7 @@ BAD_LABEL = "bad_label"
 
 
 def parse_headlines(lines: DataFrame) -> DataFrame:
-    """The columns of ``LOADED_HEADLINES`` per record, with its ``path, reason, record``.
+    """The columns of ``LOADED_HEADLINES`` per record, beside those of ``read_records``.
 
     A file's symbol is its ``symbol=`` tag, or else its name up to the first dot.
     """
@@ -37,15 +37,19 @@ def parse_headlines(lines: DataFrame) -> DataFrame:
         label.try_cast("int").alias("label"),
         *(f"fields.{name}" for name in HEADLINE_COLUMNS),
         "path",
+        "is_header",
         F.coalesce("reason", value_fault).alias("reason"),
         "record",
     )
 
 
-def load_headline_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder into the tables ``headlines`` and ``headlines_quarantine``; return the first.
+def headline_target(spark: SparkSession, output_dir: str) -> LoadTarget:
+    """The table ``headlines`` of an output folder, with its quarantine."""
+    return LoadTarget(spark, f"{output_dir}/headlines", LOADED_HEADLINES)
 
-    A rerun replaces both, so it adds no rows.
-    """
-    target = LoadTarget(spark, output_dir, "headlines", LOADED_HEADLINES)
-    return target.replace(parse_headlines(read_lines(spark, input_dir)))
+
+def load_headline_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load a folder into ``headline_target`` and return the accepted rows. A rerun adds none."""
+    target = headline_target(spark, output_dir)
+    target.replace(parse_headlines(read_lines(spark, input_dir)))
+    return target.accepted()

@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder)
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     blank_lines = listing.select(_without_scheme("uri"), F.lit(0).cast("bigint"), F.lit(""))
-    return _lines(scan).union(blank_lines)
+    return _lines(scan).union(blank_lines.coalesce(1))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

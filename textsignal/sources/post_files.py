@@ -38,12 +38,12 @@ _TYPED_FIELDS = {
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
-    """The columns of ``LOADED_POSTS`` per record, with its ``reason, record``.
+    """The columns of ``LOADED_POSTS`` per record, beside those of ``read_records``.
 
     A typed field must be readable or empty, and the index must not be empty. Otherwise the reason
     is ``bad_`` and the name of the first such field.
     """
-    records = read_records(lines, POST_FORMAT).select("file_name", "fields.*", "reason", "record")
+    records = read_records(lines, POST_FORMAT).select("*", "fields.*").drop("fields")
     typed = {name: parse(F.col(name)) for name, parse in _TYPED_FIELDS.items()}
     no_index = F.when(F.col("row_idx").isNull(), "bad_row_idx")
     unreadable = [
@@ -54,13 +54,15 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
 
 def post_target(spark: SparkSession, output_dir: str) -> LoadTarget:
-    """The tables ``posts`` and ``posts_quarantine`` of an output folder."""
-    return LoadTarget(spark, output_dir, "posts", LOADED_POSTS)
+    """The table ``posts`` of an output folder, with its quarantine."""
+    return LoadTarget(spark, f"{output_dir}/posts", LOADED_POSTS)
 
 
 def load_post_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load a folder into ``post_target`` and return the accepted rows. A rerun adds no rows."""
-    return post_target(spark, output_dir).replace(parse_posts(read_lines(spark, input_dir)))
+    target = post_target(spark, output_dir)
+    target.replace(parse_posts(read_lines(spark, input_dir)))
+    return target.accepted()
 
 
 def write_post_files(posts: DataFrame, path: str) -> str:

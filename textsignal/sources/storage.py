@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +52,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while several actions read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def mounted_path(spark: SparkSession, location: str) -> str | None:
     """A location's plain path if it is on a mounted file system, and None for any other store."""
     file_system, path = _resolve(spark, location)

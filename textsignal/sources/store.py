@@ -8,11 +8,11 @@ is ever overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,8 @@ class Table:
 
     ``merge`` reduces those rows to the table's content, for example by summing counts per key.
     It must accept its own output, so that ``compact`` can store that in place of the batches.
-    A batch thus costs its own size to write, however large the table has grown.
+    A batch thus costs its own size to write, however large the table has grown. ``partitions``
+    name expressions by which each write is divided into subfolders.
     """
 
     def __init__(
@@ -46,11 +47,13 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        partitions: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
+        self._partitions = dict(partitions or {})
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -111,10 +114,11 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        divided = rows.withColumns(self._partitions) if self._partitions else rows
+        divided.write.parquet(folder, partitionBy=list(self._partitions))
         self._schema = rows.schema
 
     def _writes(self) -> list[_Write]:

@@ -36,6 +36,7 @@ SCHEMAS = {
 # Stop words and the lexicon are hand-kept lists that are sent to every task.
 MAX_WORD_LIST_ROWS = 100_000
 
+_ONE_TASK_BYTES = 1024 * 1024
 _SCAN_SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -59,13 +60,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that is about to be tokenised.
 
-    A single file too small to give every core a split is dealt out to all of them first.
-    Anything larger is read as it lies.
+    A single file that is worth sharing, but too small to give every core a split, is dealt out to
+    all of them first. Anything larger is read as it lies.
     """
     rows = load_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = file_size(spark, table_path(data_dir, name))
-    return rows.repartition(cores) if size and size < cores * _SCAN_SPLIT_BYTES else rows
+    size = file_size(spark, table_path(data_dir, name)) or 0
+    return rows.repartition(cores) if _ONE_TASK_BYTES < size < cores * _SCAN_SPLIT_BYTES else rows
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> WordList:

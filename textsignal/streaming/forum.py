@@ -25,7 +25,7 @@ def land_post_files(
         target.append(parse_posts(lines), batch)
 
     run_to_date(stream_lines(spark, input_dir, files_per_batch), land, output_dir)
-    return target.accepted.read()
+    return target.accepted()
 
 
 def track_comments(fetches: DataFrame, output_dir: str) -> DataFrame:
