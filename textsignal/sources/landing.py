@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.sources.storage import mounted_path
-from textsignal.sources.store import Table
+from textsignal.sources.store import Table, marked_writer
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
@@ -31,11 +31,11 @@ _FINAL_BREAK = "\r\n"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``path, block, line`` for a folder or a single file. ``block`` is the split's byte offset.
 
-    Scans pass over files of no bytes, so every listed file also gets one empty line.
+    Scans pass over files of no bytes, so every listed file also gets an empty line before its first.
     """
     scan = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder)
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    blank_lines = listing.select(_without_scheme("uri"), F.lit(0).cast("bigint"), F.lit(""))
+    blank_lines = listing.select(_without_scheme("uri"), F.lit(-1).cast("bigint"), F.lit(""))
     return _lines(scan).union(blank_lines.coalesce(1))
 
 
@@ -72,7 +72,7 @@ def restore_files(archive: DataFrame, folder: str, tags: Sequence[str] = ()) ->
         if mount := mounted_path(spark, target):
             _write_flat(files, Path(mount))
         else:
-            files.write.partitionBy(*tags, "file_name").text(target, lineSep=_FINAL_BREAK)
+            marked_writer(files).partitionBy(*tags, "file_name").text(target, lineSep=_FINAL_BREAK)
     return landing.folders()[0]
 
 

@@ -9,7 +9,7 @@ from textsignal.functions.dates import parse_utc_timestamp
 from textsignal.functions.numbers import parse_decimal, parse_integer
 from textsignal.sources.delimited import DelimitedFormat, LoadTarget, read_records
 from textsignal.sources.landing import read_lines
-from textsignal.sources.store import Table
+from textsignal.sources.store import Table, marked_writer
 from textsignal.sources.tables import SCHEMAS
 
 POST_FORMAT = DelimitedFormat(
@@ -69,7 +69,7 @@ def write_post_files(posts: DataFrame, path: str) -> str:
     """Export posts under a new unique index, replacing an earlier export; return the folder."""
     numbered = posts.withColumn("row_idx", F.monotonically_increasing_id())
     folder = Table(posts.sparkSession, path).replacement_folder()
-    writer = numbered.select(*POST_FORMAT.fields).toDF(*POST_FORMAT.header).write
+    writer = marked_writer(numbered.select(*POST_FORMAT.fields).toDF(*POST_FORMAT.header))
     writer.option("timeZone", "UTC").csv(
         folder,
         sep=POST_FORMAT.separator,

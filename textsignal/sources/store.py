@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,7 +85,7 @@ class Table:
         return self._scan([folder])
 
     def replacement_folder(self) -> str:
-        """A new folder that replaces the content as soon as a Spark write completes in it."""
+        """A new folder that replaces the content as soon as a ``marked_writer`` has filled it."""
         return self._next_folder(_FULL, "all")
 
     def ensure(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -118,7 +118,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         divided = rows.withColumns(self._partitions) if self._partitions else rows
-        divided.write.parquet(folder, partitionBy=list(self._partitions))
+        marked_writer(divided).parquet(folder, partitionBy=list(self._partitions))
         self._schema = rows.schema
 
     def _writes(self) -> list[_Write]:
@@ -176,6 +176,11 @@ class KeyedTable(Table):
         return newest.select(*self.keys, "newest.*")
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, leaving a completion marker even on a cluster that has turned them off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a job's result as the table ``name``, replacing an earlier run's, and return it."""
     spark = rows.sparkSession

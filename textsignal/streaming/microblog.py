@@ -12,7 +12,7 @@ from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.sentiment import with_sentiment
 from textsignal.sources.store import KeyedTable
 from textsignal.sources.tables import Lexicon
-from textsignal.streaming.runner import first_deliveries, run_to_date
+from textsignal.streaming.runner import first_deliveries, run_stateful_to_date
 
 _DAILY_SENTIMENT = (
     "day date, messages bigint, positive_words bigint, negative_words bigint, prediction int"
@@ -38,11 +38,7 @@ def track_daily_sentiment(messages: DataFrame, lexicon: Lexicon, output_dir: str
             direction(F.sum("score")).alias("prediction"),
         )
     )
-
-    def store(days: DataFrame, batch: int) -> None:
-        table.upsert(days, batch)
-
-    run_to_date(daily, store, output_dir, mode="update")
+    run_stateful_to_date(daily, table.upsert, output_dir)
     return table.read()
 
 
@@ -62,5 +58,5 @@ def track_day_calls(messages: DataFrame, model_path: str, output_dir: str) -> Da
         added = model.weigh_texts(arrived, ["day"], words(strip_punctuation("body")))
         table.upsert(model.decide(table.plus(added, ["texts", "evidence"])), batch)
 
-    run_to_date(first_deliveries(texts, "message_id"), add_evidence, output_dir)
+    run_stateful_to_date(first_deliveries(texts, "message_id"), add_evidence, output_dir)
     return table.read().withColumnRenamed("texts", "messages").drop("evidence")

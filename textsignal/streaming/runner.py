@@ -9,8 +9,12 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from textsignal.sources.store import Table
+from textsignal.sources.storage import checkpoint
+from textsignal.sources.store import Table, marked_writer
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 REPLAY_BATCHES = 3
 
@@ -23,20 +27,27 @@ _STATE_SETTINGS = {
 }
 
 
-def run_to_date(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    output_dir: str,
-    mode: str = "append",
-) -> None:
+def run_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str) -> None:
     """Hand each batch that has arrived since the last run to ``apply(rows, batch id)``.
 
     After a stop, Spark offers the unfinished batch again under the same id. The stores ignore an
     id they have seen, so no row is lost or doubled.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
+    _start(stream, apply, output_dir).awaitTermination()
+
+
+def run_stateful_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str) -> None:
+    """``run_to_date`` for a stream with state, which is kept in RocksDB.
+
+    State only advances when a batch is computed. Each is therefore computed exactly once, even if
+    ``apply`` reads it twice or, having stored it before a stop, not at all.
+    """
+
+    def compute_and_apply(rows: DataFrame, batch: int) -> None:
+        apply(checkpoint(rows), batch)
+
     with _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{output_dir}/stream_checkpoint")
+        query = _start(stream, compute_and_apply, output_dir)
     query.awaitTermination()
 
 
@@ -45,7 +56,7 @@ def replay(rows: DataFrame, output_dir: str, batches: int = REPLAY_BATCHES) -> D
     spark = rows.sparkSession
     feed = Table(spark, f"{output_dir}/feed", rows.schema)
     if not feed.exists():
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer = marked_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         writer.parquet(feed.replacement_folder())
     files_per_batch = max(len(feed.read().inputFiles()) // batches, 1)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -67,6 +78,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
 
 
+def _start(stream: DataFrame, apply: BatchHandler, output_dir: str) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{output_dir}/stream_checkpoint")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only that long."""
