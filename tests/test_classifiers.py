@@ -120,6 +120,15 @@ def test_models_ignore_test_documents_and_row_order(bag, features):
         assert tuples(training_only.predict_all(classifier)) == tuples(expected)
 
 
+def test_a_vocabulary_wider_than_the_vectors_loses_no_occurrence(bag, features):
+    narrow = FeatureSet(bag, max_features=20)
+    whole = {row.day: row.features.toArray() for row in features.vectors.collect()}
+    for row in narrow.vectors.collect():
+        folded = row.features.toArray()
+        assert len(folded) == 20 and folded.sum() == whole[row.day].sum()
+        assert list(folded[:10]) == list(whole[row.day][:10])
+
+
 def test_scoring_works_in_a_session_that_observes_metrics(spark, features):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert len(features.predict_all(LOGISTIC_REGRESSION).collect()) == 402

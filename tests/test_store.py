@@ -33,13 +33,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().count() == 10
 
 
-def test_upserts_survive_replay_and_compaction(spark, tmp_path):
+def test_upserts_survive_replay_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("textsignal.sources.store.MAX_UNMERGED_WRITES", 1)
     table = KeyedTable(spark, str(tmp_path), ["word"], COUNTS)
     assert table.read().isEmpty()
     first = spark.createDataFrame([("a", 1), ("b", 1)], COUNTS)
     table.upsert(first, 0)
     table.upsert(spark.createDataFrame([("b", None), ("c", 3)], COUNTS), 1)
-    table.compact()
     assert len(table.folders()) == 1
     table.upsert(first, 0)
     table.upsert(table.plus(spark.createDataFrame([("c", 4), ("d", 1)], COUNTS), ["n"]), 2)

@@ -43,7 +43,7 @@ _OPTIONS = {
     "repeat_first": {"action": argparse.BooleanOptionalAction, "help": "count Top1 twice"},
     "keep_ties": {"action": argparse.BooleanOptionalAction, "help": "keep all tied nearest days"},
     "separator": {"choices": ["", " "], "help": "what is put between a day's comments"},
-    "max_features": {"type": int, "help": "use only this many of the most frequent terms"},
+    "max_features": {"type": int, "help": "widest vector; beyond it rare terms share features"},
     "files_per_batch": {"type": int, "help": "most files in one batch of the stream"},
     "stop_words": {
         "type": lambda path: WordList(Path(path).read_text(encoding="utf-8").split()),

@@ -62,13 +62,21 @@ def sentence_terms(text: Column | str, stop_words: WordList) -> Column:
     return F.transform(tokens, lambda token: F.when(~token.isin(*SENTENCE_ENDS), token))
 
 
-def ngrams(tokens: Column | str, n: int) -> Column:
-    """Every ``n`` consecutive tokens joined by spaces. No n-gram spans a null token."""
-    grams = tokens
-    for start in range(2, n + 1):
-        following = F.slice(tokens, start, F.array_size(tokens))
-        grams = F.zip_with(grams, following, lambda gram, token: F.concat(gram, F.lit(" "), token))
-    return F.array_compact(grams)
+def ngrams(tokens: Column | str, *orders: int) -> Column:
+    """For each ``n`` of ``orders``, every ``n`` consecutive tokens joined by spaces.
+
+    No n-gram spans a null token. ``tokens`` is read at every position, so pass a column that has
+    been computed already rather than the expression that computes it.
+    """
+
+    def grams_of(n: int) -> Column:
+        def starting_at(token: Column, at: Column) -> Column:
+            rest = [part for step in range(1, n) for part in (F.lit(" "), F.get(tokens, at + step))]
+            return F.concat(token, *rest)
+
+        return F.transform(tokens, starting_at)
+
+    return F.array_compact(F.concat(*map(grams_of, orders)))
 
 
 def strip_punctuation(text: Column | str) -> Column:

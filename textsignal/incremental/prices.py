@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.operators.joins import lookup_join
 from textsignal.operators.ordering import latest, top_per_group
 from textsignal.operators.prices import PRICE_KEYS, symbol_history, usable_fetches, with_change
 from textsignal.sources.store import BatchId, KeyedTable
@@ -23,15 +24,23 @@ class PriceStore:
         self.table = KeyedTable(spark, path, PRICE_KEYS, _LABELLED_PRICE)
 
     def apply(self, fetches: DataFrame, batch: BatchId) -> None:
-        """Write the dates that a batch adds or corrects, and the priced date after each of them."""
+        """Write the dates that a batch adds or corrects, and the priced date after each of them.
+
+        Of a symbol's history before the batch's first date only the last price matters, so the
+        scan reduces all of it to that one row before anything is shuffled.
+        """
         incoming = usable_fetches(fetches)
-        stored = self.table.read(matching=incoming.select("symbol")).select(incoming.columns)
-        is_new = F.col("is_new")
-        known = stored.withColumn("is_new", F.lit(False)).union(
-            incoming.withColumn("is_new", F.lit(True))
+        starts = incoming.groupBy("symbol").agg(F.min("trade_date").alias("start"))
+        stored = self.table.stored_rows().select(*incoming.columns, F.lit(False).alias("is_new"))
+        known = lookup_join(stored.union(incoming.withColumn("is_new", F.lit(True))), starts, ["symbol"])
+
+        day, is_new = F.col("trade_date"), F.col("is_new")
+        quote = F.max_by(
+            F.struct(day, "price", "fetched_at", is_new), F.struct(day, "fetched_at", ~is_new)
         )
-        follows_new = F.lag(is_new, default=False).over(symbol_history())
-        history = with_change(latest(known, PRICE_KEYS)).withColumn("moved", is_new | follows_new)
+        prices = known.groupBy("symbol", F.when(day >= F.col("start"), day)).agg(quote.alias("quote"))
+        moved = is_new | F.lag(is_new, default=False).over(symbol_history())
+        history = with_change(prices.select("symbol", "quote.*")).withColumn("moved", moved)
         self.table.upsert(history.where("moved"), batch)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textsignal.functions.dates import utc_day
 from textsignal.functions.numbers import direction
 from textsignal.functions.splits import is_test, is_train, split_by_cycle
-from textsignal.functions.text import WordList, words
+from textsignal.functions.text import WordList, ngrams, words
 from textsignal.jobs.comparison import APPROACHES, compare, predict_by_all_approaches
 from textsignal.operators.bag_of_words import BagOfWords, count_terms
 from textsignal.operators.conversations import keyword_conversations
@@ -21,7 +21,7 @@ from textsignal.operators.prices import index_changes
 from textsignal.operators.relevance import INDEX_KEYWORDS, through_thread_filter
 from textsignal.operators.sentiment import with_sentiment
 from textsignal.operators.social import social_items
-from textsignal.operators.term_statistics import sentence_ngrams, with_sentences
+from textsignal.operators.term_statistics import with_sentences
 from textsignal.operators.tuning import union_all
 from textsignal.sources.store import Table
 from textsignal.sources.tables import Lexicon, load_lexicon, load_stop_words, load_table
@@ -83,7 +83,7 @@ def _relevant_texts(items: DataFrame, changes: DataFrame, keywords: Sequence[str
 
 
 def _day_ngrams(texts: DataFrame, stop_words: WordList) -> DataFrame:
-    return count_terms(with_sentences(texts, stop_words), ["day"], sentence_ngrams([1, 2]))
+    return count_terms(with_sentences(texts, stop_words), ["day"], ngrams("sentences", 1, 2))
 
 
 def _predictions(texts: DataFrame, bag: BagOfWords, lexicon: Lexicon) -> DataFrame:

@@ -13,7 +13,7 @@ from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_to
 from textsignal.operators.metrics import accuracy_measures
 from textsignal.session import concurrently
 from textsignal.sources.headline_files import load_headline_files
-from textsignal.sources.storage import checkpoint
+from textsignal.sources.storage import checkpoint, on_all_cores
 from textsignal.sources.store import publish
 
 
@@ -29,7 +29,7 @@ def run_word_score(
     Writes the loaded ``headlines`` with their quarantine, ``word_scores``, ``top_words`` and
     ``day_predictions``. Returns one row: ``scored_words, test_days, correct, accuracy``.
     """
-    headlines = load_headline_files(spark, input_dir, output_dir)
+    headlines = on_all_cores(load_headline_files(spark, input_dir, output_dir))
     tokens = headline_tokens(headline_texts(headlines, cut, repeat_first))
     fitted = word_scores.fit_scores(word_scores.class_counts(tokens))
     scores = publish(fitted, output_dir, "word_scores")
@@ -58,7 +58,8 @@ def run_nearest_day(
     ``vocabulary_words, test_days, pairs, correct, accuracy``.
     """
     by = ["symbol"]
-    texts = headline_texts(load_headline_files(spark, input_dir, output_dir), cut, repeat_first)
+    headlines = on_all_cores(load_headline_files(spark, input_dir, output_dir))
+    texts = headline_texts(headlines, cut, repeat_first)
     tokens = headline_tokens(texts)
     vocabulary = nearest_days.vocabulary_lookup(nearest_days.up_day_vocabulary(tokens))
     sets = checkpoint(nearest_days.day_sets(tokens, vocabulary, by))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textsignal.functions.splits import is_test, is_train
 from textsignal.functions.text import WordList
+from textsignal.operators.classifiers import MAX_FEATURES
 from textsignal.operators.corpus import document_bag, with_unique_order
 from textsignal.operators.metrics import CONFUSION_COUNTS, confusion
 from textsignal.operators.relevance import INDEX_KEYWORDS, in_keyword_threads, labelled_comments
@@ -25,7 +26,7 @@ def run_text_classifier(
     keywords: Sequence[str] = INDEX_KEYWORDS,
     stop_words: WordList | None = None,
     separator: str = "",
-    max_features: int | None = None,
+    max_features: int = MAX_FEATURES,
 ) -> DataFrame:
     """Train on the daily documents of the threads whose title has one of the ``keywords``.
 

@@ -70,18 +70,21 @@ class BagOfWords:
         )
         return with_index(frequent, [F.desc("occurrences"), "term"], "term_index")
 
-    def vectors(self, indices: Lookup) -> DataFrame:
-        """``keys..., label, split, features``: a Spark ML sparse vector for every document."""
-        entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "occurrences"))
+    def vectors(self, indices: Lookup, size: int) -> DataFrame:
+        """``keys..., label, split, features``: a Spark ML sparse vector for every document.
+
+        If ``size`` is below the number of terms, the counts of terms with equal index add up.
+        """
         document = [*self.keys, "label", "split"]
-        entries = (
-            indices.join(self.rows, "left")
-            .groupBy(document)
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        )
-        vector = _sparse_vector(indices.size, "entries.term_index", "entries.occurrences")
-        size = {"ml_attr": {"num_attrs": indices.size}}
-        return entries.select(*document, vector.alias("features", metadata=size))
+        counts = indices.join(self.rows, "left")
+        if size < indices.size:
+            total = F.sum("occurrences").alias("occurrences")
+            counts = counts.groupBy(*document, "term_index").agg(total)
+        entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "occurrences"))
+        entries = counts.groupBy(document).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        vector = _sparse_vector(size, "entries.term_index", "entries.occurrences")
+        width = {"ml_attr": {"num_attrs": size}}
+        return entries.select(*document, vector.alias("features", metadata=width))
 
 
 def term_indices(vocabulary: DataFrame) -> Lookup:

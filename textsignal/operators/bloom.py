@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.operators.joins import Lookup
 
 BLOCK_LONGS = 512
-# Keys do not fill the blocks perfectly evenly; this much extra room keeps the promised rate.
+# Keys do not fill several blocks perfectly evenly; this much extra room keeps the promised rate.
 HEADROOM = 1.1
 
 
@@ -24,11 +24,11 @@ class BloomFilter:
     def __init__(self, members: DataFrame, key: str, capacity: int, error_rate: float):
         if not 0 < error_rate < 1:
             raise ValueError("The false-positive rate must lie between 0 and 1")
-        longs = 1 + int(HEADROOM * capacity * -math.log(error_rate) / math.log(2) ** 2) // 64
+        longs = max(capacity * -math.log(error_rate) / math.log(2) ** 2 / 64, 1)
         self.key = key
-        self.hashes = max(1, round(-math.log2(error_rate)))
-        self._block_count = math.ceil(longs / BLOCK_LONGS)
-        self._block_longs = math.ceil(longs / self._block_count) + 1
+        self._probes = [f"_probe_{n}" for n in range(math.ceil(-math.log2(error_rate)))]
+        self._block_longs = min(2 ** math.ceil(math.log2(longs)), BLOCK_LONGS)
+        self._block_count = 1 if longs <= BLOCK_LONGS else math.ceil(HEADROOM * longs / BLOCK_LONGS)
         self._blocks = Lookup(self._fill(members), ["_block"])
 
     @property
@@ -38,33 +38,38 @@ class BloomFilter:
 
     def with_answer(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether each row's key passes. Every member does; a null key does not."""
-        tests = [f"(bit_get(_bits[{at} div 64], {at} % 64) = 1)" for at in self._positions()]
-        passes = F.expr(" AND ".join([f"`{self.key}` IS NOT NULL", "_bits IS NOT NULL", *tests]))
-        probed = self._blocks.join(rows.withColumn("_block", self._block()), "left")
-        return probed.select(*rows.columns, passes.alias(name))
+        is_set = [f"(shiftright(_bits[{self._slot(p)}], {p}) & 1) = 1" for p in self._probes]
+        passes = F.col(self.key).isNotNull() & F.expr(" AND ".join(is_set))
+        return self._blocks.join(self._hashed(rows)).select(*rows.columns, passes.alias(name))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key passes."""
         return self.with_answer(rows, "_passes").where("_passes").drop("_passes")
 
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), self._block_count)
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Add the key's block and probes. A probe's low six bits pick a bit of a 64-bit slot."""
+        block = F.pmod(F.xxhash64(self.key), self._block_count)
+        probes = [f"hash({seed}, _hash) AS {probe}" for seed, probe in enumerate(self._probes)]
+        hashed = rows.withColumns({"_block": block, "_hash": F.xxhash64(F.lit(1), self.key)})
+        return hashed.selectExpr("*", *probes)
 
-    def _positions(self) -> list[str]:
-        return [
-            f"int(pmod(xxhash64({seed}, `{self.key}`), {self._block_longs * 64}))"
-            for seed in range(self.hashes)
-        ]
+    def _slot(self, probe: str) -> str:
+        return f"shiftright({probe}, 6) & {self._block_longs - 1}"
 
     def _fill(self, members: DataFrame) -> DataFrame:
-        position = F.expr(f"explode(array({', '.join(self._positions())}))")
-        longs = (
-            members.select(self._block().alias("_block"), position.alias("position"))
-            .groupBy("_block", F.shiftright("position", 6).alias("slot"))
-            .agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("bits"))
+        set_bits = (
+            self._hashed(members)
+            .select("_block", F.explode(F.array(self._probes)).alias("probe"))
+            .selectExpr("_block", f"{self._slot('probe')} AS slot", "shiftleft(1L, probe) AS bits")
+        )
+        empty_slots = members.sparkSession.range(self.bits // 64).selectExpr(
+            f"id div {self._block_longs}", f"id % {self._block_longs}", "0L"
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("slot", "bits")))
+        return (
+            set_bits.union(empty_slots)
+            .groupBy("_block", "slot")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy("_block")
+            .agg(in_order["bits"].alias("_bits"))
         )
-        filled = F.map_from_entries(F.collect_list(F.struct("slot", "bits")))
-        slots = F.sequence(F.lit(0), F.lit(self._block_longs - 1))
-        dense = F.transform(slots, lambda slot: F.coalesce(F.col("filled")[slot], F.lit(0)))
-        blocks = longs.groupBy("_block").agg(filled.alias("filled"))
-        return blocks.select("_block", dense.alias("_bits"))

@@ -27,6 +27,8 @@ from textsignal.operators.trees import Forest, Sample, grow_trees
 from textsignal.session import concurrently
 from textsignal.sources.storage import checkpoint
 
+# The default width of Spark ML's own text vectorisers.
+MAX_FEATURES = 1 << 18
 # Non-zero vector entries per partition of a linear model's training set.
 PARTITION_ENTRIES = 500_000
 
@@ -118,19 +120,21 @@ CLASSIFIERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, DECISION_TREE, LINEAR_SVC)
 class FeatureSet:
     """The vectors of a bag of daily documents, prepared once for any number of fits.
 
-    Spark ML keeps a linear model's coefficients in one process. For a vocabulary too large for
-    that, ``max_features`` keeps only so many of the most frequent terms.
+    A vector is one value and a linear model's coefficients live in one process, so their width is
+    bounded. Up to ``max_features`` terms each have a feature of their own. A larger vocabulary
+    loses no term either: the most frequent fill half the features, and the rest share the others.
     """
 
-    def __init__(self, bag: BagOfWords, max_features: int | None = None):
-        vocabulary = bag.vocabulary()
-        if max_features is not None:
-            vocabulary = vocabulary.where(F.col("term_index") < max_features)
+    def __init__(self, bag: BagOfWords, max_features: int = MAX_FEATURES):
         self.keys = bag.keys
-        self.indices = term_indices(vocabulary)
-        self.size = self.indices.size
+        self.indices = term_indices(bag.vocabulary())
+        self.size = min(self.indices.size, max_features)
+        if self.size < self.indices.size:
+            index, own = F.col("term_index"), max_features // 2
+            folded = F.when(index < own, index).otherwise(own + index % (max_features - own))
+            self.indices = term_indices(self.indices.rows.withColumn("term_index", folded))
         self.vectors = checkpoint(
-            bag.vectors(self.indices).withColumn("fold", held_out_fold("day"))
+            bag.vectors(self.indices, self.size).withColumn("fold", held_out_fold("day"))
         )
         self.training = self.vectors.where(is_train())
         entries = F.sum(F.array_size(F.unwrap_udt("features")["indices"])).alias("entries")

@@ -84,7 +84,7 @@ def _store(links: DataFrame) -> tuple[DataFrame, int]:
 def _jump(links: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Replace each link with its ancestor's. A missing ancestor settles it without a root."""
     above = ancestors.toDF("ancestor", "next_ancestor", "next_depth", "next_settled")
-    needed = above.join(links.select("ancestor").distinct(), "ancestor", "left_semi")
+    needed = lookup_join(above, links.select("ancestor").distinct(), ["ancestor"], "left_semi")
     return lookup_join(links, needed, ["ancestor"], "left").select(
         "message_id",
         F.col("next_ancestor").alias("ancestor"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions.numbers import MIN_CORRELATION_PAIRS, clip, varies
@@ -21,16 +23,11 @@ _HLL_REGISTER_BITS = 14
 
 
 def with_sentences(comments: DataFrame, stop_words: WordList) -> DataFrame:
-    """Replace ``comment_text`` with ``sentences``, the input of ``sentence_ngrams``."""
+    """Replace ``comment_text`` with ``sentences``, the input of ``ngrams``."""
     sentences = sentence_terms("comment_text", stop_words)
     return comments.withColumn("sentences", sentences).drop("comment_text")
 
 
-def sentence_ngrams(orders: Sequence[int]) -> Column:
-    """All n-grams of the given lengths in a row of ``with_sentences``."""
-    return F.concat(*(ngrams("sentences", n) for n in orders))
-
-
 def ngram_counts(
     comments: DataFrame, stop_words: WordList, orders: Sequence[int] = (2, 3), min_comments: int = 2
 ) -> DataFrame:
@@ -40,7 +37,7 @@ def ngram_counts(
     same single aggregation as occurrences.
     """
     listed = with_sentences(comments, stop_words).select(
-        "label", F.sort_array(sentence_ngrams(orders)).alias("grams")
+        "label", F.sort_array(ngrams("sentences", *orders)).alias("grams")
     )
     occurrences = listed.select("*", F.posexplode_outer("grams").alias("at", "ngram"))
     is_repeat = F.col("ngram").eqNullSafe(F.get("grams", F.col("at") - 1))
@@ -62,21 +59,26 @@ def distinct_ngram_estimates(
     comments: DataFrame, stop_words: WordList, orders: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """``n, occurrences, distinct_estimate`` per length. Only one sketch per task is shuffled."""
-    lengths = [F.struct(F.lit(n).alias("n"), ngrams("sentences", n).alias("grams")) for n in orders]
-    occurrences = (
-        with_sentences(comments, stop_words)
-        .select(F.inline(F.array(lengths)))
-        .select("n", F.explode("grams").alias("gram"))
-        .select("n", F.xxhash64("gram").alias("gram"))
-    )
-    # A null n-gram of each length gives that length a row even if it never occurs.
-    nothing = comments.sparkSession.range(1).select(F.explode(F.lit(list(orders))), F.lit(None))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("gram", _HLL_REGISTER_BITS))
-    return (
-        occurrences.union(nothing)
-        .groupBy("n")
-        .agg(F.count("gram").alias("occurrences"), estimate.alias("distinct_estimate"))
+    positions = with_sentences(comments, stop_words).select(
+        "sentences", F.posexplode_outer("sentences").alias("at", "term")
     )
+    grams = {}
+    for n in orders:
+        parts = [F.get("sentences", F.col("at") + offset) for offset in range(n)]
+        is_whole = reduce(operator.and_, (part.isNotNull() for part in parts))
+        grams[n] = F.when(is_whole, F.xxhash64(*parts)).alias(f"gram_{n}")
+    estimates = [
+        F.struct(
+            F.lit(n).alias("n"),
+            F.count(f"gram_{n}").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(f"gram_{n}", _HLL_REGISTER_BITS)).alias(
+                "distinct_estimate"
+            ),
+        )
+        for n in orders
+    ]
+    sketched = positions.select(*grams.values()).agg(F.array(estimates).alias("estimates"))
+    return sketched.select(F.inline("estimates"))
 
 
 def frequent_term_estimates(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textsignal.functions.numbers import for_ranking
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
 from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet
+from textsignal.operators.classifiers import CLASSIFIERS, MAX_FEATURES, Classifier, FeatureSet
 from textsignal.operators.metrics import confusion
 from textsignal.operators.naive_bayes import (
     SMOOTHING,
@@ -100,7 +100,7 @@ def search_parameters(
     return Search(union_all(concurrently(features.vectors.sparkSession, jobs)))
 
 
-def default_predictions(bag: BagOfWords, max_features: int | None = None) -> DataFrame:
+def default_predictions(bag: BagOfWords) -> DataFrame:
     """``model, keys..., label, prediction`` for the test documents, under default settings.
 
     If training lacks a label or any feature, every model predicts 0.
@@ -113,7 +113,7 @@ def default_predictions(bag: BagOfWords, max_features: int | None = None) -> Dat
         return called.fillna({"prediction": 0})
 
     def others() -> list[DataFrame]:
-        features = FeatureSet(bag, max_features)
+        features = FeatureSet(bag)
         fits = [partial(features.fit_default, classifier) for classifier in CLASSIFIERS]
         documents = features.vectors.where(is_test())
         return [model.transform(documents) for model in concurrently(spark, fits)]
@@ -125,7 +125,7 @@ def default_predictions(bag: BagOfWords, max_features: int | None = None) -> Dat
     )
 
 
-def default_and_tuned_predictions(bag: BagOfWords, max_features: int | None = None) -> DataFrame:
+def default_and_tuned_predictions(bag: BagOfWords, max_features: int = MAX_FEATURES) -> DataFrame:
     """The test predictions of all five classifiers, with ``tuned`` false and true.
 
     There are no rows if training lacks a label or any feature.

@@ -53,6 +53,6 @@ def corpus_count_vectors(
     """Store a labelled sparse vector for every document, and return the vectors' entries."""
     bag = load_document_bag(spark, data_dir)
     indices = term_indices(bag.vocabulary())
-    publish(bag.vectors(indices), output_dir, "count_vectors")
+    publish(bag.vectors(indices, indices.size), output_dir, "count_vectors")
     entries = indices.join(bag.term_counts)
     return entries.select(*DOCUMENT_KEYS, "term", "split", "occurrences", "term_index")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.functions.splits import split_by_cycle
-from textsignal.functions.text import strip_punctuation, terms, words
+from textsignal.functions.text import ngrams, strip_punctuation, terms, words
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.corpus import DOCUMENT_KEYS
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.relevance import labelled_comments
 from textsignal.operators.social import current_comments
-from textsignal.operators.term_statistics import sentence_ngrams, with_sentences
+from textsignal.operators.term_statistics import with_sentences
 from textsignal.operators.tuning import search_smoothing
 from textsignal.plans.inputs import load_document_bag, load_index_comments, save_index_model
 from textsignal.plans.reports import publish_with_auc
@@ -58,7 +58,7 @@ def ngram_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the index's test days from their words and from word pairs within sentences."""
     comments = load_index_comments(spark, data_dir).withColumn("split", split_by_cycle("day"))
     sentences = with_sentences(comments, load_stop_words(spark, data_dir))
-    bag = BagOfWords.count(sentences, DOCUMENT_KEYS, sentence_ngrams([1, 2]))
+    bag = BagOfWords.count(sentences, DOCUMENT_KEYS, ngrams("sentences", 1, 2))
     calls = NaiveBayesModel.fit(bag).predict(bag)
     return calls.select(*DOCUMENT_KEYS, "label", "log_odds", "prediction")
 

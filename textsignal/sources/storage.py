@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ONE_TASK_BYTES = 1 << 20
+_SCAN_SPLIT_BYTES = 128 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -52,6 +55,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that is worth sharing but too small to give each core a split.
+
+    Anything larger is left as it lies.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return scan.repartition(cores) if _ONE_TASK_BYTES < size < cores * _SCAN_SPLIT_BYTES else scan
+
+
 def mounted_path(spark: SparkSession, location: str) -> str | None:
     """A location's plain path if it is on a mounted file system, and None for any other store."""
     file_system, path = _resolve(spark, location)
@@ -59,13 +72,6 @@ def mounted_path(spark: SparkSession, location: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The bytes of a file, or None for a folder."""
-    file_system, path = _resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    return status.getLen() if status.isFile() else None
-
-
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders in which a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")

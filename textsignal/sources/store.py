@@ -20,6 +20,9 @@ from textsignal.sources.storage import checkpoint, finished_writes, output_folde
 
 BatchId = int | str
 
+# A table that is merged on reading compacts itself once it consists of more writes than this.
+MAX_UNMERGED_WRITES = 32
+
 _FULL = "full"
 _BATCH = "batch"
 _VERSION = "_version"
@@ -72,7 +75,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
-        return self._merged(self._stored_rows())
+        return self._merged(self.stored_rows())
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of the current ``folders``, not yet merged."""
+        if folders := self.folders():
+            return self._scan(folders)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self.spark.range(1).select(nulls).limit(0)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch appended."""
@@ -96,22 +108,16 @@ class Table:
         """Add a batch, unless one with this id has been added before."""
         if not self.has(batch):
             self._write(rows, self._next_folder(_BATCH, batch))
+        if self._merge and len(self.folders()) > MAX_UNMERGED_WRITES:
+            self.compact()
 
     def compact(self) -> None:
         """Fold the appended batches into one full write, which keeps reads short."""
-        self._write(self._merged(self._stored_rows()), self.replacement_folder())
+        self._write(self._merged(self.stored_rows()), self.replacement_folder())
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows
 
-    def _stored_rows(self) -> DataFrame:
-        if folders := self.folders():
-            return self._scan(folders)
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(1).select(nulls).limit(0)
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders, recursiveFileLookup=True)
@@ -154,7 +160,7 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that equal it in its key columns."""
-        rows = self._stored_rows()
+        rows = self.stored_rows()
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return self._merged(rows).select(self._columns)

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from textsignal.functions.text import WordList
-from textsignal.sources.storage import file_size
+from textsignal.sources.storage import on_all_cores
 
 HEADLINE_COLUMNS = tuple(f"top{place}" for place in range(1, 26))
 HEADLINE_FIELDS = ", ".join(f"{name} string" for name in HEADLINE_COLUMNS)
@@ -36,9 +36,6 @@ SCHEMAS = {
 # Stop words and the lexicon are hand-kept lists that are sent to every task.
 MAX_WORD_LIST_ROWS = 100_000
 
-_ONE_TASK_BYTES = 1024 * 1024
-_SCAN_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 class Lexicon(NamedTuple):
     """Predefined positive and negative words. A word may be on both lists."""
@@ -58,15 +55,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that is about to be tokenised.
-
-    A single file that is worth sharing, but too small to give every core a split, is dealt out to
-    all of them first. Anything larger is read as it lies.
-    """
-    rows = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = file_size(spark, table_path(data_dir, name)) or 0
-    return rows.repartition(cores) if _ONE_TASK_BYTES < size < cores * _SCAN_SPLIT_BYTES else rows
+    """Read an input table that is about to be tokenised, on all cores."""
+    return on_all_cores(load_table(spark, data_dir, name))
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> WordList:
