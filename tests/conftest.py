@@ -7,8 +7,8 @@ import pytest
 
 from tests.odd_rows import ODD_ROWS
 from tests.support import session_settings, write_tables
-from textsignal.operators.joins import BROADCAST_SETTING
-from textsignal.session import build_session
+from textsignal.core.joins import BROADCAST_SETTING
+from textsignal.core.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -48,6 +48,11 @@ ODD_ROWS = {
         post(900_009, None, title="SP500 without a thread", comment="orphan"),
         post(900_010, "", title="ÉTÉ (a+b) €", comment="gain.gain!gain\ngain gain gain gain"),
         post(900_011, "", comment="long after the last price", time="2031-01-01"),
+        # Test days on which a comment without a word is alone, or has the smallest label.
+        post(900_012, "late", comment="?", time="2023-03-10"),
+        post(900_013, "late", comment="", time="2023-03-11", sp500=-1.0),
+        post(900_014, "late", comment="the", time="2023-03-11"),
+        *(post(901_000 + copy, "late", comment="…", time="2023-03-04") for copy in range(120)),
     ],
     "daily_headlines": [
         ("ONLYB", "2015-10-01", 1, "b'b'", "...", ""),

@@ -51,7 +51,8 @@ def records(frame):
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return [{name: plain(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
+    rows = frame.toArrow().to_pylist()
+    return [{name: plain(value) for name, value in row.items()} for row in rows]
 
 
 def tuples(frame):

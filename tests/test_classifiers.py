@@ -13,6 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from textsignal.core.store import read_published
 from textsignal.functions.splits import TEST_FOLD, is_test, is_train, split_by_cycle
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.classifiers import (
@@ -28,7 +29,6 @@ from textsignal.operators.metrics import confusion, score_auc
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.tuning import MODEL_NAMES, default_predictions, search_parameters
 from textsignal.plans import classifiers
-from textsignal.sources.store import read_published
 
 by_name = {"argnames": "classifier", "argvalues": CLASSIFIERS, "ids": lambda each: each.name}
 
@@ -46,7 +46,8 @@ def planted_days(count=400, seed=0):
 
 def bag_of(spark, days):
     texts = spark.createDataFrame(list(days), "day date, label int, words array<string>")
-    return BagOfWords.count(texts.withColumn("split", split_by_cycle("day")), ["day"], F.col("words"))
+    texts = texts.withColumn("split", split_by_cycle("day"))
+    return BagOfWords.count(texts, ["day"], F.col("words"))
 
 
 @pytest.fixture(scope="module")
@@ -87,8 +88,11 @@ def test_a_leaf_reports_its_share_of_training_up_days(features):
 def test_trees_grown_together_equal_trees_grown_alone(features):
     together = features.fit(RANDOM_FOREST, [3, 2], [0, 1])[2, 1]
     alone = features.fit(RANDOM_FOREST, [2], [1])[2, 1]
-    scores = [tuples(m.transform(features.vectors).select("day", "probability")) for m in (together, alone)]
-    assert scores[0] == scores[1]
+
+    def scores(model):
+        return tuples(model.transform(features.vectors).select("day", "probability"))
+
+    assert scores(together) == scores(alone)
     assert together.weights() == alone.weights()
 
 
@@ -170,7 +174,7 @@ def test_folds_without_both_labels_have_no_score(spark):
     days = [(date(1970, 1, 1), 1, ["a", "a"]), (date(1970, 1, 2), 0, ["a"])]
     report = search_parameters(FeatureSet(bag_of(spark, days)), [DECISION_TREE, LINEAR_SVC]).report
     outcomes = report.select("candidate", "cv_auc", "best", "test_auc").distinct()
-    assert tuples(outcomes) == [(1, None, True, None), (2, None, False, None), (3, None, False, None)]
+    assert tuples(outcomes) == [(number, None, number == 1, None) for number in (1, 2, 3)]
 
 
 def test_cross_validation_scores_each_best_candidate(spark, odd_dir, tmp_path):

@@ -9,10 +9,10 @@ import pytest
 
 from tests.odd_rows import post
 from tests.support import tuples, write_tables
+from textsignal.core.store import read_published
 from textsignal.functions.text import WordList
 from textsignal.operators.corpus import daily_documents, document_bag
 from textsignal.plans import corpus
-from textsignal.sources.store import read_published
 
 COMMENTS = "row_idx bigint, day date, sp500 double, label int, comment_text string"
 
@@ -21,10 +21,10 @@ COMMENTS = "row_idx bigint, day date, sp500 double, label int, comment_text stri
 def test_words_fuse_across_comments_exactly_as_in_the_whole_text(spark, separator):
     rng = random.Random(3)
     positions = {rng.randrange(-(2**bits), 2**bits) for bits in (8, 22, 43, 62) for _ in range(200)}
+    texts = ["".join(rng.choices("ab1 .!é🚀", k=rng.randrange(6))) for _ in positions]
     rows = [
-        (position, date(2022, 1, rng.randint(1, 4)), 1.0, 1, "".join(rng.choices("ab1 .!é🚀", k=size)))
-        for position in sorted(positions)
-        for size in [rng.randrange(6)]
+        (position, date(2022, 1, rng.randint(1, 4)), 1.0, 1, text)
+        for position, text in zip(sorted(positions), texts)
     ]
     comments = spark.createDataFrame(rows, COMMENTS).repartition(5)
     expected = Counter(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import HEADLINE_HEADER, NOON, ODD_ROWS, POST_HEADER, headline_line
 from tests.support import session_settings, tuples
+from textsignal.core.store import Table
 from textsignal.sources import landing
 from textsignal.sources.headline_files import headline_target, load_headline_files
 from textsignal.sources.post_files import load_post_files, post_target, write_post_files
-from textsignal.sources.store import Table
 from textsignal.sources.tables import HEADLINE_COLUMNS, SCHEMAS
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -58,10 +58,11 @@ def test_faults_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark, tm
     folder, output = tmp_path / "in" / "symbol=ACME", str(tmp_path / "out")
     folder.mkdir(parents=True)
     bad_date, bad_label = headline_line("2015-02-30", "up"), headline_line("2015-01-01", "up")
-    lines = [HEADLINE_HEADER, '2015-01-01,1,"open', bad_date, bad_label, headline_line("2015-01-02")]
+    good = headline_line("2015-01-02")
+    lines = [HEADLINE_HEADER, '2015-01-01,1,"open', bad_date, bad_label, good]
     (folder / "mixed file.csv").write_text("\n".join(lines))
     (folder / "no bytes.csv").touch()
-    (folder / "page.csv").write_text(f"<html>\n{HEADLINE_HEADER}\n{lines[-1]}")
+    (folder / "page.csv").write_text(f"<html>\n{HEADLINE_HEADER}\n{good}")
     for _ in range(2):
         loaded = load_headline_files(spark, str(folder.parent), output)
     assert tuples(loaded.select("symbol", "day", "label")) == [("ACME", date(2015, 1, 2), None)]

@@ -51,7 +51,7 @@ def test_ngrams_bridge_stop_words_but_not_sentences(evaluate):
 def test_ngrams_agree_with_spark_ml(spark, n):
     rows = spark.createDataFrame([(list("abcab"[:size]),) for size in range(6)], "t array<string>")
     both = NGram(n=n, inputCol="t", outputCol="expected").transform(rows)
-    assert all(row.expected == row.got for row in both.withColumn("got", text.ngrams("t", n)).collect())
+    assert both.where(F.col("expected") != text.ngrams("t", n)).isEmpty()
 
 
 def test_keywords_match_literally_and_ignore_case(evaluate):
@@ -76,7 +76,8 @@ def test_numbers(evaluate):
     values = [2.0, 0.0, -2.0, None]
     assert evaluate(numbers.direction, values, "double") == [1, 0, 0, None]
     assert evaluate(lambda v: numbers.clip(v, 0.5), values, "double") == [0.5, 0.0, -0.5, None]
-    assert evaluate(numbers.is_finite, [math.nan, math.inf, 1e308], "double") == [False, False, True]
+    finite = evaluate(numbers.is_finite, [math.nan, math.inf, 1e308], "double")
+    assert finite == [False, False, True]
     decimals = evaluate(numbers.parse_decimal, ["-1.5", "1e-3", " 1", "1d", "NaN", "1e999"])
     assert decimals == [-1.5, 0.001, None, None, None, None]
 
@@ -100,7 +101,7 @@ def test_a_headline_is_kept_exactly_if_it_has_a_word(spark):
     code_points = spark.range(sys.maxunicode + 1).where("id NOT BETWEEN 55296 AND 57343")
     characters = code_points.select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32"))
     with_word = characters.toDF("text").where(F.size(text_words()) > 0)
-    others = {name: F.lit(None).cast("string") for name in ("symbol", "label", *HEADLINE_COLUMNS[1:])}
+    others = dict.fromkeys(["symbol", "label", *HEADLINE_COLUMNS[1:]], F.lit(None).cast("string"))
     headlines = characters.toDF("top1").withColumns({**others, "day": F.current_date()})
     kept = headline_texts(headlines, repeat_first=False).select("text")
     assert sorted(kept.collect()) == sorted(with_word.collect())

@@ -1,5 +1,6 @@
 """Stores and streams that are stopped at a write, resumed and run again, end up right."""
 
+import os
 from itertools import count
 
 import pytest
@@ -7,11 +8,11 @@ import pytest
 from tests.odd_rows import POST_HEADER, at, post
 from tests.support import assert_same_records, records, run_sql, tuples
 from tests.test_queries_match_sql import STATEMENTS
+from textsignal.core.store import Table
 from textsignal.functions.text import WordList
 from textsignal.incremental.comments import CorpusStore
 from textsignal.incremental.prices import PriceStore
 from textsignal.plans import backfills, streams
-from textsignal.sources.store import Table
 from textsignal.sources.tables import SCHEMAS, Lexicon
 from textsignal.streaming.forum import land_post_files
 from textsignal.streaming.microblog import track_daily_sentiment
@@ -71,11 +72,13 @@ def test_a_corrected_price_rewrites_its_date_and_the_next_only(spark, tmp_path):
     assert changes == [None, 700.0, -50.0, 100.0]
 
 
-def test_files_that_appear_later_are_landed_once(spark, tmp_path):
+def test_files_that_appear_later_are_landed_once_however_old(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
-    for number in (1, 2):
-        (folder / f"{number}.csv").write_text(f"{POST_HEADER}\n{number}¥t¥¥¥¥¥¥", encoding="utf-8")
+    for number, dated in [(1, at("2022-01-01")), (2, at("2012-01-01"))]:
+        file = folder / f"{number}.csv"
+        file.write_text(f"{POST_HEADER}\n{number}¥t¥¥¥¥¥¥", encoding="utf-8")
+        os.utime(file, (dated.timestamp(), dated.timestamp()))
         landed = land_post_files(spark, str(folder), output)
     assert tuples(landed.select("file_name", "row_idx")) == [("1.csv", 1), ("2.csv", 2)]
 

@@ -5,11 +5,11 @@ import pytest
 from tests.odd_rows import HEADLINE_HEADER, headline_line
 from tests.support import assert_same_records, records, run_sql, tuples
 from textsignal import cli
+from textsignal.core.store import read_published
 from textsignal.jobs import collection_report
 from textsignal.jobs.comparison import APPROACHES
 from textsignal.operators.tuning import MODEL_NAMES
 from textsignal.plans import whole_jobs, whole_jobs_sql
-from textsignal.sources.store import read_published
 
 
 @pytest.fixture
@@ -40,7 +40,8 @@ def test_the_word_score_command(spark, headline_file, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    ("ties", "expected"), [("--keep-ties", (1, 1, 2, 1, 0.5)), ("--no-keep-ties", (1, 1, 1, 1, 1.0))]
+    ("ties", "expected"),
+    [("--keep-ties", (1, 1, 2, 1, 0.5)), ("--no-keep-ties", (1, 1, 1, 1, 1.0))],
 )
 def test_the_nearest_day_command(spark, headline_file, tmp_path, ties, expected):
     output = str(tmp_path / "out")
@@ -64,7 +65,8 @@ def test_the_classifier_job_scores_ten_models(spark, odd_dir, tmp_path):
         assert row.auc == pytest.approx((row.tp / row.test_up + row.tn / (row.fp + row.tn)) / 2)
     naive_bayes = records(report.where("model = 'naive_bayes'").drop("model", "auc"))
     assert_same_records(naive_bayes, run_sql(whole_jobs_sql.NAIVE_BAYES_TEST_SCORES, odd_dir))
-    assert read_published(spark, str(tmp_path), "test_predictions").count() == 10 * rows[0].test_docs
+    written = read_published(spark, str(tmp_path), "test_predictions")
+    assert written.count() == 10 * rows[0].test_docs
 
 
 def test_the_comparison_predicts_every_test_day_by_every_approach(spark, odd_dir, tmp_path):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings, tuples
-from textsignal.operators.joins import BROADCAST_SETTING, Lookup, attach, with_totals
-from textsignal.operators.ordering import with_index, with_sum_before
+from textsignal.core.joins import BROADCAST_SETTING, Lookup, attach, with_totals
+from textsignal.core.ordering import with_index, with_sum_before
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

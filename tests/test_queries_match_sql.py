@@ -46,6 +46,7 @@ STATEMENTS = {
     ingestion.microblog_thread_roots: ingestion_sql.CONVERSATION_ROOTS,
     ingestion.microblog_dataset_job: ingestion_sql.INDEX_MESSAGES,
     validation.headline_file_validation: validation_sql.HEADLINE_FILE_REPORT,
+    validation.post_file_validation: validation_sql.POST_FILE_REPORT,
     validation.post_file_column_types: validation_sql.POST_COLUMN_TYPES,
     validation.post_day_validation: validation_sql.POST_DAY_REPORT,
     validation.headline_label_audit: validation_sql.LABEL_AUDIT,

@@ -6,19 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records, run_sql, tuples
+from textsignal.core.store import read_published
 from textsignal.functions.splits import split_at_random
 from textsignal.functions.text import WordList
 from textsignal.operators.bloom import BloomFilter
 from textsignal.operators.term_statistics import frequent_term_estimates
 from textsignal.plans import relevance, terms, terms_sql
-from textsignal.sources.store import read_published
 
 
 @pytest.mark.parametrize("rate", [0.05, 1e-9])
 def test_a_filter_of_many_blocks_keeps_its_members_and_its_rate(spark, rate):
     ids = spark.range(120_000).select(F.format_string("id%d", "id").alias("key"), "id")
     bloom = BloomFilter(ids.where("id < 20000"), "key", 20_000, rate)
-    members, strangers = bloom.keep(ids).selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    passed = bloom.keep(ids)
+    members, strangers = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
     assert members == 20_000
     assert rate * 100_000 / 3 - 1 < strangers <= rate * 100_000
     assert bloom.bits < 1.2 * 20_000 * -math.log(rate) / math.log(2) ** 2
@@ -37,7 +38,8 @@ def test_the_filter_sweep_reports_bounded_sizes_and_errors(spark, request, table
 
 
 def test_frequent_words_are_within_their_error(spark, odd_dir):
-    reported = {(r["label"], r["term"]): r for r in records(terms.approx_frequent_words(spark, odd_dir))}
+    rows = records(terms.approx_frequent_words(spark, odd_dir))
+    reported = {(row["label"], row["term"]): row for row in rows}
     for exact in run_sql(terms_sql.TERM_COUNTS_BY_LABEL, odd_dir):
         count, total = exact["occurrences"], exact["label_total"]
         if row := reported.pop((exact["label"], exact["term"]), None):
@@ -51,7 +53,8 @@ def test_frequent_words_are_within_their_error(spark, odd_dir):
 def test_frequent_words_stand_out_from_more_terms_than_the_sketch_holds(spark):
     text = F.expr("if(id % 1000 = 0, 'barely', if(id % 3 = 0, 'common', concat('rare', id)))")
     comments = spark.range(600_000).select(F.lit(1).alias("label"), text.alias("comment_text"))
-    estimates = dict(tuples(frequent_term_estimates(comments, WordList([])).select("term", "estimate")))
+    reported = frequent_term_estimates(comments, WordList([]))
+    estimates = dict(tuples(reported.select("term", "estimate")))
     assert estimates == pytest.approx({"barely": 600, "common": 199_800}, abs=0.0002 * 600_000)
 
 
@@ -59,7 +62,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, odd_dir, empty_dir):
     exact = sorted(tuple(row.values()) for row in run_sql(terms_sql.DISTINCT_NGRAMS, odd_dir))
     expected = [(n, total, pytest.approx(distinct, rel=0.05)) for n, total, distinct in exact]
     assert tuples(terms.approx_vocabulary_size(spark, odd_dir)) == expected
-    assert tuples(terms.approx_vocabulary_size(spark, empty_dir)) == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    nothing = terms.approx_vocabulary_size(spark, empty_dir)
+    assert tuples(nothing) == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
 
 
 def test_the_random_split_is_balanced_disjoint_and_independent_of_layout(spark, odd_dir, tmp_path):

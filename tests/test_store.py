@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings, tuples
-from textsignal.sources.storage import output_folder, shared_folder
-from textsignal.sources.store import KeyedTable, Table, publish, read_published
+from textsignal.core.storage import output_folder, shared_folder
+from textsignal.core.store import KeyedTable, Table, publish, read_published
 
 COUNTS = "word string, n bigint"
 
@@ -34,7 +34,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_upserts_survive_replay_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("textsignal.sources.store.MAX_UNMERGED_WRITES", 1)
+    monkeypatch.setattr("textsignal.core.store.MAX_UNMERGED_WRITES", 1)
     table = KeyedTable(spark, str(tmp_path), ["word"], COUNTS)
     assert table.read().isEmpty()
     first = spark.createDataFrame([("a", 1), ("b", 1)], COUNTS)

@@ -13,12 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal import plans
+from textsignal.core.session import build_session
+from textsignal.core.store import publish
 from textsignal.functions.text import WordList
 from textsignal.jobs.collection_report import run_collection_report
+from textsignal.jobs.forum_dataset import run_forum_dataset
 from textsignal.jobs.headline_predictors import run_nearest_day, run_word_score
 from textsignal.jobs.text_classifier import run_text_classifier
-from textsignal.session import build_session
-from textsignal.sources.store import publish
 from textsignal.streaming.forum import land_post_files
 
 PREVIEW_ROWS = 20
@@ -28,6 +29,7 @@ JOBS = {
     "word-score": run_word_score,
     "nearest-day": run_nearest_day,
     "text-classifier": run_text_classifier,
+    "forum-dataset": run_forum_dataset,
     "collection-report": run_collection_report,
     "land-posts": land_post_files,
 }
@@ -37,11 +39,15 @@ _OPTIONS = {
     "data_dir": {"help": "folder of input tables"},
     "input_dir": {"help": "a landed file, or a folder of them"},
     "output_dir": {"help": "folder for the tables that are written"},
+    "threads": {"help": "Parquet table of forum thread fetches"},
+    "comments": {"help": "Parquet table of forum comment fetches"},
+    "prices": {"help": "Parquet table of index price fetches"},
     "cut": {"type": date.fromisoformat, "help": "first test day, as yyyy-mm-dd"},
     "day": {"type": date.fromisoformat, "help": "the day to look up, as yyyy-mm-dd"},
     "keywords": {"nargs": "+", "help": "a thread is relevant if its title has one of these"},
     "repeat_first": {"action": argparse.BooleanOptionalAction, "help": "count Top1 twice"},
     "keep_ties": {"action": argparse.BooleanOptionalAction, "help": "keep all tied nearest days"},
+    "bloom_filter": {"action": "store_true", "help": "select threads by a Bloom filter"},
     "separator": {"choices": ["", " "], "help": "what is put between a day's comments"},
     "max_features": {"type": int, "help": "widest vector; beyond it rare terms share features"},
     "files_per_batch": {"type": int, "help": "most files in one batch of the stream"},

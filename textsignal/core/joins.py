@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from textsignal.sources.storage import checkpoint
+from textsignal.core.storage import checkpoint
 
 BROADCAST_SETTING = "spark.textsignal.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -78,6 +79,11 @@ def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> Da
     return attach(rows, summary, by)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several DataFrames with the same columns."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes a ``Lookup`` broadcasts; negative if the session has broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

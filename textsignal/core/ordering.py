@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsignal.core.storage import checkpoint
 from textsignal.functions.numbers import constant
-from textsignal.sources.storage import checkpoint
 
 # ``monotonically_increasing_id`` has the row number in this many bits, below the partition number.
 _ROW_BITS = 33
@@ -46,7 +46,8 @@ def with_sum_before(
     The table is cut into ranges. Each range sums its own rows and starts from the total of the
     ranges before it.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    divided = rows.repartitionByRange(*order)
+    ranges = checkpoint(divided.withColumn("_range", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
     # There is one total per shuffle partition, whatever the size of the table.
     totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total"))
@@ -63,6 +64,6 @@ def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
     partition = F.shiftright(name, _ROW_BITS)
     # One count per shuffle partition, whatever the size of the table.
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = constant(list(starts), "array<bigint>")[partition]
     return placed.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ONE_TASK_BYTES = 1 << 20
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="textsignal-")
     if not context.getCheckpointDir():

@@ -7,6 +7,7 @@ is ever overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textsignal.sources.storage import checkpoint, finished_writes, output_folder
+from textsignal.core.storage import checkpoint, finished_writes, output_folder
 
 BatchId = int | str
 
@@ -26,6 +27,7 @@ MAX_UNMERGED_WRITES = 32
 _FULL = "full"
 _BATCH = "batch"
 _VERSION = "_version"
+_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-\w+-(?P<kind>{_FULL}|{_BATCH})-(?P<batch>.*)")
 
 
 class _Write(NamedTuple):
@@ -130,8 +132,9 @@ class Table:
     def _writes(self) -> list[_Write]:
         writes = []
         for name in finished_writes(self.spark, self.path):
-            number, _, kind, batch = name.split("-", 3)
-            writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
+            if parts := _FOLDER_NAME.fullmatch(name):
+                number, kind, batch = parts.groups()
+                writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
         return writes
 
     def _batch_folders(self, batch: BatchId) -> list[str]:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.sources.store import Table
+from textsignal.core.store import Table
 
 BACKFILL_BATCHES = 3
 

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup, lookup_join
+from textsignal.core.session import concurrently
+from textsignal.core.store import BatchId, KeyedTable, Table
 from textsignal.functions.text import mentions_any
 from textsignal.operators.corpus import DOCUMENT_KEYS, daily_documents
-from textsignal.operators.joins import Lookup, lookup_join
 from textsignal.operators.relevance import INDEX_KEYWORDS, labelled_comments
-from textsignal.session import concurrently
-from textsignal.sources.store import BatchId, KeyedTable, Table
 
 _COMMENTS = "row_idx bigint, post_id string, day date, comment_text string, sp500 double, label int"
 _DOCUMENTS = "day date, sp500 double, label int, comments bigint, text string"
@@ -30,9 +30,8 @@ class CommentStore:
 
     def apply(self, fetches: DataFrame, batch: BatchId) -> None:
         """Upsert a batch of fetches. The fetch time decides, not the order of arrival."""
-        versions = fetches.withColumns(
-            {"posted_at": F.timestamp_seconds("created_utc"), "first_fetched_at": fetches.fetched_at}
-        )
+        posted_at, fetched_at = F.timestamp_seconds("created_utc"), F.col("fetched_at")
+        versions = fetches.withColumns({"posted_at": posted_at, "first_fetched_at": fetched_at})
         self.table.append(_newest_versions(versions), batch)
 
     def read(self) -> DataFrame:

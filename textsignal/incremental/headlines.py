@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.store import BatchId, Table
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.word_scores import class_counts
-from textsignal.sources.store import BatchId, Table
 from textsignal.sources.tables import HEADLINE_COLUMNS, HEADLINE_FIELDS
 
 _DELIVERY = "struct<landed_at: timestamp, file_name: string, batch: string>"

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.operators.joins import lookup_join
-from textsignal.operators.ordering import latest, top_per_group
+from textsignal.core.joins import lookup_join
+from textsignal.core.ordering import latest, top_per_group
+from textsignal.core.store import BatchId, KeyedTable
 from textsignal.operators.prices import PRICE_KEYS, symbol_history, usable_fetches, with_change
-from textsignal.sources.store import BatchId, KeyedTable
 
 _LABELLED_PRICE = (
     "symbol string, trade_date date, price double, fetched_at timestamp, "
@@ -29,16 +29,15 @@ class PriceStore:
         Of a symbol's history before the batch's first date only the last price matters, so the
         scan reduces all of it to that one row before anything is shuffled.
         """
-        incoming = usable_fetches(fetches)
+        incoming = usable_fetches(fetches).withColumn("is_new", F.lit(True))
+        stored = self.table.stored_rows().withColumn("is_new", F.lit(False))
         starts = incoming.groupBy("symbol").agg(F.min("trade_date").alias("start"))
-        stored = self.table.stored_rows().select(*incoming.columns, F.lit(False).alias("is_new"))
-        known = lookup_join(stored.union(incoming.withColumn("is_new", F.lit(True))), starts, ["symbol"])
+        known = lookup_join(stored.select(incoming.columns).union(incoming), starts, ["symbol"])
 
         day, is_new = F.col("trade_date"), F.col("is_new")
-        quote = F.max_by(
-            F.struct(day, "price", "fetched_at", is_new), F.struct(day, "fetched_at", ~is_new)
-        )
-        prices = known.groupBy("symbol", F.when(day >= F.col("start"), day)).agg(quote.alias("quote"))
+        quote, recency = F.struct(day, "price", "fetched_at", is_new), [day, "fetched_at", ~is_new]
+        slots = known.groupBy("symbol", F.when(day >= F.col("start"), day))
+        prices = slots.agg(F.max_by(quote, F.struct(recency)).alias("quote"))
         moved = is_new | F.lag(is_new, default=False).over(symbol_history())
         history = with_change(prices.select("symbol", "quote.*")).withColumn("moved", moved)
         self.table.upsert(history.where("moved"), batch)
@@ -73,4 +72,5 @@ class LatestLabelStore:
 
     def read(self) -> DataFrame:
         """``symbol, trade_date, price, previous_date, pct_change, label``."""
-        return self.table.read().select(*PRICE_KEYS, "price", "previous_date", "pct_change", "label")
+        labels = self.table.read()
+        return labels.select(*PRICE_KEYS, "price", "previous_date", "pct_change", "label")

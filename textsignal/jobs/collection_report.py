@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import attach, lookup_join, union_all
+from textsignal.core.store import Table
 from textsignal.functions.dates import utc_day
 from textsignal.functions.numbers import direction
 from textsignal.functions.splits import is_test, is_train, split_by_cycle
@@ -15,15 +17,12 @@ from textsignal.jobs.comparison import APPROACHES, compare, predict_by_all_appro
 from textsignal.operators.bag_of_words import BagOfWords, count_terms
 from textsignal.operators.conversations import keyword_conversations
 from textsignal.operators.corpus import comment_tokens
-from textsignal.operators.joins import attach, lookup_join
 from textsignal.operators.metrics import confusion
 from textsignal.operators.prices import index_changes
 from textsignal.operators.relevance import INDEX_KEYWORDS, through_thread_filter
 from textsignal.operators.sentiment import with_sentiment
 from textsignal.operators.social import social_items
 from textsignal.operators.term_statistics import with_sentences
-from textsignal.operators.tuning import union_all
-from textsignal.sources.store import Table
 from textsignal.sources.tables import Lexicon, load_lexicon, load_stop_words, load_table
 
 # Two yardsticks that learn nothing from the text: the lexicon, and the commoner training label.
@@ -73,7 +72,7 @@ def _relevant_texts(items: DataFrame, changes: DataFrame, keywords: Sequence[str
     )
     messages = (
         of("microblog")
-        .select(F.col("item_id").cast("bigint"), F.col("parent_id").cast("bigint"), "text", "posted_at")
+        .selectExpr("bigint(item_id)", "bigint(parent_id)", "text", "posted_at")
         .toDF("message_id", "reply_to_id", "body", "created_at")
     )
     forum = through_thread_filter(comments, titles, keywords).drop("post_id")

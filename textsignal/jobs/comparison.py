@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join, union_all
+from textsignal.core.session import concurrently
+from textsignal.core.store import publish
 from textsignal.functions.splits import is_test, is_train
 from textsignal.functions.text import WordList
 from textsignal.operators import nearest_days, word_scores
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.metrics import accuracy_measures
-from textsignal.operators.tuning import MODEL_NAMES, default_predictions, union_all
-from textsignal.session import concurrently
-from textsignal.sources.store import publish
+from textsignal.operators.tuning import MODEL_NAMES, default_predictions
 
 APPROACHES = ("word_score", "nearest_day", *MODEL_NAMES)
 
@@ -50,8 +50,7 @@ def predict_by_all_approaches(tokens: DataFrame, bag: BagOfWords) -> DataFrame:
         return called.select(F.lit(approach).alias("approach"), "*")
 
     def word_score() -> DataFrame:
-        calls = for_test_days("word_score", word_scores.fit_and_predict(tokens, keys))
-        return calls.fillna({"prediction": 0})
+        return for_test_days("word_score", word_scores.fit_and_predict(tokens, keys))
 
     def nearest_day() -> DataFrame:
         sets, labels = nearest_days.fit_day_sets(tokens, by), bag.documents.drop("split")

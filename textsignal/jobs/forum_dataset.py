@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.store import publish
 from textsignal.operators.social import forum_posts
 from textsignal.sources.post_files import write_post_files
-from textsignal.sources.store import publish
+from textsignal.sources.tables import read_table
 
 
 def run_forum_dataset(
-    forum_threads: DataFrame, forum_comments: DataFrame, index_prices: DataFrame, output_dir: str
+    spark: SparkSession, threads: str, comments: str, prices: str, output_dir: str
 ) -> DataFrame:
-    """Write the posts data set as the table ``forum_posts`` and as ``post_files``; return it.
+    """Merge the forum's threads and comments with each day's changes of the index prices.
 
-    A rerun replaces both.
+    The three inputs are paths of Parquet tables. Writes the result as the table ``forum_posts``
+    and as delimited ``post_files``, and returns it. A rerun replaces both.
     """
-    posts = forum_posts(forum_threads, forum_comments, index_prices)
+    posts = forum_posts(
+        read_table(spark, threads, "forum_threads"),
+        read_table(spark, comments, "forum_comments"),
+        read_table(spark, prices, "index_prices"),
+    )
     stored = publish(posts, output_dir, "forum_posts")
     write_post_files(stored, f"{output_dir}/post_files")
     return stored

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint, on_all_cores
+from textsignal.core.store import publish
 from textsignal.functions.splits import CUT_DATE
 from textsignal.operators import nearest_days, word_scores
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_tokens
 from textsignal.operators.metrics import accuracy_measures
-from textsignal.session import concurrently
 from textsignal.sources.headline_files import load_headline_files
-from textsignal.sources.storage import checkpoint, on_all_cores
-from textsignal.sources.store import publish
 
 
 def run_word_score(

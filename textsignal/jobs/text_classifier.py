@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.store import publish
 from textsignal.functions.splits import is_test, is_train
 from textsignal.functions.text import WordList
-from textsignal.operators.classifiers import MAX_FEATURES
+from textsignal.operators.classifiers import MAX_FEATURES, FeatureSet
 from textsignal.operators.corpus import document_bag, with_unique_order
 from textsignal.operators.metrics import CONFUSION_COUNTS, confusion
-from textsignal.operators.relevance import INDEX_KEYWORDS, in_keyword_threads, labelled_comments
+from textsignal.operators.relevance import (
+    INDEX_KEYWORDS,
+    in_keyword_threads,
+    labelled_comments,
+    through_thread_filter,
+)
 from textsignal.operators.tuning import MODEL_NAMES, default_and_tuned_predictions
 from textsignal.sources.post_files import load_post_files
-from textsignal.sources.store import publish
 from textsignal.sources.tables import english_stop_words
 
 
@@ -27,6 +32,7 @@ def run_text_classifier(
     stop_words: WordList | None = None,
     separator: str = "",
     max_features: int = MAX_FEATURES,
+    bloom_filter: bool = False,
 ) -> DataFrame:
     """Train on the daily documents of the threads whose title has one of the ``keywords``.
 
@@ -36,10 +42,12 @@ def run_text_classifier(
     """
     posts = load_post_files(spark, input_dir, output_dir)
     used = ["row_idx", "post_id", "comment_text", "posted_at", "sp500"]
-    relevant = in_keyword_threads(posts.select(used).dropna(), posts, keywords)
+    select = through_thread_filter if bloom_filter else in_keyword_threads
+    relevant = select(posts.select(used).dropna(), posts, keywords)
     comments = labelled_comments(with_unique_order(relevant))
     bag = document_bag(comments, stop_words or english_stop_words(), separator)
-    calls = default_and_tuned_predictions(bag, max_features)
+    features = FeatureSet(bag, max_features)
+    calls = default_and_tuned_predictions(bag, features)
     scores = confusion(publish(calls, output_dir, "test_predictions"), ["model", "tuned"])
 
     sizes = bag.documents.agg(
@@ -53,4 +61,6 @@ def run_text_classifier(
         .join(scores, ["model", "tuned"], "left")
         .select("model", "tuned", *sizes.columns, *CONFUSION_COUNTS, "auc")
     )
+    if features.can_train():
+        report = report.fillna(0, subset=CONFUSION_COUNTS)
     return publish(report, output_dir, "test_scores")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from textsignal.core.joins import Lookup
+from textsignal.core.ordering import with_index
+from textsignal.core.storage import materialize
 from textsignal.functions.splits import is_train
-from textsignal.operators.joins import Lookup
-from textsignal.operators.ordering import with_index
-from textsignal.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def count_terms(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFra
 
 
 def term_occurrences(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
-    """``keys..., term, occurrences``: a row of 1 per occurrence, and one with a null term per text."""
+    """``keys..., term, occurrences``: a row of 1 per occurrence, and a null term per text."""
     marked = F.concat(terms, F.array(F.lit(None).cast("string")))
     once = F.lit(1).cast("bigint").alias("occurrences")
     return texts.select(*keys, F.explode(marked).alias("term"), once)

@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.operators.joins import Lookup
+from textsignal.core.joins import Lookup
 
 BLOCK_LONGS = 512
-# Keys do not fill several blocks perfectly evenly; this much extra room keeps the promised rate.
+# Keys do not fill the blocks perfectly evenly; this much extra room keeps the promised rate.
 HEADROOM = 1.1
 
 
@@ -24,11 +24,12 @@ class BloomFilter:
     def __init__(self, members: DataFrame, key: str, capacity: int, error_rate: float):
         if not 0 < error_rate < 1:
             raise ValueError("The false-positive rate must lie between 0 and 1")
-        longs = max(capacity * -math.log(error_rate) / math.log(2) ** 2 / 64, 1)
+        bits = HEADROOM * capacity * -math.log(error_rate) / math.log(2) ** 2
+        longs = 1 + math.ceil(bits / 64)
         self.key = key
         self._probes = [f"_probe_{n}" for n in range(math.ceil(-math.log2(error_rate)))]
-        self._block_longs = min(2 ** math.ceil(math.log2(longs)), BLOCK_LONGS)
-        self._block_count = 1 if longs <= BLOCK_LONGS else math.ceil(HEADROOM * longs / BLOCK_LONGS)
+        self._block_count = math.ceil(longs / BLOCK_LONGS)
+        self._block_longs = math.ceil(longs / self._block_count)
         self._blocks = Lookup(self._fill(members), ["_block"])
 
     @property
@@ -38,8 +39,9 @@ class BloomFilter:
 
     def with_answer(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether each row's key passes. Every member does; a null key does not."""
-        is_set = [f"(shiftright(_bits[{self._slot(p)}], {p}) & 1) = 1" for p in self._probes]
-        passes = F.col(self.key).isNotNull() & F.expr(" AND ".join(is_set))
+        # A bitwise AND, unlike a chain of conditions, is short enough for the JVM to compile.
+        shifted = [f"shiftright(get(_bits, {self._slot(p)}), {p})" for p in self._probes]
+        passes = F.col(self.key).isNotNull() & (F.expr(" & ".join([*shifted, "1"])) == 1)
         return self._blocks.join(self._hashed(rows)).select(*rows.columns, passes.alias(name))
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ class BloomFilter:
         return hashed.selectExpr("*", *probes)
 
     def _slot(self, probe: str) -> str:
-        return f"shiftright({probe}, 6) & {self._block_longs - 1}"
+        return f"shiftrightunsigned({probe}, 6) % {self._block_longs}"
 
     def _fill(self, members: DataFrame) -> DataFrame:
         set_bits = (

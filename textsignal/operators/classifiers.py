@@ -21,11 +21,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST_FOLD, held_out_fold, is_train
 from textsignal.operators.bag_of_words import BagOfWords, term_indices
 from textsignal.operators.trees import Forest, Sample, grow_trees
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
 
 # The default width of Spark ML's own text vectorisers.
 MAX_FEATURES = 1 << 18
@@ -187,7 +187,8 @@ class FeatureSet:
         """``term, weight`` of the terms that the default model uses."""
         weights = self.fit_default(classifier).weights()
         columns = [pa.array(weights.keys(), "int64"), pa.array(weights.values(), "double")]
-        used = self.vectors.sparkSession.createDataFrame(pa.table(columns, ["term_index", "weight"]))
+        table = pa.table(columns, ["term_index", "weight"])
+        used = self.vectors.sparkSession.createDataFrame(table)
         return self.indices.rows.join(used, "term_index").select("term", "weight")
 
     def _labels(self, held_out: int) -> set[int]:

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.storage import checkpoint
 from textsignal.functions.dates import utc_day
 from textsignal.functions.text import mentions_any
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.relevance import INDEX_KEYWORDS
 from textsignal.operators.social import distinct_messages
-from textsignal.sources.storage import checkpoint
 
 # A task follows chains among at most about this many messages at a time.
 LOCAL_MESSAGES = 1_000_000

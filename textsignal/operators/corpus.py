@@ -6,15 +6,14 @@ next. A ``separator`` of one space keeps them apart instead.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import union_all
+from textsignal.core.ordering import with_position
 from textsignal.functions.splits import split_by_cycle
 from textsignal.functions.text import WORD_BREAK, WORD_CHARACTER, WordList, strip_punctuation, words
 from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.ordering import with_position
 
 DOCUMENT_KEYS = ("day", "sp500")
 
@@ -62,17 +61,18 @@ def document_bag(comments: DataFrame, stop_words: WordList, separator: str = "")
 
     last_words = F.array_remove(F.split(_in_order(), " "), "")
     whole = _outer_fragments(pieces).groupBy(*_DOCUMENT).agg(last_words.alias("terms"))
-    texts = reduce(DataFrame.union, settled, whole).withColumn("split", split_by_cycle("day"))
+    texts = union_all([*settled, whole]).withColumn("split", split_by_cycle("day"))
     return BagOfWords.count(texts, DOCUMENT_KEYS, stop_words.remove_from("terms"))
 
 
 def comment_tokens(comments: DataFrame) -> DataFrame:
     """``day, split, label, word`` per occurrence, for the word-score and nearest-day predictors.
 
-    Unlike in a document, punctuation separates words here and comments never fuse.
+    Unlike in a document, punctuation separates words here and comments never fuse. A comment
+    without any word gives one row with a null word, so its day and label still count.
     """
-    split = split_by_cycle("day").alias("split")
-    return comments.select("day", split, "label", F.explode(words("comment_text")).alias("word"))
+    word = F.explode_outer(words("comment_text")).alias("word")
+    return comments.select("day", split_by_cycle("day").alias("split"), "label", word)
 
 
 def _cleaned(comments: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import attach, union_all, with_totals
+from textsignal.core.ordering import top_per_group
+from textsignal.core.session import concurrently
 from textsignal.functions.numbers import for_ranking
 from textsignal.functions.splits import is_train
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.classifiers import CLASSIFIERS, DECISION_TREE, RANDOM_FOREST, FeatureSet
-from textsignal.operators.joins import attach, with_totals
 from textsignal.operators.naive_bayes import NaiveBayesModel
-from textsignal.operators.ordering import top_per_group
-from textsignal.operators.tuning import MODEL_NAMES, union_all
-from textsignal.session import concurrently
+from textsignal.operators.tuning import MODEL_NAMES
 
 
 def term_importance(bag: BagOfWords, k: int = 10) -> DataFrame:

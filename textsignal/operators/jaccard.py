@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textsignal.core.joins import attach
+from textsignal.core.ordering import top_per_group
 from textsignal.functions.splits import is_test
-from textsignal.operators.joins import attach
-from textsignal.operators.ordering import top_per_group
 
 # A tile spans at most this many days on each side, and a task holds about this many set members.
 BLOCK_DAYS = 1024

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.ordering import with_sum_before
 from textsignal.functions.numbers import for_ranking
-from textsignal.operators.ordering import with_sum_before
 
 CONFUSION_COUNTS = ("tp", "fp", "tn", "fn")
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.ordering import top_per_group
+from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST, TRAIN, is_train
-from textsignal.operators.joins import lookup_join
-from textsignal.operators.ordering import top_per_group
 from textsignal.operators.similarity_join import (
     DESCRIPTION,
     collisions,
@@ -24,7 +25,6 @@ from textsignal.operators.similarity_join import (
     similarity_ceiling,
 )
 from textsignal.operators.word_sets import WordSets
-from textsignal.sources.storage import checkpoint
 
 SIGNATURE_SIZE = 256
 

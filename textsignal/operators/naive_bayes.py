@@ -15,12 +15,12 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup, attach, lookup_join
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import Table
 from textsignal.functions.numbers import direction, sum_if, varies
 from textsignal.functions.splits import FOLDS, TEST_FOLD, held_out_fold, is_test, is_train
 from textsignal.operators.bag_of_words import BagOfWords, term_occurrences
-from textsignal.operators.joins import Lookup, attach, lookup_join
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import Table
 
 SMOOTHING = 1.0
 # The values that cross-validation tries.

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup
+from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import is_train
 from textsignal.operators.jaccard import k_most_similar, most_similar
-from textsignal.operators.joins import Lookup
 from textsignal.operators.metrics import accuracy_measures
-from textsignal.sources.storage import checkpoint
 
 MIN_COUNT = 50
 VOTERS = 5
@@ -26,7 +26,7 @@ PIECE_WORDS = 16_384
 def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, occurrences`` of the words seen at least ``min_count`` times on training up days."""
     return (
-        tokens.where(is_train() & (F.col("label") == 1))
+        tokens.where(is_train() & (F.col("label") == 1) & F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") >= min_count)

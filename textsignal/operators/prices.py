@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from textsignal.core.ordering import latest
 from textsignal.functions.numbers import direction, is_finite
-from textsignal.operators.ordering import latest
 
 INDEX_SYMBOL = "SP500"
 PRICE_KEYS = ("symbol", "trade_date")

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup, lookup_join
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
 from textsignal.functions.dates import utc_day
 from textsignal.functions.numbers import direction, is_finite
 from textsignal.functions.text import mentions_any
 from textsignal.operators.bloom import BloomFilter
-from textsignal.operators.joins import Lookup, lookup_join
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
 
 # A title that contains one of these is about the index.
 INDEX_KEYWORDS = ("SP500", "S&P500")
@@ -77,7 +77,7 @@ def through_thread_filter(
 def dated_relevant_comments(
     posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS
 ) -> DataFrame:
-    """The ``labelled_comments`` of keyword threads that have a day: what the day models learn on."""
+    """The ``labelled_comments`` of keyword threads that have a day, which day models learn on."""
     dated = labelled_comments(posts.where(F.col("posted_at").isNotNull()))
     return in_keyword_threads(dated, posts, keywords)
 

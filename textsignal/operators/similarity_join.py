@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from textsignal.core.joins import Lookup, lookup_join
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST, TRAIN, is_test, is_train
-from textsignal.operators.joins import Lookup, lookup_join
 from textsignal.operators.word_sets import SKETCH, WordSets
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
 
 # Training sets per slice of a bucket, and the share of them that is counted to find out.
 SLICE_SETS = 2_000

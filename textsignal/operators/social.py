@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.ordering import latest
 from textsignal.functions.dates import utc_day
-from textsignal.operators.joins import lookup_join
-from textsignal.operators.ordering import latest
 from textsignal.operators.prices import INDEX_SYMBOL, daily_changes
 
 # The columns of the posts data set that hold a day's change, and the symbols they are taken from.
@@ -77,9 +77,8 @@ def forum_posts(
     )
     merged = lookup_join(items.withColumn("day", utc_day("posted_at")), changes, ["day"], "left")
     time_key = F.col("day").cast("string").alias("time_key")
-    return merged.select(
-        "kind", "item_id", "post_id", "title", "comment_text", "posted_at", time_key, *CHANGE_COLUMNS
-    )
+    described = ["kind", "item_id", "post_id", "title", "comment_text", "posted_at"]
+    return merged.select(*described, time_key, *CHANGE_COLUMNS)
 
 
 def _posted_at() -> Column:

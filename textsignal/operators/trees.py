@@ -56,7 +56,7 @@ class Forest:
     depth: int
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Add the trees' mean ``probability`` of label 1, ``prediction`` and the first's ``leaf``."""
+        """Add the mean ``probability`` of label 1, ``prediction`` and the first tree's ``leaf``."""
         table = _node_table(self.trees)
 
         def add_share(total: Column, tree: Column) -> Column:

@@ -6,16 +6,19 @@ over the folds that have both labels. Test documents never take part in a choice
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import union_all
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
 from textsignal.functions.numbers import for_ranking
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
 from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.classifiers import CLASSIFIERS, MAX_FEATURES, Classifier, FeatureSet
+from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet
 from textsignal.operators.metrics import confusion
 from textsignal.operators.naive_bayes import (
     SMOOTHING,
@@ -23,8 +26,6 @@ from textsignal.operators.naive_bayes import (
     NaiveBayesModel,
     held_out_predictions,
 )
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
 
 NAIVE_BAYES = "naive_bayes"
 MODEL_NAMES = (NAIVE_BAYES, *(classifier.name for classifier in CLASSIFIERS))
@@ -125,15 +126,12 @@ def default_predictions(bag: BagOfWords) -> DataFrame:
     )
 
 
-def default_and_tuned_predictions(bag: BagOfWords, max_features: int = MAX_FEATURES) -> DataFrame:
+def default_and_tuned_predictions(bag: BagOfWords, features: FeatureSet) -> DataFrame:
     """The test predictions of all five classifiers, with ``tuned`` false and true.
 
     There are no rows if training lacks a label or any feature.
     """
-    searches = [
-        lambda: search_smoothing(bag),
-        lambda: search_parameters(FeatureSet(bag, max_features)),
-    ]
+    searches = [partial(search_smoothing, bag), partial(search_parameters, features)]
     return union_all(
         search.test_predictions(tuned).withColumn("tuned", F.lit(tuned))
         for search in concurrently(bag.rows.sparkSession, searches)
@@ -141,11 +139,6 @@ def default_and_tuned_predictions(bag: BagOfWords, max_features: int = MAX_FEATU
     )
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _candidate(
     model: str, parameter: str, values: Sequence[float], value: Column, default: float
 ) -> list[Column]:

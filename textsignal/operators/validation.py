@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
 from textsignal.functions.dates import leading_date, parse_date, parse_utc_timestamp, utc_day
 from textsignal.functions.numbers import is_finite, sum_if
 from textsignal.operators.headlines import DAY_KEYS, text_words
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.prices import daily_changes
-from textsignal.sources.delimited import FILE_VERDICTS, MALFORMED
+from textsignal.sources.delimited import FILE_VERDICTS, MALFORMED, UNCLOSED_QUOTE
 from textsignal.sources.headline_files import BAD_DATE, BAD_LABEL
 
 VALUE_KINDS = ("empty", "integer", "decimal", "timestamp", "date", "other")
@@ -31,6 +31,17 @@ def headline_file_report(parsed: DataFrame) -> DataFrame:
     return report.drop("path")
 
 
+def outcome_report(parsed: DataFrame) -> DataFrame:
+    """``file_name, outcome, n_rows``: the records that are "accepted", and the others by reason.
+
+    A file that is rejected whole counts once, and so does all that follows an unclosed quote.
+    """
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    rows = F.when(F.col("outcome") == UNCLOSED_QUOTE, 1).otherwise(F.count("*"))
+    counted = parsed.where(~F.col("is_header")).select("path", "file_name", outcome)
+    return counted.groupBy(counted.columns).agg(rows.alias("n_rows")).drop("path")
+
+
 def column_type_report(records: DataFrame) -> DataFrame:
     """Per file of ``read_records`` and column: its values by kind, and the type they suggest."""
     value = F.col("value")

@@ -13,12 +13,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup, attach, lookup_join, with_totals
+from textsignal.core.ordering import top_per_group
+from textsignal.core.storage import checkpoint, materialize
 from textsignal.functions.numbers import clip, direction, for_ranking, sum_if
 from textsignal.functions.splits import is_test, is_train
-from textsignal.operators.joins import Lookup, attach, lookup_join, with_totals
 from textsignal.operators.metrics import accuracy_measures
-from textsignal.operators.ordering import top_per_group
-from textsignal.sources.storage import checkpoint, materialize
 
 MIN_TOTAL = 100
 SCORE_BOUND = 0.5
@@ -30,7 +30,7 @@ def class_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., word, pos, neg``: training occurrences under label 1 and under label 0."""
     label = F.col("label")
     return (
-        tokens.where(is_train() & label.isin(0, 1))
+        tokens.where(is_train() & label.isin(0, 1) & F.col("word").isNotNull())
         .groupBy(*by, "word")
         .agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
     )

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.operators.joins import Lookup, with_totals
-from textsignal.sources.storage import checkpoint
+from textsignal.core.joins import Lookup, with_totals
+from textsignal.core.storage import checkpoint
 
 # Up to this much text of one set is gathered in a task. More is first reduced to distinct words.
 GATHERED_BYTES = 1 << 20
@@ -71,11 +71,11 @@ def set_pieces(texts: DataFrame, keys: Sequence[str], words: Column) -> DataFram
 
 def _summarise(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., set_id, size`` and the sketch, in which each word flips one bit. No empty sets."""
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    part = F.pmod(F.shiftright("hash", 6), len(SKETCH))
     sketch = [
-        F.expr(
-            f"bit_xor(if(pmod(hash >> 6, {len(SKETCH)}) = {part}, shiftleft(1L, int(hash & 63)), 0))"
-        ).alias(name)
-        for part, name in enumerate(SKETCH)
+        F.bit_xor(F.when(part == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(SKETCH)
     ]
     fingerprint = F.struct(
         F.bit_xor("hash").alias("high"), F.bit_xor(F.xxhash64("hash")).alias("low")

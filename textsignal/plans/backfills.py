@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.storage import output_folder
 from textsignal.functions.splits import is_train
 from textsignal.incremental.batches import batches_in_order
 from textsignal.incremental.comments import CorpusStore
 from textsignal.incremental.headlines import HeadlineStore, WordCountStore
 from textsignal.incremental.prices import PriceStore
 from textsignal.operators.headlines import with_day
-from textsignal.operators.joins import lookup_join
 from textsignal.plans.inputs import load_headline_texts, restore_headline_files
 from textsignal.sources.headline_files import load_headline_files
-from textsignal.sources.storage import output_folder
 from textsignal.sources.tables import load_table
 
 __all__ = [
@@ -31,7 +31,7 @@ __all__ = [
 def headline_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the landed headline files into the stored headlines; a later delivery replaces a day."""
+    """Merge landed headline files into the stored headlines; a later delivery replaces a day."""
     output_dir = output_folder(spark, output_dir)
     store = HeadlineStore(spark, f"{output_dir}/headline_store")
     store.initialise(with_day(load_table(spark, data_dir, "daily_headlines")))

@@ -8,10 +8,12 @@ SELECT symbol, day, file_name, label, {TOPS}
 FROM (SELECT * FROM headlines
       UNION ALL BY NAME
       SELECT h.*, landed_at FROM loaded_headlines h JOIN headline_files USING (file_name))
-QUALIFY rank() OVER (PARTITION BY symbol, day ORDER BY landed_at DESC NULLS LAST, file_name DESC) = 1"""
+QUALIFY rank() OVER (
+    PARTITION BY symbol, day ORDER BY landed_at DESC NULLS LAST, file_name DESC) = 1"""
 
 TRAINING_WORD_COUNTS = f"""WITH {STORED_HEADLINES}, {HEADLINE_TOKENS}
-SELECT word, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg, count(*) AS total
+SELECT word, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg,
+       count(*) AS total
 FROM tokens WHERE trains AND label IN (0, 1) GROUP BY word"""
 
 CURRENT_PRICES = f"""WITH {price_changes("stock_prices")}

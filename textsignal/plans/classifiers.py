@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import attach
+from textsignal.core.store import publish
 from textsignal.functions.splits import is_train
 from textsignal.operators import classifiers
 from textsignal.operators.classifiers import Classifier, FeatureSet
 from textsignal.operators.importance import term_importance
-from textsignal.operators.joins import attach
 from textsignal.operators.tuning import CANDIDATE, search_parameters
 from textsignal.plans.inputs import load_document_bag
 from textsignal.plans.reports import publish_with_auc
-from textsignal.sources.store import publish
 
 __all__ = [
     "logistic_regression_predictions",

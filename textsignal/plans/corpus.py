@@ -7,11 +7,11 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.store import publish
 from textsignal.operators.bag_of_words import term_indices
 from textsignal.operators.corpus import DOCUMENT_KEYS, daily_documents
 from textsignal.operators.relevance import in_keyword_threads, labelled_comments
 from textsignal.plans.inputs import load_document_bag, load_index_comments
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
 __all__ = [

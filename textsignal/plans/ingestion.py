@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.storage import output_folder
+from textsignal.core.store import publish
 from textsignal.jobs.forum_dataset import run_forum_dataset
 from textsignal.operators.conversations import conversation_roots, keyword_conversations
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.prices import index_changes
 from textsignal.operators.social import social_items
 from textsignal.plans.inputs import restore_headline_files, restore_post_files
 from textsignal.sources.headline_files import load_headline_files
 from textsignal.sources.post_files import load_post_files
-from textsignal.sources.storage import output_folder
-from textsignal.sources.store import publish
-from textsignal.sources.tables import load_table
+from textsignal.sources.tables import load_table, table_path
 
 __all__ = [
     "headline_csv_load",
@@ -45,8 +45,8 @@ def forum_dataset_job(
 ) -> DataFrame:
     """Merge forum threads and comments with each day's changes; store and export them as posts."""
     names = ("forum_threads", "forum_comments", "index_prices")
-    inputs = [load_table(spark, data_dir, name) for name in names]
-    return run_forum_dataset(*inputs, output_folder(spark, output_dir))
+    inputs = [table_path(data_dir, name) for name in names]
+    return run_forum_dataset(spark, *inputs, output_folder(spark, output_dir))
 
 
 def social_posts_union(

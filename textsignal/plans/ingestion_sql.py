@@ -12,7 +12,7 @@ from textsignal.sources.tables import HEADLINE_COLUMNS
 
 
 def file_records(table: str, separator: str, header: str, record: str) -> str:
-    """``headed`` files, and their ``records`` with the fields ``f``, which are null if malformed."""
+    """``headed`` files, and their ``records`` with the fields ``f``, null if malformed."""
     field = f'("(?:[^"]|"")*"|[^"{separator}]*)'
     return f"""
 pieces AS (
@@ -23,7 +23,7 @@ pieces AS (
           FROM {table})),
 headed AS (SELECT file_name FROM pieces WHERE record_no = 1 AND record = '{header}'),
 records AS (
-    SELECT file_name,
+    SELECT file_name, record,
            CASE WHEN regexp_full_match(
                          record, '{field}({separator}{field}){{{header.count(separator)}}}')
            THEN [nullif(if(v[1] = '"', replace(v[2:-2], '""', '"'), v), '')
@@ -53,18 +53,24 @@ loaded_headlines AS (
     SELECT file_name, symbol, day, f[2]::INT AS label, {_TOP_FIELDS}
     FROM judged JOIN headline_files USING (file_name) WHERE outcome = 'accepted')"""
 
-POST_RECORDS = file_records("post_files", "¥", _POST_HEADER, _UP_TO_AN_UNQUOTED_LINE_END)
+POST_RECORDS = f"""{file_records("post_files", "¥", _POST_HEADER, _UP_TO_AN_UNQUOTED_LINE_END)},
+judged AS (
+    SELECT file_name, try_cast(regexp_extract(f[1], '^[+-]?[0-9]+$') AS BIGINT) AS row_idx,
+           f[2] AS post_id, f[3] AS title, f[4] AS comment_text,
+           {valid_timestamp("f[5]")} AS posted_at, f[6] AS time_key,
+           {_number("f[7]")} AS sp500, {_number("f[8]")} AS tesla,
+           CASE WHEN len(regexp_extract_all(record, '"')) % 2 = 1 THEN 'unclosed_quote'
+                WHEN f IS NULL THEN 'malformed' WHEN row_idx IS NULL THEN 'bad_row_idx'
+                WHEN f[5] IS NOT NULL AND posted_at IS NULL THEN 'bad_posted_at'
+                WHEN f[7] IS NOT NULL AND isfinite(sp500) IS NOT TRUE THEN 'bad_sp500'
+                WHEN f[8] IS NOT NULL AND isfinite(tesla) IS NOT TRUE THEN 'bad_tesla'
+                ELSE 'accepted' END AS outcome
+    FROM records)"""
 
 LOADED_HEADLINES = f"WITH {HEADLINE_RECORDS} SELECT * FROM loaded_headlines"
 
 LOADED_POSTS = f"""WITH {POST_RECORDS}
-SELECT file_name,
-       CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS row_idx,
-       f[2] AS post_id, f[3] AS title, f[4] AS comment_text, {valid_timestamp("f[5]")} AS posted_at,
-       f[6] AS time_key, {_number("f[7]")} AS sp500, {_number("f[8]")} AS tesla
-FROM records
-WHERE row_idx IS NOT NULL AND (f[5] IS NULL OR posted_at IS NOT NULL)
-  AND (f[7] IS NULL OR isfinite(sp500)) AND (f[8] IS NULL OR isfinite(tesla))"""
+SELECT * EXCLUDE (outcome) FROM judged WHERE outcome = 'accepted'"""
 
 _FORUM_ITEMS = f"""{CURRENT_COMMENTS},
 forum_items AS (
@@ -74,7 +80,8 @@ forum_items AS (
     UNION ALL SELECT 'comment', comment_id, post_id, NULL, body, posted_at FROM current_comments)"""
 
 FORUM_POSTS = f"""WITH {_FORUM_ITEMS}, {price_changes("index_prices")}
-SELECT i.*, strftime(posted_at, '%Y-%m-%d') AS time_key, s.pct_change AS sp500, t.pct_change AS tesla
+SELECT i.*, strftime(posted_at, '%Y-%m-%d') AS time_key,
+       s.pct_change AS sp500, t.pct_change AS tesla
 FROM forum_items i
 LEFT JOIN changes s ON s.symbol = 'SP500' AND s.trade_date = posted_at::DATE
 LEFT JOIN changes t ON t.symbol = 'TESLA' AND t.trade_date = posted_at::DATE"""

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.joins import Lookup
+from textsignal.core.session import concurrently
+from textsignal.core.storage import scratch_folder
+from textsignal.core.store import Table
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.corpus import document_bag
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_tokens, with_day
-from textsignal.operators.joins import Lookup
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.prices import daily_changes
 from textsignal.operators.relevance import dated_relevant_comments, stock_comments
-from textsignal.session import concurrently
 from textsignal.sources.landing import restore_files
-from textsignal.sources.storage import scratch_folder
-from textsignal.sources.store import Table
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 
@@ -38,7 +38,9 @@ def load_document_bag(spark: SparkSession, data_dir: str) -> BagOfWords:
     return document_bag(load_index_comments(spark, data_dir), load_stop_words(spark, data_dir))
 
 
-def save_index_model(spark: SparkSession, data_dir: str, output_dir: str, refit: bool = True) -> str:
+def save_index_model(
+    spark: SparkSession, data_dir: str, output_dir: str, refit: bool = True
+) -> str:
     """Fit naive Bayes on ``load_document_bag``, save it in ``output_dir`` and return its path.
 
     Without ``refit``, a model that is saved there already is kept.

@@ -87,7 +87,7 @@ relevant AS (SELECT * FROM index_comments WHERE isfinite(sp500) AND day IS NOT N
 COMMENT_TOKENS = f"""
 tokens AS (
     SELECT '' AS symbol, day, {DAY_TRAINS} AS trains, label,
-           unnest(regexp_extract_all(comment_text, '[0-9a-z]+')) AS word
+           unnest(regexp_extract_all(comment_text, '[0-9a-z]+') || [NULL]) AS word
     FROM relevant)"""
 
 STOCK_COMMENTS = f"""{COMMENTS},

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.storage import output_folder
+from textsignal.core.store import publish
 from textsignal.functions.splits import split_by_cycle
 from textsignal.functions.text import ngrams, strip_punctuation, terms, words
 from textsignal.operators.bag_of_words import BagOfWords
@@ -16,8 +18,6 @@ from textsignal.operators.term_statistics import with_sentences
 from textsignal.operators.tuning import search_smoothing
 from textsignal.plans.inputs import load_document_bag, load_index_comments, save_index_model
 from textsignal.plans.reports import publish_with_auc
-from textsignal.sources.storage import output_folder
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 __all__ = [

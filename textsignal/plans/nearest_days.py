@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.ordering import with_index
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import publish
 from textsignal.operators import nearest_days as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens
 from textsignal.operators.jaccard import most_similar, similarity_matrix
-from textsignal.operators.ordering import with_index
 from textsignal.operators.word_scores import fit_and_predict
 from textsignal.plans.inputs import load_headline_texts, load_headline_tokens, load_index_comments
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import publish
 
 __all__ = [
     "jaccard_vocabulary",

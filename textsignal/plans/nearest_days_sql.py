@@ -1,6 +1,6 @@
 """The nearest-day queries in DuckDB SQL, which simply compares every two days."""
 
-from textsignal.plans.inputs_sql import COMMENT_TOKENS, COMMENTS, HEADLINE_TOKENS, STORED_HEADLINES
+from textsignal.plans.inputs_sql import COMMENTS, COMMENT_TOKENS, HEADLINE_TOKENS, STORED_HEADLINES
 from textsignal.plans.word_scores_sql import ONE_WORD_SCORE_MODEL
 
 _TOKENS = f"{STORED_HEADLINES}, {HEADLINE_TOKENS}"
@@ -12,7 +12,7 @@ def day_pairs(min_counts: str = "50", labelled_rows: str = "tokens") -> str:
 thresholds AS (SELECT unnest([{min_counts}]) AS min_count),
 vocabulary AS (
     SELECT * FROM (
-        SELECT word, count(*) AS occurrences FROM tokens WHERE trains AND label = 1 GROUP BY ALL)
+        SELECT word, count(word) AS occurrences FROM tokens WHERE trains AND label = 1 GROUP BY ALL)
     JOIN thresholds ON occurrences >= min_count),
 day_labels AS (SELECT symbol, day, min(label) AS day_label FROM {labelled_rows} GROUP BY ALL),
 sets AS (

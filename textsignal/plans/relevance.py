@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import union_all
+from textsignal.core.session import concurrently
+from textsignal.core.storage import checkpoint
 from textsignal.functions.text import mentions_any
 from textsignal.operators import relevance
 from textsignal.operators.bloom import BloomFilter
-from textsignal.session import concurrently
-from textsignal.sources.storage import checkpoint
 from textsignal.sources.tables import load_table
 
 __all__ = [
@@ -51,21 +52,17 @@ def bloom_error_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     member = F.col("member")
     threads = checkpoint(posts.groupBy("post_id").agg(titled.alias("member")))
     members = threads.where(member)
-    build = partial(BloomFilter, members, "post_id", members.count())
-    filters = concurrently(spark, [partial(build, rate) for rate in SWEPT_ERROR_RATES])
-
-    reports = []
-    for number, (rate, bloom) in enumerate(zip(SWEPT_ERROR_RATES, filters)):
-        threads = bloom.with_answer(threads, f"passes_{number}")
-        passes = F.col(f"passes_{number}")
-        reports.append(
-            F.struct(
-                F.lit(rate).alias("target_rate"),
-                F.count_if(member).alias("members"),
-                F.count_if(~member).alias("non_members"),
-                F.lit(bloom.bits).cast("bigint").alias("filter_bits"),
-                F.count_if(member & ~passes).alias("false_negatives"),
-                F.count_if(~member & passes).alias("false_positives"),
-            )
+    capacity = members.count()
+
+    def report(rate: float) -> DataFrame:
+        bloom, passes = BloomFilter(members, "post_id", capacity, rate), F.col("passes")
+        return bloom.with_answer(threads, "passes").agg(
+            F.lit(rate).alias("target_rate"),
+            F.count_if(member).alias("members"),
+            F.count_if(~member).alias("non_members"),
+            F.lit(bloom.bits).cast("bigint").alias("filter_bits"),
+            F.count_if(member & ~passes).alias("false_negatives"),
+            F.count_if(~member & passes).alias("false_positives"),
         )
-    return threads.agg(F.array(reports).alias("reports")).select(F.inline("reports"))
+
+    return union_all(concurrently(spark, [partial(report, rate) for rate in SWEPT_ERROR_RATES]))

@@ -7,6 +7,7 @@ SELECT post_id, count(*) AS matching_rows, arg_min(title, row_idx) AS title
 FROM index_titles GROUP BY post_id"""
 
 RELEVANT_COMMENTS = f"""WITH {COMMENTS}
-SELECT row_idx, post_id, day, comment_text, sp500, label FROM index_comments WHERE isfinite(sp500)"""
+SELECT row_idx, post_id, day, comment_text, sp500, label
+FROM index_comments WHERE isfinite(sp500)"""
 
 RELEVANT_COMMENT_LABELS = f"SELECT * EXCLUDE (sp500) FROM ({RELEVANT_COMMENTS})"

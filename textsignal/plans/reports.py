@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from textsignal.core.storage import output_folder
+from textsignal.core.store import publish
 from textsignal.functions.splits import is_test
 from textsignal.operators.metrics import confusion
-from textsignal.sources.storage import output_folder
-from textsignal.sources.store import publish
 
 
 def publish_with_auc(predictions: DataFrame, output_dir: str | None, model: str) -> DataFrame:

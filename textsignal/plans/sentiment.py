@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.store import publish
 from textsignal.functions.dates import utc_day
 from textsignal.functions.numbers import direction, pearson
 from textsignal.functions.text import words
@@ -20,7 +21,6 @@ from textsignal.operators.relevance import all_comments, in_keyword_threads
 from textsignal.operators.sentiment import mean_sentiment, with_sentiment
 from textsignal.operators.social import current_comments, distinct_messages
 from textsignal.plans.inputs import load_headline_texts, load_stock_comments
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_lexicon, load_table, load_text_table
 
 __all__ = [
@@ -43,12 +43,13 @@ def lexicon_sentiment_job(
     posts = load_text_table(spark, data_dir, "posts")
     text = F.concat_ws(" ", "title", "comment_text")
     scored = with_sentiment(posts, words(text), load_lexicon(spark, data_dir))
-    scores = scored.select("row_idx", "post_id", utc_day("posted_at").alias("day"), "words", *_SCORES)
+    day = utc_day("posted_at").alias("day")
+    scores = scored.select("row_idx", "post_id", day, "words", *_SCORES)
     return publish(scores, output_dir, "post_sentiment")
 
 
 def headline_lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every day, without training, from the positive and negative words in its headlines."""
+    """Predict every day, without training, from its headlines' positive and negative words."""
     texts = load_headline_texts(spark, data_dir)
     return (
         with_sentiment(texts, text_words(), load_lexicon(spark, data_dir))

@@ -28,7 +28,8 @@ scored AS (SELECT *, positive_words - negative_words AS score FROM counted)"""
 
 
 POST_SENTIMENT = f"""WITH {scored("posts", "concat_ws(' ', title, comment_text)")}
-SELECT row_idx, post_id, {utc("posted_at")}::DATE AS day, words, positive_words, negative_words, score
+SELECT row_idx, post_id, {utc("posted_at")}::DATE AS day,
+       words, positive_words, negative_words, score
 FROM scored"""
 
 HEADLINE_SENTIMENT = f"""WITH {STORED_HEADLINES}, {HEADLINE_TOKENS}, {POLARITY}
@@ -36,7 +37,8 @@ SELECT symbol, day, {POLARITY_COUNTS}, positive_words - negative_words AS score,
        (score > 0)::INT AS prediction, min(label) AS label
 FROM tokens LEFT JOIN polarity USING (word) GROUP BY symbol, day"""
 
-DAILY_SENTIMENT_BY_SOURCE = f"""WITH {CURRENT_COMMENTS}, {MESSAGES}, {price_changes("index_prices")},
+DAILY_SENTIMENT_BY_SOURCE = f"""WITH {CURRENT_COMMENTS}, {MESSAGES},
+{price_changes("index_prices")},
 bodies AS (
     SELECT 'forum' AS source, comment_id AS id, posted_at::DATE AS day, body FROM current_comments
     UNION ALL SELECT 'microblog', message_id::VARCHAR, day, body FROM messages),

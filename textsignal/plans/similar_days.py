@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.store import publish
 from textsignal.operators import minhash
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, text_words, with_day
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.nearest_days import day_labels
 from textsignal.operators.similarity_join import prefix_candidates, similar_pairs
 from textsignal.operators.word_sets import WordSets, set_pieces
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 __all__ = [

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.session import concurrently
+from textsignal.core.storage import materialize, output_folder
+from textsignal.core.store import publish
 from textsignal.functions.splits import split_by_cycle
 from textsignal.functions.text import terms
 from textsignal.operators import prices
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.headlines import DAY_KEYS
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.relevance import stock_keyword_hits
 from textsignal.plans.inputs import load_priced_comments, load_stock_comments
-from textsignal.session import concurrently
-from textsignal.sources.storage import materialize, output_folder
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 __all__ = [

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.storage import output_folder
+from textsignal.core.store import Table
 from textsignal.functions.splits import is_train
 from textsignal.operators import nearest_days
 from textsignal.operators.headlines import headline_texts, headline_tokens, with_day
 from textsignal.operators.word_scores import class_counts, fit_scores
 from textsignal.plans.inputs import load_headline_texts, load_headline_tokens, save_index_model
 from textsignal.sources.landing import restore_files
-from textsignal.sources.storage import output_folder
-from textsignal.sources.store import Table
 from textsignal.sources.tables import load_lexicon, load_table, load_text_table
 from textsignal.streaming import forum, headlines, microblog, prices
 from textsignal.streaming.runner import REPLAY_BATCHES, replay

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.session import concurrently
+from textsignal.core.storage import output_folder
+from textsignal.core.store import publish
 from textsignal.functions.splits import is_test, is_train, split_at_random
 from textsignal.operators import term_statistics
 from textsignal.operators.relevance import all_comments, labelled_comments
 from textsignal.plans.inputs import load_index_comments
-from textsignal.session import concurrently
-from textsignal.sources.storage import output_folder
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
 __all__ = [
@@ -28,13 +28,13 @@ def comment_random_split(
     """Store a repeatable 70/30 split of the labelled comments as a training and a test table."""
     output_dir = output_folder(spark, output_dir)
     comments = labelled_comments(load_table(spark, data_dir, "posts"))
-    assigned = comments.select("row_idx", "label", split_at_random("row_idx").alias("split"))
+    assigned = comments.withColumn("split", split_at_random("row_idx"))
     writes = [
         lambda: publish(assigned.where(is_train()), output_dir, "train_comments"),
         lambda: publish(assigned.where(is_test()), output_dir, "test_comments"),
     ]
     train, test = concurrently(spark, writes)
-    return train.union(test)
+    return train.union(test).select("row_idx", "label", "split")
 
 
 def comment_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.store import publish
 from textsignal.operators import validation
 from textsignal.plans.inputs import load_headline_texts, restore_headline_files, restore_post_files
 from textsignal.sources.delimited import read_records
 from textsignal.sources.headline_files import parse_headlines
 from textsignal.sources.landing import read_lines
-from textsignal.sources.post_files import POST_FORMAT
-from textsignal.sources.store import publish
+from textsignal.sources.post_files import POST_FORMAT, parse_posts
 from textsignal.sources.tables import load_table
 
 __all__ = [
     "headline_file_validation",
+    "post_file_validation",
     "post_file_column_types",
     "post_day_validation",
     "headline_label_audit",
@@ -30,6 +31,14 @@ def headline_file_validation(
     return publish(validation.headline_file_report(parsed), output_dir, "headline_file_report")
 
 
+def post_file_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a report on each post file: its records by outcome, with the reason for each loss."""
+    parsed = parse_posts(read_lines(spark, restore_post_files(spark, data_dir)))
+    return publish(validation.outcome_report(parsed), output_dir, "post_file_report")
+
+
 def post_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the post files as plain strings and infer each file's column types, to reveal drift."""
     lines = read_lines(spark, restore_post_files(spark, data_dir))

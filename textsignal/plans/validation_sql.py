@@ -19,6 +19,12 @@ SELECT file_name, file_name IN (SELECT file_name FROM headed) AS header_ok,
        accepted > 0 AND accepted = count(outcome) AS passed
 FROM headline_files LEFT JOIN judged USING (file_name) GROUP BY file_name"""
 
+POST_FILE_REPORT = f"""WITH {POST_RECORDS}
+SELECT file_name, outcome, count(*) AS n_rows FROM judged GROUP BY ALL
+UNION ALL
+SELECT file_name, if(file_name IN (SELECT file_name FROM pieces), 'bad_header', 'empty_file'), 1
+FROM post_files ANTI JOIN headed USING (file_name)"""
+
 POST_COLUMN_TYPES = f"""WITH {POST_RECORDS},
 kinds AS (
     SELECT file_name, column_no,

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.storage import output_folder
 from textsignal.jobs.collection_report import run_collection_report
 from textsignal.jobs.comparison import run_headline_comparison
 from textsignal.jobs.headline_predictors import run_nearest_day, run_word_score
 from textsignal.jobs.text_classifier import run_text_classifier
 from textsignal.plans.inputs import load_headline_texts, restore_headline_files, restore_post_files
-from textsignal.sources.storage import output_folder
 from textsignal.sources.tables import load_stop_words
 
 __all__ = [

@@ -32,7 +32,8 @@ tokens AS (
 docs AS (
     SELECT 0 AS model, {_STOCK_DAY}, min(label) AS label, trains
     FROM tokens GROUP BY symbol, day, trains),
-uses AS (SELECT {_STOCK_DAY}, word AS term FROM tokens WHERE word NOT IN {STOP_WORD}), {NAIVE_BAYES},
+uses AS (SELECT {_STOCK_DAY}, word AS term FROM tokens WHERE word NOT IN {STOP_WORD}),
+{NAIVE_BAYES},
 hits AS (
     SELECT 'word_score' AS approach, count(*) FILTER (correct) AS correct FROM scored_days
     UNION ALL

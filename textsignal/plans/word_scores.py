@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import attach
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import publish
 from textsignal.operators import word_scores as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS
-from textsignal.operators.joins import attach
 from textsignal.operators.metrics import accuracy_measures, confusion, score_auc
 from textsignal.plans.inputs import load_headline_tokens, load_index_comments
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import publish
 from textsignal.sources.tables import load_table
 
 __all__ = [
@@ -76,7 +76,8 @@ def word_score_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataFra
     """Fit a separate model for every symbol, and check that each one beats a coin."""
     by = ["symbol"]
     tokens = load_headline_tokens(spark, data_dir)
-    scores = predictor.score_lookup(predictor.fit_scores(predictor.class_counts(tokens, by), by), by)
+    fitted = predictor.fit_scores(predictor.class_counts(tokens, by), by)
+    scores = predictor.score_lookup(fitted, by)
     sizes = scores.rows.groupBy(by).agg(F.count("*").alias("scored_words"))
     days = predictor.predict_days(tokens, scores, DAY_KEYS)
     accuracies = days.groupBy(by).agg(*accuracy_measures(F.col("correct")))

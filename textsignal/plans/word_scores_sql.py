@@ -1,6 +1,6 @@
 """The word-score queries in DuckDB SQL."""
 
-from textsignal.plans.inputs_sql import COMMENT_TOKENS, COMMENTS, HEADLINE_TOKENS, STORED_HEADLINES
+from textsignal.plans.inputs_sql import COMMENTS, COMMENT_TOKENS, HEADLINE_TOKENS, STORED_HEADLINES
 
 _TOKENS = f"{STORED_HEADLINES}, {HEADLINE_TOKENS}"
 
@@ -9,7 +9,7 @@ _MODELS = """
 counts AS (
     SELECT model, min_total, bound, word,
            count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg
-    FROM cases WHERE trains GROUP BY ALL HAVING pos + neg > min_total),
+    FROM cases WHERE trains AND word IS NOT NULL GROUP BY ALL HAVING pos + neg > min_total),
 scores AS (
     SELECT *,
            greatest(100::DOUBLE * pos / nullif(sum(pos) OVER w, 0), 1e-7) AS pos_share,
@@ -35,7 +35,8 @@ ONE_WORD_SCORE_MODEL = f"cases AS (SELECT *, 0 AS model, {_DEFAULTS} FROM tokens
 
 SELECT_WORD_SCORE_ACCURACY = f"""
 SELECT {_ACCURACY}
-FROM (SELECT 0 AS model) LEFT JOIN model_sizes USING (model) LEFT JOIN model_results USING (model)"""
+FROM (SELECT 0 AS model)
+LEFT JOIN model_sizes USING (model) LEFT JOIN model_results USING (model)"""
 
 DAY_WORD_COUNTS = f"""WITH {_TOKENS}
 SELECT symbol, day, word, count(*) AS occurrences FROM tokens GROUP BY ALL"""

@@ -1 +1 @@
-"""Reading and writing: input tables, landed text files and the tables that jobs maintain."""
+"""Where data comes from: the input tables, and landed text files in their two formats."""

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textsignal.operators.joins import lookup_join
+from textsignal.core.joins import lookup_join
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import BatchId, Table
 from textsignal.sources.landing import file_name
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import BatchId, Table
 
 # What a file's first line can turn out to be. The last two reject the whole file.
 HEADER = "header"
@@ -63,7 +63,8 @@ def read_records(lines: DataFrame, layout: DelimitedFormat, **file_columns: Colu
     placed = lookup_join(lines, blocks, ["path", "block"])
 
     is_first, verdict = F.col("position") == F.col("first_position"), F.col("verdict")
-    kept = placed.where(is_first | (verdict == HEADER)).withColumn("fault", F.when(is_first, verdict))
+    kept = placed.where(is_first | (verdict == HEADER))
+    kept = kept.withColumn("fault", F.when(is_first, verdict))
     carried = ["path", *file_columns]
     if layout.multi_line:
         records = _join_quoted_lines(kept, carried)
@@ -130,7 +131,9 @@ def _describe_blocks(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     first = F.min("first").over(whole_file)
     header = layout.separator.join(layout.header)
     verdict = (
-        F.when(first["blank"], EMPTY_FILE).when(first["line"] == header, HEADER).otherwise(BAD_HEADER)
+        F.when(first["blank"], EMPTY_FILE)
+        .when(first["line"] == header, HEADER)
+        .otherwise(BAD_HEADER)
     )
     so_far = F.sum("toggles").over(whole_file.orderBy("block"))
     return blocks.select(

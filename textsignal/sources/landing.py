@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.sources.storage import mounted_path
-from textsignal.sources.store import Table, marked_writer
+from textsignal.core.storage import mounted_path
+from textsignal.core.store import Table, marked_writer
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
@@ -31,7 +31,7 @@ _FINAL_BREAK = "\r\n"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``path, block, line`` for a folder or a single file. ``block`` is the split's byte offset.
 
-    Scans pass over files of no bytes, so every listed file also gets an empty line before its first.
+    Scans pass over files of no bytes, so each listed file gets an empty line before its first.
     """
     scan = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder)
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
@@ -42,7 +42,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_lines`` as a stream of the files that appear in a folder."""
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
-    return _lines(reader.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    # By default Spark would ignore a file that is dated a week before the newest one.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _lines(reader.text(folder))
 
 
 def file_name(path: Column) -> Column:

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from textsignal.core.storage import on_all_cores
 from textsignal.functions.text import WordList
-from textsignal.sources.storage import on_all_cores
 
 HEADLINE_COLUMNS = tuple(f"top{place}" for place in range(1, 26))
 HEADLINE_FIELDS = ", ".join(f"{name} string" for name in HEADLINE_COLUMNS)
@@ -49,9 +49,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet under the declared schema of the input table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table of a data folder."""
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import KeyedTable, Table
 from textsignal.functions.numbers import direction, sum_if
 from textsignal.functions.splits import is_test
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
-from textsignal.operators.joins import lookup_join
 from textsignal.operators.nearest_days import (
     day_sets,
     merge_sets,
@@ -19,8 +21,6 @@ from textsignal.operators.nearest_days import (
     vocabulary_lookup,
 )
 from textsignal.operators.word_scores import score_lookup, summed_score
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import KeyedTable, Table
 from textsignal.streaming.runner import run_to_date
 
 _SCORED_DAYS = "symbol string, day date, n_rows bigint, total_score double, prediction int"
@@ -57,7 +57,7 @@ def track_nearest_days(
     training_labels: DataFrame,
     output_dir: str,
 ) -> DataFrame:
-    """Keep each day's nearest training day. Another edition grows its set and it is matched anew."""
+    """Keep each day's nearest training day. A day is matched anew whenever its set grows."""
     spark = texts.sparkSession
     by = ["symbol"]
     words = vocabulary_lookup(vocabulary)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.store import KeyedTable
 from textsignal.functions.dates import utc_day
 from textsignal.functions.numbers import direction
 from textsignal.functions.text import strip_punctuation, words
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.sentiment import with_sentiment
-from textsignal.sources.store import KeyedTable
 from textsignal.sources.tables import Lexicon
 from textsignal.streaming.runner import first_deliveries, run_stateful_to_date
 

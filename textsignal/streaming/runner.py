@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,20 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textsignal.sources.storage import checkpoint
-from textsignal.sources.store import Table, marked_writer
+from textsignal.core.session import is_local
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import Table, marked_writer
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 REPLAY_BATCHES = 3
 
 # State without a watermark outgrows the heap. These apply unless the session has its own choice.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 def run_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str) -> None:
@@ -46,7 +50,7 @@ def run_stateful_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str
     def compute_and_apply(rows: DataFrame, batch: int) -> None:
         apply(checkpoint(rows), batch)
 
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         query = _start(stream, compute_and_apply, output_dir)
     query.awaitTermination()
 
@@ -84,13 +88,21 @@ def _start(stream: DataFrame, apply: BatchHandler, output_dir: str) -> Streaming
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    before = {name: spark.conf.get(name, None) for name in (*_STATE_ON_DISK, _PARTITIONS)}
+    settings = {name: before[name] or value for name, value in _STATE_ON_DISK.items()}
+    if is_local(spark):
+        # Every partition is a database of its own, and one machine gains nothing from hundreds.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
