@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import ODD_ROWS
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 from textsignal.core.joins import BROADCAST_SETTING
-from textsignal.core.session import build_session
+from textsignal.core.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

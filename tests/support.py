@@ -1,7 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -69,18 +68,6 @@ def assert_same_records(actual, expected):
         assert all(map(_is_close, got.values(), wanted.values())), f"{got} != {wanted}"
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Apply settings that the session does not have otherwise."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def _sort_key(values):
     return [
         (value is not None, round(value, 6) if isinstance(value, float) else value)

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tests.support import session_settings, tuples
+from tests.support import tuples
+from textsignal.core.session import session_settings
 from textsignal.operators import conversations
 
 

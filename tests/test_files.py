@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import HEADLINE_HEADER, NOON, ODD_ROWS, POST_HEADER, headline_line
-from tests.support import session_settings, tuples
+from tests.support import tuples
+from textsignal.core.session import session_settings
 from textsignal.core.store import Table
 from textsignal.sources import landing
 from textsignal.sources.headline_files import headline_target, load_headline_files

@@ -5,9 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples
+from tests.support import tuples
 from textsignal.core.joins import BROADCAST_SETTING, Lookup, attach, with_totals
 from textsignal.core.ordering import with_index, with_sum_before
+from textsignal.core.session import session_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

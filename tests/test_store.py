@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples
+from tests.support import tuples
+from textsignal.core.session import session_settings
 from textsignal.core.storage import output_folder, shared_folder
 from textsignal.core.store import KeyedTable, Table, publish, read_published
 

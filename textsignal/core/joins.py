@@ -39,7 +39,7 @@ class Lookup:
         """``facts.join(self.rows, self.on, how)``, for inner, left, left_semi and left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.on, how)
-        return _salted_join(facts, self.rows, self.on, how)
+        return self._salted_join(facts, hot_keys(facts, self.on), how)
 
     def join_occurrences(self, tokens: DataFrame, how: str = "inner") -> DataFrame:
         """``join`` for rows that repeat a lot; each result row stands for ``occurrences`` of them.
@@ -47,10 +47,25 @@ class Lookup:
         Equal rows are counted first only when they would otherwise be shuffled one by one.
         """
         if self.is_small:
-            counted = tokens.withColumn("occurrences", F.lit(1).cast("bigint"))
-        else:
-            counted = tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences"))
-        return self.join(counted, how)
+            return self.join(tokens.withColumn("occurrences", F.lit(1).cast("bigint")), how)
+        counted = tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences"))
+        return self._salted_join(counted, hot_keys(tokens, self.on), how)
+
+    def _salted_join(self, facts: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+        # Keys are compared as one struct so that a hot null key is found and spread as well.
+        key = F.struct(self.on)
+        hot = F.broadcast(hot.select(key.alias("_hot_key"), "_salts"))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot, key == F.col("_hot_key"), "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        # Unlike a random salt, the partition id is the same when a lost task is run again, and
+        # unlike a hash of the row it also separates exact copies.
+        spread = salted(facts, F.spark_partition_id() % salts)
+        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -103,23 +118,6 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     return checkpoint(shares.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
-def _salted_join(facts: DataFrame, rows: DataFrame, on: list[str], how: str) -> DataFrame:
-    # Keys are compared as one struct so that a hot null key is found and spread as well.
-    key = F.struct(on)
-    hot = F.broadcast(hot_keys(facts, on).select(key.alias("_hot_key"), "_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key == F.col("_hot_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    # Unlike a random salt, the partition id is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates exact copies.
-    spread = salted(facts, F.spark_partition_id() % salts)
-    copied = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
 def _fields_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column:
     """The size of a row or struct as Spark holds it in memory."""
     return sum((_value_bytes(value, kind) for value, kind in fields), F.lit(_SLOT_BYTES))

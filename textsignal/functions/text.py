@@ -17,10 +17,10 @@ WORD_BREAK = r"\P{Alnum}"
 TERM_CHARACTER = r"\w"
 SENTENCE_ENDS = ".!?\n"
 
-# ASCII punctuation in classifier documents: two marks become spaces and the others are deleted.
-# The backtick is in neither list.
+# What classifier documents are cleaned of: all ASCII punctuation but the backtick. Two of these
+# marks become spaces, and the others are deleted.
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_{|}~"
 SPACED_PUNCTUATION = '!"'
-DELETED_PUNCTUATION = "#$%&'()*+,-./:;<=>?@[\\]^_{|}~"
 
 
 class WordList:
@@ -83,7 +83,7 @@ def strip_punctuation(text: Column | str) -> Column:
     """Remove ASCII punctuation as classifier documents do: ``don't a-b c!d`` is ``dont ab c d``."""
     for mark in SPACED_PUNCTUATION:
         text = F.replace(text, F.lit(mark), F.lit(" "))
-    return F.regexp_replace(text, f"[{re.escape(DELETED_PUNCTUATION)}]", "")
+    return F.regexp_replace(text, f"[{re.escape(PUNCTUATION)}]", "")
 
 
 def mentions_any(text: Column | str, keywords: Iterable[str]) -> Column:

@@ -133,10 +133,10 @@ def _best_splits(cases: DataFrame, trees: Sequence[Tree], level: int) -> DataFra
     """``tree, node, gain, feature, threshold`` and the ``downs, ups`` above the threshold."""
     tree = _node_table(trees)[F.col("tree")]
     vector = F.unwrap_udt("features")
+    undecided = F.when(F.col("node") >= 2**level, vector["indices"])
     histogram = (
         cases.withColumn("node", _descend(tree, level))
-        .where(F.col("node") >= 2**level)
-        .select("*", F.posexplode(vector["indices"]).alias("at", "feature"))
+        .select("*", F.posexplode(undecided).alias("at", "feature"))
         .where(uniform("seed", "node", "feature") < F.col("feature_share"))
         .groupBy("tree", "node", "feature", vector["values"][F.col("at")].alias("value"))
         .agg(F.sum("downs").alias("downs"), F.sum("ups").alias("ups"))

@@ -83,21 +83,7 @@ def search_parameters(
     features: FeatureSet, classifiers: Sequence[Classifier] = CLASSIFIERS
 ) -> Search:
     """Choose each classifier's parameter. No rows if training lacks a label or any feature."""
-
-    def held_out_calls(classifier: Classifier) -> DataFrame:
-        name, parameter, values = classifier.name, classifier.parameter, classifier.candidates
-        models = features.fit(classifier, values, [*range(FOLDS), TEST_FOLD])
-        document = [*features.keys, "label", "fold", "prediction"]
-        calls = union_all(
-            model.transform(features.vectors.where(F.col("fold") == fold)).select(
-                F.lit(float(value)).alias("value"), *document
-            )
-            for (value, fold), model in models.items()
-        )
-        candidate = _candidate(name, parameter, values, F.col("value"), values[0])
-        return checkpoint(calls.select(*candidate, *document).where(F.lit(features.can_train())))
-
-    jobs = [partial(held_out_calls, classifier) for classifier in classifiers]
+    jobs = [partial(_held_out_calls, features, classifier) for classifier in classifiers]
     return Search(union_all(concurrently(features.vectors.sparkSession, jobs)))
 
 
@@ -139,6 +125,25 @@ def default_and_tuned_predictions(bag: BagOfWords, features: FeatureSet) -> Data
     )
 
 
+def _held_out_calls(features: FeatureSet, classifier: Classifier) -> DataFrame:
+    """Fit every candidate for every fold, and apply them all in one pass over the documents."""
+    values, folds = classifier.candidates, [*range(FOLDS), TEST_FOLD]
+    scored, calls = features.vectors.where(F.lit(features.can_train())), {}
+    for (value, fold), model in features.fit(classifier, values, folds).items():
+        name = f"call_{len(calls)}"
+        scored = model.transform(scored).select(*scored.columns, F.col("prediction").alias(name))
+        calls[value, fold] = F.when(F.col("fold") == fold, F.col(name))
+
+    by_value = F.map_from_arrays(
+        F.lit([float(value) for value in values]),
+        F.array([F.coalesce(*(calls[value, fold] for fold in folds)) for value in values]),
+    )
+    document = [*features.keys, "label", "fold"]
+    rows = scored.select(*document, F.explode(by_value).alias("value", "prediction"))
+    candidate = _candidate(classifier.name, classifier.parameter, values, F.col("value"), values[0])
+    return checkpoint(rows.select(*candidate, *document, "prediction"))
+
+
 def _candidate(
     model: str, parameter: str, values: Sequence[float], value: Column, default: float
 ) -> list[Column]:

@@ -13,9 +13,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup, attach, lookup_join, with_totals
+from textsignal.core.joins import Lookup, attach, with_totals
 from textsignal.core.ordering import top_per_group
-from textsignal.core.storage import checkpoint, materialize
+from textsignal.core.storage import checkpoint
 from textsignal.functions.numbers import clip, direction, for_ranking, sum_if
 from textsignal.functions.splits import is_test, is_train
 from textsignal.operators.metrics import accuracy_measures
@@ -152,25 +152,24 @@ def walk_forward(
     Nothing is refitted: a word's counts before a month are a running sum over its months, and
     only the words that occur in a month are scored for it.
     """
-    occurrences = materialize(
-        tokens.groupBy(*keys, "label", "word").agg(F.count("*").alias("occurrences"))
-    ).withColumn("month_start", F.trunc("day", "month"))
-    history = checkpoint(_word_history(occurrences))
+    tokens = tokens.select(F.trunc("day", "month").alias("month_start"), *keys, "label", "word")
+    history = checkpoint(_word_history(tokens))
     months = Lookup(_monthly_totals(history, min_total), ["month_start"])
     scores = months.join(history.where(_total() > min_total)).select(
         "month_start", "word", _score("pos_total", "neg_total", bound).alias("score")
     )
-    scored = lookup_join(occurrences, scores, ["month_start", "word"], "left")
+    scored = Lookup(scores, ["month_start", "word"]).join_occurrences(tokens, "left")
     days = months.join(_call_days(scored, ["month_start", *keys]))
     return days.groupBy("month_start", "scored_words").agg(*accuracy_measures(F.col("correct")))
 
 
-def _word_history(occurrences: DataFrame) -> DataFrame:
+def _word_history(tokens: DataFrame) -> DataFrame:
     """Per word and month: ``new_pos, new_neg`` in that month and ``pos, neg`` before it."""
     label = F.col("label")
-    monthly = occurrences.groupBy("word", "month_start").agg(
-        sum_if(label == 1, "occurrences").alias("new_pos"),
-        sum_if(label == 0, "occurrences").alias("new_neg"),
+    monthly = (
+        tokens.dropna(subset="word")
+        .groupBy("word", "month_start")
+        .agg(F.count_if(label == 1).alias("new_pos"), F.count_if(label == 0).alias("new_neg"))
     )
     return monthly.withColumns(
         {side: _sum_of_earlier_months(f"new_{side}", "word") for side in ("pos", "neg")}

@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textsignal.core.session import is_local
+from textsignal.core.session import is_local, session_settings
 from textsignal.core.storage import checkpoint
 from textsignal.core.store import Table, marked_writer
 
@@ -50,7 +49,9 @@ def run_stateful_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str
     def compute_and_apply(rows: DataFrame, batch: int) -> None:
         apply(checkpoint(rows), batch)
 
-    with _STARTING, _state_settings(stream.sparkSession):
+    spark = stream.sparkSession
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with _STARTING, session_settings(spark, _state_settings(spark)):
         query = _start(stream, compute_and_apply, output_dir)
     query.awaitTermination()
 
@@ -87,22 +88,10 @@ def _start(stream: DataFrame, apply: BatchHandler, output_dir: str) -> Streaming
     return writer.start(checkpointLocation=f"{output_dir}/stream_checkpoint")
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    before = {name: spark.conf.get(name, None) for name in (*_STATE_ON_DISK, _PARTITIONS)}
-    settings = {name: before[name] or value for name, value in _STATE_ON_DISK.items()}
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
     if is_local(spark):
-        # Every partition is a database of its own, and one machine gains nothing from hundreds.
+        # Every partition is a store of its own, and one machine gains nothing from hundreds.
         cores = spark.sparkContext.defaultParallelism
         settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return settings
