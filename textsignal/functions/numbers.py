@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 RANKING_DECIMALS = 9
 MIN_CORRELATION_PAIRS = 3
 
-_DRAWS = 1 << 30
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -22,11 +21,6 @@ def constant(values: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), schema)
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A repeatable draw from [0, 1): the hash of some columns."""
-    return F.pmod(F.xxhash64(*columns), _DRAWS) / _DRAWS
-
-
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite, as a range that Parquet scans can apply."""
     return value.between(-sys.float_info.max, sys.float_info.max)

@@ -10,8 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textsignal.functions.numbers import uniform
-
 TRAIN = "train"
 TEST = "test"
 
@@ -21,6 +19,8 @@ CYCLE_TRAINING_DAYS = 7
 FOLDS = 3
 TEST_FOLD = -1
 
+_DRAWS = 1 << 30
+
 
 def is_train() -> Column:
     """Whether a row's ``split`` column puts it in training."""
@@ -44,7 +44,7 @@ def split_by_cycle(day: Column | str) -> Column:
 
 def split_at_random(key: Column | str, train_share: float = 0.7, seed: int = 0) -> Column:
     """Each key trains with probability ``train_share``, decided by its seeded hash."""
-    return _split(uniform(F.lit(seed), key) < train_share)
+    return _split(F.pmod(F.xxhash64(F.lit(seed), key), _DRAWS) < train_share * _DRAWS)
 
 
 def held_out_fold(day: Column | str) -> Column:

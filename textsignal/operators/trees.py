@@ -9,18 +9,27 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.functions.numbers import constant, uniform
-
+# A tree is an array of nodes, with the root at 1. Node n has its training documents by label and,
+# if ``gain`` is positive, a split: values above the threshold go to 2n + 1, and others to 2n.
+_NODE = np.dtype(
+    [("downs", "i8"), ("ups", "i8"), ("feature", "i4"), ("threshold", "f8"), ("gain", "f8")]
+)
+_ENTRIES = (
+    "tree bigint, node bigint, node_downs bigint, node_ups bigint, "
+    "feature int, value double, downs bigint, ups bigint"
+)
 # The Poisson(1) distribution function. A bootstrap sample holds a document that many times.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(8)))
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(8)])
 
 
 class Sample(NamedTuple):
@@ -34,154 +43,176 @@ class Sample(NamedTuple):
     seed: int | None = None
 
 
-class Node(NamedTuple):
-    """A node's training documents by label and, unless it is a leaf, its split."""
-
-    downs: int
-    ups: int
-    feature: int | None = None
-    threshold: float | None = None
-    gain: float = 0.0
-
-
-# Node 1 is the root. Node n sends values above its threshold to node 2n + 1, and others to 2n.
-Tree = dict[int, Node]
-
-
 @dataclass(frozen=True)
 class Forest:
     """One or more trees, used down to ``depth`` splits."""
 
-    trees: Sequence[Tree]
+    trees: Sequence[np.ndarray]
     depth: int
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add the mean ``probability`` of label 1, ``prediction`` and the first tree's ``leaf``."""
-        table = _node_table(self.trees)
 
-        def add_share(total: Column, tree: Column) -> Column:
-            leaf = tree[_descend(tree, self.depth)]
-            return total + F.coalesce(F.try_divide(leaf.ups, leaf.ups + leaf.downs), F.lit(0.5))
+        def score(indices: pa.Array, values: pa.Array) -> pa.Array:
+            vectors = _Vectors(indices, values)
+            reached = [vectors.descend(tree, self.depth) for tree in self.trees]
+            shares = [_up_share(tree[leaves]) for tree, leaves in zip(self.trees, reached)]
+            columns = [reached[0].astype(np.int32), sum(shares) / len(shares)]
+            return pa.StructArray.from_arrays(columns, ["leaf", "probability"])
 
-        scored = documents.withColumns(
-            {
-                "leaf": _descend(table[0], self.depth),
-                "probability": F.aggregate(table, F.lit(0.0), add_share) / len(self.trees),
-            }
-        )
-        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+        scorer = F.arrow_udf(score, "leaf int, probability double")
+        vector = F.unwrap_udt("features")
+        scored = documents.withColumn("_score", scorer(vector["indices"], vector["values"]))
+        prediction = (F.col("_score.probability") > 0.5).cast("int").alias("prediction")
+        return scored.select(*documents.columns, "_score.*", prediction)
 
     def weights(self) -> dict[int, float]:
         """Per feature that is split on, its mean share of a tree's decrease in impurity."""
         shares: Counter[int] = Counter()
         for tree in self.trees:
-            splits = [node for n, node in sorted(tree.items()) if node.gain and n < 2**self.depth]
-            total = sum(node.gain for node in splits)
-            for node in splits:
-                shares[node.feature] += node.gain / total / len(self.trees)
+            nodes = tree[: 2**self.depth]
+            splits = nodes[nodes["gain"] > 0]
+            for feature, gain in splits[["feature", "gain"]].tolist():
+                shares[feature] += gain / splits["gain"].sum() / len(self.trees)
         return dict(shares)
 
 
 def grow_trees(
     documents: DataFrame, keys: Sequence[str], samples: Sequence[Sample], depth: int, features: int
-) -> list[Tree]:
+) -> list[np.ndarray]:
     """Grow a tree per sample from rows of ``keys..., label, fold, features``."""
-    cases = _weighted_cases(documents, keys, samples, features)
-    trees: list[Tree] = [{1: Node(0, 0)} for _ in samples]
-    for tree, downs, ups in cases.groupBy("tree").sum("downs", "ups").collect():
-        trees[tree][1] = Node(downs, ups)
+    cases = documents.select(
+        F.xxhash64(*keys).alias("id"), "label", "fold", F.unwrap_udt("features").alias("vector")
+    ).select("id", "label", "fold", "vector.indices", "vector.values")
 
+    trees = np.zeros((len(samples), 2 ** (depth + 1)), _NODE)
+    for tree, downs, ups in _sample_sizes(cases, samples).collect():
+        trees[tree, 1] = downs, ups, 0, 0, 0
     for level in range(depth):
         # At most one row per node of this level.
-        splits = _best_splits(cases, trees, level).collect()
+        splits = _best_splits(_level_entries(cases, samples, trees, level, features)).collect()
         if not splits:
             break
         for split in splits:
-            tree, number = trees[split.tree], split.node
-            downs, ups, *_ = tree[number]
-            tree[number] = Node(downs, ups, split.feature, split.threshold, split.gain)
-            tree[2 * number] = Node(downs - split.downs, ups - split.ups)
-            tree[2 * number + 1] = Node(split.downs, split.ups)
-    return trees
+            tree, node, downs, ups = trees[split.tree], split.node, split.node_downs, split.node_ups
+            tree[node] = downs, ups, split.feature, split.threshold, split.gain
+            tree[2 * node] = downs - split.downs, ups - split.ups, 0, 0, 0
+            tree[2 * node + 1] = split.downs, split.ups, 0, 0, 0
+    return list(trees)
 
 
-def _weighted_cases(
-    documents: DataFrame, keys: Sequence[str], samples: Sequence[Sample], features: int
-) -> DataFrame:
-    """Each document once per tree that learns from it, its weight under ``downs`` or ``ups``."""
-    numbered = [{"tree": tree, **sample._asdict()} for tree, sample in enumerate(samples)]
-    copies = F.inline(constant(numbered, "array<struct<tree: int, held_out: int, seed: int>>"))
-    is_random, label = F.col("seed").isNotNull(), F.col("label")
-    draw = uniform("seed", *keys)
-    weight = F.when(is_random, sum((draw >= p).cast("int") for p in _POISSON_CDF)).otherwise(1)
-    return (
-        documents.select("*", copies)
-        .where(F.col("fold") != F.col("held_out"))
-        .select(
-            "tree",
-            "seed",
-            F.when(is_random, features**-0.5).otherwise(1.0).alias("feature_share"),
-            "features",
-            (weight * (1 - label)).alias("downs"),
-            (weight * label).alias("ups"),
-        )
-        .where("downs + ups > 0")
-    )
+def _sample_sizes(cases: DataFrame, samples: Sequence[Sample]) -> DataFrame:
+    """``tree, downs, ups``: the documents at each root."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            downs, ups = zip(*(_class_weights(batch, sample).sum(axis=1) for sample in samples))
+            yield pa.record_batch({"tree": range(len(samples)), "downs": downs, "ups": ups})
 
+    counted = cases.mapInArrow(count, "tree bigint, downs bigint, ups bigint")
+    return counted.groupBy("tree").sum("downs", "ups")
 
-def _best_splits(cases: DataFrame, trees: Sequence[Tree], level: int) -> DataFrame:
-    """``tree, node, gain, feature, threshold`` and the ``downs, ups`` above the threshold."""
-    tree = _node_table(trees)[F.col("tree")]
-    vector = F.unwrap_udt("features")
-    undecided = F.when(F.col("node") >= 2**level, vector["indices"])
-    histogram = (
-        cases.withColumn("node", _descend(tree, level))
-        .select("*", F.posexplode(undecided).alias("at", "feature"))
-        .where(uniform("seed", "node", "feature") < F.col("feature_share"))
-        .groupBy("tree", "node", "feature", vector["values"][F.col("at")].alias("value"))
-        .agg(F.sum("downs").alias("downs"), F.sum("ups").alias("ups"))
+
+def _level_entries(
+    cases: DataFrame, samples: Sequence[Sample], trees: np.ndarray, level: int, features: int
+) -> DataFrame:
+    """The vector entries that each node of a level gets to see, weighted and by label."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _Vectors(batch["indices"], batch["values"])
+            for number, (sample, tree) in enumerate(zip(samples, trees)):
+                downs, ups = _class_weights(batch, sample)
+                nodes = vectors.descend(tree, level)
+                seen = np.flatnonzero(((nodes >= 2**level) & (downs + ups > 0))[vectors.row])
+                if sample.seed is not None:
+                    draws = _uniform(sample.seed, nodes[vectors.row[seen]], vectors.feature[seen])
+                    seen = seen[draws < features**-0.5]
+                rows = vectors.row[seen]
+                yield pa.record_batch(
+                    {
+                        "tree": np.full(len(seen), number),
+                        "node": nodes[rows],
+                        "node_downs": tree["downs"][nodes[rows]],
+                        "node_ups": tree["ups"][nodes[rows]],
+                        "feature": vectors.feature[seen],
+                        "value": vectors.value[seen],
+                        "downs": downs[rows],
+                        "ups": ups[rows],
+                    }
+                )
+
+    return cases.mapInArrow(route, _ENTRIES)
+
+
+def _best_splits(entries: DataFrame) -> DataFrame:
+    """Per node, the ``feature, threshold`` with most ``gain``, and the ``downs, ups`` above it."""
+    node = ["tree", "node", "node_downs", "node_ups"]
+    histogram = entries.groupBy(*node, "feature", "value").agg(
+        F.sum("downs").alias("downs"), F.sum("ups").alias("ups")
     )
-    # Documents without the feature have no row here; they are the rest of the node's totals.
+    # Documents without the feature have no entry; they are the rest of the node's totals.
     from_top = Window.partitionBy("tree", "node", "feature").orderBy(F.desc("value"))
     cuts = histogram.select(
-        "tree",
-        "node",
+        *node,
         "feature",
         ((F.col("value") + F.lead("value", default=0.0).over(from_top)) / 2).alias("threshold"),
         F.sum("downs").over(from_top).alias("downs"),
         F.sum("ups").over(from_top).alias("ups"),
     )
-    parent = tree[F.col("node")]
-    above, total = F.col("downs") + F.col("ups"), (parent.downs + parent.ups).cast("double")
-    excess = F.col("ups") * total - above * parent.ups.cast("double")
-    gain = F.try_divide(2 * excess * excess, total * above * (total - above))
+    above, total = F.expr("double(downs + ups)"), F.expr("double(node_downs + node_ups)")
+    excess_ups = F.col("ups") * total - F.col("node_ups") * above
+    gain = F.try_divide(2 * excess_ups * excess_ups, total * above * (total - above))
     split = F.struct("gain", "feature", "threshold", "downs", "ups")
     return (
         cuts.withColumn("gain", gain)
         .where("gain > 0")
-        .groupBy("tree", "node")
+        .groupBy(node)
         .agg(F.min_by(split, F.struct(-F.col("gain"), "feature", "threshold")).alias("split"))
-        .select("tree", "node", "split.*")
+        .select(*node, "split.*")
     )
 
 
-def _descend(tree: Column, steps: int) -> Column:
-    """The node that a document's ``features`` reach after at most that many splits."""
-    vector = F.unwrap_udt("features")
-
-    def step(number: Column, _: Column) -> Column:
-        node = tree[number]
-        value = F.get(vector["values"], F.array_position(vector["indices"], node.feature) - 1)
-        child = 2 * number + (F.coalesce(value, F.lit(0.0)) > node.threshold).cast("int")
-        return F.coalesce(child, number)
-
-    return F.aggregate(F.array_repeat(F.lit(0), steps), F.lit(1), step)
-
-
-def _node_table(trees: Sequence[Tree]) -> Column:
-    """The trees as a constant that is indexed by tree and then by node number."""
-    nodes = [
-        [tree[n]._asdict() if n in tree else None for n in range(max(tree) + 1)] for tree in trees
-    ]
-    node = "struct<downs: bigint, ups: bigint, feature: int, threshold: double>"
-    return constant(nodes, f"array<array<{node}>>")
+class _Vectors:
+    """A batch of sparse vectors as flat arrays of each entry's ``row, feature, value``."""
+
+    def __init__(self, indices: pa.ListArray, values: pa.ListArray):
+        self.row = indices.value_parent_indices().to_numpy()
+        self.feature = indices.flatten().to_numpy()
+        self.value = np.append(values.flatten().to_numpy(), 0)
+        self._row_starts = np.arange(len(indices)) << 32
+        # Ascending, and ended by a cell that no search can pass.
+        self._cells = np.append(self._row_starts[self.row] + self.feature, len(indices) << 32)
+
+    def descend(self, tree: np.ndarray, steps: int) -> np.ndarray:
+        """The node that each vector reaches after at most that many splits."""
+        numbers = np.ones_like(self._row_starts)
+        for _ in range(steps):
+            nodes = tree[numbers]
+            wanted = self._row_starts + nodes["feature"]
+            at = np.searchsorted(self._cells, wanted)
+            is_above = (self._cells[at] == wanted) & (self.value[at] > nodes["threshold"])
+            numbers = np.where(nodes["gain"] > 0, 2 * numbers + is_above, numbers)
+        return numbers
+
+
+def _class_weights(batch: pa.RecordBatch, sample: Sample) -> np.ndarray:
+    """How often a sample holds each document, in one row per label."""
+    weight = (batch["fold"].to_numpy() != sample.held_out).astype(np.int64)
+    if sample.seed is not None:
+        weight *= np.searchsorted(_POISSON_CDF, _uniform(sample.seed, batch["id"].to_numpy()))
+    label = batch["label"].to_numpy()
+    return np.array([weight * (1 - label), weight * label])
+
+
+def _up_share(nodes: np.ndarray) -> np.ndarray:
+    total = nodes["downs"] + nodes["ups"]
+    return np.divide(nodes["ups"], total, out=np.full(len(nodes), 0.5), where=total > 0)
+
+
+def _uniform(seed: int, *keys: np.ndarray) -> np.ndarray:
+    """A draw from [0, 1) for each combination of keys, the same wherever it is made."""
+    mixed = hash_array(np.array([seed + 1]))
+    for key in keys:
+        mixed = hash_array(mixed ^ key.astype(np.uint64))
+    return mixed / 2.0**64
