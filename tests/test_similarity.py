@@ -105,6 +105,24 @@ def test_searches_find_the_same_pairs_as_brute_force(spark):
     assert len(missed) <= 3 and all(value < 1 for *_, value in missed)
 
 
+def test_the_nearest_of_many_near_copies_is_found_from_few_candidates(spark, monkeypatch):
+    shared = {f"w{number}" for number in range(100)}
+    # All sets are alike, and each test set is closer still to the training set just before it.
+    sets = [shared | {f"own{n}", *(f"pair{n // 2}x{k}" for k in range(8))} for n in range(1000)]
+    prepared = word_sets.WordSets(as_texts(spark, sets), ["number"], F.split("text", " "))
+    measured = []
+
+    def counting_measure(prepared, candidates):
+        measured.append(candidates.count())
+        return similarity_join.measure(prepared, candidates)
+
+    monkeypatch.setattr(minhash, "measure", counting_measure)
+    nearest = tuples(minhash.approximate_nearest(prepared, 0.5))
+    assert all(value == similarity(sets[test], sets[train]) for test, train, value in nearest)
+    assert sum(train == test - 1 for test, train, _ in nearest) >= 495
+    assert sum(measured) < 500 * 500 / 10
+
+
 def test_signatures_estimate_the_similarity_of_large_sets(spark, monkeypatch):
     monkeypatch.setattr(word_sets, "GATHERED_BYTES", 18_000)
     monkeypatch.setattr(word_sets, "PIECE_WORDS", 500)

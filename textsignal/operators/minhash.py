@@ -15,13 +15,14 @@ from pyspark.sql.types import ArrayType, LongType
 from textsignal.core.joins import lookup_join
 from textsignal.core.ordering import top_per_group
 from textsignal.core.storage import checkpoint
-from textsignal.functions.splits import TEST, TRAIN, is_train
+from textsignal.functions.splits import TEST, TRAIN, is_test, is_train
 from textsignal.operators.similarity_join import (
     DESCRIPTION,
     collisions,
     copies_on,
     may_reach,
     measure,
+    prefixed,
     similarity_ceiling,
 )
 from textsignal.operators.word_sets import WordSets
@@ -35,8 +36,10 @@ MISS_RATE = 0.01
 UNRELATED_SIMILARITY = 0.15
 CHANCE_COLLISIONS = 30
 MIN_BAND_ROWS = 3
-# A test set without a close neighbour gets the best of what it meets in this many bands.
-FALLBACK_BANDS = 3
+# The nearest-set search takes its first guess from this many bands, and settles for that guess
+# unless another set beats it by the tolerance.
+GUESS_BANDS = 8
+NEAREST_TOLERANCE = 0.03
 
 _SEED = 0
 
@@ -56,6 +59,11 @@ class Banding(NamedTuple):
         rows = max(MIN_BAND_ROWS, math.ceil(math.log(crowding, 1 / UNRELATED_SIMILARITY)))
         return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**rows))), rows)
 
+    def bands_to_find(self, similarity: Column) -> Column:
+        """How many of the bands are enough for pairs that are at least this similar."""
+        needed = F.ceil(math.log(MISS_RATE) / F.log1p(-(similarity**self.rows)))
+        return F.when(similarity < 1, needed).otherwise(0).cast("int")
+
 
 def signatures(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., signature`` from ``set_pieces``: each set's smallest hashes (bottom-k MinHash)."""
@@ -76,10 +84,45 @@ def estimate_similarity(left: Column | str, right: Column | str) -> Column:
 
 
 def band_candidates(sets: WordSets, threshold: float) -> DataFrame:
-    """``collisions`` that include nearly every pair that reaches ``threshold``, and all equal sets.
+    """``collisions`` that include nearly every pair reaching ``threshold``, and all equal sets."""
+    _, hashed = _hash_bands(sets, threshold)
+    return collisions(hashed.select(*DESCRIPTION, F.explode("buckets").alias("bucket")))
+
+
+def approximate_nearest(
+    sets: WordSets, threshold: float, tolerance: float = NEAREST_TOLERANCE
+) -> DataFrame:
+    """``test_<key>..., train_<key>..., jaccard`` for every test set; nulls if it meets none.
 
-    They come with the ``test_band`` in which they happened.
+    If the nearest training set reaches ``threshold``, the match is almost surely within
+    ``tolerance`` of it. ``jaccard`` is always exact, and of equal training sets the one with the
+    smallest keys is named.
+
+    A first guess sets the bar that the search proper must clear. The higher the bar, the fewer
+    bands it takes and the more pairs the sketch rejects, so even a mass of near copies yields few
+    candidates.
     """
+    banding, hashed = _hash_bands(sets, threshold)
+    guesses = checkpoint(measure(sets, _first_guesses(hashed)))
+    bars = guesses.select(F.lit(TEST), "test_set_id", "jaccard").toDF("split", "set_id", "jaccard")
+    bar = F.greatest(F.col("jaccard") + tolerance, F.lit(threshold))
+    buckets = checkpoint(hashed.join(bars, ["split", "set_id"], "left")).select(
+        *DESCRIPTION, bar.alias("bar"), _first_buckets(banding.bands_to_find(bar))
+    )
+    better = measure(sets, collisions(buckets).where(may_reach(F.col("test_bar"))))
+    order = [F.desc("jaccard"), "train_set_id"]
+    nearest = top_per_group(guesses.unionByName(better), ["test_set_id"], order, 1)
+
+    test_keys, train_keys = ([f"{split}_{key}" for key in sets.keys] for split in (TEST, TRAIN))
+    first = F.min(F.struct(train_keys)).alias("first")
+    names = copies_on(sets, TRAIN).groupBy("train_set_id").agg(first)
+    named = lookup_join(nearest, names, ["train_set_id"])
+    matched = lookup_join(copies_on(sets, TEST), named, ["test_set_id"], "left")
+    return matched.select(*test_keys, "first.*", "jaccard")
+
+
+def _hash_bands(sets: WordSets, threshold: float) -> tuple[Banding, DataFrame]:
+    """The banding for a search, and ``DESCRIPTION..., buckets`` with one bucket per band."""
     training_sets, most_pieces = sets.pieces.agg(F.count_if(is_train()), F.max("pieces")).first()
     banding = Banding.for_search(threshold, training_sets)
     minima = _piece_minima(sets.pieces, banding.bands * banding.rows)
@@ -89,36 +132,26 @@ def band_candidates(sets: WordSets, threshold: float) -> DataFrame:
     def bucket(band: Column) -> Column:
         return F.xxhash64(band, F.slice("minima", band * banding.rows + 1, banding.rows))
 
-    bands = F.sequence(F.lit(0), F.lit(banding.bands - 1))
-    hashed = checkpoint(minima.select(*DESCRIPTION, F.transform(bands, bucket).alias("buckets")))
-    return collisions(hashed.select(*DESCRIPTION, F.posexplode("buckets").alias("band", "bucket")))
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(banding.bands - 1)), bucket)
+    return banding, checkpoint(minima.select(*DESCRIPTION, buckets.alias("buckets")))
 
 
-def approximate_nearest(sets: WordSets, threshold: float) -> DataFrame:
-    """``test_<key>..., train_<key>..., jaccard`` for every test set; nulls if it meets none.
-
-    The match is almost surely the nearest set if that one reaches ``threshold``. Otherwise it is
-    whichever set it met whose sketch looks closest. ``jaccard`` is always exact, and of equal
-    training sets the one with the smallest keys is named.
-    """
-    # Each promising training set is a group of its own; all others compete for one place.
-    promising = may_reach(threshold)
-    shortlist = (
-        band_candidates(sets, threshold)
-        .where((F.col("test_band") < FALLBACK_BANDS) | promising)
-        .groupBy("test_set_id", F.when(promising, F.col("train_set_id")))
+def _first_guesses(hashed: DataFrame) -> DataFrame:
+    """One training set speaks for each bucket; a test set takes the one that looks closest."""
+    buckets = hashed.select(*DESCRIPTION, _first_buckets(GUESS_BANDS))
+    tests = buckets.where(is_test()).select("bucket", *prefixed(TEST, *DESCRIPTION))
+    speaker = F.min(F.struct(prefixed(TRAIN, *DESCRIPTION))).alias("speaker")
+    speakers = buckets.where(is_train()).groupBy("bucket").agg(speaker)
+    return (
+        lookup_join(tests, speakers.select("bucket", "speaker.*"), ["bucket"])
+        .groupBy("test_set_id")
         .agg(F.max(F.struct(similarity_ceiling(), "train_set_id")).alias("closest"))
         .select("test_set_id", "closest.train_set_id")
     )
-    order = [F.desc("jaccard"), "train_set_id"]
-    nearest = checkpoint(top_per_group(measure(sets, shortlist), ["test_set_id"], order, 1))
 
-    test_keys, train_keys = ([f"{split}_{key}" for key in sets.keys] for split in (TEST, TRAIN))
-    first = F.min(F.struct(train_keys)).alias("first")
-    names = copies_on(sets, TRAIN).groupBy("train_set_id").agg(first)
-    named = lookup_join(nearest, names, ["train_set_id"])
-    matched = lookup_join(copies_on(sets, TEST), named, ["test_set_id"], "left")
-    return matched.select(*test_keys, "first.*", "jaccard")
+
+def _first_buckets(count: Column | int) -> Column:
+    return F.explode(F.slice("buckets", 1, count)).alias("bucket")
 
 
 def _smallest(hashes: Column | str) -> Column:

@@ -4,7 +4,7 @@ Pairs are proposed by an equi-join on *buckets* that similar sets share: a rare
 search, a MinHash band for the approximate one. Three things keep that join in hand:
 
 * Equal sets are compared once, and their copies are put back at the end.
-* A crowded bucket is cut into slices, each of which is a join key of its own.
+* Each side of a crowded bucket is cut into slices, and every two slices are a join key.
 * A small bit sketch rules out dissimilar sets inside the join, so they never become rows.
 """
 
@@ -24,7 +24,7 @@ from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST, TRAIN, is_test, is_train
 from textsignal.operators.word_sets import SKETCH, WordSets
 
-# Training sets per slice of a bucket, and the share of them that is counted to find out.
+# Sets per slice of a bucket, on either side, and the share of them that is counted to find out.
 SLICE_SETS = 2_000
 CROWDING_SAMPLE = 0.02
 
@@ -35,6 +35,7 @@ DESCRIPTION = ("split", "set_id", "size", *SKETCH)
 _FREQUENCY_SLOTS = 1 << 18
 # Bounds are loosened by this much, so that floating point cannot exclude a pair on the threshold.
 _SLACK = 1e-9
+_SIDES = (TEST, TRAIN)
 
 
 def prefix_candidates(sets: WordSets, threshold: float) -> DataFrame:
@@ -73,19 +74,29 @@ def collisions(buckets: DataFrame) -> DataFrame:
 
     The other columns, ``DESCRIPTION`` among them, come out prefixed ``test_`` and ``train_``.
     """
-    counted = buckets.where(is_train()).sample(CROWDING_SAMPLE, seed=0).groupBy("bucket")
-    crowded = counted.agg(F.ceil(F.count("*") / CROWDING_SAMPLE / SLICE_SETS).alias("slices"))
-    sliced = lookup_join(buckets, crowded.where("slices > 1"), ["bucket"], "left")
-    slices = F.coalesce("slices", F.lit(1))
+    sampled_per_slice = CROWDING_SAMPLE * SLICE_SETS
+    counts = [F.count_if(F.col("split") == split) for split in _SIDES]
+    crowded = (
+        buckets.sample(CROWDING_SAMPLE, seed=0)
+        .groupBy("bucket")
+        .agg(F.array([1 + F.floor(count / sampled_per_slice) for count in counts]).alias("slices"))
+        .where(F.array_max("slices") > 1)
+    )
+    sliced = lookup_join(buckets, crowded, ["bucket"], "left")
+    slices = {split: F.coalesce(F.col("slices")[at], F.lit(1)) for at, split in enumerate(_SIDES)}
+    carried = [name for name in buckets.columns if name not in ("bucket", "split")]
 
-    def side(split: str, part: Column) -> DataFrame:
-        carried = [name for name in buckets.columns if name not in ("bucket", "split")]
-        rows = sliced.where(F.col("split") == split)
-        return rows.select("bucket", part.alias("slice"), *_prefixed(split, *carried))
+    def side(split: str, other: str) -> DataFrame:
+        """A row lies in one slice of its own side, and is sent to every slice of the other."""
+        return sliced.where(F.col("split") == split).select(
+            "bucket",
+            F.pmod("set_id.low", slices[split]).alias(f"{split}_slice"),
+            F.explode(F.sequence(F.lit(0), slices[other] - 1)).alias(f"{other}_slice"),
+            *prefixed(split, *carried),
+        )
 
-    tests = side(TEST, F.explode(F.sequence(F.lit(0), slices - 1)))
-    trains = side(TRAIN, F.pmod("set_id.low", slices))
-    return tests.join(trains.hint("merge"), ["bucket", "slice"])
+    trains = side(TRAIN, TEST).hint("merge")
+    return side(TEST, TRAIN).join(trains, ["bucket", "test_slice", "train_slice"])
 
 
 def similarity_ceiling() -> Column:
@@ -99,7 +110,7 @@ def similarity_ceiling() -> Column:
     return 2 * sizes / (sizes + differing) - 1
 
 
-def may_reach(threshold: float) -> Column:
+def may_reach(threshold: Column | float) -> Column:
     """False only for rows of ``collisions`` whose similarity is surely below ``threshold``."""
     return similarity_ceiling() >= threshold - _SLACK
 
@@ -112,7 +123,7 @@ def measure(sets: WordSets, candidates: DataFrame) -> DataFrame:
     def pieces_of(split: str) -> Lookup:
         key = f"{split}_set_id"
         pieces = sets.pieces.where(F.col("split") == split)
-        pieces = pieces.select(_prefixed(split, "set_id", "size", "piece", "pieces", "hashes"))
+        pieces = pieces.select(prefixed(split, "set_id", "size", "piece", "pieces", "hashes"))
         return Lookup(pieces.join(pairs.select(key).distinct(), key, "left_semi"), [key])
 
     tests, trains = concurrently(
@@ -133,18 +144,19 @@ def similar_pairs(sets: WordSets, candidates: DataFrame, threshold: float) -> Da
     """``test_<key>..., train_<key>..., shared_words, jaccard`` where ``threshold`` is reached."""
     pairs = measure(sets, candidates.where(may_reach(threshold)))
     pairs = pairs.where(F.col("jaccard") >= threshold)
-    for split in (TEST, TRAIN):
+    for split in _SIDES:
         pairs = lookup_join(copies_on(sets, split), pairs, [f"{split}_set_id"])
-    keys = [f"{split}_{key}" for split in (TEST, TRAIN) for key in sets.keys]
+    keys = [f"{split}_{key}" for split in _SIDES for key in sets.keys]
     return pairs.select(*keys, "shared_words", "jaccard")
 
 
 def copies_on(sets: WordSets, split: str) -> DataFrame:
     """``<split>_<key>..., <split>_set_id`` of every set on one side."""
-    return sets.copies.where(F.col("split") == split).select(_prefixed(split, *sets.keys, "set_id"))
+    return sets.copies.where(F.col("split") == split).select(prefixed(split, *sets.keys, "set_id"))
 
 
-def _prefixed(split: str, *names: str) -> list[Column]:
+def prefixed(split: str, *names: str) -> list[Column]:
+    """Columns renamed ``<split>_<name>``, as the two sides of a pair have them."""
     return [F.col(name).alias(f"{split}_{name}") for name in names]
 
 
