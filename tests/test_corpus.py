@@ -6,13 +6,18 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
 
 from tests.odd_rows import post
 from tests.support import tuples, write_tables
 from textsignal.core.store import read_published
+from textsignal.functions.splits import is_train, split_by_cycle
 from textsignal.functions.text import WordList
 from textsignal.operators.corpus import daily_documents, document_bag
 from textsignal.plans import corpus
+from textsignal.plans.inputs import load_index_comments
+from textsignal.sources.tables import english_stop_words
 
 COMMENTS = "row_idx bigint, day date, sp500 double, label int, comment_text string"
 
@@ -38,6 +43,26 @@ def test_words_fuse_across_comments_exactly_as_in_the_whole_text(spark, separato
     assert bag.documents.count() == 4
 
 
+def test_term_counts_agree_with_spark_ml_on_the_whole_texts(spark, odd_dir):
+    comments = load_index_comments(spark, odd_dir)
+    documents = daily_documents(comments).withColumn("split", split_by_cycle("day"))
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\w+", gaps=False),
+        StopWordsRemover(inputCol="words", outputCol="terms"),
+        CountVectorizer(inputCol="terms", outputCol="counts", minDF=2),
+    ]
+    fitted = Pipeline(stages=stages).fit(documents.where(is_train()))
+    vocabulary = fitted.stages[-1].vocabulary
+    expected = sorted(
+        (row.day, row.sp500, vocabulary[index], count)
+        for row in fitted.transform(documents).collect()
+        for index, count in zip(row.counts.indices, row.counts.values)
+    )
+    bag = document_bag(comments, english_stop_words())
+    counts = bag.term_counts.join(bag.vocabulary(), "term", "left_semi")
+    assert tuples(counts.select("day", "sp500", "term", "occurrences")) == expected
+
+
 def test_any_day_can_be_looked_up(spark, tmp_path):
     posts = [
         post(3, "t", comment="BAR!", time="2022-01-02 00:00"),

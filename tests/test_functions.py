@@ -9,7 +9,8 @@ from pyspark.ml.feature import NGram
 from pyspark.sql import functions as F
 
 from tests.support import records
-from textsignal.functions import dates, numbers, splits, text
+from textsignal.functions import dates, splits, text
+from textsignal.functions.values import clip, direction, is_finite, parse_decimal
 from textsignal.operators.headlines import headline_texts, text_words, with_day
 from textsignal.sources.tables import HEADLINE_COLUMNS, SCHEMAS
 
@@ -74,11 +75,11 @@ def test_times_and_days_are_in_utc(evaluate):
 
 def test_numbers(evaluate):
     values = [2.0, 0.0, -2.0, None]
-    assert evaluate(numbers.direction, values, "double") == [1, 0, 0, None]
-    assert evaluate(lambda v: numbers.clip(v, 0.5), values, "double") == [0.5, 0.0, -0.5, None]
-    finite = evaluate(numbers.is_finite, [math.nan, math.inf, 1e308], "double")
+    assert evaluate(direction, values, "double") == [1, 0, 0, None]
+    assert evaluate(lambda v: clip(v, 0.5), values, "double") == [0.5, 0.0, -0.5, None]
+    finite = evaluate(is_finite, [math.nan, math.inf, 1e308], "double")
     assert finite == [False, False, True]
-    decimals = evaluate(numbers.parse_decimal, ["-1.5", "1e-3", " 1", "1d", "NaN", "1e999"])
+    decimals = evaluate(parse_decimal, ["-1.5", "1e-3", " 1", "1d", "NaN", "1e999"])
     assert decimals == [-1.5, 0.001, None, None, None, None]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.core.storage import checkpoint
-from textsignal.functions.numbers import constant
+from textsignal.functions.values import constant
 
 # ``monotonically_increasing_id`` has the row number in this many bits, below the partition number.
 _ROW_BITS = 33

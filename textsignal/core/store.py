@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textsignal.core.joins import lookup_join
+from textsignal.core.ordering import latest
 from textsignal.core.storage import checkpoint, finished_writes, output_folder
 
 BatchId = int | str
@@ -27,7 +29,7 @@ MAX_UNMERGED_WRITES = 32
 _FULL = "full"
 _BATCH = "batch"
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-\w+-(?P<kind>{_FULL}|{_BATCH})-(?P<batch>.*)")
+_FOLDER_NAME = re.compile(rf"(\d+)-\w+-({_FULL}|{_BATCH})-(.*)")
 
 
 class _Write(NamedTuple):
@@ -164,8 +166,8 @@ class KeyedTable(Table):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that equal it in its key columns."""
         rows = self.stored_rows()
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is not None and self.exists():
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
         return self._merged(rows).select(self._columns)
 
     def plus(self, increments: DataFrame, counters: Sequence[str]) -> DataFrame:
@@ -180,9 +182,7 @@ class KeyedTable(Table):
         super()._write(rows.select(*self._columns, version), folder)
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        values = F.struct([name for name in self._columns if name not in self.keys])
-        newest = rows.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        return latest(rows, self.keys, _VERSION)
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

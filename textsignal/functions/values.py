@@ -1,9 +1,11 @@
-"""Numeric expressions shared by labels, scores and reports."""
+"""Expressions on plain values: null and range tests, labels, strict parsing and aggregates."""
 
 from __future__ import annotations
 
 import json
+import operator
 import sys
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def constant(values: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), schema)
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite, as a range that Parquet scans can apply."""
     return value.between(-sys.float_info.max, sys.float_info.max)

@@ -59,8 +59,7 @@ class RelevantCommentStore:
         comments = labelled_comments(posts.dropna(subset=["post_id", "posted_at"]))
         threads = Lookup(self._keyword_threads_in(posts, batch), ["post_id"])
         opened = threads.rows.where("is_new").select("post_id", F.lit(str(batch)).alias("batch"))
-        released = threads.join(self.waiting.read()).where("is_new").drop("is_new")
-        relevant = threads.join(comments, "left_semi").unionByName(released)
+        relevant = threads.join(comments, "left_semi").unionByName(self._released_by(threads))
         waiting = threads.join(comments, "left_anti")
         writes = [
             lambda: self.relevant.append(relevant.select(comments.columns), batch),
@@ -73,6 +72,12 @@ class RelevantCommentStore:
         """``row_idx, post_id, day, comment_text, sp500, label``."""
         return self.relevant.read()
 
+    def _released_by(self, threads: Lookup) -> DataFrame:
+        """The waiting comments of new threads. Texts older than the first of them are not read."""
+        waiting = self.waiting.read()
+        ids = threads.join(waiting.select("post_id", "day")).where("is_new")
+        return threads.join(_from_first_day(waiting, ids)).where("is_new").drop("is_new")
+
     def _keyword_threads_in(self, posts: DataFrame, batch: BatchId) -> DataFrame:
         """The batch's threads that are known to match, with whether that ``is_new``."""
         titled = F.bool_or(mentions_any("title", self.keywords)).alias("titled")
@@ -99,7 +104,8 @@ class CorpusStore:
         """Take in a batch of posts, late comments and late titles included."""
         self.comments.apply(posts, batch)
         affected = self.comments.relevant.read_batch(batch).select(*DOCUMENT_KEYS).distinct()
-        comments = lookup_join(self.comments.read(), affected, DOCUMENT_KEYS, "left_semi")
+        recent = _from_first_day(self.comments.read(), affected)
+        comments = lookup_join(recent, affected, DOCUMENT_KEYS, "left_semi")
         self.documents.upsert(daily_documents(comments), batch)
 
     def read(self) -> DataFrame:
@@ -107,6 +113,12 @@ class CorpusStore:
         return self.documents.read()
 
 
+def _from_first_day(stored: DataFrame, needed: DataFrame) -> DataFrame:
+    """A filter by which the scan skips the stored files that end before all ``needed`` days."""
+    first_day = needed.agg(F.min("day")).first()[0]
+    return stored.where(F.col("day") >= first_day)
+
+
 def _newest_versions(versions: DataFrame) -> DataFrame:
     content = F.struct("post_id", "body", "votes", "posted_at")
     merged = versions.groupBy("comment_id").agg(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import attach, lookup_join, union_all
 from textsignal.core.store import Table
 from textsignal.functions.dates import utc_day
-from textsignal.functions.numbers import direction
 from textsignal.functions.splits import is_test, is_train, split_by_cycle
 from textsignal.functions.text import WordList, ngrams, words
+from textsignal.functions.values import direction
 from textsignal.jobs.comparison import APPROACHES, compare, predict_by_all_approaches
 from textsignal.operators.bag_of_words import BagOfWords, count_terms
 from textsignal.operators.conversations import keyword_conversations

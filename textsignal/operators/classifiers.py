@@ -144,7 +144,8 @@ class FeatureSet:
     def ordered_training(self) -> DataFrame:
         """The training vectors in a layout that depends on them alone.
 
-        An optimiser's sums follow the order of the rows, so this makes its result repeatable.
+        An optimiser's sums follow the order of the rows, which must not depend on how the input
+        happened to be stored.
         """
         partitions = math.ceil(sum(row.entries for row in self._classes) / PARTITION_ENTRIES)
         labelled = self.training.withMetadata("label", _BINARY_LABEL)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import attach, union_all, with_totals
 from textsignal.core.ordering import top_per_group
 from textsignal.core.session import concurrently
-from textsignal.functions.numbers import for_ranking
 from textsignal.functions.splits import is_train
+from textsignal.functions.values import for_ranking
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.classifiers import CLASSIFIERS, DECISION_TREE, RANDOM_FOREST, FeatureSet
 from textsignal.operators.naive_bayes import NaiveBayesModel

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.core.ordering import with_sum_before
-from textsignal.functions.numbers import for_ranking
+from textsignal.functions.values import for_ranking
 
 CONFUSION_COUNTS = ("tp", "fp", "tn", "fn")
 

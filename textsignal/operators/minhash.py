@@ -30,7 +30,7 @@ from textsignal.operators.word_sets import WordSets
 SIGNATURE_SIZE = 256
 
 # The chance of missing a pair exactly at the threshold; closer pairs are missed far less often.
-MISS_RATE = 0.01
+MISS_RATE = 0.001
 # Unrelated days still share their common words. Bands are made long enough that a test set meets
 # at most about ``CHANCE_COLLISIONS`` of them per band, however many training sets there are.
 UNRELATED_SIMILARITY = 0.15

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import Lookup, attach, lookup_join
 from textsignal.core.storage import checkpoint
 from textsignal.core.store import Table
-from textsignal.functions.numbers import direction, sum_if, varies
 from textsignal.functions.splits import FOLDS, TEST_FOLD, held_out_fold, is_test, is_train
+from textsignal.functions.values import direction, sum_if, varies
 from textsignal.operators.bag_of_words import BagOfWords, term_occurrences
 
 SMOOTHING = 1.0

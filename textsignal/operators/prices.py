@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textsignal.core.ordering import latest
-from textsignal.functions.numbers import direction, is_finite
+from textsignal.functions.values import direction, is_finite
 
 INDEX_SYMBOL = "SP500"
 PRICE_KEYS = ("symbol", "trade_date")

@@ -14,8 +14,8 @@ from textsignal.core.joins import Lookup, lookup_join
 from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
 from textsignal.functions.dates import utc_day
-from textsignal.functions.numbers import direction, is_finite
 from textsignal.functions.text import mentions_any
+from textsignal.functions.values import all_present, direction, is_finite
 from textsignal.operators.bloom import BloomFilter
 
 # A title that contains one of these is about the index.
@@ -27,7 +27,7 @@ _HEAD_BYTES = 4
 
 def matching_titles(posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS) -> DataFrame:
     """The rows of a known thread whose title contains a keyword, ignoring case."""
-    return posts.dropna(subset=["post_id", "title"]).where(mentions_any("title", keywords))
+    return posts.where(all_present("post_id", "title") & mentions_any("title", keywords))
 
 
 def keyword_thread_ids(posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS) -> DataFrame:
@@ -106,7 +106,7 @@ def stock_keyword_hits(posts: DataFrame, stock_keywords: DataFrame) -> DataFrame
         ],
     )
     positions = (
-        posts.dropna(subset=["post_id", "title"])
+        posts.where(all_present("post_id", "title"))
         .select("post_id", lowered_bytes("title"))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("title"))))

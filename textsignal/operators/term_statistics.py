@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import Lookup, attach
 from textsignal.core.storage import materialize
-from textsignal.functions.numbers import MIN_CORRELATION_PAIRS, clip, varies
 from textsignal.functions.text import WordList, ngrams, sentence_terms, terms
+from textsignal.functions.values import MIN_CORRELATION_PAIRS, clip, varies
 from textsignal.operators.corpus import DOCUMENT_KEYS
 
 # A frequent-items sketch of m counters is off by at most this many times 1/m of all occurrences.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import union_all
 from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
-from textsignal.functions.numbers import for_ranking
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
+from textsignal.functions.values import for_ranking
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet
 from textsignal.operators.metrics import confusion

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import lookup_join
 from textsignal.functions.dates import leading_date, parse_date, parse_utc_timestamp, utc_day
-from textsignal.functions.numbers import is_finite, sum_if
+from textsignal.functions.values import all_present, is_finite, sum_if
 from textsignal.operators.headlines import DAY_KEYS, text_words
 from textsignal.operators.prices import daily_changes
 from textsignal.sources.delimited import FILE_VERDICTS, MALFORMED, UNCLOSED_QUOTE
@@ -78,7 +78,7 @@ def column_type_report(records: DataFrame) -> DataFrame:
 
 def post_day_report(posts: DataFrame) -> DataFrame:
     """Per day: rows that cannot train, and whether the index's change on it is in dispute."""
-    titled = posts.dropna(subset=["post_id", "title"]).select("post_id").distinct()
+    titled = posts.where(all_present("post_id", "title")).select("post_id").distinct()
     change = F.col("change")
     rows = posts.select(
         "post_id",

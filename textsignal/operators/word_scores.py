@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import Lookup, attach, with_totals
 from textsignal.core.ordering import top_per_group
 from textsignal.core.storage import checkpoint
-from textsignal.functions.numbers import clip, direction, for_ranking, sum_if
 from textsignal.functions.splits import is_test, is_train
+from textsignal.functions.values import clip, direction, for_ranking, sum_if
 from textsignal.operators.metrics import accuracy_measures
 
 MIN_TOTAL = 100

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from textsignal.core.store import publish
 from textsignal.functions.dates import utc_day
-from textsignal.functions.numbers import direction, pearson
 from textsignal.functions.text import words
+from textsignal.functions.values import direction, pearson
 from textsignal.operators.headlines import DAY_KEYS, text_words
 from textsignal.operators.prices import (
     INDEX_SYMBOL,

@@ -108,7 +108,8 @@ class LoadTarget:
 
     def quarantined(self) -> DataFrame:
         """``file_name, reason, record`` of each rejected record, and once per rejected file."""
-        return self.table.read().dropna(subset="reason").select("file_name", "reason", "record")
+        rejected = self.table.read().where(F.col("reason").isNotNull())
+        return rejected.select("file_name", "reason", "record")
 
     def _to_store(self, parsed: DataFrame) -> DataFrame:
         reason = F.col("reason")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textsignal.core.store import Table, marked_writer
 from textsignal.functions.dates import parse_utc_timestamp
-from textsignal.functions.numbers import parse_decimal, parse_integer
+from textsignal.functions.values import parse_decimal, parse_integer
 from textsignal.sources.delimited import DelimitedFormat, LoadTarget, read_records
 from textsignal.sources.landing import read_lines
 from textsignal.sources.tables import SCHEMAS

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from textsignal.core.joins import lookup_join
 from textsignal.core.storage import checkpoint
 from textsignal.core.store import KeyedTable, Table
-from textsignal.functions.numbers import direction, sum_if
 from textsignal.functions.splits import is_test
+from textsignal.functions.values import direction, sum_if
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
 from textsignal.operators.nearest_days import (
     day_sets,
