@@ -9,11 +9,11 @@ from tests.odd_rows import POST_HEADER, at, post
 from tests.support import assert_same_records, records, run_sql, tuples
 from tests.test_queries_match_sql import STATEMENTS
 from textsignal.core.store import Table
-from textsignal.functions.text import WordList
+from textsignal.functions.text import Lexicon, WordList
 from textsignal.incremental.comments import CorpusStore
 from textsignal.incremental.prices import PriceStore
 from textsignal.plans import backfills, streams
-from textsignal.sources.tables import SCHEMAS, Lexicon
+from textsignal.sources.tables import SCHEMAS
 from textsignal.streaming.forum import land_post_files
 from textsignal.streaming.microblog import track_daily_sentiment
 

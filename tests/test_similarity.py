@@ -7,9 +7,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, run_sql, tuples
+from tests.support import assert_same_records, records, run_sql, tuples
 from textsignal.operators import jaccard, minhash, similarity_join, word_sets
-from textsignal.plans import similar_days, similar_days_sql
+from textsignal.plans import nearest_days, nearest_days_sql, similar_days, similar_days_sql
 
 PAIR = ("test_symbol", "test_day", "train_symbol", "train_day")
 
@@ -83,6 +83,13 @@ def test_tiles_find_the_same_neighbours_as_brute_force(spark):
     assert tuples(jaccard.k_most_similar(pieces, 3).select(columns)) == sorted(top_three)
 
 
+def test_a_vocabulary_in_many_pieces_gives_the_same_nearest_days(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("textsignal.operators.nearest_days.PIECE_WORDS", 30)
+    monkeypatch.setattr(jaccard, "SHARD_MEMBERS", 5000)
+    actual = records(nearest_days.nearest_day_predictions(spark, odd_dir))
+    assert_same_records(actual, run_sql(nearest_days_sql.NEAREST_DAYS, odd_dir))
+
+
 @pytest.mark.usefixtures("limits")
 def test_searches_find_the_same_pairs_as_brute_force(spark):
     sets = related_sets(300)

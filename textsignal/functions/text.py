@@ -6,6 +6,7 @@ import operator
 import re
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,13 @@ class WordList:
         return F.call_function("filter", tokens, F.expr(f"token -> NOT ({self._is_listed})"))
 
 
+class Lexicon(NamedTuple):
+    """Predefined positive and negative words. A word may be on both lists."""
+
+    positive: WordList
+    negative: WordList
+
+
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased."""
     return _matches(text, f"{WORD_CHARACTER}+")

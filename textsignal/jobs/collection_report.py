@@ -11,7 +11,7 @@ from textsignal.core.joins import attach, lookup_join, union_all
 from textsignal.core.store import Table
 from textsignal.functions.dates import utc_day
 from textsignal.functions.splits import is_test, is_train, split_by_cycle
-from textsignal.functions.text import WordList, ngrams, words
+from textsignal.functions.text import Lexicon, WordList, ngrams, words
 from textsignal.functions.values import direction
 from textsignal.jobs.comparison import APPROACHES, compare, predict_by_all_approaches
 from textsignal.operators.bag_of_words import BagOfWords, count_terms
@@ -23,7 +23,7 @@ from textsignal.operators.relevance import INDEX_KEYWORDS, through_thread_filter
 from textsignal.operators.sentiment import with_sentiment
 from textsignal.operators.social import social_items
 from textsignal.operators.term_statistics import with_sentences
-from textsignal.sources.tables import Lexicon, load_lexicon, load_stop_words, load_table
+from textsignal.sources.tables import load_lexicon, load_stop_words, load_table
 
 # Two yardsticks that learn nothing from the text: the lexicon, and the commoner training label.
 LEXICON = "lexicon"

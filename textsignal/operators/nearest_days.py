@@ -7,6 +7,7 @@ day whose set is most similar. The input is *tokens*: one row per word occurrenc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,20 +36,20 @@ def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFram
 
 def vocabulary_lookup(vocabulary: DataFrame) -> Lookup:
     """A vocabulary in the form in which ``day_sets`` takes it."""
-    return Lookup(vocabulary.drop("occurrences"), ["word"])
+    return Lookup(vocabulary.withColumnRenamed("occurrences", "frequency"), ["word"])
 
 
 def day_sets(tokens: DataFrame, vocabulary: Lookup, by: Sequence[str] = ()) -> DataFrame:
     """``by..., day, split, piece, words``: the distinct vocabulary words of a day's labelled rows.
 
-    A large vocabulary is cut into pieces by hash, and a set has a row for each piece it touches.
-    That bounds every row, however much text a day has. Any further column of the vocabulary cuts
-    the sets too, and is kept.
+    A large vocabulary is cut into pieces, and a set has a row for each piece it touches. That
+    bounds every row, however much text a day has. Any further column of the vocabulary cuts the
+    sets too, and is kept.
     """
     day = [*by, "day", "split"]
     labelled = tokens.where(F.col("label").isNotNull()).select(*day, "word")
-    piece = F.pmod(F.hash("word"), 1 + vocabulary.size // PIECE_WORDS).alias("piece")
-    kinds = [name for name in vocabulary.rows.columns if name != "word"]
+    piece = _piece_of_word(vocabulary).alias("piece")
+    kinds = [name for name in vocabulary.rows.columns if name not in ("word", "frequency")]
     members = vocabulary.join_occurrences(labelled)
     return members.groupBy(*day, piece, *kinds).agg(F.collect_set("word").alias("words"))
 
@@ -114,3 +115,12 @@ def pair_accuracy_measures(by: Sequence[str] = ()) -> list[Column]:
     """Aggregates ``test_days, pairs, correct, accuracy``; every tied pair counts."""
     test_days = F.count_distinct(*by, "test_day").alias("test_days")
     return [test_days, *accuracy_measures(counted="pairs")]
+
+
+def _piece_of_word(vocabulary: Lookup) -> Column:
+    """Pieces of about ``PIECE_WORDS``. The commonest words, most of any set, share the first."""
+    if vocabulary.size <= PIECE_WORDS:
+        return F.lit(0)
+    total = vocabulary.rows.agg(F.sum("frequency")).first()[0]
+    by_hash = 1 + F.pmod(F.hash("word"), math.ceil(vocabulary.size / PIECE_WORDS))
+    return F.when(F.col("frequency") >= total / PIECE_WORDS, 0).otherwise(by_hash)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.sources.tables import Lexicon
+from textsignal.functions.text import Lexicon
 
 
 def with_sentiment(rows: DataFrame, words: Column, lexicon: Lexicon) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from textsignal.core.storage import on_all_cores
-from textsignal.functions.text import WordList
+from textsignal.functions.text import Lexicon, WordList
 
 HEADLINE_COLUMNS = tuple(f"top{place}" for place in range(1, 26))
 HEADLINE_FIELDS = ", ".join(f"{name} string" for name in HEADLINE_COLUMNS)
@@ -37,13 +35,6 @@ SCHEMAS = {
 MAX_WORD_LIST_ROWS = 100_000
 
 
-class Lexicon(NamedTuple):
-    """Predefined positive and negative words. A word may be on both lists."""
-
-    positive: WordList
-    negative: WordList
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
     return f"{data_dir}/{name}.parquet"

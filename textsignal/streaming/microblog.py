@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from textsignal.core.store import KeyedTable
 from textsignal.functions.dates import utc_day
-from textsignal.functions.text import strip_punctuation, words
+from textsignal.functions.text import Lexicon, strip_punctuation, words
 from textsignal.functions.values import direction
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.sentiment import with_sentiment
-from textsignal.sources.tables import Lexicon
 from textsignal.streaming.runner import first_deliveries, run_stateful_to_date
 
 _DAILY_SENTIMENT = (
