@@ -16,6 +16,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table under its declared schema."""
