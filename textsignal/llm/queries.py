@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.llm.boilerplate import remove_boilerplate
+from textsignal.llm.decontamination import contamination_report, find_leaks
+from textsignal.llm.language_id import identify_languages, learn_profiles
+from textsignal.llm.maxscore import quantized_vectors, top_k
+from textsignal.llm.near_duplicates import near_duplicate_groups
+from textsignal.llm.personal_data import BASE_KINDS, find_personal_data
 from textsignal.llm.repeated_spans import remove_repeats
-from textsignal.llm.tables import load_corpus_table
+from textsignal.llm.sentence_pieces import PieceTokenizer
+from textsignal.llm.tables import PIECE_MODEL, load_corpus_table, tokenizer_file
+
+QUANTIZATION_SCALE = 64
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    """What each document loses to earlier ones' 50-byte strings, and a digest of the rest."""
     return remove_repeats(load_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
@@ -18,3 +30,69 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest quantised inner product."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    vectors = quantized_vectors(embeddings, "vec_id", "embedding", QUANTIZATION_SCALE)
+    queries = vectors.where(F.col("id") % QUERY_ID_STEP == 0)
+    nearest = top_k(queries, vectors, NEIGHBOURS, exclude_own_id=True)
+    return nearest.withColumnRenamed("id", "vec_id")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with its slots filled anew."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, load_corpus_table(spark, data_dir, "benchmark"))
+    return contamination_report(docs, leaks)
+
+
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by two-word shingles and a similarity of 0.8."""
+    return near_duplicate_groups(load_corpus_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned from all but a held-out quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    docs = load_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that ten or more sources carry."""
+    cleaned = remove_boilerplate(load_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
+    tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return tokenizer.encode(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
