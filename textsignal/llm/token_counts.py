@@ -22,8 +22,12 @@ from textsignal.llm import arrays
 
 INSERT, REVISE, DELETE = "insert", "revise", "delete"
 
-# How the common byte-level BPE vocabularies divide a text before they merge its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the common byte-level BPE vocabularies divide a text before they merge its bytes. Long runs of
+# white space are matched in strides, which gives the same parts without overflowing the matcher.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 _GROUP = ["source", "lang", "tokenizer"]
 _MEASURES = ["n_docs", "n_tokens", "n_bytes"]
