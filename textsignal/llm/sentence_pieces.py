@@ -12,7 +12,7 @@ its chunks' ids in order. Each distinct chunk of the corpus is therefore segment
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from textsignal.core.storage import materialize
+from textsignal.core.storage import checkpoint
 from textsignal.llm import arrays
 
 FREQUENT_BYTES = 16 << 20
@@ -37,7 +37,7 @@ _MARKER = "▁"
 _ENTRY_BYTES = 16
 _BLOCK_BYTES = 2 << 20
 _COUNTED_BYTES = 24 << 20
-_OUTLINE_SHIFTS = np.array([0, 7, 14, 21], np.int32)
+_BYTE_SHIFTS = np.array([0, 7, 14, 21], np.int32)
 
 
 class PieceTokenizer:
@@ -94,14 +94,16 @@ class PieceTokenizer:
         model = self._model
         return arrays.per_text(
             lambda: partial(_segment, SentencePieceProcessor(model_proto=model.value)),
-            "array<int>",
+            "binary",
             _BLOCK_BYTES,
         )(chunk)
 
     def _frequent_table(self, texts: DataFrame, budget: int) -> pa.Table:
         """``chunk, ids`` of the most frequent chunks that fit in ``budget``, commonest first."""
         repeats = texts.mapInArrow(_repeated_chunks, "chunk binary, count bigint")
-        counts = materialize(repeats.groupBy("chunk").agg(F.sum("count").alias("count")))
+        summed = repeats.groupBy("chunk").agg(F.sum("count").alias("count"))
+        counts = checkpoint(summed)
+        summed.rdd.cleanShuffleDependencies()
         # Counts fall into a few hundred tiers at most, which are admitted from the top.
         tier = F.floor(8 * F.log2("count"))
         tiers = counts.groupBy(tier).agg(F.sum(F.length("chunk") + _ENTRY_BYTES)).collect()
@@ -113,12 +115,14 @@ class PieceTokenizer:
         return table.toArrow().sort_by([("count", "descending")])
 
     def _segment_in_place(self, rare: DataFrame) -> DataFrame:
-        """``key, rare``: each text's rare chunks as a list of ``position, ids``."""
+        """``key, rare``: each text's rare chunks as a list of ``position`` and packed ``ids``."""
         salt = F.when(F.length("chunk") > LONG_CHUNK_BYTES, F.col("key"))
         together = rare.repartition("chunk", salt).sortWithinPartitions("chunk")
         segmented = together.select("key", "position", self._segmented("chunk").alias("ids"))
         entries = F.collect_list(F.struct("position", "ids")).alias("rare")
-        return segmented.repartition("key").groupBy("key").agg(entries)
+        # In order of key, neighbouring rows differ less and compress better.
+        by_key = segmented.sortWithinPartitions("key").repartition("key")
+        return by_key.groupBy("key").agg(entries)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -133,12 +137,13 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
-    """The ids of each chunk. The model puts back the first marker, except on an empty text."""
+    """Each chunk's packed ids. The model puts back the first marker, except on an empty text."""
     distinct = chunks.dictionary_encode()
     lone_marker = [processor.piece_to_id(_MARKER)]
     words = [chunk[1:] for chunk in distinct.dictionary.to_pylist()]
     ids = [found or lone_marker for found in processor.encode(words, num_threads=1)]
-    return pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)
+    lists = pa.array(ids, pa.list_(pa.int32()))
+    return _pack_numbers(lists.values.to_numpy(), lists.offsets.to_numpy()).take(distinct.indices)
 
 
 def _repeated_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +187,7 @@ def _outlines(texts: DataFrame, frequent: Broadcast) -> DataFrame:
 def _filled_outlines(
     batches: Iterator[pa.RecordBatch], frequent_ids: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    known = frequent_ids.value.cast(pa.list_(pa.int32()))
+    known = _id_lists(frequent_ids.value)
     for batch in batches:
         for block in (batch[part] for part in arrays.text_slices(batch["outline"], 1 << 20)):
             numbers, offsets = _unpack_numbers(block["outline"])
@@ -191,7 +196,7 @@ def _filled_outlines(
             counts = pc.list_value_length(block["rare"]).fill_null(0)
             gap = np.repeat(np.searchsorted(gaps, offsets[:-1]), counts) + position.to_numpy()
             numbers[gaps[gap]] = len(known) + 1 + np.arange(len(gap))
-            by_chunk = pa.concat_arrays([known, ids.cast(known.type)]).take(numbers - 1)
+            by_chunk = pa.concat_arrays([known, _id_lists(ids)]).take(numbers - 1)
             by_text = pa.ListArray.from_arrays(by_chunk.offsets.take(offsets), by_chunk.values)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": by_text})
 
@@ -203,7 +208,7 @@ def _table_numbers(chunks: pa.Array, frequent: pa.Array) -> np.ndarray:
 
 def _pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Lists of numbers below 2**28 as bytes, in which a high bit says that a number goes on."""
-    groups = numbers[:, None] >> _OUTLINE_SHIFTS
+    groups = numbers[:, None] >> _BYTE_SHIFTS
     used = groups > 0
     used[:, 0] = True
     groups = groups[used]
@@ -214,8 +219,16 @@ def _pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.utf8_bytes(packed)
     ends = np.append(0, np.flatnonzero(data < 128) + 1)
-    totals = arrays.offsets_of((data & 127) << 7 * arrays.ranges(0, np.diff(ends)))
-    return np.diff(totals[ends]), np.searchsorted(ends, offsets)
+    numbers, going_on = (data[ends[:-1]] & 127).astype(np.int32), np.arange(len(ends) - 1)
+    for place, shift in enumerate(_BYTE_SHIFTS[1:]):
+        going_on = going_on[data[ends[going_on] + place] > 127]
+        numbers[going_on] |= (data[ends[going_on] + place + 1] & 127) << shift
+    return numbers, np.searchsorted(ends, offsets)
+
+
+def _id_lists(packed: pa.Array) -> pa.Array:
+    ids, offsets = _unpack_numbers(packed)
+    return arrays.list_array(ids, np.diff(offsets))
 
 
 def _require_independent_chunks(processor: SentencePieceProcessor) -> None:
