@@ -24,17 +24,18 @@ def tokenizer(spark):
 @pytest.mark.parametrize("frequent_bytes", [0, 2000, 1 << 24])
 def test_ids_and_decoded_texts_equal_the_library(spark, tokenizer, library, frequent_bytes):
     chance = random.Random(frequent_bytes)
-    parts = [*"   \n\r\t▁\0\xa0.1é🙂日\uffff\ufffd", " " * 17, "the", "ing", "<s>", "<0x0A>", "e\u0301"]
+    parts = [*"   \n\r\t▁\0\xa0.1é🙂日\uffff\ufffd"]
+    parts += [" " * 17, "the", "ing", "<s>", "<0x0A>", "e\u0301"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 20))) for _ in range(3000)]
     texts += [None, made_up_text(200_000, 1), *["x" * 5000] * 3, " " * 5000]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))), "ids", "key", "chunk")
-    encoded = tokenizer.encode(docs, frequent_bytes).withColumn("text", tokenizer.decode("ids"))
+    encoded = tokenizer.encode(docs, frequent_bytes, with_decoded=True)
     expected = [library.encode(text or "") for text in texts]
     assert tuples(encoded) == [(n, ids, library.decode(ids)) for n, ids in enumerate(expected)]
 
 
 def test_rows_with_null_and_repeated_ids_keep_their_own_text(spark, tokenizer, library):
-    rows = [(None, "no id"), (None, "nor this"), (1, "twice"), (1, "twice"), (1, "other"), (2, None)]
+    rows = [(None, "no id"), (None, "nor this"), *[(1, "twice")] * 2, (1, "other"), (2, None)]
     found = [(row.doc_id, row.ids) for row in tokenizer.encode(documents(spark, rows)).collect()]
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)

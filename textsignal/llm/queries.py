@@ -90,9 +90,10 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return tokenizer.encode(load_corpus_table(spark, data_dir, "documents")).select(
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return tokenizer.encode(docs, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

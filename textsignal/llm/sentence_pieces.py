@@ -52,9 +52,13 @@ class PieceTokenizer:
         _require_independent_chunks(SentencePieceProcessor(model_proto=model))
         self._model = spark.sparkContext.broadcast(model)
 
-    def encode(self, docs: DataFrame, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, frequent_bytes: int = FREQUENT_BYTES, with_decoded: bool = False
+    ) -> DataFrame:
         """``doc_id, ids`` for each row's whole ``text``, without begin or end ids.
 
+        ``with_decoded`` adds ``decoded``, which is ``decode("ids")`` without a second worker.
+
         A null or empty text has no ids. Rows with a null or repeated ``doc_id`` each get the ids
         of their own text. Other columns are ignored, and an empty table gives an empty result.
         """
@@ -72,7 +76,17 @@ class PieceTokenizer:
         rare_ids = self._segment_in_place(rare if is_keyed else rare.distinct())
         joined = _outlines(texts, chunks).join(rare_ids, "key", "left")
         schema = f"{texts.select('doc_id').schema.toDDL()}, ids array<int>"
-        return joined.drop("key").mapInArrow(partial(_filled_outlines, frequent_ids=ids), schema)
+        model = self._model
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            processor = SentencePieceProcessor(model_proto=model.value)
+            for block in _filled_outlines(batches, ids):
+                if with_decoded:
+                    block = block.append_column("decoded", _decoded(processor, block["ids"]))
+                yield block
+
+        decoded = ", decoded string" if with_decoded else ""
+        return joined.drop("key").mapInArrow(fill, schema + decoded)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, as the model decodes it. A null list is empty."""
@@ -80,13 +94,7 @@ class PieceTokenizer:
 
         def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = SentencePieceProcessor(model_proto=model.value)
-            for lists in columns:
-                sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-                for part in arrays.slices(sizes, _BLOCK_BYTES):
-                    values = lists[part].flatten().to_numpy()
-                    bounds = pairwise(arrays.offsets_of(sizes[part]).tolist())
-                    texts = [processor.decode(values[a:b]) if b > a else "" for a, b in bounds]
-                    yield pa.array(texts, pa.string())
+            return (_decoded(processor, lists) for lists in columns)
 
         return F.arrow_udf(apply, "string")(ids)
 
@@ -146,6 +154,12 @@ def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
     return _pack_numbers(lists.values.to_numpy(), lists.offsets.to_numpy()).take(distinct.indices)
 
 
+def _decoded(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    ids, sizes = lists.flatten().to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
+    bounds = pairwise(arrays.offsets_of(sizes).tolist())
+    return pa.array([processor.decode(ids[a:b]) if b > a else "" for a, b in bounds], pa.string())
+
+
 def _repeated_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the chunks that repeat within a large block; they only decide a chunk's route."""
     for block in arrays.text_blocks(batches, _COUNTED_BYTES):
