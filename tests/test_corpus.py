@@ -11,9 +11,8 @@ from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
 
 from tests.odd_rows import post
 from tests.support import tuples, write_tables
-from textsignal.core.store import read_published
+from textsignal.core.word_lists import WordList
 from textsignal.functions.splits import is_train, split_by_cycle
-from textsignal.functions.text import WordList
 from textsignal.operators.corpus import daily_documents, document_bag
 from textsignal.plans import corpus
 from textsignal.plans.inputs import load_index_comments
@@ -77,12 +76,21 @@ def test_any_day_can_be_looked_up(spark, tmp_path):
 
 def test_every_document_gets_a_vector_of_its_entries(spark, odd_dir, tmp_path):
     entries = corpus.corpus_count_vectors(spark, odd_dir, str(tmp_path))
-    vectors = read_published(spark, str(tmp_path), "count_vectors").collect()
+    vectors = spark.read.parquet(f"{tmp_path}/count_vectors").collect()
     assert len(vectors) == corpus.daily_corpus(spark, odd_dir).count()
-    assert any(row.features.numNonzeros() == 0 for row in vectors)
+    assert any(not row.indices for row in vectors)
     unpacked = sorted(
         (row.day, row.sp500, index, value)
         for row in vectors
-        for index, value in zip(row.features.indices, row.features.values)
+        for index, value in zip(row.indices, row["values"])
     )
     assert unpacked == tuples(entries.select("day", "sp500", "term_index", "occurrences"))
+
+
+def test_a_day_with_most_comments_is_stored_in_bounded_chunks(spark, tmp_path):
+    posts = [post(n, "t", "sp500", f"{n} ", f"2022-01-0{1 + (n % 3 == 0)}") for n in range(60_000)]
+    data_dir = write_tables(tmp_path, {"posts": posts})
+    documents = corpus.daily_corpus(spark, data_dir, f"{tmp_path}/out").orderBy("day").collect()
+    assert documents[0].text.split() == [str(n) for n in range(60_000) if n % 3]
+    stored = spark.read.parquet(f"{tmp_path}/out/daily_corpus")
+    assert max(row.comments for row in stored.collect()) < documents[0].comments / 3

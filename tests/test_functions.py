@@ -9,12 +9,14 @@ from pyspark.ml.feature import NGram
 from pyspark.sql import functions as F
 
 from tests.support import records
+from textsignal.core.word_lists import WordList
 from textsignal.functions import dates, splits, text
 from textsignal.functions.values import clip, direction, is_finite, parse_decimal
 from textsignal.operators.headlines import headline_texts, text_words, with_day
+from textsignal.operators.term_statistics import with_sentences, with_terms
 from textsignal.sources.tables import HEADLINE_COLUMNS, SCHEMAS
 
-STOP_WORDS = text.WordList(["The", "of", "don't"])
+STOP_WORDS = WordList(["The", "of", "don't"])
 
 
 @pytest.fixture
@@ -31,9 +33,9 @@ def test_words_split_at_anything_but_ascii_letters_and_digits(evaluate):
     assert found == [["caf", "don", "t", "a", "b", "s", "p500"], [], None]
 
 
-def test_terms_keep_underscores_and_drop_stop_words(evaluate):
-    found = evaluate(lambda value: text.terms(value, STOP_WORDS), ["THE a_b of don't"])
-    assert found == [["a_b", "don", "t"]]
+def test_terms_keep_underscores_and_drop_stop_words(spark):
+    comments = spark.createDataFrame([("THE a_b of don't",)], "comment_text string")
+    assert with_terms(comments, STOP_WORDS).first().terms == ["a_b", "don", "t"]
 
 
 def test_punctuation_is_deleted_except_two_marks_and_the_backtick(evaluate):
@@ -41,11 +43,10 @@ def test_punctuation_is_deleted_except_two_marks_and_the_backtick(evaluate):
     assert stripped == ["dont ab c d e f `g`  é…"]
 
 
-def test_ngrams_bridge_stop_words_but_not_sentences(evaluate):
-    def pairs(value):
-        return text.ngrams(text.sentence_terms(value, STOP_WORDS), 2)
-
-    assert evaluate(pairs, ["a of b c. d\ne f", "a", ""]) == [["a b", "b c", "e f"], [], []]
+def test_ngrams_bridge_stop_words_but_not_sentences(spark):
+    comments = spark.createDataFrame(zip(["a of b c. d\ne f", "a", ""]), "comment_text string")
+    pairs = with_sentences(comments, STOP_WORDS).select(text.ngrams("sentences", 2))
+    assert [row[0] for row in pairs.collect()] == [["a b", "b c", "e f"], [], []]
 
 
 @pytest.mark.parametrize("n", [1, 2, 3])

@@ -1,6 +1,7 @@
 """Stores and streams that are stopped at a write, resumed and run again, end up right."""
 
 import os
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -9,8 +10,8 @@ from tests.odd_rows import POST_HEADER, at, post
 from tests.support import assert_same_records, records, run_sql, tuples
 from tests.test_queries_match_sql import STATEMENTS
 from textsignal.core.store import Table
-from textsignal.functions.text import Lexicon, WordList
-from textsignal.incremental.comments import CorpusStore
+from textsignal.core.word_lists import Lexicon, WordList
+from textsignal.incremental.comments import CorpusStore, RelevantCommentStore
 from textsignal.incremental.prices import PriceStore
 from textsignal.plans import backfills, streams
 from textsignal.sources.tables import SCHEMAS
@@ -38,9 +39,9 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_rows(
 
     expected = run_sql(STATEMENTS[query], tiny_dir)
     assert_same_records(records(query(spark, tiny_dir, str(tmp_path))), expected)
-    batches = set(tmp_path.rglob("*-batch-*"))
+    batches = set(tmp_path.rglob("batch=*"))
     assert_same_records(records(query(spark, tiny_dir, str(tmp_path))), expected)
-    assert set(tmp_path.rglob("*-batch-*")) == batches
+    assert set(tmp_path.rglob("batch=*")) == batches
 
 
 def test_a_late_title_rebuilds_only_the_days_of_its_thread(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_a_late_title_rebuilds_only_the_days_of_its_thread(spark, tmp_path):
     for batch, rows in [(0, first), (1, second), (0, first)]:
         store.apply(spark.createDataFrame(rows, SCHEMAS["posts"]), batch)
     assert tuples(store.read().select("text")) == [("ab",), ("untouched",)]
-    assert tuples(store.documents.read_batch(1).select("text")) == [("ab",)]
+    assert tuples(store.chunks.read_batch(1).select("text")) == [("ab",)]
 
 
 def test_a_corrected_price_rewrites_its_date_and_the_next_only(spark, tmp_path):
@@ -96,3 +97,38 @@ def test_a_message_redelivered_after_a_restart_counts_once(spark, tmp_path):
         stream = spark.readStream.schema(schema).parquet(feed)
         days = track_daily_sentiment(stream, lexicon, str(tmp_path / "out"))
     assert [row[1:] for row in tuples(days)] == [(2, 1, 2, 0), (1, 0, 0, 0)]
+
+
+def test_released_comments_stop_waiting(spark, tmp_path):
+    store = RelevantCommentStore(spark, str(tmp_path))
+    first = [post(1, "it's late", comment="a"), post(2, "never", comment="b")]
+    for batch, rows in enumerate([first, [post(3, "it's late", title="sp500")]]):
+        store.apply(spark.createDataFrame(rows, SCHEMAS["posts"]), batch)
+    assert tuples(store.read().select("row_idx")) == [(1,)]
+    assert tuples(store.waiting().select("row_idx")) == [(2,)]
+
+
+def test_a_batch_opens_only_the_months_that_it_affects(spark, tmp_path, monkeypatch):
+    opened, scan = [], Table._scan
+
+    def recording(table, folders):
+        rows = scan(table, folders)
+        opened[-1].update(file for file in rows.inputFiles() if "/month=" in file)
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    corpus = CorpusStore(spark, f"{tmp_path}/corpus")
+    prices = PriceStore(spark, f"{tmp_path}/prices")
+    for batch in range(6):
+        time = at("2020-01-15") + timedelta(days=92 * batch)
+        posts = [
+            post(2 * batch, f"thread {batch}", comment="early", time=time.isoformat()),
+            post(2 * batch + 1, f"thread {batch - 1}", title="SP500"),
+        ]
+        opened.append(set())
+        corpus.apply(spark.createDataFrame(posts, SCHEMAS["posts"]), batch)
+        fetch = [("A", time.date(), 2.0**batch, time)]
+        prices.apply(spark.createDataFrame(fetch, SCHEMAS["stock_prices"]), batch)
+    assert [len(files) for files in opened] == [0, 3, 3, 3, 3, 3]
+    assert corpus.read().count() == 5
+    assert tuples(prices.read().select("pct_change")) == [(None,), *[(100.0,)] * 5]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from textsignal.core import joins
 from textsignal.core.joins import BROADCAST_SETTING, Lookup, attach, with_totals
 from textsignal.core.ordering import with_index, with_sum_before
 from textsignal.core.session import session_settings
@@ -41,6 +42,17 @@ def test_hot_keys_are_spread_over_tasks(spark, facts, dimension):
         assert loads.agg(F.max("count")).first()[0] < 10_000 * 0.7
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_hot_words_are_sampled_before_the_texts_are_tokenised(spark, monkeypatch, capsys):
+    find = joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda sample, on: sample.explain() or find(sample, on))
+    tokens = spark.range(100).select("id", F.explode(F.sequence(F.lit(0), "id")).alias("key"))
+    joined = Lookup(spark.range(5).toDF("key"), ["key"], stored=True).join_occurrences(tokens)
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("xxhash64")
+    assert joined.count() == 490
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     texts = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
     arrays = spark.range(10).select("id", F.array_repeat(F.struct("id"), 100).alias("ids"))

@@ -4,54 +4,55 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from textsignal.core.outputs import ensure, publish
 from textsignal.core.session import session_settings
 from textsignal.core.storage import output_folder, shared_folder
-from textsignal.core.store import KeyedTable, Table, publish, read_published
+from textsignal.core.store import KeyedTable, Table
 
 COUNTS = "word string, n bigint"
 
 
-def test_a_rerun_replaces_the_result_and_removes_no_file(spark, tmp_path):
+def test_a_rerun_replaces_a_plain_parquet_table_and_deletes_no_file(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    publish(spark.range(1), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark.range(1).where(F.raise_error("stopped").isNull()), str(tmp_path), "numbers")
+    assert tuples(spark.read.parquet(f"{tmp_path}/numbers")) == [(0,)]
+    assert spark.read.parquet(f"{tmp_path}/_superseded/numbers/*").count() == 3
+
+
+def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("not ours")
-    first = publish(spark.range(3), str(tmp_path), "numbers")
-    files = set(tmp_path.rglob("*"))
-    publish(spark.range(1), str(tmp_path), "numbers")
-    assert tuples(read_published(spark, str(tmp_path), "numbers")) == [(0,)]
-    assert first.count() == 3
-    assert files < set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        publish(spark.range(3), str(tmp_path), "numbers")
+    assert (tmp_path / "numbers" / "notes.txt").read_text() == "not ours"
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7, F.lit("stopped")).isNull())
     with pytest.raises(Exception, match="stopped"):
         table.append(failing, "second/try-1")
-    assert Table(spark, str(tmp_path)).read().count() == 2
+    assert Table(spark, str(tmp_path), "id bigint").read().count() == 2
     table.append(spark.range(8), "second/try-1")
     table.append(spark.range(8), "second/try-1")
     assert table.read().count() == 10
 
 
-def test_upserts_survive_replay_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("textsignal.core.store.MAX_UNMERGED_WRITES", 1)
+def test_upserts_survive_replay(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["word"], COUNTS)
     assert table.read().isEmpty()
     first = spark.createDataFrame([("a", 1), ("b", 1)], COUNTS)
     table.upsert(first, 0)
     table.upsert(spark.createDataFrame([("b", None), ("c", 3)], COUNTS), 1)
-    assert len(table.folders()) == 1
+    assert spark.read.parquet(str(tmp_path)).count() == 4
     table.upsert(first, 0)
     table.upsert(table.plus(spark.createDataFrame([("c", 4), ("d", 1)], COUNTS), ["n"]), 2)
     assert tuples(table.read()) == [("a", 1), ("b", None), ("c", 7), ("d", 1)]
 
 
-def test_a_missing_table_is_reported(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, str(tmp_path), "nothing")
-
-
 def test_default_outputs_go_to_new_folders_in_shared_storage(spark):
     folders = {output_folder(spark, None), output_folder(spark, None)}
     assert len(folders) == 2
@@ -61,4 +62,4 @@ def test_default_outputs_go_to_new_folders_in_shared_storage(spark):
 def test_writes_count_even_where_completion_markers_are_turned_off(spark, tmp_path):
     with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         publish(spark.range(3), str(tmp_path), "numbers")
-    assert read_published(spark, str(tmp_path), "numbers").count() == 3
+    assert ensure(spark, f"{tmp_path}/numbers", lambda: spark.range(9)).count() == 3

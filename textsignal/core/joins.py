@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Share of the large side that is counted to find its hot keys. Only balance depends on it.
 HOT_KEY_SAMPLE = 0.02
+# The most keys that ``narrowed`` hands to a scan.
+PUSHED_KEYS = 1000
 
 _SLOT_BYTES = 8
 
@@ -23,14 +25,14 @@ _SLOT_BYTES = 8
 class Lookup:
     """The looked-up side of a join: a vocabulary, a set of thread ids, a table of prices.
 
-    It is computed once and measured. If it is within the broadcast limit, the other
-    side is not shuffled at all. Otherwise the join shuffles, and each hot key of the other side
-    is spread over as many tasks as its share of the rows calls for.
+    It is computed once, unless it is ``stored`` already, and measured. If it is within the
+    broadcast limit, the other side is not shuffled at all. Otherwise the join shuffles, and each
+    hot key of the other side is spread over as many tasks as its share of the rows calls for.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], stored: bool = False):
         self.on = list(on)
-        self.rows = checkpoint(rows)
+        self.rows = rows if stored else checkpoint(rows)
         row_bytes = _fields_bytes([(F.col(field.name), field.dataType) for field in rows.schema])
         self.size, total_bytes = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (total_bytes or 0) <= broadcast_limit(rows.sparkSession)
@@ -39,17 +41,23 @@ class Lookup:
         """``facts.join(self.rows, self.on, how)``, for inner, left, left_semi and left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.on, how)
-        return self._salted_join(facts, hot_keys(facts, self.on), how)
+        sample = facts.select(self.on).sample(HOT_KEY_SAMPLE, seed=0)
+        return self._salted_join(facts, hot_keys(sample, self.on), how)
 
     def join_occurrences(self, tokens: DataFrame, how: str = "inner") -> DataFrame:
         """``join`` for rows that repeat a lot; each result row stands for ``occurrences`` of them.
 
         Equal rows are counted first only when they would otherwise be shuffled one by one.
         """
+        if "occurrences" in tokens.columns:
+            return self.join(tokens, how)
         if self.is_small:
             return self.join(tokens.withColumn("occurrences", F.lit(1).cast("bigint")), how)
         counted = tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences"))
-        return self._salted_join(counted, hot_keys(tokens, self.on), how)
+        # The other columns come from the texts, so this filter runs before they are tokenised.
+        origin = F.xxhash64(F.lit(0), *(name for name in tokens.columns if name not in self.on))
+        sample = tokens.where(F.pmod(origin, round(1 / HOT_KEY_SAMPLE)) == 0)
+        return self._salted_join(counted, hot_keys(sample, self.on), how)
 
     def _salted_join(self, facts: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         # Keys are compared as one struct so that a hot null key is found and spread as well.
@@ -68,6 +76,16 @@ class Lookup:
         return spread.join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
+def occurrences(tokens: DataFrame) -> Column:
+    """How many tokens a row stands for: its ``occurrences`` if they come counted, or else one."""
+    return F.col("occurrences") if "occurrences" in tokens.columns else F.lit(1)
+
+
+def token_columns(tokens: DataFrame, *names: str) -> DataFrame:
+    """Some columns of tokens, and their ``occurrences`` if they come counted."""
+    return tokens.select(*names, *{"occurrences"}.intersection(tokens.columns))
+
+
 def lookup_join(
     facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -75,6 +93,19 @@ def lookup_join(
     return Lookup(rows, on).join(facts, how)
 
 
+def narrowed(stored: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """A scan that may skip the rows whose string ``key`` is not among those of ``wanted``.
+
+    A short list of keys becomes a filter that Parquet applies to its statistics and dictionaries.
+    With a long one the scan is left whole, so a join must still follow.
+    """
+    keys = wanted.select(F.hex(key)).dropna().distinct().take(PUSHED_KEYS + 1)
+    if len(keys) > PUSHED_KEYS:
+        return stored
+    literals = ", ".join(f"string(X'{digits}')" for (digits,) in keys)
+    return stored.where(f"{key} IN ({literals})" if keys else "false")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the columns of its group's summary row; rows without one drop out.
 
@@ -106,13 +137,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def hot_keys(sample: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that fill over half a shuffle partition, with the ``_salts`` each one needs.
 
     Shares add up to one, so there are fewer than two such keys per shuffle partition.
     """
-    slots = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    slots = 2 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sample.groupBy(*on).count()
     shares = with_totals(counts, _sampled=F.sum("count"))
     salts = F.ceil(F.col("count") * slots / F.col("_sampled")).cast("int")
     return checkpoint(shares.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))

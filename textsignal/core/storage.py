@@ -3,44 +3,45 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.folders import Folder
 from textsignal.core.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ONE_TASK_BYTES = 1 << 20
 _SCAN_SPLIT_BYTES = 128 << 20
+_CHOOSING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a folder that ends with the application.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
+    with _CHOOSING:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="textsignal-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not context.getCheckpointDir():
+            own = Folder(spark, _unused_in(folder or tempfile.gettempdir(), "checkpoints"))
+            context.setCheckpointDir(own.make_temporary())
+        return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job writes: the requested folder, or else a new one in shared storage."""
-    return requested.rstrip("/") if requested else _unused_folder(spark, "output")
+    return requested.rstrip("/") if requested else _unused_in(shared_folder(spark), "output")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in shared storage that is removed when the application ends."""
-    folder = _unused_folder(spark, "scratch")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return Folder(spark, _unused_in(shared_folder(spark), "scratch")).make_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,25 +68,5 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if _ONE_TASK_BYTES < size < cores * _SCAN_SPLIT_BYTES else scan
 
 
-def mounted_path(spark: SparkSession, location: str) -> str | None:
-    """A location's plain path if it is on a mounted file system, and None for any other store."""
-    file_system, path = _resolve(spark, location)
-    uri = file_system.makeQualified(path).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
-
-
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders in which a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
-
-
-def _unused_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/textsignal-{purpose}-{uuid.uuid4().hex}"
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path of a location, as Spark's own readers resolve them."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _unused_in(folder: str, purpose: str) -> str:
+    return f"{folder.rstrip('/')}/textsignal-{purpose}-{uuid.uuid4().hex}"

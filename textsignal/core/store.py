@@ -1,201 +1,132 @@
-"""Parquet tables that jobs can replace, append to and upsert into, safely and repeatably.
+"""Tables that grow batch by batch, for upserts that can be replayed and resumed.
 
-Every write goes to a new numbered subfolder and counts only once Spark has marked it complete.
-Readers therefore never see half a write, a stopped run leaves the table as it was, and nothing
-is ever overwritten or deleted. A table has one writer at a time.
+A table is ordinary partitioned Parquet, with a folder ``batch=<number>-<id>`` for each batch. That
+folder appears whole or not at all, and is never changed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textsignal.core.joins import lookup_join
+from textsignal.core.folders import Folder
+from textsignal.core.joins import Lookup
 from textsignal.core.ordering import latest
-from textsignal.core.storage import checkpoint, finished_writes, output_folder
+from textsignal.core.outputs import write_folder
+from textsignal.core.storage import checkpoint
 
 BatchId = int | str
+Partition = tuple[str, Column]
 
-# A table that is merged on reading compacts itself once it consists of more writes than this.
-MAX_UNMERGED_WRITES = 32
-
-_FULL = "full"
-_BATCH = "batch"
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(rf"(\d+)-\w+-({_FULL}|{_BATCH})-(.*)")
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    folder: str
+def by_month(day: str) -> Partition:
+    """The partitioning of a table by the month of a date column."""
+    return "month", F.year(day) * 100 + F.month(day)
 
 
 class Table:
-    """A table made of its last full write and the batches appended since.
+    """The rows of all batches, which ``merge`` reduces to the table's content when it is read.
 
-    ``merge`` reduces those rows to the table's content, for example by summing counts per key.
-    It must accept its own output, so that ``compact`` can store that in place of the batches.
-    A batch thus costs its own size to write, however large the table has grown. ``partitions``
-    name expressions by which each write is divided into subfolders.
+    A batch thus costs its own size to write. ``partition`` is the name and the non-null expression
+    by which each batch is divided further, so that an update reads only the parts that it affects.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        partitions: Mapping[str, Column] | None = None,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition: Partition | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
-        self._partitions = dict(partitions or {})
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._writes())
+        self._partition = partition
 
     def has(self, batch: BatchId) -> bool:
         """Whether a batch has been appended already."""
-        return bool(self._batch_folders(batch))
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        current: list[str] = []
-        for write in self._writes():
-            current = [write.folder] if write.kind == _FULL else [*current, write.folder]
-        return current
-
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change the returned DataFrame."""
-        return self._merged(self.stored_rows())
-
-    def stored_rows(self) -> DataFrame:
-        """The rows of the current ``folders``, not yet merged."""
-        if folders := self.folders():
-            return self._scan(folders)
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(1).select(nulls).limit(0)
-
-    def read_batch(self, batch: BatchId) -> DataFrame:
-        """The rows that one batch appended."""
-        return self._scan(self._batch_folders(batch))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        folder = self.replacement_folder()
-        self._write(rows, folder)
-        return self._scan([folder])
-
-    def replacement_folder(self) -> str:
-        """A new folder that replaces the content as soon as a ``marked_writer`` has filled it."""
-        return self._next_folder(_FULL, "all")
-
-    def ensure(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored content if an earlier run finished it; otherwise build and store it."""
-        return self.read() if self.exists() else self.replace(build())
+        return self._folder.count(_folder_name("?" * 8, batch)) > 0
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add a batch, unless one with this id has been added before."""
-        if not self.has(batch):
-            self._write(rows, self._next_folder(_BATCH, batch))
-        if self._merge and len(self.folders()) > MAX_UNMERGED_WRITES:
-            self.compact()
+        if self.has(batch):
+            return
+        rows = rows.select(self._schema.fieldNames())
+        writer = rows.write
+        if self._partition:
+            writer = rows.withColumn(*self._partition).write.partitionBy(self._partition[0])
+        name = _folder_name(f"{self._next_number():08d}", batch)
+        write_folder(self.spark, f"{self.path}/{name}", writer.parquet)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The merged ``stored_rows``. Later batches do not change the returned DataFrame."""
+        return self._merge(self.stored_rows(near))
+
+    def stored_rows(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches; with ``near``, only of the parts that its rows would lie in."""
+        if near is None or self._partition is None:
+            return self._scan([self.path] if self._folder.exists() else [])
+        name, part = self._partition
+        values = near.agg(F.collect_set(part)).first()[0] if self._folder.exists() else []
+        listed = ",".join(map(str, values))
+        return self._scan(self._folder.find(f"batch=*/{name}={{{listed}}}") if values else [])
 
-    def compact(self) -> None:
-        """Fold the appended batches into one full write, which keeps reads short."""
-        self._write(self._merged(self.stored_rows()), self.replacement_folder())
+    def read_batch(self, batch: BatchId) -> DataFrame:
+        """The rows that one batch appended."""
+        return self._scan(self._folder.find(_folder_name("?" * 8, batch)))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows) if self._merge else rows
+    def last_batch(self) -> DataFrame:
+        """The rows of the newest batch, for a small state that each batch writes whole."""
+        return self._scan(self._folder.find("batch=*", slice(-1, None)))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        divided = rows.withColumns(self._partitions) if self._partitions else rows
-        marked_writer(divided).parquet(folder, partitionBy=list(self._partitions))
-        self._schema = rows.schema
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in finished_writes(self.spark, self.path):
-            if parts := _FOLDER_NAME.fullmatch(name):
-                number, kind, batch = parts.groups()
-                writes.append(_Write(int(number), kind, unquote(batch), f"{self.path}/{name}"))
-        return writes
-
-    def _batch_folders(self, batch: BatchId) -> list[str]:
-        wanted = (_BATCH, str(batch))
-        return [write.folder for write in self._writes() if (write.kind, write.batch) == wanted]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        return self.spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0) + 1
-
-    def _next_folder(self, kind: str, batch: BatchId) -> str:
-        attempt = uuid.uuid4().hex[:8]
-        return f"{self.path}/{self._next_number():08d}-{attempt}-{kind}-{quote(str(batch), '')}"
+        return self._folder.count("batch=*") + 1
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which a later batch's row replaces an earlier one's."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
-        super().__init__(spark, path, f"{schema}, {_VERSION} int", self._newest_rows)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        partition: Partition | None = None,
+    ):
+        def newest(rows: DataFrame) -> DataFrame:
+            return latest(rows, keys, _VERSION).select(rows.drop(_VERSION).columns)
+
+        super().__init__(spark, path, f"{schema}, {_VERSION} int", newest, partition)
         self.keys = list(keys)
-        self._columns = StructType.fromDDL(schema).fieldNames()
 
     def upsert(self, rows: DataFrame, batch: BatchId) -> None:
         """Insert new keys and update known ones, unless this batch has been applied before."""
-        self.append(rows, batch)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that equal it in its key columns."""
-        rows = self.stored_rows()
-        if matching is not None and self.exists():
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._merged(rows).select(self._columns)
+        self.append(rows.withColumn(_VERSION, F.lit(self._next_number())), batch)
 
     def plus(self, increments: DataFrame, counters: Sequence[str]) -> DataFrame:
         """``keys..., counters...`` for the keys of ``increments``, added to the stored values."""
         increments = checkpoint(increments.select(*self.keys, *counters))
-        stored = self.read(matching=increments.select(self.keys)).select(increments.columns)
+        changed = Lookup(increments.select(self.keys), self.keys, stored=True)
+        stored = self._merge(changed.join(self.stored_rows(near=increments), "left_semi"))
         sums = [F.sum(name).alias(name) for name in counters]
-        return stored.union(increments).groupBy(self.keys).agg(*sums)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        version = F.lit(self._next_number()).alias(_VERSION)
-        super()._write(rows.select(*self._columns, version), folder)
-
-    def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, _VERSION)
-
-
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """``rows.write``, leaving a completion marker even on a cluster that has turned them off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
-def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store a job's result as the table ``name``, replacing an earlier run's, and return it."""
-    spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, output_dir)}/{name}").replace(rows)
+        return stored.select(increments.columns).union(increments).groupBy(self.keys).agg(*sums)
 
 
-def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Load a result that an earlier run stored with ``publish``."""
-    return Table(spark, f"{output_dir}/{name}").read()
+def _folder_name(number: str, batch: BatchId) -> str:
+    return f"batch={number}-{quote(str(batch), '')}"

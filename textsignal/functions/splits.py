@@ -16,6 +16,7 @@ TEST = "test"
 CUT_DATE = date(2015, 9, 17)
 CYCLE_DAYS = 10
 CYCLE_TRAINING_DAYS = 7
+TRAIN_SHARE = 0.7
 FOLDS = 3
 TEST_FOLD = -1
 
@@ -42,7 +43,7 @@ def split_by_cycle(day: Column | str) -> Column:
     return _split(F.pmod(F.unix_date(day), CYCLE_DAYS) < CYCLE_TRAINING_DAYS)
 
 
-def split_at_random(key: Column | str, train_share: float = 0.7, seed: int = 0) -> Column:
+def split_at_random(key: Column | str, train_share: float = TRAIN_SHARE, seed: int = 0) -> Column:
     """Each key trains with probability ``train_share``, decided by its seeded hash."""
     return _split(F.pmod(F.xxhash64(F.lit(seed), key), _DRAWS) < train_share * _DRAWS)
 
@@ -52,5 +53,11 @@ def held_out_fold(day: Column | str) -> Column:
     return F.when(is_train(), F.pmod(F.unix_date(day), FOLDS)).otherwise(TEST_FOLD)
 
 
+def random_fold(key: Column | str, seed: int = 0) -> Column:
+    """Like ``held_out_fold``, by a seeded hash that is independent of ``split_at_random``."""
+    fold = F.pmod(F.xxhash64(F.lit(seed), key, F.lit("fold")), FOLDS).cast("int")
+    return F.when(is_train(), fold).otherwise(TEST_FOLD)
+
+
 def _split(trains: Column) -> Column:
     return F.when(trains, TRAIN).otherwise(TEST)

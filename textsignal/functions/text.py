@@ -6,7 +6,6 @@ import operator
 import re
 from collections.abc import Iterable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,49 +23,23 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_{|}~"
 SPACED_PUNCTUATION = '!"'
 
 
-class WordList:
-    """A short fixed list, such as stop words, that tasks test tokens against without a join.
-
-    Entries are lower-cased. Those that no token can equal, such as ``don't``, are left out.
-    """
-
-    def __init__(self, entries: Iterable[str]):
-        token = re.compile(f"{TERM_CHARACTER}+", re.ASCII)
-        self.words = frozenset(filter(token.fullmatch, map(str.lower, entries)))
-        # One SQL fragment becomes a hash set in the plan; ``isin`` would cost a JVM call per word.
-        literals = ", ".join(f"'{word}'" for word in sorted(self.words))
-        self._is_listed = f"token IN ({literals})" if self.words else "false"
-
-    def count_in(self, tokens: Column | str) -> Column:
-        """How many elements of a token array are on the list."""
-        listed = F.call_function("filter", tokens, F.expr(f"token -> {self._is_listed}"))
-        return F.array_size(listed).cast("bigint")
-
-    def remove_from(self, tokens: Column | str) -> Column:
-        """A token array without the listed words, order and repeats kept."""
-        return F.call_function("filter", tokens, F.expr(f"token -> NOT ({self._is_listed})"))
-
-
-class Lexicon(NamedTuple):
-    """Predefined positive and negative words. A word may be on both lists."""
-
-    positive: WordList
-    negative: WordList
-
-
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased."""
     return _matches(text, f"{WORD_CHARACTER}+")
 
 
-def terms(text: Column | str, stop_words: WordList) -> Column:
-    """The runs of ASCII letters, digits and underscores, lower-cased, less the stop words."""
-    return stop_words.remove_from(_matches(text, f"{TERM_CHARACTER}+"))
+def terms(text: Column | str) -> Column:
+    """The runs of ASCII letters, digits and underscores in a text, lower-cased."""
+    return _matches(text, f"{TERM_CHARACTER}+")
+
+
+def terms_and_ends(text: Column | str) -> Column:
+    """Like ``terms``, with the marks that end a sentence as tokens of their own."""
+    return _matches(text, f"{TERM_CHARACTER}+|[{SENTENCE_ENDS}]")
 
 
-def sentence_terms(text: Column | str, stop_words: WordList) -> Column:
-    """Like ``terms``, with a null wherever a sentence ends. This is the input of ``ngrams``."""
-    tokens = stop_words.remove_from(_matches(text, f"{TERM_CHARACTER}+|[{SENTENCE_ENDS}]"))
+def broken_at_ends(tokens: Column | str) -> Column:
+    """``terms_and_ends`` with a null wherever a sentence ends. This is the input of ``ngrams``."""
     return F.transform(tokens, lambda token: F.when(~token.isin(*SENTENCE_ENDS), token))
 
 

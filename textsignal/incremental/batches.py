@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.store import Table
+from textsignal.core.outputs import ensure
 
 BACKFILL_BATCHES = 3
 
@@ -21,8 +21,8 @@ def batches_in_order(
     The ranges are kept beside the store, so a resumed backfill sees the same batches.
     """
     quantiles = F.percentile_approx(order, [step / count for step in range(1, count + 1)])
-    plan = Table(rows.sparkSession, f"{store_path}_batches")
-    upper_ends = plan.ensure(lambda: rows.agg(quantiles.alias("upper_ends"))).first().upper_ends
+    plan = rows.agg(quantiles.alias("upper_ends"))
+    upper_ends = ensure(rows.sparkSession, f"{store_path}_batches", lambda: plan).first().upper_ends
     for batch, (above, up_to) in enumerate(pairwise([None, *(upper_ends or [])[:-1], None])):
         part = rows if above is None else rows.where(order > above)
         yield batch, part if up_to is None else part.where(order <= up_to)

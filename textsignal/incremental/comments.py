@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup, lookup_join
+from textsignal.core.joins import Lookup, narrowed
 from textsignal.core.session import concurrently
-from textsignal.core.store import BatchId, KeyedTable, Table
+from textsignal.core.storage import checkpoint
+from textsignal.core.store import BatchId, KeyedTable, Table, by_month
 from textsignal.functions.text import mentions_any
-from textsignal.operators.corpus import DOCUMENT_KEYS, daily_documents
+from textsignal.operators.corpus import CHUNK_KEYS, document_chunks, joined_chunks, with_chunk
 from textsignal.operators.relevance import INDEX_KEYWORDS, labelled_comments
 
 _COMMENTS = "row_idx bigint, post_id string, day date, comment_text string, sp500 double, label int"
-_DOCUMENTS = "day date, sp500 double, label int, comments bigint, text string"
+_THREADS = "post_id string, matches boolean, waiting_days array<date>, batch_id string"
+_CHUNKS = "day date, sp500 double, label int, chunk bigint, comments bigint, text string"
 _VERSIONS = (
     "comment_id string, post_id string, body string, votes int, posted_at timestamp, "
     "first_fetched_at timestamp, fetched_at timestamp"
@@ -42,14 +44,17 @@ class CommentStore:
 class RelevantCommentStore:
     """The comments of keyword threads, each added once, in the batch that makes it relevant.
 
-    A comment whose thread has no matching title yet waits, for however long, until one arrives.
+    A comment whose thread has no matching title yet is held, for however long, until one arrives.
+    Each batch notes per thread whether it matches and on which days it has held comments, so a
+    late title reads only those, and no released comment is read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str] = INDEX_KEYWORDS):
         self.keywords = keywords
-        self.relevant = Table(spark, f"{folder}/relevant_comments", _COMMENTS)
-        self.waiting = Table(spark, f"{folder}/waiting_comments", _COMMENTS)
-        self.threads = Table(spark, f"{folder}/keyword_threads", "post_id string, batch string")
+        months = by_month("day")
+        self.relevant = Table(spark, f"{folder}/relevant_comments", _COMMENTS, partition=months)
+        self.held = Table(spark, f"{folder}/held_comments", _COMMENTS, partition=months)
+        self.threads = Table(spark, f"{folder}/threads", _THREADS)
 
     def apply(self, posts: DataFrame, batch: BatchId) -> None:
         """Take in a batch of posts.
@@ -57,14 +62,18 @@ class RelevantCommentStore:
         Its three writes do not depend on one another, so a retry completes whichever are missing.
         """
         comments = labelled_comments(posts.dropna(subset=["post_id", "posted_at"]))
-        threads = Lookup(self._keyword_threads_in(posts, batch), ["post_id"])
-        opened = threads.rows.where("is_new").select("post_id", F.lit(str(batch)).alias("batch"))
-        relevant = threads.join(comments, "left_semi").unionByName(self._released_by(threads))
-        waiting = threads.join(comments, "left_anti")
+        threads = checkpoint(self._keyword_threads_in(posts, batch))
+        matching = Lookup(threads.select("post_id"), ["post_id"], stored=True)
+        opened = threads.where("is_new")
+        relevant = matching.join(comments, "left_semi").unionByName(self._held_for(opened))
+        held = matching.join(comments, "left_anti")
+        notes = held.groupBy("post_id").agg(F.lit(False), F.collect_set("day"))
+        notes = notes.union(opened.select("post_id", F.lit(True), F.array()))
+        notes = notes.toDF("post_id", "matches", "waiting_days").sortWithinPartitions("post_id")
         writes = [
-            lambda: self.relevant.append(relevant.select(comments.columns), batch),
-            lambda: self.waiting.append(waiting.select(comments.columns), batch),
-            lambda: self.threads.append(opened, batch),
+            lambda: self.relevant.append(relevant, batch),
+            lambda: self.held.append(held, batch),
+            lambda: self.threads.append(notes.withColumn("batch_id", F.lit(str(batch))), batch),
         ]
         concurrently(posts.sparkSession, writes)
 
@@ -72,51 +81,49 @@ class RelevantCommentStore:
         """``row_idx, post_id, day, comment_text, sp500, label``."""
         return self.relevant.read()
 
-    def _released_by(self, threads: Lookup) -> DataFrame:
-        """The waiting comments of new threads. Texts older than the first of them are not read."""
-        waiting = self.waiting.read()
-        ids = threads.join(waiting.select("post_id", "day")).where("is_new")
-        return threads.join(_from_first_day(waiting, ids)).where("is_new").drop("is_new")
+    def waiting(self) -> DataFrame:
+        """The held comments that have not been released."""
+        matching = self.threads.read().where("matches").select("post_id")
+        return Lookup(matching, ["post_id"], stored=True).join(self.held.read(), "left_anti")
+
+    def _held_for(self, opened: DataFrame) -> DataFrame:
+        days = opened.select("post_id", F.explode("waiting_days").alias("day"))
+        held = narrowed(self.held.stored_rows(near=days), "post_id", days)
+        return Lookup(opened.select("post_id"), ["post_id"], stored=True).join(held, "left_semi")
 
     def _keyword_threads_in(self, posts: DataFrame, batch: BatchId) -> DataFrame:
-        """The batch's threads that are known to match, with whether that ``is_new``."""
+        """The batch's threads that match, whether that ``is_new``, and their ``waiting_days``."""
         titled = F.bool_or(mentions_any("title", self.keywords)).alias("titled")
-        earlier = self.threads.read().where(F.col("batch") != str(batch))
-        is_new = F.col("batch").isNull()
-        return (
-            posts.groupBy("post_id")
-            .agg(titled)
-            .dropna(subset="post_id")
-            .join(earlier, "post_id", "left")
-            .where(F.col("titled") | ~is_new)
-            .select("post_id", is_new.alias("is_new"))
+        arrived = posts.groupBy("post_id").agg(titled).dropna(subset="post_id")
+        earlier = self.threads.read().where(F.col("batch_id") != str(batch))
+        notes = narrowed(earlier, "post_id", posts)
+        known = notes.groupBy("post_id").agg(
+            F.bool_or("matches").alias("matches"),
+            F.array_distinct(F.flatten(F.collect_set("waiting_days"))).alias("waiting_days"),
         )
+        is_new = ~F.col("matches").eqNullSafe(True)
+        matching = arrived.join(known, "post_id", "left").where(F.col("titled") | ~is_new)
+        return matching.select("post_id", is_new.alias("is_new"), "waiting_days")
 
 
 class CorpusStore:
-    """The daily documents, of which a batch rebuilds only those that gain a comment."""
+    """The daily documents in chunks, of which a batch rebuilds only those that gain a comment."""
 
     def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str] = INDEX_KEYWORDS):
         self.comments = RelevantCommentStore(spark, folder, keywords)
-        self.documents = KeyedTable(spark, f"{folder}/daily_documents", DOCUMENT_KEYS, _DOCUMENTS)
+        self.chunks = KeyedTable(spark, f"{folder}/document_chunks", CHUNK_KEYS, _CHUNKS)
 
     def apply(self, posts: DataFrame, batch: BatchId) -> None:
         """Take in a batch of posts, late comments and late titles included."""
         self.comments.apply(posts, batch)
-        affected = self.comments.relevant.read_batch(batch).select(*DOCUMENT_KEYS).distinct()
-        recent = _from_first_day(self.comments.read(), affected)
-        comments = lookup_join(recent, affected, DOCUMENT_KEYS, "left_semi")
-        self.documents.upsert(daily_documents(comments), batch)
+        added = with_chunk(self.comments.relevant.read_batch(batch))
+        affected = Lookup(added.select(*CHUNK_KEYS).distinct(), CHUNK_KEYS)
+        nearby = with_chunk(self.comments.relevant.stored_rows(near=affected.rows))
+        self.chunks.upsert(document_chunks(affected.join(nearby, "left_semi")), batch)
 
     def read(self) -> DataFrame:
         """``day, sp500, label, comments, text``."""
-        return self.documents.read()
-
-
-def _from_first_day(stored: DataFrame, needed: DataFrame) -> DataFrame:
-    """A filter by which the scan skips the stored files that end before all ``needed`` days."""
-    first_day = needed.agg(F.min("day")).first()[0]
-    return stored.where(F.col("day") >= first_day)
+        return joined_chunks(self.chunks.read())
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import lookup_join
+from textsignal.core.joins import Lookup
 from textsignal.core.ordering import latest, top_per_group
-from textsignal.core.store import BatchId, KeyedTable
+from textsignal.core.store import BatchId, KeyedTable, Table, by_month
 from textsignal.operators.prices import PRICE_KEYS, symbol_history, usable_fetches, with_change
 
 _LABELLED_PRICE = (
@@ -18,29 +18,40 @@ _PREVIOUS_PRICE = "previous_date date, previous_price double, previous_fetched_a
 
 
 class PriceStore:
-    """Every symbol's current price, change and label on each priced date."""
+    """Every symbol's current price, change and label on each priced date, stored by month.
+
+    A companion table lists the months in which each symbol has prices.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, PRICE_KEYS, _LABELLED_PRICE)
+        self.table = KeyedTable(spark, path, PRICE_KEYS, _LABELLED_PRICE, by_month("trade_date"))
+        self.months = Table(spark, f"{path}_months", "symbol string, months array<int>")
 
     def apply(self, fetches: DataFrame, batch: BatchId) -> None:
         """Write the dates that a batch adds or corrects, and the priced date after each of them.
 
-        Of a symbol's history before the batch's first date only the last price matters, so the
-        scan reduces all of it to that one row before anything is shuffled.
+        Only the batch's own months are read, and each symbol's priced months next to those.
         """
-        incoming = usable_fetches(fetches).withColumn("is_new", F.lit(True))
-        stored = self.table.stored_rows().withColumn("is_new", F.lit(False))
-        starts = incoming.groupBy("symbol").agg(F.min("trade_date").alias("start"))
-        known = lookup_join(stored.select(incoming.columns).union(incoming), starts, ["symbol"])
-
-        day, is_new = F.col("trade_date"), F.col("is_new")
-        quote, recency = F.struct(day, "price", "fetched_at", is_new), [day, "fetched_at", ~is_new]
-        slots = known.groupBy("symbol", F.when(day >= F.col("start"), day))
-        prices = slots.agg(F.max_by(quote, F.struct(recency)).alias("quote"))
+        month, is_new = by_month("trade_date"), F.col("is_new")
+        incoming = usable_fetches(fetches).withColumn("is_new", F.lit(True)).withColumn(*month)
+        listed = self.months.last_batch().select("symbol", F.explode("months"), F.lit(False))
+        months = incoming.select("symbol", "month", "is_new").union(listed)
+        months = months.groupBy("symbol", "month").agg(F.max(is_new).alias("is_new"))
+        around = Window.partitionBy("symbol").orderBy("month").rowsBetween(-1, 1)
+        needed = months.withColumn("is_new", F.max(is_new).over(around)).where(is_new)
+        needed = Lookup(needed.drop("is_new"), ["symbol", "month"])
+
+        first_days = F.make_date(F.floor(F.col("month") / 100), F.col("month") % 100, F.lit(1))
+        stored = self.table.stored_rows(near=needed.rows.select(first_days.alias("trade_date")))
+        stored = stored.withColumn(*month).withColumn("is_new", F.lit(False))
+        stored = needed.join(stored, "left_semi")
+        quote = F.max_by(F.struct("price", "fetched_at", is_new), F.struct("fetched_at", ~is_new))
+        prices = incoming.union(stored.select(incoming.columns)).groupBy(*PRICE_KEYS)
+        history = with_change(prices.agg(quote.alias("quote")).select(*PRICE_KEYS, "quote.*"))
         moved = is_new | F.lag(is_new, default=False).over(symbol_history())
-        history = with_change(prices.select("symbol", "quote.*")).withColumn("moved", moved)
-        self.table.upsert(history.where("moved"), batch)
+        self.table.upsert(history.withColumn("moved", moved).where("moved"), batch)
+        priced_months = months.groupBy("symbol").agg(F.collect_list("month").alias("months"))
+        self.months.append(priced_months, batch)
 
     def read(self) -> DataFrame:
         """``symbol, trade_date, price, fetched_at, pct_change, label``."""
@@ -51,16 +62,16 @@ class LatestLabelStore:
     """Every symbol's change and label on its latest priced date.
 
     A date never loses its price, so only a symbol's two latest dates can ever matter. They are all
-    that is stored.
+    that a batch reads and writes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["symbol"], f"{_LABELLED_PRICE}, {_PREVIOUS_PRICE}")
+        self.table = Table(spark, path, f"{_LABELLED_PRICE}, {_PREVIOUS_PRICE}")
 
     def apply(self, fetches: DataFrame, batch: BatchId) -> None:
         """Update the symbols that a batch has usable prices for."""
         incoming = usable_fetches(fetches)
-        stored = self.table.read(matching=incoming.select("symbol"))
+        stored = self.table.last_batch()
         quotes = ["trade_date", "price", "fetched_at"]
         previous_quotes = ["previous_date", "previous_price", "previous_fetched_at"]
         remembered = stored.select("symbol", F.stack(F.lit(2), *quotes, *previous_quotes))
@@ -68,9 +79,9 @@ class LatestLabelStore:
         history = with_change(prices).withColumn(
             "previous_fetched_at", F.lag("fetched_at").over(symbol_history())
         )
-        self.table.upsert(top_per_group(history, ["symbol"], [F.desc("trade_date")], 1), batch)
+        self.table.append(top_per_group(history, ["symbol"], [F.desc("trade_date")], 1), batch)
 
     def read(self) -> DataFrame:
         """``symbol, trade_date, price, previous_date, pct_change, label``."""
-        labels = self.table.read()
+        labels = self.table.last_batch()
         return labels.select(*PRICE_KEYS, "price", "previous_date", "pct_change", "label")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.core.joins import attach, lookup_join, union_all
-from textsignal.core.store import Table
+from textsignal.core.outputs import ensure
+from textsignal.core.word_lists import Lexicon, Words
 from textsignal.functions.dates import utc_day
 from textsignal.functions.splits import is_test, is_train, split_by_cycle
-from textsignal.functions.text import Lexicon, WordList, ngrams, words
+from textsignal.functions.text import ngrams, words
 from textsignal.functions.values import direction
 from textsignal.jobs.comparison import APPROACHES, compare, predict_by_all_approaches
 from textsignal.operators.bag_of_words import BagOfWords, count_terms
@@ -43,7 +44,7 @@ def run_collection_report(
     """
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return Table(spark, f"{output_dir}/{name}").ensure(build)
+        return ensure(spark, f"{output_dir}/{name}", build)
 
     def table(name: str) -> DataFrame:
         return load_table(spark, data_dir, name)
@@ -81,7 +82,7 @@ def _relevant_texts(items: DataFrame, changes: DataFrame, keywords: Sequence[str
     return labelled.withColumn("split", split_by_cycle("day"))
 
 
-def _day_ngrams(texts: DataFrame, stop_words: WordList) -> DataFrame:
+def _day_ngrams(texts: DataFrame, stop_words: Words) -> DataFrame:
     return count_terms(with_sentences(texts, stop_words), ["day"], ngrams("sentences", 1, 2))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textsignal.core.store import publish
+from textsignal.core.outputs import publish
 from textsignal.operators.social import forum_posts
 from textsignal.sources.post_files import write_post_files
 from textsignal.sources.tables import read_table

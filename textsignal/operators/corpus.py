@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import union_all
 from textsignal.core.ordering import with_position
+from textsignal.core.word_lists import Words
 from textsignal.functions.splits import split_by_cycle
-from textsignal.functions.text import WORD_BREAK, WORD_CHARACTER, WordList, strip_punctuation, words
+from textsignal.functions.text import WORD_BREAK, WORD_CHARACTER, strip_punctuation, words
 from textsignal.operators.bag_of_words import BagOfWords
 
 DOCUMENT_KEYS = ("day", "sp500")
+CHUNK_KEYS = (*DOCUMENT_KEYS, "chunk")
+
+# A stored chunk holds a document's comments among this many bits' worth of row numbers.
+CHUNK_BITS = 14
 
 # Neighbouring comments are joined in runs of 2**20 row numbers, then of 2**40, then all together.
 RUN_BITS = (20, 40)
@@ -30,20 +35,38 @@ def with_unique_order(posts: DataFrame) -> DataFrame:
     return with_position(numbered, ["row_idx", "comment_text", "_copy"], "row_idx").drop("_copy")
 
 
-def daily_documents(comments: DataFrame, separator: str = "") -> DataFrame:
-    """``day, sp500, label, comments, text`` from lower-cased comments with unique ``row_idx``.
+def with_chunk(comments: DataFrame) -> DataFrame:
+    """Add the ``chunk`` of its document that each comment belongs to."""
+    return comments.withColumn("chunk", F.shiftright("row_idx", CHUNK_BITS))
+
 
-    A document is one value here, which Spark limits to 2 GB. It is meant for reading and export;
-    the models use ``document_bag``, which has no such limit.
+def document_chunks(comments: DataFrame, separator: str = "") -> DataFrame:
+    """``day, sp500, label, chunk, comments, text`` of lower-cased comments with unique ``row_idx``.
+
+    A document is its chunks in order. However many comments a day has, no chunk has more than
+    ``2**CHUNK_BITS``, so this is the form in which documents are stored.
     """
-    return (
-        _cleaned(comments)
-        .groupBy(*_DOCUMENT)
-        .agg(F.count("*").alias("comments"), _in_order(separator).alias("text"))
-    )
+    chunk = F.shiftright("position", CHUNK_BITS).alias("chunk")
+    chunks = _cleaned(comments).groupBy(*_DOCUMENT, chunk)
+    return chunks.agg(F.count("*").alias("comments"), _in_order(separator).alias("text"))
+
+
+def joined_chunks(chunks: DataFrame, separator: str = "") -> DataFrame:
+    """``day, sp500, label, comments, text`` from ``document_chunks``.
+
+    A document is one value here, which Spark limits to 2 GB. It is meant for reading; the models
+    use ``document_bag``, which has no such limit.
+    """
+    documents = chunks.withColumnRenamed("chunk", "position").groupBy(*_DOCUMENT)
+    return documents.agg(F.sum("comments").alias("comments"), _in_order(separator).alias("text"))
+
+
+def daily_documents(comments: DataFrame, separator: str = "") -> DataFrame:
+    """The ``joined_chunks`` of some comments."""
+    return joined_chunks(document_chunks(comments, separator), separator)
 
 
-def document_bag(comments: DataFrame, stop_words: WordList, separator: str = "") -> BagOfWords:
+def document_bag(comments: DataFrame, stop_words: Words, separator: str = "") -> BagOfWords:
     """The words of ``daily_documents``, counted without ever putting a document together.
 
     Words inside a comment are counted where the comment lies. Only its two outer fragments, which
@@ -62,7 +85,7 @@ def document_bag(comments: DataFrame, stop_words: WordList, separator: str = "")
     last_words = F.array_remove(F.split(_in_order(), " "), "")
     whole = _outer_fragments(pieces).groupBy(*_DOCUMENT).agg(last_words.alias("terms"))
     texts = union_all([*settled, whole]).withColumn("split", split_by_cycle("day"))
-    return BagOfWords.count(texts, DOCUMENT_KEYS, stop_words.remove_from("terms"))
+    return BagOfWords.count(stop_words.remove(texts, "terms", "terms"), DOCUMENT_KEYS, "terms")
 
 
 def comment_tokens(comments: DataFrame) -> DataFrame:

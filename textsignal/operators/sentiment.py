@@ -7,21 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.functions.text import Lexicon
+from textsignal.core.word_lists import Lexicon
 
 
 def with_sentiment(rows: DataFrame, words: Column, lexicon: Lexicon) -> DataFrame:
     """Add the counts ``words, positive_words, negative_words``, and their difference ``score``.
 
-    A null array has no words. Each row is scored where it lies, so this also works on a stream.
+    A null array has no words.
     """
-    listed = rows.withColumn("_words", F.coalesce(words, F.array()))
-    counted = listed.select(
-        *rows.columns,
-        F.array_size("_words").cast("bigint").alias("words"),
-        lexicon.positive.count_in("_words").alias("positive_words"),
-        lexicon.negative.count_in("_words").alias("negative_words"),
-    )
+    counted = rows.withColumn("_words", F.coalesce(words, F.array()))
+    counted = counted.withColumn("words", F.array_size("_words").cast("bigint"))
+    counted = lexicon.positive.count(counted, "_words", "positive_words")
+    counted = lexicon.negative.count(counted, "_words", "negative_words").drop("_words")
     return counted.withColumn("score", F.col("positive_words") - F.col("negative_words"))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import Lookup, attach
 from textsignal.core.storage import materialize
-from textsignal.functions.text import WordList, ngrams, sentence_terms, terms
+from textsignal.core.word_lists import Words
+from textsignal.functions.text import broken_at_ends, ngrams, terms, terms_and_ends
 from textsignal.functions.values import MIN_CORRELATION_PAIRS, clip, varies
 from textsignal.operators.corpus import DOCUMENT_KEYS
 
@@ -22,14 +23,26 @@ _FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 _HLL_REGISTER_BITS = 14
 
 
-def with_sentences(comments: DataFrame, stop_words: WordList) -> DataFrame:
+def with_terms(comments: DataFrame, stop_words: Words) -> DataFrame:
+    """Replace ``comment_text`` with its ``terms``, less the stop words."""
+    return stop_words.remove(comments, terms("comment_text"), "terms").drop("comment_text")
+
+
+def term_rows(comments: DataFrame, stop_words: Words) -> DataFrame:
+    """``with_terms``, as one row per occurrence of a ``term``."""
+    # For a plain explode of a column, Spark would add a filter that tokenises each text again.
+    rows = with_terms(comments, stop_words).withColumn("term", F.explode_outer("terms"))
+    return rows.where(F.col("term").isNotNull()).drop("terms")
+
+
+def with_sentences(comments: DataFrame, stop_words: Words) -> DataFrame:
     """Replace ``comment_text`` with ``sentences``, the input of ``ngrams``."""
-    sentences = sentence_terms("comment_text", stop_words)
-    return comments.withColumn("sentences", sentences).drop("comment_text")
+    tokenised = stop_words.remove(comments, terms_and_ends("comment_text"), "sentences")
+    return tokenised.withColumn("sentences", broken_at_ends("sentences")).drop("comment_text")
 
 
 def ngram_counts(
-    comments: DataFrame, stop_words: WordList, orders: Sequence[int] = (2, 3), min_comments: int = 2
+    comments: DataFrame, stop_words: Words, orders: Sequence[int] = (2, 3), min_comments: int = 2
 ) -> DataFrame:
     """``ngram, n, comments, up_count, down_count`` over labelled comments.
 
@@ -56,7 +69,7 @@ def ngram_counts(
 
 
 def distinct_ngram_estimates(
-    comments: DataFrame, stop_words: WordList, orders: Sequence[int] = (1, 2, 3)
+    comments: DataFrame, stop_words: Words, orders: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """``n, occurrences, distinct_estimate`` per length. Only one sketch per task is shuffled."""
     positions = with_sentences(comments, stop_words).select(
@@ -82,7 +95,7 @@ def distinct_ngram_estimates(
 
 
 def frequent_term_estimates(
-    comments: DataFrame, stop_words: WordList, min_share: float = 0.001, error: float = 0.0002
+    comments: DataFrame, stop_words: Words, min_share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
     """``label, term, estimate, label_total`` from one frequent-items sketch per label.
 
@@ -94,7 +107,7 @@ def frequent_term_estimates(
     cutoff = min_share - error
     counters = math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / error)
     sketches = (
-        comments.select("label", F.explode(terms("comment_text", stop_words)).alias("term"))
+        term_rows(comments, stop_words)
         .groupBy("label")
         .agg(
             F.expr(f"approx_top_k(term, {counters}, {counters})").alias("top"),
@@ -106,18 +119,14 @@ def frequent_term_estimates(
 
 
 def change_correlations(
-    comments: DataFrame, stop_words: WordList, min_documents: int = 2
+    comments: DataFrame, stop_words: Words, min_documents: int = 2
 ) -> DataFrame:
     """``term, n_documents, correlation`` between a term's rate in a daily document and ``sp500``.
 
     The documents without a term count with rate 0. They enter through the totals over all
     documents, so the term-by-document matrix stays sparse.
     """
-    counts = materialize(
-        comments.select(*DOCUMENT_KEYS, F.explode(terms("comment_text", stop_words)).alias("term"))
-        .groupBy(*DOCUMENT_KEYS, "term")
-        .count()
-    )
+    counts = materialize(term_rows(comments, stop_words).groupBy(*DOCUMENT_KEYS, "term").count())
     documents = Lookup(
         counts.groupBy(*DOCUMENT_KEYS).agg(F.sum("count").alias("length")), DOCUMENT_KEYS
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal.core.joins import lookup_join
+from textsignal.core.outputs import publish
 from textsignal.core.storage import output_folder
-from textsignal.core.store import publish
 from textsignal.jobs.forum_dataset import run_forum_dataset
 from textsignal.operators.conversations import conversation_roots, keyword_conversations
 from textsignal.operators.prices import index_changes

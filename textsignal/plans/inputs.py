@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.folders import Folder
 from textsignal.core.joins import Lookup
 from textsignal.core.session import concurrently
 from textsignal.core.storage import scratch_folder
-from textsignal.core.store import Table
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.corpus import document_bag
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_tokens, with_day
@@ -46,7 +46,7 @@ def save_index_model(
     Without ``refit``, a model that is saved there already is kept.
     """
     path = f"{output_dir}/naive_bayes_model"
-    if refit or not Table(spark, path).exists():
+    if refit or not Folder(spark, path).exists():
         NaiveBayesModel.fit(load_document_bag(spark, data_dir)).save(path)
     return path
 

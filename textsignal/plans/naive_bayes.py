@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.outputs import publish
 from textsignal.core.storage import output_folder
-from textsignal.core.store import publish
 from textsignal.functions.splits import split_by_cycle
-from textsignal.functions.text import ngrams, strip_punctuation, terms, words
+from textsignal.functions.text import ngrams, strip_punctuation, words
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.corpus import DOCUMENT_KEYS
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.relevance import labelled_comments
 from textsignal.operators.social import current_comments
-from textsignal.operators.term_statistics import with_sentences
+from textsignal.operators.term_statistics import with_sentences, with_terms
 from textsignal.operators.tuning import search_smoothing
 from textsignal.plans.inputs import load_document_bag, load_index_comments, save_index_model
 from textsignal.plans.reports import publish_with_auc
@@ -69,8 +69,8 @@ def comment_classifier(
     """Train on single comments of any thread, classify the test days' ones and report the AUC."""
     posts = load_text_table(spark, data_dir, "posts").where(F.col("posted_at").isNotNull())
     comments = labelled_comments(posts).withColumn("split", split_by_cycle("day"))
-    comment_terms = terms("comment_text", load_stop_words(spark, data_dir))
-    bag = BagOfWords.uncounted(comments, ["row_idx"], comment_terms)
+    comments = with_terms(comments, load_stop_words(spark, data_dir))
+    bag = BagOfWords.uncounted(comments, ["row_idx"], "terms")
     calls = NaiveBayesModel.fit(bag).predict(bag)
     calls = calls.select("row_idx", "label", "log_odds", "prediction")
     return publish_with_auc(calls, output_dir, "comment")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.core.ordering import with_index
+from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
-from textsignal.core.store import publish
 from textsignal.operators import nearest_days as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens

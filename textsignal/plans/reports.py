@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from textsignal.core.outputs import publish
 from textsignal.core.storage import output_folder
-from textsignal.core.store import publish
 from textsignal.functions.splits import is_test
 from textsignal.operators.metrics import confusion
 

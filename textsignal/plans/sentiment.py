@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.store import publish
+from textsignal.core.outputs import publish
 from textsignal.functions.dates import utc_day
 from textsignal.functions.text import words
 from textsignal.functions.values import direction, pearson

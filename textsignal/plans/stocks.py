@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.core.joins import lookup_join
+from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
 from textsignal.core.storage import materialize, output_folder
-from textsignal.core.store import publish
 from textsignal.functions.splits import split_by_cycle
-from textsignal.functions.text import terms
 from textsignal.operators import prices
 from textsignal.operators.bag_of_words import BagOfWords
 from textsignal.operators.headlines import DAY_KEYS
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.relevance import stock_keyword_hits
+from textsignal.operators.term_statistics import term_rows
 from textsignal.plans.inputs import load_priced_comments, load_stock_comments
 from textsignal.sources.tables import load_stop_words, load_table, load_text_table
 
@@ -86,6 +86,5 @@ def per_stock_classifiers(
 
 
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    term = F.explode(terms("comment_text", load_stop_words(spark, data_dir))).alias("term")
-    occurrences = load_priced_comments(spark, data_dir).select(*DAY_KEYS, "label", term)
-    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("occurrences"))
+    occurrences = term_rows(load_priced_comments(spark, data_dir), load_stop_words(spark, data_dir))
+    return occurrences.groupBy(*DAY_KEYS, "label", "term").agg(F.count("*").alias("occurrences"))

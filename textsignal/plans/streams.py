@@ -5,10 +5,12 @@ Running one again on the same ``output_dir`` resumes its stream, under the model
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from textsignal.core.storage import output_folder
-from textsignal.core.store import Table
+from textsignal.core.outputs import ensure
+from textsignal.core.storage import checkpoint, output_folder
 from textsignal.functions.splits import is_train
 from textsignal.operators import nearest_days
 from textsignal.operators.headlines import headline_texts, headline_tokens, with_day
@@ -85,9 +87,8 @@ def stream_headline_predictions(
 ) -> DataFrame:
     """Score the stream of headlines with stored word scores, keeping each day's call current."""
     rows, output_dir = _replay(spark, data_dir, "daily_headlines", output_dir)
-    scores = Table(spark, f"{output_dir}/word_scores").ensure(
-        lambda: fit_scores(class_counts(load_headline_tokens(spark, data_dir)))
-    )
+    tokens = load_headline_tokens(spark, data_dir)
+    scores = ensure(spark, f"{output_dir}/word_scores", lambda: fit_scores(class_counts(tokens)))
     texts = headline_texts(with_day(rows))
     return headlines.track_word_score_predictions(texts, scores, output_dir)
 
@@ -99,15 +100,18 @@ def stream_nearest_day(
     rows, output_dir = _replay(spark, data_dir, "daily_headlines", output_dir)
     training = load_headline_texts(spark, data_dir).where(is_train())
     tokens, by = headline_tokens(training), ["symbol"]
-    vocabulary = Table(spark, f"{output_dir}/set_vocabulary").ensure(
-        lambda: nearest_days.up_day_vocabulary(tokens)
-    )
-    sets = Table(spark, f"{output_dir}/training_sets").ensure(
-        lambda: nearest_days.day_sets(tokens, nearest_days.vocabulary_lookup(vocabulary), by)
-    )
-    labels = Table(spark, f"{output_dir}/training_labels").ensure(
-        lambda: nearest_days.day_labels(training, by)
-    )
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return ensure(spark, f"{output_dir}/{name}", build)
+
+    def training_sets() -> DataFrame:
+        words = nearest_days.vocabulary_lookup(vocabulary)
+        return checkpoint(nearest_days.day_sets(tokens, words, by)).orderBy(by)
+
+    # In order of symbol, so that a batch's scan skips the other symbols' rows.
+    vocabulary = stored("set_vocabulary", lambda: nearest_days.up_day_vocabulary(tokens))
+    sets = stored("training_sets", training_sets)
+    labels = stored("training_labels", lambda: nearest_days.day_labels(training, by).orderBy(by))
     texts = headline_texts(with_day(rows))
     return headlines.track_nearest_days(texts, vocabulary, sets, labels, output_dir)
 

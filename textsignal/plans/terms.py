@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
 from textsignal.core.storage import output_folder
-from textsignal.core.store import publish
 from textsignal.functions.splits import is_test, is_train, split_at_random
 from textsignal.operators import term_statistics
 from textsignal.operators.relevance import all_comments, labelled_comments

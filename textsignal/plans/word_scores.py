@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.core.joins import attach
+from textsignal.core.outputs import publish
 from textsignal.core.storage import checkpoint
-from textsignal.core.store import publish
 from textsignal.operators import word_scores as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS

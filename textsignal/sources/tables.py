@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from textsignal.core.storage import on_all_cores
-from textsignal.functions.text import Lexicon, WordList
+from textsignal.core.word_lists import Lexicon, WordList, Words, words_of
 
 HEADLINE_COLUMNS = tuple(f"top{place}" for place in range(1, 26))
 HEADLINE_FIELDS = ", ".join(f"{name} string" for name in HEADLINE_COLUMNS)
@@ -31,9 +31,6 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-# Stop words and the lexicon are hand-kept lists that are sent to every task.
-MAX_WORD_LIST_ROWS = 100_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -55,9 +52,9 @@ def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(load_table(spark, data_dir, name))
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> WordList:
+def load_stop_words(spark: SparkSession, data_dir: str) -> Words:
     """The words of the ``stop_words`` table."""
-    return WordList(row.word for row in _word_list_rows(spark, data_dir, "stop_words"))
+    return words_of(load_table(spark, data_dir, "stop_words"))
 
 
 def english_stop_words() -> WordList:
@@ -67,15 +64,5 @@ def english_stop_words() -> WordList:
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The words of the ``sentiment_lexicon`` table: polarity 1 is positive, -1 negative."""
-    rows = _word_list_rows(spark, data_dir, "sentiment_lexicon")
-    return Lexicon(
-        positive=WordList(row.word for row in rows if row.polarity == 1),
-        negative=WordList(row.word for row in rows if row.polarity == -1),
-    )
-
-
-def _word_list_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = load_table(spark, data_dir, name).dropna().take(MAX_WORD_LIST_ROWS + 1)
-    if len(rows) > MAX_WORD_LIST_ROWS:
-        raise ValueError(f"{name} is a word list and may hold at most {MAX_WORD_LIST_ROWS} rows")
-    return rows
+    entries = load_table(spark, data_dir, "sentiment_lexicon")
+    return Lexicon(*(words_of(entries.where(entries.polarity == sign)) for sign in (1, -1)))

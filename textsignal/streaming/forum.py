@@ -25,7 +25,7 @@ def land_post_files(
     target = post_target(spark, output_dir)
 
     def land(lines: DataFrame, batch: int) -> None:
-        target.append(parse_posts(lines), batch)
+        target.append(parse_posts(lines, input_dir), batch)
 
     # By default, Spark looks up the files of a batch with one task for each of them.
     with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import lookup_join
+from textsignal.core.joins import Lookup, narrowed
 from textsignal.core.storage import checkpoint
-from textsignal.core.store import KeyedTable, Table
+from textsignal.core.store import KeyedTable, Table, by_month
 from textsignal.functions.splits import is_test
 from textsignal.functions.values import direction, sum_if
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
@@ -30,7 +30,8 @@ _MATCHED_DAYS = "symbol string, day date, train_day date, jaccard double, predic
 def track_word_score_predictions(texts: DataFrame, scores: DataFrame, output_dir: str) -> DataFrame:
     """Keep each day's summed word scores and prediction. A late row adds to its own day."""
     model = score_lookup(scores)
-    table = KeyedTable(texts.sparkSession, f"{output_dir}/predictions", DAY_KEYS, _SCORED_DAYS)
+    path = f"{output_dir}/predictions"
+    table = KeyedTable(texts.sparkSession, path, DAY_KEYS, _SCORED_DAYS, by_month("day"))
 
     def add_scores(arrived: DataFrame, batch: int) -> None:
         tokens = arrived.select(*DAY_KEYS, F.posexplode(text_words()).alias("at", "word"))
@@ -61,17 +62,21 @@ def track_nearest_days(
     spark = texts.sparkSession
     by = ["symbol"]
     words = vocabulary_lookup(vocabulary)
-    test_sets = Table(spark, f"{output_dir}/test_sets", training_sets.schema, merge_sets)
+    path = f"{output_dir}/test_sets"
+    test_sets = Table(spark, path, training_sets.schema, merge_sets, by_month("day"))
     table = KeyedTable(spark, f"{output_dir}/predictions", DAY_KEYS, _MATCHED_DAYS)
 
     def match(arrived: DataFrame, batch: int) -> None:
         test_sets.append(day_sets(headline_tokens(arrived), words, by), batch)
-        days = test_sets.read_batch(batch).groupBy(by).agg(F.collect_set("day").alias("changed"))
-        sets = lookup_join(training_sets.unionByName(test_sets.read()), days, by)
-        needed = sets.where(~is_test() | F.array_contains("changed", F.col("day")))
-        nearest = predict_nearest(
-            checkpoint(needed.drop("changed")), training_labels, by, keep_ties=False
+        days = Lookup(test_sets.read_batch(batch).select(*DAY_KEYS), DAY_KEYS, stored=True)
+        grown = merge_sets(days.join(test_sets.stored_rows(near=days.rows), "left_semi"))
+        symbols = Lookup(days.rows.select(by).distinct(), by)
+        trained, labels = (
+            symbols.join(narrowed(stored, "symbol", symbols.rows), "left_semi")
+            for stored in (training_sets, training_labels)
         )
+        sets = checkpoint(grown.unionByName(trained))
+        nearest = predict_nearest(sets, labels, by, keep_ties=False)
         table.upsert(nearest.withColumnRenamed("test_day", "day"), batch)
 
     run_to_date(texts.where(is_test()), match, output_dir)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.core.store import KeyedTable
+from textsignal.core.word_lists import Lexicon
 from textsignal.functions.dates import utc_day
-from textsignal.functions.text import Lexicon, strip_punctuation, words
+from textsignal.functions.text import strip_punctuation, words
 from textsignal.functions.values import direction
 from textsignal.operators.naive_bayes import NaiveBayesModel
 from textsignal.operators.sentiment import with_sentiment
@@ -25,19 +26,16 @@ def track_daily_sentiment(messages: DataFrame, lexicon: Lexicon, output_dir: str
         messages.sparkSession, f"{output_dir}/daily_sentiment", ["day"], _DAILY_SENTIMENT
     )
     counts = ["positive_words", "negative_words"]
-    scored = with_sentiment(messages, words("body"), lexicon).select(
-        "message_id", utc_day("created_at").alias("day"), *counts, "score"
-    )
-    daily = (
-        first_deliveries(scored, "message_id")
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("messages"),
-            *(F.sum(name).alias(name) for name in counts),
-            direction(F.sum("score")).alias("prediction"),
-        )
-    )
-    run_stateful_to_date(daily, table.upsert, output_dir)
+    texts = messages.select("message_id", utc_day("created_at").alias("day"), "body")
+
+    def add_counts(arrived: DataFrame, batch: int) -> None:
+        days = with_sentiment(arrived, words("body"), lexicon).groupBy("day")
+        added = days.agg(F.count("*").alias("messages"), *(F.sum(n).alias(n) for n in counts))
+        totals = table.plus(added, ["messages", *counts])
+        call = direction(F.col("positive_words") - F.col("negative_words"))
+        table.upsert(totals.withColumn("prediction", call), batch)
+
+    run_stateful_to_date(first_deliveries(texts, "message_id"), add_counts, output_dir)
     return table.read()
 
 

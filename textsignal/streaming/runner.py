@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from textsignal.core.folders import Folder
+from textsignal.core.outputs import write_folder
 from textsignal.core.session import is_local, session_settings
 from textsignal.core.storage import checkpoint
-from textsignal.core.store import Table, marked_writer
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -59,13 +60,13 @@ def run_stateful_to_date(stream: DataFrame, apply: BatchHandler, output_dir: str
 def replay(rows: DataFrame, output_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about that many batches, to backfill a streaming job."""
     spark = rows.sparkSession
-    feed = Table(spark, f"{output_dir}/feed", rows.schema)
+    feed = Folder(spark, f"{output_dir}/feed")
     if not feed.exists():
-        writer = marked_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.parquet(feed.replacement_folder())
-    files_per_batch = max(len(feed.read().inputFiles()) // batches, 1)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        write_folder(spark, feed.location, writer.parquet)
+    files_per_batch = max(feed.count("part-*") // batches, 1)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed.folders()[0])
+    return reader.parquet(feed.location)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
