@@ -73,6 +73,8 @@ ODD_ROWS = {
         ("_odd name/50%+é&x=1.csv.gz", "A/B &c=", NOON, f"{HEADLINE_HEADER}\n"
          + headline_line("2015-10-01", "1", "named")),
         ("header only", "ODD", NOON, HEADLINE_HEADER),
+        ("长" * 100, "S" * 300, NOON, f"{HEADLINE_HEADER}\n"
+         + headline_line("2015-10-01", "1", "a\uffffb", "second")),
         ("blank", "ODD", NOON, f"{BYTE_ORDER_MARK}\r\n\n"),
         (".hidden", "", NOON, "\r\n".join([
             BYTE_ORDER_MARK,
@@ -94,6 +96,9 @@ ODD_ROWS = {
             "7¥t¥¥A tie¥2022-05-04 00:00:00¥¥-.5¥",
             "9223372036854775808¥t¥¥too large¥¥¥¥",
             "¥t¥¥no index¥¥¥¥",
+            '12¥t¥¥a 5" screen¥¥¥1.5¥',
+            '13¥t¥"a\uffffb"¥c\uffffd ""¥¥¥1.5¥',
+            '14¥t¥¥"closed" early"¥¥¥¥',
             "8¥t¥¥no such time¥2022-05-04 24:00:00¥¥¥",
             "9¥t¥¥not finite¥¥¥NaN¥1e999",
             POST_HEADER,
@@ -101,6 +106,7 @@ ODD_ROWS = {
             "11¥t¥¥swallowed¥¥¥¥",
         ])),
         ("header only", NOON, POST_HEADER),
+        ("长" * 100, NOON, f"{POST_HEADER}\n15¥t¥¥long name¥¥¥¥"),
     ],
     "forum_threads": [
         ("edited", "b", "SP500", 0, at("2022-01-01")),

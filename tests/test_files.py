@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tests.odd_rows import HEADLINE_HEADER, NOON, ODD_ROWS, POST_HEADER, headline_line
 from tests.support import tuples
 from textsignal.core.session import session_settings
-from textsignal.core.store import Table
 from textsignal.sources import landing
-from textsignal.sources.headline_files import headline_target, load_headline_files
-from textsignal.sources.post_files import load_post_files, post_target, write_post_files
+from textsignal.sources.headline_files import headline_target, load_headline_files, parse_headlines
+from textsignal.sources.post_files import (
+    load_post_files,
+    parse_posts,
+    post_target,
+    write_post_files,
+)
 from textsignal.sources.tables import HEADLINE_COLUMNS, SCHEMAS
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -32,7 +36,7 @@ def as_csv(header, rows, separator):
 
 
 def test_headline_fields_survive_any_quoting(spark, tmp_path):
-    rows = [random_texts(25, 'a ,""\\#\té', seed) for seed in range(100)]
+    rows = [random_texts(25, 'a ,""\\#\té\uffff', seed) for seed in range(100)]
     file = tmp_path / "ACME.news.csv"
     file.write_bytes(as_csv(HEADLINE_HEADER, [["2015-01-01", "1", *row] for row in rows], ","))
     with session_settings(spark, TINY_SPLITS):
@@ -43,7 +47,7 @@ def test_headline_fields_survive_any_quoting(spark, tmp_path):
 
 
 def test_one_multi_line_file_is_parsed_by_many_tasks(spark, tmp_path):
-    comments = [*random_texts(400, 'a ¥""\\\n\n'), "a line\n" * 400]
+    comments = [*random_texts(400, 'a ¥""\\\n\n\uffff'), "a line\n" * 400]
     rows = [[number, "t", "", comment, "", "", "", ""] for number, comment in enumerate(comments)]
     file = tmp_path / "posts.csv"
     file.write_bytes(as_csv(POST_HEADER, rows, "¥") + '0¥t¥¥"cut\n1¥t¥¥off¥¥¥¥\n'.encode())
@@ -52,7 +56,31 @@ def test_one_multi_line_file_is_parsed_by_many_tasks(spark, tmp_path):
         loaded = load_post_files(spark, str(file), str(tmp_path / "out"))
     assert tuples(loaded.select("row_idx", "comment_text").fillna("")) == list(enumerate(comments))
     rejected = post_target(spark, str(tmp_path / "out")).quarantined()
-    assert tuples(rejected.select("reason")) == [("unclosed_quote",)] * 2
+    assert tuples(rejected) == [("posts.csv", "unclosed_quote", '0¥t¥¥"cut', 2)]
+
+
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_quotes_inside_unquoted_fields_are_text_as_for_python(spark, tmp_path, splits):
+    plain = [f"x{text}" for text in random_texts(300, 'a "')]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in random_texts(300, 'a¥"\n')]
+    comments = random.Random(1).sample(plain + quoted, 600)
+    body = "".join(f"{number}¥t¥¥{comment}¥¥¥¥\n" for number, comment in enumerate(comments))
+    unclosed = '0¥t¥¥"cut\n' + "1¥t¥¥off¥¥¥¥\n" * 200
+    content = "\n" * 1500 + f"{POST_HEADER}\n{body}{unclosed}"
+    (tmp_path / "posts.csv").write_bytes(content.encode())
+    with session_settings(spark, splits | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        loaded = load_post_files(spark, str(tmp_path / "posts.csv"), str(tmp_path / "out"))
+    expected = [(int(row[0]), row[3]) for row in csv.reader(io.StringIO(body), delimiter="¥")]
+    assert tuples(loaded.select("row_idx", "comment_text").fillna("")) == expected
+    rejected = post_target(spark, str(tmp_path / "out")).quarantined()
+    assert tuples(rejected) == [("posts.csv", "unclosed_quote", '0¥t¥¥"cut', 201)]
+
+
+def test_records_within_their_blocks_are_neither_copied_nor_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "posts.csv").write_bytes(f'{POST_HEADER}\n1¥t¥¥"a\nb"¥¥¥¥'.encode())
+    parse_posts(landing.read_lines(spark, str(tmp_path)), str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan and "RDD" not in plan
 
 
 def test_faults_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -65,9 +93,9 @@ def test_faults_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark, tm
     (folder / "no bytes.csv").touch()
     (folder / "page.csv").write_text(f"<html>\n{HEADLINE_HEADER}\n{good}")
     for _ in range(2):
-        loaded = load_headline_files(spark, str(folder.parent), output)
+        loaded = load_headline_files(spark, str(folder.parent), output, list_empty_files=True)
     assert tuples(loaded.select("symbol", "day", "label")) == [("ACME", date(2015, 1, 2), None)]
-    assert tuples(headline_target(spark, output).quarantined()) == [
+    assert tuples(headline_target(spark, output).quarantined().drop("n_lines")) == [
         ("mixed file.csv", "bad_date", bad_date),
         ("mixed file.csv", "bad_label", bad_label),
         ("mixed file.csv", "malformed", '2015-01-01,1,"open'),
@@ -77,24 +105,19 @@ def test_faults_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark, tm
 
 
 def test_exported_posts_read_back_unchanged(spark, tmp_path):
-    texts = [text or None for text in random_texts(300, 'a ¥""\\\n#,🚀')]
+    texts = [text or None for text in random_texts(300, 'a ¥""\\\n#,🚀\uffff')]
     rows = [(0, "t", text, text, NOON, "2022-05-04", -1.25e-7, None) for text in texts]
     posts = spark.createDataFrame(rows, SCHEMAS["posts"])
     write_post_files(posts.limit(1), str(tmp_path / "files"))
-    folder = write_post_files(posts, str(tmp_path / "files"))
-    assert Table(spark, str(tmp_path / "files")).folders() == [folder]
-    loaded = load_post_files(spark, folder, str(tmp_path / "out"))
+    write_post_files(posts, str(tmp_path / "files"))
+    loaded = load_post_files(spark, str(tmp_path / "files"), str(tmp_path / "out"))
     assert tuples(loaded.drop("file_name", "row_idx")) == tuples(posts.drop("row_idx"))
     assert loaded.agg(F.count_distinct("row_idx")).first()[0] == len(rows)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_restored_files_keep_awkward_names(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(landing, "mounted_path", lambda *_: None)
+def test_restored_files_keep_awkward_and_long_names(spark, tmp_path):
     files = ODD_ROWS["headline_files"]
     archive = spark.createDataFrame(files, SCHEMAS["headline_files"])
-    lines = landing.read_lines(spark, landing.restore_files(archive, str(tmp_path), ["symbol"]))
-    path = F.col("path")
-    names = lines.select(landing.file_name(path), landing.path_tag(path, "symbol")).distinct()
-    assert tuples(names) == sorted(file[:2] for file in files)
+    folder = landing.restore_files(archive, str(tmp_path), ["symbol"])
+    parsed = parse_headlines(landing.read_lines(spark, folder), folder)
+    assert tuples(parsed.select("file_name", "symbol").distinct()) == sorted(f[:2] for f in files)

@@ -10,7 +10,8 @@ from textsignal.functions.dates import leading_date, parse_date, parse_utc_times
 from textsignal.functions.values import all_present, is_finite, sum_if
 from textsignal.operators.headlines import DAY_KEYS, text_words
 from textsignal.operators.prices import daily_changes
-from textsignal.sources.delimited import FILE_VERDICTS, MALFORMED, UNCLOSED_QUOTE
+from textsignal.sources.blocks import FILE_VERDICTS
+from textsignal.sources.delimited import MALFORMED
 from textsignal.sources.headline_files import BAD_DATE, BAD_LABEL
 
 VALUE_KINDS = ("empty", "integer", "decimal", "timestamp", "date", "other")
@@ -37,9 +38,8 @@ def outcome_report(parsed: DataFrame) -> DataFrame:
     A file that is rejected whole counts once, and so does all that follows an unclosed quote.
     """
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
-    rows = F.when(F.col("outcome") == UNCLOSED_QUOTE, 1).otherwise(F.count("*"))
     counted = parsed.where(~F.col("is_header")).select("path", "file_name", outcome)
-    return counted.groupBy(counted.columns).agg(rows.alias("n_rows")).drop("path")
+    return counted.groupBy(counted.columns).agg(F.count("*").alias("n_rows")).drop("path")
 
 
 def column_type_report(records: DataFrame) -> DataFrame:

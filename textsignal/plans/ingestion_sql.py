@@ -11,15 +11,15 @@ from textsignal.plans.inputs_sql import (
 from textsignal.sources.tables import HEADLINE_COLUMNS
 
 
-def file_records(table: str, separator: str, header: str, record: str) -> str:
+def file_records(table: str, separator: str, header: str, record: str, unquoted: str) -> str:
     """``headed`` files, and their ``records`` with the fields ``f``, null if malformed."""
-    field = f'("(?:[^"]|"")*"|[^"{separator}]*)'
+    field = f'("(?:[^"]|"")*"|{unquoted})'
     return f"""
 pieces AS (
     SELECT file_name, unnest(found) AS record, generate_subscripts(found, 1) AS record_no
-    FROM (SELECT file_name, regexp_extract_all(
+    FROM (SELECT file_name, [piece FOR piece IN regexp_extract_all(
               replace(regexp_replace(content, '^\\x{{FEFF}}', ''), chr(13) || chr(10), chr(10)),
-              '{record}') AS found
+              '{record}') IF piece <> ''] AS found
           FROM {table})),
 headed AS (SELECT file_name FROM pieces WHERE record_no = 1 AND record = '{header}'),
 records AS (
@@ -41,9 +41,15 @@ _HEADLINE_HEADER = ",".join(name.capitalize() for name in ("date", "label", *HEA
 _TOP_FIELDS = ", ".join(f"f[{at}] AS {name}" for at, name in enumerate(HEADLINE_COLUMNS, 3))
 _POST_HEADER = "¥ID¥title¥comment¥timestamp¥time_key¥SP500¥TESLA"
 _ONE_LINE = r"[^\n]+"
-_UP_TO_AN_UNQUOTED_LINE_END = r'(?:[^"\n]|"[^"]*"?)+'
-
-HEADLINE_RECORDS = f"""{file_records("headline_files", ",", _HEADLINE_HEADER, _ONE_LINE)},
+_QUOTED = '"(?:[^"]|"")*'
+_AFTER_QUOTES = r'(?:[^"¥\n][^¥\n]*)?'
+_FINISHED_FIELD = f'(?:{_QUOTED}")?{_AFTER_QUOTES}'
+_NEVER_CLOSED = rf"(?:{_FINISHED_FIELD}¥)*{_QUOTED}\z"
+_POST_RECORD = rf"{_NEVER_CLOSED}|{_FINISHED_FIELD}(?:¥{_FINISHED_FIELD})*"
+_HEADLINE_FILES = file_records("headline_files", ",", _HEADLINE_HEADER, _ONE_LINE, '[^",]*')
+_POST_FILES = file_records("post_files", "¥", _POST_HEADER, _POST_RECORD, _AFTER_QUOTES)
+
+HEADLINE_RECORDS = f"""{_HEADLINE_FILES},
 judged AS (
     SELECT *, {valid_date("f[1][:10]")} AS day,
            CASE WHEN f IS NULL THEN 'malformed' WHEN day IS NULL THEN 'bad_date'
@@ -53,13 +59,13 @@ loaded_headlines AS (
     SELECT file_name, symbol, day, f[2]::INT AS label, {_TOP_FIELDS}
     FROM judged JOIN headline_files USING (file_name) WHERE outcome = 'accepted')"""
 
-POST_RECORDS = f"""{file_records("post_files", "¥", _POST_HEADER, _UP_TO_AN_UNQUOTED_LINE_END)},
+POST_RECORDS = f"""{_POST_FILES},
 judged AS (
     SELECT file_name, try_cast(regexp_extract(f[1], '^[+-]?[0-9]+$') AS BIGINT) AS row_idx,
            f[2] AS post_id, f[3] AS title, f[4] AS comment_text,
            {valid_timestamp("f[5]")} AS posted_at, f[6] AS time_key,
            {_number("f[7]")} AS sp500, {_number("f[8]")} AS tesla,
-           CASE WHEN len(regexp_extract_all(record, '"')) % 2 = 1 THEN 'unclosed_quote'
+           CASE WHEN regexp_full_match(record, '{_NEVER_CLOSED}') THEN 'unclosed_quote'
                 WHEN f IS NULL THEN 'malformed' WHEN row_idx IS NULL THEN 'bad_row_idx'
                 WHEN f[5] IS NOT NULL AND posted_at IS NULL THEN 'bad_posted_at'
                 WHEN f[7] IS NOT NULL AND isfinite(sp500) IS NOT TRUE THEN 'bad_sp500'

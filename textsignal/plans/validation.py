@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textsignal.core.store import publish
+from textsignal.core.outputs import publish
 from textsignal.operators import validation
 from textsignal.plans.inputs import load_headline_texts, restore_headline_files, restore_post_files
 from textsignal.sources.delimited import read_records
@@ -27,7 +27,8 @@ def headline_file_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a report on each headline file: right header, not empty, valid dates and labels."""
-    parsed = parse_headlines(read_lines(spark, restore_headline_files(spark, data_dir)))
+    folder = restore_headline_files(spark, data_dir)
+    parsed = parse_headlines(read_lines(spark, folder), folder)
     return publish(validation.headline_file_report(parsed), output_dir, "headline_file_report")
 
 
@@ -35,14 +36,16 @@ def post_file_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a report on each post file: its records by outcome, with the reason for each loss."""
-    parsed = parse_posts(read_lines(spark, restore_post_files(spark, data_dir)))
+    folder = restore_post_files(spark, data_dir)
+    parsed = parse_posts(read_lines(spark, folder), folder)
     return publish(validation.outcome_report(parsed), output_dir, "post_file_report")
 
 
 def post_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the post files as plain strings and infer each file's column types, to reveal drift."""
-    lines = read_lines(spark, restore_post_files(spark, data_dir))
-    return validation.column_type_report(read_records(lines, POST_FORMAT))
+    folder = restore_post_files(spark, data_dir)
+    records = read_records(read_lines(spark, folder), folder, POST_FORMAT)
+    return validation.column_type_report(records)
 
 
 def post_day_validation(

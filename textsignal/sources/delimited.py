@@ -1,102 +1,109 @@
 """Strict reading of delimited text with RFC 4180 quoting.
 
-Spark's CSV source repairs broken quoting silently, cannot reject a single file for its header,
-and reads a multi-line file in one task. Here lines are read as splittable text, put together into
-records and checked, and only then parsed with ``from_csv``.
+Spark's CSV source repairs broken quoting silently, stops at the character U+FFFF, cannot reject a
+single file for its header, and reads a multi-line file in one task. Here lines are read as
+splittable text, put together into records, and split by the pattern that also checks them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textsignal.core.joins import lookup_join
-from textsignal.core.storage import checkpoint
+from textsignal.core.outputs import write_folder
 from textsignal.core.store import BatchId, Table
-from textsignal.sources.landing import file_name
-
-# What a file's first line can turn out to be. The last two reject the whole file.
-HEADER = "header"
-EMPTY_FILE = "empty_file"
-BAD_HEADER = "bad_header"
-FILE_VERDICTS = (HEADER, EMPTY_FILE, BAD_HEADER)
-# Why a record is rejected before its values are looked at.
+from textsignal.sources.blocks import EMPTY_FILE, HEADER, assemble_records
+from textsignal.sources.landing import with_full_tags
+
+# A record with the wrong number of fields, or with a field that is quoted wrongly.
 MALFORMED = "malformed"
-UNCLOSED_QUOTE = "unclosed_quote"
+
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_QUARANTINE = "reason string, record string, n_lines bigint"
 
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """A file layout. ``header`` is what files must start with; ``fields`` are our names for it."""
+    """A file layout. ``header`` is what files must start with; ``fields`` are our names for it.
+
+    In a ``multi_line`` layout a quoted field may hold line breaks, and a quote that is not at its
+    field's start is ordinary text. Otherwise such a quote makes its record malformed.
+    """
 
     separator: str
     header: tuple[str, ...]
     fields: tuple[str, ...]
     multi_line: bool = False
 
-    def is_well_formed(self, record: Column) -> Column:
-        """Whether a record has the right number of fields, each quoted properly or not at all."""
-        field = f'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\\{self.separator}]*+)'
-        return record.rlike(rf"\A{field}(?:\{self.separator}{field}){{{len(self.fields) - 1}}}\z")
+    def ends_in_quotes(self, line: Column) -> Column:
+        """Whether a quoted field is open at the end of a record's first line."""
+        if not self.multi_line:
+            return F.lit(False)
+        finished = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\{self.separator}]*+\{self.separator}'
+        return line.contains('"') & line.rlike(rf'\A(?:{finished})*+"{_QUOTED_TEXT}\z')
 
-    def split(self, record: Column) -> Column:
-        """A well-formed record as a struct of strings. Empty fields are null."""
-        schema = ", ".join(f"{name} string" for name in self.fields)
-        return F.from_csv(record, schema, {"sep": self.separator, "escape": '"'})
+    def raw_fields(self, record: Column) -> Column:
+        """A record's fields with their quotes, up to the first one that is malformed."""
+        plain = rf'(?!")[^\{self.separator}]*+' if self.multi_line else rf'[^"\{self.separator}]*+'
+        field = rf'\G("{_QUOTED_TEXT}"|{plain})\{self.separator}'
+        return F.regexp_extract_all(F.concat(record, F.lit(self.separator)), F.lit(field))
 
+    def is_well_formed(self, record: Column, raw_fields: Column) -> Column:
+        """Whether a record's ``raw_fields`` are the right number, and are all of it."""
+        is_whole = F.array_join(raw_fields, self.separator) == record
+        return (F.array_size(raw_fields) == len(self.fields)) & is_whole
 
-def read_records(lines: DataFrame, layout: DelimitedFormat, **file_columns: Column) -> DataFrame:
-    """``path, file_name, is_header, reason, record, fields`` for the lines of a landing folder.
+
+def read_records(
+    lines: DataFrame, folder: str, layout: DelimitedFormat, tags: Sequence[str] = ()
+) -> DataFrame:
+    """``path, file_name, tags..., is_header, reason, record, n_lines, fields`` for some lines.
 
     Each file has a row whose ``reason`` is one of the ``FILE_VERDICTS``, and a rightly headed file
-    one more per record. ``fields`` is set if there is no reason against a record. ``file_columns``
-    are added too, computed once per file from ``path``.
+    one more per record. ``fields`` is a struct of strings, set if there is no reason against a
+    record. Empty fields are null.
     """
-    file_columns = {"file_name": file_name(F.col("path")), **file_columns}
-    # Positions and split boundaries are read twice, so they are fixed first.
-    lines = checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))
-    lines = lines.withColumn("toggles", _toggles_quote() if layout.multi_line else F.lit(0))
-    blocks = _describe_blocks(lines, layout).withColumns(file_columns)
-    placed = lookup_join(lines, blocks, ["path", "block"])
-
-    is_first, verdict = F.col("position") == F.col("first_position"), F.col("verdict")
-    kept = placed.where(is_first | (verdict == HEADER))
-    kept = kept.withColumn("fault", F.when(is_first, verdict))
-    carried = ["path", *file_columns]
-    if layout.multi_line:
-        records = _join_quoted_lines(kept, carried)
-    else:
-        records = kept.select(*carried, "fault", F.col("line").alias("record"))
-
-    record, is_header = F.col("record"), F.col("fault").eqNullSafe(HEADER)
-    reason = F.coalesce("fault", F.when(~layout.is_well_formed(record), MALFORMED))
+    line, tags = F.col("line"), ["file_name", *tags]
+    from_inside = layout.ends_in_quotes(F.concat(F.lit('"'), line))
+    flagged = lines.withColumns({"opens": layout.ends_in_quotes(line), "stays_open": from_inside})
+    records = assemble_records(flagged, layout.separator.join(layout.header), tags)
+
+    record, fault, raw = F.col("record"), F.col("fault"), F.col("raw")
+    # As a generator, the split is computed once however many filters and fields refer to it.
+    split = F.explode(F.array(F.when(fault.isNull(), layout.raw_fields(record))))
+    reason = F.coalesce(fault, F.when(~layout.is_well_formed(record, raw), MALFORMED))
+    fields = F.struct([_unquoted(F.get(raw, at)).alias(n) for at, n in enumerate(layout.fields)])
     return (
-        records.where((record != "") | (F.col("fault") == EMPTY_FILE))
-        .select(*carried, is_header.alias("is_header"), reason.alias("reason"), "record")
-        .withColumn("fields", F.when(F.col("reason").isNull(), layout.split(record)))
+        with_full_tags(records, folder, tags)
+        .where((record != "") | (fault == EMPTY_FILE))
+        .withColumn("raw", split)
+        .withColumns({"is_header": fault.eqNullSafe(HEADER), "reason": reason})
+        .withColumn("fields", F.when(F.col("reason").isNull(), fields))
+        .drop("raw", "fault")
     )
 
 
 class LoadTarget:
     """Where parsed records land: a typed table of the accepted ones, and a quarantine.
 
-    They are the partitions ``outcome=accepted`` and ``outcome=quarantined`` of one stored table, so
-    the files are parsed once and neither is ever published without the other.
+    They are the partitions ``outcome=accepted`` and ``outcome=quarantined`` of one Parquet table,
+    so the files are parsed once and neither is ever published without the other.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._columns = StructType.fromDDL(schema).fieldNames()
         outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-        self.table = Table(
-            spark, path, f"{schema}, reason string, record string", partitions={"outcome": outcome}
-        )
+        self._partition = ("outcome", outcome)
+        self.table = Table(spark, path, f"{schema}, {_QUARANTINE}", partition=self._partition)
 
     def replace(self, parsed: DataFrame) -> None:
         """Store a whole folder's records in place of an earlier load."""
-        self.table.replace(self._to_store(parsed))
+        writer = self._to_store(parsed).withColumn(*self._partition).write.partitionBy("outcome")
+        write_folder(self.table.spark, self.table.path, writer.parquet)
 
     def append(self, parsed: DataFrame, batch: BatchId) -> None:
         """Add one batch of records. A batch that is offered again adds nothing."""
@@ -107,69 +114,16 @@ class LoadTarget:
         return self.table.read().where(F.col("reason").isNull()).select(self._columns)
 
     def quarantined(self) -> DataFrame:
-        """``file_name, reason, record`` of each rejected record, and once per rejected file."""
+        """``file_name, reason, record, n_lines`` per rejected record, and per rejected file."""
         rejected = self.table.read().where(F.col("reason").isNotNull())
-        return rejected.select("file_name", "reason", "record")
+        return rejected.select("file_name", "reason", "record", "n_lines")
 
     def _to_store(self, parsed: DataFrame) -> DataFrame:
         reason = F.col("reason")
-        rejected_text = F.when(reason.isNotNull(), F.col("record")).alias("record")
-        return parsed.where(~F.col("is_header")).select(*self._columns, reason, rejected_text)
-
-
-def _toggles_quote() -> Column:
-    """1 if a line has an odd number of quotes, and so opens or closes a quoted field, else 0."""
-    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
-
-
-def _describe_blocks(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
-    """What each block must know about the rest of its file: header verdict and quote state."""
-    first_line = F.struct((F.col("line") == "").alias("blank"), "block", "position", "line")
-    blocks = lines.groupBy("path", "block").agg(
-        F.min(first_line).alias("first"), F.sum("toggles").alias("toggles")
-    )
-    whole_file = Window.partitionBy("path")
-    first = F.min("first").over(whole_file)
-    header = layout.separator.join(layout.header)
-    verdict = (
-        F.when(first["blank"], EMPTY_FILE)
-        .when(first["line"] == header, HEADER)
-        .otherwise(BAD_HEADER)
-    )
-    so_far = F.sum("toggles").over(whole_file.orderBy("block"))
-    return blocks.select(
-        "path",
-        "block",
-        first["position"].alias("first_position"),
-        verdict.alias("verdict"),
-        (so_far - F.col("toggles")).alias("toggles_before_block"),
-        F.sum("toggles").over(whole_file).alias("file_toggles"),
-    )
+        text = F.when(reason.isNotNull(), F.col("record")).alias("record")
+        return parsed.where(~F.col("is_header")).select(*self._columns, reason, text, "n_lines")
 
 
-def _join_quoted_lines(lines: DataFrame, carried: list[str]) -> DataFrame:
-    """``carried..., fault, record``, with the lines of each multi-line record put together.
-
-    A file's toggling lines come in pairs that open and close such a record, so half the number of
-    toggles before a line says which record it is part of. What follows a toggle without a partner
-    may be most of the file, and is rejected line by line rather than gathered.
-    """
-    in_block = Window.partitionBy("path", "block").orderBy("position")
-    before = F.col("toggles_before_block") + F.sum("toggles").over(in_block) - F.col("toggles")
-    is_spanned = F.col("fault").isNull() & ((before % 2 == 1) | (F.col("toggles") == 1))
-    marked = lines.withColumn("span", F.when(is_spanned, F.shiftright(before, 1)))
-
-    span = F.col("span")
-    unclosed = span == F.shiftright("file_toggles", 1)
-    single = marked.where(span.isNull() | unclosed).select(
-        *carried,
-        F.coalesce("fault", F.when(unclosed, UNCLOSED_QUOTE)).alias("fault"),
-        F.col("line").alias("record"),
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined = (
-        marked.where(~unclosed)
-        .groupBy(*carried, "fault", "span")
-        .agg(F.array_join(ordered["line"], "\n").alias("record"))
-    )
-    return single.unionByName(joined.drop("span"))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

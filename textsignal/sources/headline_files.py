@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textsignal.functions.dates import leading_date
 from textsignal.sources.delimited import DelimitedFormat, LoadTarget, read_records
-from textsignal.sources.landing import file_name, path_tag, read_lines
+from textsignal.sources.landing import read_lines, with_empty_files
 from textsignal.sources.tables import HEADLINE_COLUMNS, HEADLINE_FIELDS
 
 HEADLINE_FORMAT = DelimitedFormat(
@@ -21,18 +21,16 @@ BAD_DATE = "bad_date"
 BAD_LABEL = "bad_label"
 
 
-def parse_headlines(lines: DataFrame) -> DataFrame:
+def parse_headlines(lines: DataFrame, folder: str) -> DataFrame:
     """The columns of ``LOADED_HEADLINES`` per record, beside those of ``read_records``.
 
     A file's symbol is its ``symbol=`` tag, or else its name up to the first dot.
     """
-    path = F.col("path")
-    symbol = F.coalesce(path_tag(path, "symbol"), F.substring_index(file_name(path), ".", 1))
     day, label = leading_date("fields.date"), F.col("fields.label")
     value_fault = F.when(day.isNull(), BAD_DATE).when(~label.isin("0", "1"), BAD_LABEL)
-    return read_records(lines, HEADLINE_FORMAT, symbol=symbol).select(
+    return read_records(lines, folder, HEADLINE_FORMAT, ["symbol"]).select(
         "file_name",
-        "symbol",
+        F.coalesce("symbol", F.substring_index("file_name", ".", 1)).alias("symbol"),
         day.alias("day"),
         label.try_cast("int").alias("label"),
         *(f"fields.{name}" for name in HEADLINE_COLUMNS),
@@ -40,6 +38,7 @@ def parse_headlines(lines: DataFrame) -> DataFrame:
         "is_header",
         F.coalesce("reason", value_fault).alias("reason"),
         "record",
+        "n_lines",
     )
 
 
@@ -48,8 +47,14 @@ def headline_target(spark: SparkSession, output_dir: str) -> LoadTarget:
     return LoadTarget(spark, f"{output_dir}/headlines", LOADED_HEADLINES)
 
 
-def load_headline_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder into ``headline_target`` and return the accepted rows. A rerun adds none."""
-    target = headline_target(spark, output_dir)
-    target.replace(parse_headlines(read_lines(spark, input_dir)))
+def load_headline_files(
+    spark: SparkSession, input_dir: str, output_dir: str, list_empty_files: bool = False
+) -> DataFrame:
+    """Load a folder into ``headline_target`` and return the accepted rows. A rerun adds none.
+
+    Files of no bytes are named in the quarantine only with ``list_empty_files``.
+    """
+    lines, target = read_lines(spark, input_dir), headline_target(spark, output_dir)
+    lines = with_empty_files(lines) if list_empty_files else lines
+    target.replace(parse_headlines(lines, input_dir))
     return target.accepted()

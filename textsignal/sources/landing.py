@@ -1,42 +1,43 @@
 """Landing folders: where delivered text files wait to be loaded.
 
-A landing folder holds files at any depth. Paths can carry tags, as a folder (``symbol=ACME/a.csv``)
-or in a file's name (``symbol=ACME&a.csv``). The tag ``file_name`` gives the name under which a file
-was first delivered.
+A landing folder holds files at any depth. Folders can tag them, as in ``symbol=ACME/a.csv``. The
+tag ``file_name`` gives the name under which a file was first delivered.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
-from pathlib import Path
-from urllib.parse import quote, urlencode
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.storage import mounted_path
-from textsignal.core.store import Table, marked_writer
+from textsignal.core.folders import Folder
+from textsignal.core.joins import Lookup
+from textsignal.core.outputs import write_folder
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _EMPTY_TAG = "__HIVE_DEFAULT_PARTITION__"
-# Restored files end in an extra line break, so that streams see even empty ones. Unlike LF, CRLF
+# Restored files end in an extra line break, so that scans see even empty ones. Unlike LF, CRLF
 # never alters the last line.
 _FINAL_BREAK = "\r\n"
+# A tag that might not fit in a folder's name is stored as its hash, and listed in this table.
+_PLAIN_TAG = r"\A[ -~]{0,64}\z"
+_HASHED_TAGS = "_hashed/tags"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, block, line`` for a folder or a single file. ``block`` is the split's byte offset.
+    """``path, block, block_size, is_split, line`` for a folder or a single file.
 
-    Scans pass over files of no bytes, so each listed file gets an empty line before its first.
+    A *block* is the part of a file that one task reads, named by its byte offset. Blocks must be
+    the same in every pass, so the session's target number of them is fixed at its present value.
     """
-    scan = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    blank_lines = listing.select(_without_scheme("uri"), F.lit(-1).cast("bigint"), F.lit(""))
-    return _lines(scan).union(blank_lines.coalesce(1))
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return _lines(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -47,69 +48,75 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _lines(reader.text(folder))
 
 
-def file_name(path: Column) -> Column:
-    """The name under which the file at a path was delivered."""
-    return F.coalesce(path_tag(path, "file_name"), _unescape(F.substring_index(path, "/", -1)))
+def with_empty_files(lines: DataFrame) -> DataFrame:
+    """Add a blank line for each file of no bytes, which scans pass over.
 
+    This takes the scan's list of files through Python, so it suits folders of moderate size.
+    """
+    listed = lines.sparkSession.createDataFrame(zip(lines.inputFiles()), "uri string")
+    paths = listed.select(_without_scheme("uri").alias("path"))
+    unread = paths.join(lines.select("path").distinct(), "path", "left_anti")
+    return lines.union(unread.select("path", F.lit(0), F.lit(0), F.lit(False), F.lit("")))
+
+
+def path_tags(path: str) -> dict[str, str]:
+    """The tags in the folders of a ``path`` of ``read_lines``, and always a ``file_name``."""
+    *folders, name = map(unquote, path.split("/"))
+    pairs = (folder.partition("=") for folder in folders if "=" in folder)
+    tags = {tag: "" if value == _EMPTY_TAG else unquote(value) for tag, _, value in pairs}
+    return {"file_name": name, **tags}
 
-def path_tag(path: Column, tag: str) -> Column:
-    """The value of a path's last ``tag=value``, or null without one."""
-    value = F.try_element_at(F.regexp_extract_all(path, F.lit(f"/{tag}=([^/]*)/")), F.lit(-1))
-    in_name = F.get(F.regexp_extract_all(path, F.lit(f"[/&]{tag}=([^/&]*)&[^/]*$")), 0)
-    value = F.coalesce(in_name, value)
-    # The value was escaped once to be part of a name and once more as part of a URI.
-    return F.when(value == _EMPTY_TAG, "").otherwise(_unescape(_unescape(value)))
+
+def with_full_tags(rows: DataFrame, folder: str, tags: Sequence[str]) -> DataFrame:
+    """Put back the values of the tag columns that ``restore_files`` had to store as hashes."""
+    spark, table = rows.sparkSession, f"{folder}/{_HASHED_TAGS}"
+    if not Folder(spark, table).exists():
+        return rows
+    for tag in tags:
+        values = Lookup(spark.read.parquet(table).toDF(tag, "_value"), [tag], stored=True)
+        resolved = values.join(rows, "left").withColumn(tag, F.coalesce("_value", tag))
+        rows = resolved.select(rows.columns)
+    return rows
 
 
 def restore_files(archive: DataFrame, folder: str, tags: Sequence[str] = ()) -> str:
     """Turn an archive table of ``file_name, content`` back into a landing folder, and return it.
 
-    A folder that an earlier run restored completely is used again.
+    It lies inside ``folder``. One that an earlier run restored completely is used again.
     """
-    spark = archive.sparkSession
-    landing = Table(spark, folder)
-    if not landing.exists():
-        files = archive.select(*tags, "file_name", "content")
-        target = landing.replacement_folder()
-        if mount := mounted_path(spark, target):
-            _write_flat(files, Path(mount))
-        else:
-            marked_writer(files).partitionBy(*tags, "file_name").text(target, lineSep=_FINAL_BREAK)
-    return landing.folders()[0]
-
-
-def _write_flat(files: DataFrame, folder: Path) -> None:
-    """Have the tasks write the files side by side. A folder per file is slow on a mounted disk."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tags, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-                # Readers pass over the draft, and a repeated task replaces the file atomically.
-                draft = folder / f".{uuid.uuid4().hex}"
-                with draft.open("wb") as file:
-                    file.writelines([content.as_buffer(), _FINAL_BREAK.encode()])
-                draft.replace(folder / f"{urlencode(tags, quote_via=quote)}&.txt")
-            yield batch.select(["file_name"])
-
-    folder.mkdir(parents=True)
-    files.mapInArrow(write, "file_name string").count()
-    (folder / "_SUCCESS").touch()
+    spark, landing, tags = archive.sparkSession, f"{folder}/files", [*tags, "file_name"]
+
+    def write(draft: str) -> None:
+        files = archive.select(*(_stored_tag(F.col(tag)).alias(tag) for tag in tags), "content")
+        files.write.partitionBy(tags).text(draft, lineSep=_FINAL_BREAK)
+        value = F.col("value")
+        values = archive.select(F.explode(F.array(tags)).alias("value"))
+        unfit = values.where(~value.rlike(_PLAIN_TAG))
+        hashed = unfit.select(_stored_tag(value).alias("tag"), value)
+        if not hashed.isEmpty():
+            hashed.distinct().write.parquet(f"{draft}/{_HASHED_TAGS}")
+
+    if not Folder(spark, landing).exists():
+        write_folder(spark, landing, write)
+    return landing
+
+
+def _stored_tag(value: Column) -> Column:
+    hashed = F.concat(F.lit("sha256-"), F.sha2(value, 256))
+    return F.when(value.rlike(_PLAIN_TAG), value).otherwise(hashed)
 
 
 def _lines(scan: DataFrame) -> DataFrame:
-    value = F.col("value")
+    value, file = F.col("value"), F.col("_metadata")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return scan.select(
         _without_scheme("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-        .otherwise(value)
-        .alias("line"),
+        file["file_block_start"].alias("block"),
+        file["file_block_length"].alias("block_size"),
+        (file["file_block_length"] < file["file_size"]).alias("is_split"),
+        line.alias("line"),
     )
 
 
 def _without_scheme(uri: str) -> Column:
     return F.regexp_replace(uri, "^[^/]*/+", "/")
-
-
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

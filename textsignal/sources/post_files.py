@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.store import Table, marked_writer
+from textsignal.core.outputs import write_folder
 from textsignal.functions.dates import parse_utc_timestamp
 from textsignal.functions.values import parse_decimal, parse_integer
 from textsignal.sources.delimited import DelimitedFormat, LoadTarget, read_records
-from textsignal.sources.landing import read_lines
+from textsignal.sources.landing import read_lines, with_empty_files
 from textsignal.sources.tables import SCHEMAS
 
 POST_FORMAT = DelimitedFormat(
@@ -37,13 +37,13 @@ _TYPED_FIELDS = {
 }
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
+def parse_posts(lines: DataFrame, folder: str) -> DataFrame:
     """The columns of ``LOADED_POSTS`` per record, beside those of ``read_records``.
 
     A typed field must be readable or empty, and the index must not be empty. Otherwise the reason
     is ``bad_`` and the name of the first such field.
     """
-    records = read_records(lines, POST_FORMAT).select("*", "fields.*").drop("fields")
+    records = read_records(lines, folder, POST_FORMAT).select("*", "fields.*").drop("fields")
     typed = {name: parse(F.col(name)) for name, parse in _TYPED_FIELDS.items()}
     no_index = F.when(F.col("row_idx").isNull(), "bad_row_idx")
     unreadable = [
@@ -58,20 +58,23 @@ def post_target(spark: SparkSession, output_dir: str) -> LoadTarget:
     return LoadTarget(spark, f"{output_dir}/posts", LOADED_POSTS)
 
 
-def load_post_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder into ``post_target`` and return the accepted rows. A rerun adds no rows."""
-    target = post_target(spark, output_dir)
-    target.replace(parse_posts(read_lines(spark, input_dir)))
+def load_post_files(
+    spark: SparkSession, input_dir: str, output_dir: str, list_empty_files: bool = False
+) -> DataFrame:
+    """Load a folder into ``post_target`` and return the accepted rows. A rerun adds no rows.
+
+    Files of no bytes are named in the quarantine only with ``list_empty_files``.
+    """
+    lines, target = read_lines(spark, input_dir), post_target(spark, output_dir)
+    target.replace(parse_posts(with_empty_files(lines) if list_empty_files else lines, input_dir))
     return target.accepted()
 
 
-def write_post_files(posts: DataFrame, path: str) -> str:
-    """Export posts under a new unique index, replacing an earlier export; return the folder."""
+def write_post_files(posts: DataFrame, path: str) -> None:
+    """Export posts under a new unique index to the folder ``path``, replacing an earlier export."""
     numbered = posts.withColumn("row_idx", F.monotonically_increasing_id())
-    folder = Table(posts.sparkSession, path).replacement_folder()
-    writer = marked_writer(numbered.select(*POST_FORMAT.fields).toDF(*POST_FORMAT.header))
-    writer.option("timeZone", "UTC").csv(
-        folder,
+    headed = numbered.select(*POST_FORMAT.fields).toDF(*POST_FORMAT.header)
+    writer = headed.write.options(
         sep=POST_FORMAT.separator,
         header=True,
         escape='"',
@@ -79,5 +82,6 @@ def write_post_files(posts: DataFrame, path: str) -> str:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd HH:mm:ss",
+        timeZone="UTC",
     )
-    return folder
+    write_folder(posts.sparkSession, path, writer.csv)
