@@ -3,11 +3,13 @@
 import math
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_records, records, run_sql, tuples
+from textsignal.functions.splits import split_by_cycle
 from textsignal.operators import jaccard, minhash, similarity_join, word_sets
 from textsignal.plans import nearest_days, nearest_days_sql, similar_days, similar_days_sql
 
@@ -103,13 +105,26 @@ def test_searches_find_the_same_pairs_as_brute_force(spark):
         return [(*pair, value) for pair, value in all_pairs(sets).items() if value >= threshold]
 
     assert (1, 0, 0.6) in expected(0.6)
-    for threshold in (0.25, 0.6):
-        assert search(similarity_join.prefix_candidates, threshold) == expected(threshold)
+    for threshold, words in [(0.25, 1), (0.6, 2), (0.6, 3)]:
+        candidates = partial(similarity_join.prefix_candidates, words=words)
+        assert search(candidates, threshold) == expected(threshold)
 
-    found = set(search(minhash.band_candidates, 0.6))
-    missed = set(expected(0.6)) - found
-    assert found <= set(expected(0.6))
-    assert len(missed) <= 3 and all(value < 1 for *_, value in missed)
+    for rows in (3, 6):
+        banding = minhash.Banding.for_threshold(0.6, rows)
+        found = set(search(partial(minhash.band_candidates, banding=banding), 0.6))
+        missed = set(expected(0.6)) - found
+        assert found <= set(expected(0.6))
+        assert len(missed) <= 3 and all(value < 1 for *_, value in missed)
+
+
+def test_exact_candidates_grow_far_slower_than_the_square_of_the_sets(spark):
+    def candidates(count):
+        rng = random.Random(count)
+        sets = [{f"w{number}" for number in rng.sample(range(3000), 100)} for _ in range(count)]
+        prepared = word_sets.WordSets(as_texts(spark, sets), ["number"], F.split("text", " "))
+        return similarity_join.prefix_candidates(prepared, 0.6).count()
+
+    assert candidates(5000) < 25 * candidates(500)
 
 
 def test_the_nearest_of_many_near_copies_is_found_from_few_candidates(spark, monkeypatch):
@@ -146,11 +161,20 @@ def test_signatures_estimate_the_similarity_of_large_sets(spark, monkeypatch):
     assert max(errors) < 0.1 and sum(errors) / len(errors) < 0.035
 
 
-@pytest.mark.parametrize("training_sets", [0, 10**4, 10**9])
-def test_bands_keep_their_recall_as_the_data_grows(training_sets):
-    bands, rows = minhash.Banding.for_search(0.5, training_sets)
-    assert (1 - 0.5**rows) ** bands <= minhash.MISS_RATE
-    assert training_sets * minhash.UNRELATED_SIMILARITY**rows <= minhash.CHANCE_COLLISIONS
+@pytest.mark.parametrize("rows", [3, 5, 9])
+def test_longer_bands_keep_their_recall(rows):
+    banding = minhash.Banding.for_threshold(0.5, rows)
+    assert (1 - 0.5**rows) ** banding.bands <= minhash.MISS_RATE
+
+
+def test_days_without_a_group_are_spread_over_many_tiles(spark, monkeypatch):
+    tiled, assign = [], jaccard._assign_tiles
+    monkeypatch.setattr(jaccard, "_assign_tiles", lambda *a: tiled.append(assign(*a)) or tiled[0])
+    day = F.date_from_unix_date("id")
+    sets = spark.range(730).select(day, split_by_cycle(day), F.lit(0), F.array(F.lit("word")))
+    jaccard.most_similar(sets.toDF("day", "split", "piece", "words"))
+    loads = tiled[0].groupBy("test_block", "train_block").count().collect()
+    assert max(row["count"] for row in loads) < 730 / 5
 
 
 @pytest.fixture(scope="module")

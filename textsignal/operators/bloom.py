@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup
+from textsignal.core.joins import Lookup, lookup_join
 
 BLOCK_LONGS = 512
 # Keys do not fill the blocks perfectly evenly; this much extra room keeps the promised rate.
@@ -18,7 +18,7 @@ class BloomFilter:
     """A filter over the values in a key column, cut into blocks of at most 4 KiB.
 
     All bits of a key lie in one block, so a probe needs one join. A filter that is too large to
-    broadcast is probed by a shuffle instead, and no part of it has to fit on one machine.
+    broadcast is probed by a shuffle of the distinct keys, and need not fit on one machine.
     """
 
     def __init__(self, members: DataFrame, key: str, capacity: int, error_rate: float):
@@ -27,7 +27,8 @@ class BloomFilter:
         bits = HEADROOM * capacity * -math.log(error_rate) / math.log(2) ** 2
         longs = 1 + math.ceil(bits / 64)
         self.key = key
-        self._probes = [f"_probe_{n}" for n in range(math.ceil(-math.log2(error_rate)))]
+        # A probe's low six bits pick a bit of a 64-bit slot.
+        self._probes = [f"hash({n}, _hash)" for n in range(math.ceil(-math.log2(error_rate)))]
         self._block_count = math.ceil(longs / BLOCK_LONGS)
         self._block_longs = math.ceil(longs / self._block_count)
         self._blocks = Lookup(self._fill(members), ["_block"])
@@ -39,21 +40,26 @@ class BloomFilter:
 
     def with_answer(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether each row's key passes. Every member does; a null key does not."""
-        # A bitwise AND, unlike a chain of conditions, is short enough for the JVM to compile.
-        shifted = [f"shiftright(get(_bits, {self._slot(p)}), {p})" for p in self._probes]
-        passes = F.col(self.key).isNotNull() & (F.expr(" & ".join([*shifted, "1"])) == 1)
-        return self._blocks.join(self._hashed(rows)).select(*rows.columns, passes.alias(name))
+        if self._blocks.is_small:
+            return self._probed(rows, name)
+        passing = self._probed(rows.select(self.key).distinct(), name).where(name)
+        answered = lookup_join(rows, passing, [self.key], "left")
+        return answered.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key passes."""
         return self.with_answer(rows, "_passes").where("_passes").drop("_passes")
 
+    def _probed(self, rows: DataFrame, name: str) -> DataFrame:
+        # A bitwise AND, unlike a chain of conditions, is short enough for the JVM to compile.
+        shifted = [f"shiftright(get(_bits, {self._slot(p)}), {p})" for p in self._probes]
+        passes = F.col(self.key).isNotNull() & (F.expr(" & ".join([*shifted, "1"])) == 1)
+        return self._blocks.join(self._hashed(rows)).select(*rows.columns, passes.alias(name))
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        """Add the key's block and probes. A probe's low six bits pick a bit of a 64-bit slot."""
+        """Add the key's block, and the one hash from which its probes are made after the join."""
         block = F.pmod(F.xxhash64(self.key), self._block_count)
-        probes = [f"hash({seed}, _hash) AS {probe}" for seed, probe in enumerate(self._probes)]
-        hashed = rows.withColumns({"_block": block, "_hash": F.xxhash64(F.lit(1), self.key)})
-        return hashed.selectExpr("*", *probes)
+        return rows.withColumns({"_block": block, "_hash": F.xxhash64(F.lit(1), self.key)})
 
     def _slot(self, probe: str) -> str:
         return f"shiftrightunsigned({probe}, 6) % {self._block_longs}"
@@ -61,7 +67,7 @@ class BloomFilter:
     def _fill(self, members: DataFrame) -> DataFrame:
         set_bits = (
             self._hashed(members)
-            .select("_block", F.explode(F.array(self._probes)).alias("probe"))
+            .select("_block", F.explode(F.array(*map(F.expr, self._probes))).alias("probe"))
             .selectExpr("_block", f"{self._slot('probe')} AS slot", "shiftleft(1L, probe) AS bits")
         )
         empty_slots = members.sparkSession.range(self.bits // 64).selectExpr(

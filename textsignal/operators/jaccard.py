@@ -23,6 +23,8 @@ from textsignal.functions.splits import is_test
 # A tile spans at most this many days on each side, and a task holds about this many set members.
 BLOCK_DAYS = 1024
 SHARD_MEMBERS = 1_000_000
+# Without groups only the tiles spread the work over tasks, so they are smaller.
+UNGROUPED_BLOCK_DAYS = 128
 
 _MATRIX_WORDS = 4096
 _TILE = ("test_block", "train_block")
@@ -74,7 +76,8 @@ def similarity_matrix(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
-    tiled = _assign_tiles(sets, by)
+    span = BLOCK_DAYS if by else min(BLOCK_DAYS, UNGROUPED_BLOCK_DAYS)
+    tiled = _assign_tiles(sets, by, span)
     tile = [*by, *_TILE]
 
     def multiply(shard: pa.Table) -> pa.Table:
@@ -84,7 +87,7 @@ def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
         key: tuple[pa.Scalar, ...], shards: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         *group, test_block, train_block = key
-        matches = _matches(shards, test_block.as_py(), train_block.as_py(), choose)
+        matches = _matches(shards, span * test_block.as_py(), span * train_block.as_py(), choose)
         size = len(matches["jaccard"])
         yield pa.record_batch({n: pa.repeat(value, size) for n, value in zip(by, group)} | matches)
 
@@ -95,14 +98,14 @@ def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
     return overlaps.groupBy(tile).applyInArrow(finish, schema(by, _MATCHES))
 
 
-def _assign_tiles(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _assign_tiles(sets: DataFrame, by: Sequence[str], span: int) -> DataFrame:
     """Send each piece to its block's tiles: one for every block of the other side."""
     number = F.unix_date("day")
     placed = sets.select(
         *by,
         is_test().alias("is_test"),
-        F.floor(number / BLOCK_DAYS).cast("int").alias("block"),
-        F.pmod(number, BLOCK_DAYS).alias("offset"),
+        F.floor(number / span).cast("int").alias("block"),
+        F.pmod(number, span).alias("offset"),
         "piece",
         "words",
     )
@@ -154,7 +157,7 @@ def _overlaps(shard: pa.Table) -> dict[str, pa.Array]:
 
 
 def _matches(
-    shards: Iterator[pa.RecordBatch], test_block: int, train_block: int, choose: _Choice
+    shards: Iterator[pa.RecordBatch], test_start: int, train_start: int, choose: _Choice
 ) -> dict[str, pa.Array]:
     """Add up a tile's shards, and return the chosen cells of its similarity matrix."""
     test_sizes, train_sizes = np.zeros((2, BLOCK_DAYS), np.int64)
@@ -172,13 +175,13 @@ def _matches(
     jaccard = shared / union
     rows, columns = cells = choose(jaccard)
     return {
-        "test_day": _dates(test_block, tests[rows]),
-        "train_day": _dates(train_block, trains[columns]),
+        "test_day": _dates(test_start, tests[rows]),
+        "train_day": _dates(train_start, trains[columns]),
         "shared_words": pa.array(shared[cells]),
         "union_words": pa.array(union[cells]),
         "jaccard": pa.array(jaccard[cells]),
     }
 
 
-def _dates(block: int, offsets: np.ndarray) -> pa.Array:
-    return pa.array((block * BLOCK_DAYS + offsets).astype(np.int32), pa.date32())
+def _dates(start: int, offsets: np.ndarray) -> pa.Array:
+    return pa.array((start + offsets).astype(np.int32), pa.date32())

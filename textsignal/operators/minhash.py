@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,38 +30,41 @@ from textsignal.operators.word_sets import WordSets
 SIGNATURE_SIZE = 256
 
 # The chance of missing a pair exactly at the threshold; closer pairs are missed far less often.
-MISS_RATE = 0.001
-# Unrelated days still share their common words. Bands are made long enough that a test set meets
-# at most about ``CHANCE_COLLISIONS`` of them per band, however many training sets there are.
-UNRELATED_SIMILARITY = 0.15
-CHANCE_COLLISIONS = 30
-MIN_BAND_ROWS = 3
+MISS_RATE = 0.02
+# Unrelated days still share their common words, and each further row of a band makes such chance
+# collisions about ten times rarer. It also takes about twice the bands.
+BAND_ROWS = 5
 # The nearest-set search takes its first guess from this many bands, and settles for that guess
 # unless another set beats it by the tolerance.
 GUESS_BANDS = 8
 NEAREST_TOLERANCE = 0.03
 
 _SEED = 0
+_VALUES_AT_ONCE = 1 << 20
 
 
 class Banding(NamedTuple):
-    """Two sets collide if they agree in all ``rows`` MinHash values of any of the ``bands``."""
+    """Two sets collide if they agree in all ``rows`` MinHash values of any of the ``bands``.
+
+    Whether they do depends on the two sets and the banding alone.
+    """
 
     bands: int
     rows: int
+    miss_rate: float = MISS_RATE
 
     @classmethod
-    def for_search(cls, threshold: float, training_sets: int) -> Banding:
-        """The cheapest banding that finds pairs at ``threshold`` among that many sets."""
+    def for_threshold(
+        cls, threshold: float, rows: int = BAND_ROWS, miss_rate: float = MISS_RATE
+    ) -> Banding:
+        """The fewest bands that miss a pair at ``threshold`` no more often than ``miss_rate``."""
         if not 0 < threshold < 1:
             raise ValueError("The similarity threshold must lie between 0 and 1")
-        crowding = max(training_sets / CHANCE_COLLISIONS, 1)
-        rows = max(MIN_BAND_ROWS, math.ceil(math.log(crowding, 1 / UNRELATED_SIMILARITY)))
-        return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**rows))), rows)
+        return cls(math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows))), rows, miss_rate)
 
     def bands_to_find(self, similarity: Column) -> Column:
         """How many of the bands are enough for pairs that are at least this similar."""
-        needed = F.ceil(math.log(MISS_RATE) / F.log1p(-(similarity**self.rows)))
+        needed = F.ceil(math.log(self.miss_rate) / F.log1p(-(similarity**self.rows)))
         return F.when(similarity < 1, needed).otherwise(0).cast("int")
 
 
@@ -83,14 +86,18 @@ def estimate_similarity(left: Column | str, right: Column | str) -> Column:
     return F.array_size(in_both) / F.array_size(sample)
 
 
-def band_candidates(sets: WordSets, threshold: float) -> DataFrame:
+def band_candidates(sets: WordSets, threshold: float, banding: Banding | None = None) -> DataFrame:
     """``collisions`` that include nearly every pair reaching ``threshold``, and all equal sets."""
-    _, hashed = _hash_bands(sets, threshold)
+    hashed = _hash_bands(sets, banding or Banding.for_threshold(threshold))
     return collisions(hashed.select(*DESCRIPTION, F.explode("buckets").alias("bucket")))
 
 
 def approximate_nearest(
-    sets: WordSets, threshold: float, tolerance: float = NEAREST_TOLERANCE
+    sets: WordSets,
+    threshold: float,
+    banding: Banding | None = None,
+    guess_bands: int = GUESS_BANDS,
+    tolerance: float = NEAREST_TOLERANCE,
 ) -> DataFrame:
     """``test_<key>..., train_<key>..., jaccard`` for every test set; nulls if it meets none.
 
@@ -102,8 +109,9 @@ def approximate_nearest(
     bands it takes and the more pairs the sketch rejects, so even a mass of near copies yields few
     candidates.
     """
-    banding, hashed = _hash_bands(sets, threshold)
-    guesses = checkpoint(measure(sets, _first_guesses(hashed)))
+    banding = banding or Banding.for_threshold(threshold)
+    hashed = _hash_bands(sets, banding)
+    guesses = checkpoint(measure(sets, _first_guesses(hashed, guess_bands)))
     bars = guesses.select(F.lit(TEST), "test_set_id", "jaccard").toDF("split", "set_id", "jaccard")
     bar = F.greatest(F.col("jaccard") + tolerance, F.lit(threshold))
     buckets = checkpoint(hashed.join(bars, ["split", "set_id"], "left")).select(
@@ -121,24 +129,32 @@ def approximate_nearest(
     return matched.select(*test_keys, "first.*", "jaccard")
 
 
-def _hash_bands(sets: WordSets, threshold: float) -> tuple[Banding, DataFrame]:
-    """The banding for a search, and ``DESCRIPTION..., buckets`` with one bucket per band."""
-    training_sets, most_pieces = sets.pieces.agg(F.count_if(is_train()), F.max("pieces")).first()
-    banding = Banding.for_search(threshold, training_sets)
-    minima = _piece_minima(sets.pieces, banding.bands * banding.rows)
-    if most_pieces != 1:
-        minima = _combine_pieces(minima)
+def _hash_bands(sets: WordSets, banding: Banding) -> DataFrame:
+    """``DESCRIPTION..., buckets`` with one bucket per band."""
+    # Multiplying by an odd number, with overflow, permutes the 64-bit hashes.
+    factors = np.random.default_rng(_SEED).integers(-(2**63), 2**63, banding[:2]) | 1
+
+    def buckets(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        for band in factors:
+            yield sum(np.minimum.reduceat(hashes * factor, starts) for factor in band)
 
-    def bucket(band: Column) -> Column:
-        return F.xxhash64(band, F.slice("minima", band * banding.rows + 1, banding.rows))
+    def least_members(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        for factor in factors.ravel():
+            inverse = np.uint64(pow(int(factor), -1, 2**64)).astype(np.int64)
+            yield np.minimum.reduceat(hashes * factor, starts) * inverse
 
-    buckets = F.transform(F.sequence(F.lit(0), F.lit(banding.bands - 1)), bucket)
-    return banding, checkpoint(minima.select(*DESCRIPTION, buckets.alias("buckets")))
+    whole, cut = sets.pieces.where("pieces = 1"), sets.pieces.where("pieces > 1")
+    # A set in pieces has the same minima as the few members that are least in one of its pieces.
+    gathered = F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes")
+    stand_ins = _per_piece(cut, least_members, factors.size).groupBy(*DESCRIPTION).agg(gathered)
+    rows = whole.select(stand_ins.columns)
+    hashed = _per_piece(rows.union(stand_ins) if sets.has_pieces else rows, buckets, banding.bands)
+    return checkpoint(hashed.withColumnRenamed("hashes", "buckets"))
 
 
-def _first_guesses(hashed: DataFrame) -> DataFrame:
+def _first_guesses(hashed: DataFrame, bands: int) -> DataFrame:
     """One training set speaks for each bucket; a test set takes the one that looks closest."""
-    buckets = hashed.select(*DESCRIPTION, _first_buckets(GUESS_BANDS))
+    buckets = hashed.select(*DESCRIPTION, _first_buckets(bands))
     tests = buckets.where(is_test()).select("bucket", *prefixed(TEST, *DESCRIPTION))
     speaker = F.min(F.struct(prefixed(TRAIN, *DESCRIPTION))).alias("speaker")
     speakers = buckets.where(is_train()).groupBy("bucket").agg(speaker)
@@ -158,27 +174,19 @@ def _smallest(hashes: Column | str) -> Column:
     return F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE)
 
 
-def _piece_minima(pieces: DataFrame, count: int) -> DataFrame:
-    """Replace ``hashes`` with ``minima``: their smallest value under ``count`` permutations."""
-    # Multiplying by an odd number, with overflow, permutes the 64-bit hashes.
-    multipliers = np.random.default_rng(_SEED).integers(-(2**63), 2**63, count) | 1
-
-    def minimise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch["hashes"].flatten().to_numpy()
-            starts = batch["hashes"].offsets.to_numpy()[:-1]
-            minima = np.column_stack([np.minimum.reduceat(hashes * m, starts) for m in multipliers])
-            offsets = np.arange(0, minima.size + 1, count, dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, minima.ravel())
-            yield batch.drop_columns("hashes").append_column("minima", lists)
-
-    schema = pieces.select(*DESCRIPTION).schema.add("minima", ArrayType(LongType()))
-    return pieces.select(*DESCRIPTION, "hashes").mapInArrow(minimise, schema)
-
-
-def _combine_pieces(minima: DataFrame) -> DataFrame:
-    def smaller(left: Column, right: Column) -> Column:
-        return F.zip_with(left, right, lambda a, b: F.least(a, b))
-
-    parts = F.collect_list("minima")
-    return minima.groupBy(*DESCRIPTION).agg(F.reduce(parts, parts[0], smaller).alias("minima"))
+def _per_piece(
+    pieces: DataFrame, values_of: Callable[..., Iterator[np.ndarray]], count: int
+) -> DataFrame:
+    """Replace each piece's ``hashes`` with ``count`` values, for fewer rows at a time if many."""
+    step = max(_VALUES_AT_ONCE // count, 1)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[at:][:step] for batch in batches for at in range(0, len(batch), step)):
+            starts = rows["hashes"].offsets.to_numpy()[:-1]
+            columns = values_of(rows["hashes"].flatten().to_numpy(), starts - starts[0])
+            values = np.column_stack(list(columns)).ravel()
+            lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, count, np.int32), values)
+            yield rows.drop_columns("hashes").append_column("hashes", lists)
+
+    schema = pieces.select(*DESCRIPTION).schema.add("hashes", ArrayType(LongType()))
+    return pieces.select(*DESCRIPTION, "hashes").mapInArrow(apply, schema)

@@ -1,6 +1,6 @@
 """Find the test sets and training sets that are closely similar, without comparing all of them.
 
-Pairs are proposed by an equi-join on *buckets* that similar sets share: a rare word for the exact
+Pairs are proposed by an equi-join on *buckets* that similar sets share: rare words for the exact
 search, a MinHash band for the approximate one. Three things keep that join in hand:
 
 * Equal sets are compared once, and their copies are put back at the end.
@@ -10,18 +10,14 @@ search, a MinHash band for the approximate one. Three things keep that join in h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from textsignal.core.joins import Lookup, lookup_join
 from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
-from textsignal.functions.splits import TEST, TRAIN, is_test, is_train
+from textsignal.functions.splits import TEST, TRAIN, is_test
+from textsignal.operators.prefix_filter import prefix_buckets
 from textsignal.operators.word_sets import SKETCH, WordSets
 
 # Sets per slice of a bucket, on either side, and the share of them that is counted to find out.
@@ -31,39 +27,31 @@ CROWDING_SAMPLE = 0.02
 # The columns of ``WordSets.pieces`` that go through the bucket join.
 DESCRIPTION = ("split", "set_id", "size", *SKETCH)
 
-# Word frequencies are counted in a hash table of this fixed size, which every task gets.
-_FREQUENCY_SLOTS = 1 << 18
 # Bounds are loosened by this much, so that floating point cannot exclude a pair on the threshold.
 _SLACK = 1e-9
 _SIDES = (TEST, TRAIN)
 
 
-def prefix_candidates(sets: WordSets, threshold: float) -> DataFrame:
+def prefix_candidates(sets: WordSets, threshold: float, words: int | None = None) -> DataFrame:
     """``collisions`` that include every pair with a similarity of at least ``threshold``.
 
-    With all sets sorted from rare words to common ones, the first word that two such sets share
-    leaves enough words after it, in both, to reach the threshold. So only each set's rarest words
-    need to be buckets (the prefix and position filters of Xiao et al., 2008).
+    Buckets are combinations of ``words`` rare words. Any number gives the same similar pairs, and
+    by default it grows with the number of unrelated pairs that single words would propose.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1")
     least = threshold - _SLACK
+    prefixes = checkpoint(prefix_buckets(sets.pieces.select(*DESCRIPTION, "hashes"), least, words))
     size, remaining = F.col("size"), F.col("remaining")
-    prefix = F.slice("hashes", 1, (size - least * size + 1).cast("int"))
-    prefixes = (
-        checkpoint(_rare_words_first(sets.pieces).withColumn("hashes", prefix))
-        .select(*DESCRIPTION, F.posexplode("hashes").alias("at", "word"))
-        .dropna(subset="word")
-        .withColumn("remaining", size - F.col("at"))
-    )
-    # In the smaller set of a pair that word comes earlier still. Two lanes per word keep the rows
-    # for which it comes late in both sets, and those are the most, from ever meeting.
+    # In the smaller set of a pair the shared words come earlier still. Two lanes per bucket keep
+    # the rows for which they come late in both sets, and those are the most, from ever meeting.
     overlap_share = least / (1 + least)
     early = remaining >= 2 * overlap_share * size
     lanes = F.when(is_test(), F.array(early)).when(early, F.lit([True, False]))
-    lane = F.explode(lanes.otherwise(F.lit([True])))
-    buckets = prefixes.withColumn("lane", lane).select(
-        *DESCRIPTION, "remaining", F.xxhash64("word", "lane").alias("bucket")
+    buckets = (
+        prefixes.select(*DESCRIPTION, F.inline("buckets"))
+        .withColumn("lane", F.explode(lanes.otherwise(F.lit([True]))))
+        .select(*DESCRIPTION, "remaining", F.xxhash64("key", "lane").alias("bucket"))
     )
     needed = overlap_share * (F.col("test_size") + F.col("train_size"))
     return collisions(buckets).where(F.least("test_remaining", "train_remaining") >= needed)
@@ -158,31 +146,3 @@ def copies_on(sets: WordSets, split: str) -> DataFrame:
 def prefixed(split: str, *names: str) -> list[Column]:
     """Columns renamed ``<split>_<name>``, as the two sides of a pair have them."""
     return [F.col(name).alias(f"{split}_{name}") for name in names]
-
-
-def _rare_words_first(pieces: DataFrame) -> DataFrame:
-    """Sort ``hashes`` by how many pairs each word would propose; those with none become null."""
-    pairs = F.count_if(is_test()).cast("double") * F.count_if(is_train())
-    counted = (
-        pieces.select("split", F.explode("hashes").alias("hash"))
-        .groupBy(F.pmod("hash", _FREQUENCY_SLOTS).alias("slot"))
-        .agg(pairs.alias("pairs"))
-        .where("pairs > 0")
-        .toArrow()
-    )
-    table = np.zeros(_FREQUENCY_SLOTS, np.float32)
-    table[counted["slot"].to_numpy()] = counted["pairs"].to_numpy()
-    costs = pieces.sparkSession.sparkContext.broadcast(table)
-
-    def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["hashes"]
-            hashes = lists.flatten().to_numpy()
-            cost = costs.value[hashes % _FREQUENCY_SLOTS]
-            order = np.lexsort((hashes, cost, lists.value_parent_indices().to_numpy()))
-            words = pa.array(hashes[order], mask=cost[order] == 0)
-            ordered = pa.ListArray.from_arrays(lists.offsets, words)
-            yield batch.drop_columns("hashes").append_column("hashes", ordered)
-
-    schema = pieces.select(*DESCRIPTION).schema.add("hashes", ArrayType(LongType()))
-    return pieces.select(*DESCRIPTION, "hashes").mapInArrow(sort_pieces, schema)

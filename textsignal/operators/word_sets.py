@@ -7,6 +7,7 @@ hash, and everything that is computed from sets can be combined across pieces.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class WordSets:
     the ``SKETCH`` columns and ``piece, pieces, hashes``.
     """
 
-    def __init__(self, texts: DataFrame, keys: Sequence[str], words: Column):
+    def __init__(self, texts: DataFrame, keys: Sequence[str], words: Column | str):
         self.keys = list(keys)
         pieces = checkpoint(set_pieces(texts, [*keys, "split"], words))
         summaries = checkpoint(_summarise(pieces, [*keys, "split"]))
@@ -39,8 +40,13 @@ class WordSets:
         stand_ins = distinct.select("first.*", "set_id", "size", *SKETCH)
         self.pieces = checkpoint(pieces.join(stand_ins, self.keys).drop(*keys))
 
+    @cached_property
+    def has_pieces(self) -> bool:
+        """Whether any set is in more than one piece."""
+        return self.pieces.where(F.col("pieces") > 1).count() > 0
 
-def set_pieces(texts: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
+
+def set_pieces(texts: DataFrame, keys: Sequence[str], words: Column | str) -> DataFrame:
     """``keys..., piece, pieces, hashes``: the distinct ``words`` of the ``text`` rows of each key.
 
     ``pieces`` is a power of two, nearly always 1, and a hash lies in the piece ``hash mod pieces``.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.core.joins import lookup_join
-from textsignal.core.store import publish
+from textsignal.core.outputs import publish
 from textsignal.operators import minhash
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, text_words, with_day
 from textsignal.operators.nearest_days import day_labels
@@ -33,16 +33,22 @@ def similar_days_across_symbols(spark: SparkSession, data_dir: str) -> DataFrame
     return similar_pairs(sets, prefix_candidates(sets, CLOSE_SIMILARITY), CLOSE_SIMILARITY)
 
 
-def lsh_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def lsh_similar_days(
+    spark: SparkSession, data_dir: str, band_rows: int = minhash.BAND_ROWS
+) -> DataFrame:
     """Close test and training days by locality-sensitive hashing, which may miss a rare pair."""
     sets = _day_sets(spark, data_dir)
-    candidates = minhash.band_candidates(sets, CLOSE_SIMILARITY)
+    banding = minhash.Banding.for_threshold(CLOSE_SIMILARITY, band_rows)
+    candidates = minhash.band_candidates(sets, CLOSE_SIMILARITY, banding)
     return similar_pairs(sets, candidates, CLOSE_SIMILARITY).drop("shared_words")
 
 
-def lsh_nearest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def lsh_nearest_day(
+    spark: SparkSession, data_dir: str, band_rows: int = minhash.BAND_ROWS
+) -> DataFrame:
     """Predict each test day from an approximately nearest training day of any symbol."""
-    nearest = minhash.approximate_nearest(_day_sets(spark, data_dir), NEIGHBOUR_SIMILARITY)
+    banding = minhash.Banding.for_threshold(NEIGHBOUR_SIMILARITY, band_rows)
+    nearest = minhash.approximate_nearest(_day_sets(spark, data_dir), NEIGHBOUR_SIMILARITY, banding)
     nearest = nearest.withColumnsRenamed({f"test_{key}": key for key in DAY_KEYS})
     neighbour = ["train_symbol", "train_day"]
     labels = day_labels(with_day(load_table(spark, data_dir, "daily_headlines")), ["symbol"])
@@ -54,7 +60,7 @@ def minhash_day_similarity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a signature per day, and estimate from those how like the previous day each one is."""
-    pieces = set_pieces(_texts(spark, data_dir), DAY_KEYS, _words(spark, data_dir))
+    pieces = set_pieces(_texts(spark, data_dir), DAY_KEYS, "words")
     signatures = publish(minhash.signatures(pieces, DAY_KEYS), output_dir, "day_signatures")
     history = Window.partitionBy("symbol").orderBy("day")
     paired = signatures.withColumns(
@@ -65,13 +71,10 @@ def minhash_day_similarity(
 
 
 def _day_sets(spark: SparkSession, data_dir: str) -> WordSets:
-    return WordSets(_texts(spark, data_dir), DAY_KEYS, _words(spark, data_dir))
+    return WordSets(_texts(spark, data_dir), DAY_KEYS, "words")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     headlines = with_day(load_text_table(spark, data_dir, "daily_headlines"))
-    return headline_texts(headlines, repeat_first=False)
-
-
-def _words(spark: SparkSession, data_dir: str) -> Column:
-    return load_stop_words(spark, data_dir).remove_from(text_words())
+    texts = headline_texts(headlines, repeat_first=False)
+    return load_stop_words(spark, data_dir).remove(texts, text_words(), "words")
