@@ -3,19 +3,19 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, timedelta
 from statistics import mean
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from textsignal.core.store import read_published
 from textsignal.functions.splits import TEST_FOLD, is_test, is_train, split_by_cycle
-from textsignal.operators.bag_of_words import BagOfWords
+from textsignal.operators.bag_of_words import BagOfWords, with_ml_vector
 from textsignal.operators.classifiers import (
     CLASSIFIERS,
     DECISION_TREE,
@@ -60,17 +60,31 @@ def features(bag):
     return FeatureSet(bag)
 
 
-def test_naive_bayes_agrees_with_spark_ml_and_survives_saving(spark, bag, features, tmp_path):
-    expected = NaiveBayes().fit(features.training).transform(features.vectors.where(is_test()))
-    NaiveBayesModel.fit(bag).save(str(tmp_path))
-    actual = NaiveBayesModel.load(spark, str(tmp_path)).predict(bag)
+@pytest.fixture(scope="module")
+def ml_rows(features):
+    return with_ml_vector(features.vectors, features.size)
+
+
+def test_naive_bayes_agrees_with_spark_ml_and_survives_saving(spark, bag, ml_rows, tmp_path):
+    expected = NaiveBayes().fit(ml_rows.where(is_train())).transform(ml_rows.where(is_test()))
+    NaiveBayesModel.fit(bag).save(f"{tmp_path}/model")
+    actual = NaiveBayesModel.load(spark, f"{tmp_path}/model").predict(bag)
     assert dict(tuples(actual.select("day", "probability"))) == pytest.approx(
         {row.day: row.probability[1] for row in expected.collect()}
     )
 
 
-def test_the_tree_agrees_with_spark_ml(features):
-    theirs = DecisionTreeClassifier(maxDepth=2).fit(features.training).transform(features.vectors)
+def test_logistic_regression_converges_to_that_of_spark_ml(bag, ml_rows, monkeypatch):
+    monkeypatch.setattr("textsignal.operators.classifiers.PARTITION_ENTRIES", 3000)
+    theirs = LogisticRegression(regParam=0.1, elasticNetParam=0.8).fit(ml_rows.where(is_train()))
+    patient = replace(LOGISTIC_REGRESSION, max_iterations=50)
+    ours = FeatureSet(bag).fit(patient, [0.3, 0.1], [0, TEST_FOLD])[0.1, TEST_FOLD]
+    assert ours.coefficients == pytest.approx(theirs.coefficients.toArray(), abs=0.005)
+    assert ours.intercept == pytest.approx(theirs.intercept, abs=0.02)
+
+
+def test_the_tree_agrees_with_spark_ml(features, ml_rows):
+    theirs = DecisionTreeClassifier(maxDepth=2).fit(ml_rows.where(is_train())).transform(ml_rows)
     (ours,) = features.fit(DECISION_TREE, [2], [TEST_FOLD]).values()
     calls = ["day", "prediction"]
     assert tuples(ours.transform(features.vectors).select(calls)) == tuples(theirs.select(calls))
@@ -124,13 +138,38 @@ def test_models_ignore_test_documents_and_row_order(bag, features):
         assert tuples(training_only.predict_all(classifier)) == tuples(expected)
 
 
-def test_a_vocabulary_wider_than_the_vectors_loses_no_occurrence(bag, features):
-    narrow = FeatureSet(bag, max_features=20)
-    whole = {row.day: row.features.toArray() for row in features.vectors.collect()}
-    for row in narrow.vectors.collect():
-        folded = row.features.toArray()
-        assert len(folded) == 20 and folded.sum() == whole[row.day].sum()
-        assert list(folded[:10]) == list(whole[row.day][:10])
+def test_a_rare_term_of_a_huge_vocabulary_is_a_feature_of_its_own(spark):
+    # Every day has the same 300,000 terms twice. The one telling term is the rarest of all.
+    days = spark.range(4).select(
+        F.date_from_unix_date("id").alias("day"), (F.col("id") % 2).cast("int").alias("label")
+    )
+    common = F.transform(F.sequence(F.lit(0), F.lit(599_999)), lambda n: F.hex(n % 300_000))
+    words = F.concat(common, F.array_repeat(F.lit("telling"), F.col("label")))
+    huge = BagOfWords.count(days.withColumn("split", F.lit("train")), ["day"], words)
+    assert FeatureSet(huge).size == 300_001
+    named = term_importance(huge).where(F.col("model") != RANDOM_FOREST.name)
+    assert tuples(named.select("direction", "term", "importance")) == [("up", "telling", 1.0)] * 4
+
+
+def test_extra_columns_are_features_after_the_terms(spark):
+    bag = bag_of(spark, [(day, label, ["same"]) for day, label, _ in planted_days(40)])
+    up_days = bag.documents.where("label = 1")
+    extras = up_days.select("day", F.lit(0).alias("a"), F.lit(2.5).alias("b"))
+    features = FeatureSet(bag, extras)
+    assert features.fit_default(DECISION_TREE).weights() == {2: 1.0}
+    assert features.predict_all(LINEAR_SVC).where("prediction != label").isEmpty()
+
+
+def test_cross_validation_scores_are_means_over_separate_fits(features):
+    report = search_parameters(features, [replace(LINEAR_SVC, candidates=(0.1, 10.0))]).report
+    aucs = []
+    for fold in range(3):
+        (model,) = features.fit(LINEAR_SVC, [10.0], [fold]).values()
+        rows = model.transform(features.vectors).where(is_train()).collect()
+        held_out = [row for row in rows if (row.day - date(1970, 1, 1)).days % 3 == fold]
+        rates = (mean(r.prediction == c for r in held_out if r.label == c) for c in (0, 1))
+        aucs.append(mean(rates))
+    assert report.where("candidate = 2").first().cv_auc == pytest.approx(mean(aucs))
 
 
 def test_scoring_works_in_a_session_that_observes_metrics(spark, features):
@@ -179,7 +218,7 @@ def test_folds_without_both_labels_have_no_score(spark):
 
 def test_cross_validation_scores_each_best_candidate(spark, odd_dir, tmp_path):
     report = classifiers.classifier_cross_validation(spark, odd_dir, str(tmp_path)).collect()
-    written = confusion(read_published(spark, str(tmp_path), "tuned_predictions"), ["model"])
+    written = confusion(spark.read.parquet(f"{tmp_path}/tuned_predictions"), ["model"])
     test_aucs = dict(tuples(written.select("model", "auc")))
     for classifier in CLASSIFIERS:
         rows = sorted(row for row in report if row.model == classifier.name)
@@ -195,6 +234,6 @@ def test_cross_validation_scores_each_best_candidate(spark, odd_dir, tmp_path):
 def test_each_query_reports_the_auc_of_its_test_predictions(spark, odd_dir, tmp_path, classifier):
     query = getattr(classifiers, f"{classifier.name}_predictions")
     held_out = query(spark, odd_dir, str(tmp_path)).where(is_test())
-    reported = read_published(spark, str(tmp_path), f"{classifier.name}_metrics")
+    reported = spark.read.parquet(f"{tmp_path}/{classifier.name}_metrics")
     assert tuples(reported) == tuples(confusion(held_out))
     assert score_auc(held_out, classifier.outputs[-1]).first().score_auc > 0.7

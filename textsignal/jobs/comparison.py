@@ -7,30 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import lookup_join, union_all
+from textsignal.core.joins import Lookup, union_all
+from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
-from textsignal.core.store import publish
+from textsignal.core.storage import materialize
+from textsignal.core.word_lists import Words
 from textsignal.functions.splits import is_test, is_train
-from textsignal.functions.text import WordList
 from textsignal.operators import nearest_days, word_scores
-from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.headlines import DAY_KEYS, headline_tokens, text_words
+from textsignal.operators.bag_of_words import BagOfWords, term_occurrences
+from textsignal.operators.headlines import DAY_KEYS, headline_tokens
 from textsignal.operators.metrics import accuracy_measures
 from textsignal.operators.tuning import MODEL_NAMES, default_predictions
 
 APPROACHES = ("word_score", "nearest_day", *MODEL_NAMES)
 
 
-def run_headline_comparison(texts: DataFrame, stop_words: WordList, output_dir: str) -> DataFrame:
+def run_headline_comparison(texts: DataFrame, stop_words: Words, output_dir: str) -> DataFrame:
     """Compare the approaches on the rows of ``headline_texts`` that are labelled 0 or 1.
 
-    Writes ``approach_predictions`` and ``comparison``, and returns the latter.
+    Writes ``approach_predictions`` and ``comparison``, and returns the latter. The texts are
+    tokenised once, and all seven approaches work from the stored counts.
     """
-    texts = texts.where(F.col("label").isin(0, 1))
-    labels = nearest_days.day_labels(texts, ["symbol"])
-    documents = lookup_join(texts.drop("label"), labels, DAY_KEYS)
-    bag = BagOfWords.count(documents, DAY_KEYS, stop_words.remove_from(text_words()))
-    calls = predict_by_all_approaches(headline_tokens(texts), bag)
+    tokens = headline_tokens(texts.where(F.col("label").isin(0, 1)))
+    counts = materialize(tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences")))
+    bag = _day_bag(counts, stop_words)
+    calls = predict_by_all_approaches(counts, bag)
     calls = publish(calls, output_dir, "approach_predictions")
     return publish(compare(calls, bag.documents, APPROACHES), output_dir, "comparison")
 
@@ -71,3 +72,14 @@ def compare(calls: DataFrame, days: DataFrame, approaches: Sequence[str]) -> Dat
         .join(calls.groupBy("approach").agg(*accuracy_measures()), "approach", "left")
         .fillna({"test_days": 0, "correct": 0})
     )
+
+
+def _day_bag(counts: DataFrame, stop_words: Words) -> BagOfWords:
+    """Each day's words but the stop words, under the smallest label of its rows."""
+    day = [*DAY_KEYS, "split"]
+    labels = Lookup(counts.groupBy(day).agg(F.min("label").alias("label")), day)
+    kept = stop_words.remove(counts, F.array("word"), "kept").where(F.array_size("kept") > 0)
+    total = F.sum("occurrences").alias("occurrences")
+    terms = labels.join(kept.groupBy(*day, F.col("word").alias("term")).agg(total))
+    markers = term_occurrences(labels.rows, labels.rows.columns, F.array())
+    return BagOfWords(materialize(markers.unionByName(terms)), DAY_KEYS)

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint, on_all_cores
-from textsignal.core.store import publish
 from textsignal.functions.splits import CUT_DATE
 from textsignal.operators import nearest_days, word_scores
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_tokens
@@ -23,6 +23,8 @@ def run_word_score(
     output_dir: str,
     cut: date = CUT_DATE,
     repeat_first: bool = True,
+    min_total: int = word_scores.MIN_TOTAL,
+    score_bound: float = word_scores.SCORE_BOUND,
 ) -> DataFrame:
     """Fit word scores on the days before ``cut`` and predict the others.
 
@@ -31,9 +33,9 @@ def run_word_score(
     """
     headlines = on_all_cores(load_headline_files(spark, input_dir, output_dir))
     tokens = headline_tokens(headline_texts(headlines, cut, repeat_first))
-    fitted = word_scores.fit_scores(word_scores.class_counts(tokens))
+    fitted = word_scores.fit_scores(word_scores.class_counts(tokens), (), min_total, score_bound)
     scores = publish(fitted, output_dir, "word_scores")
-    model = word_scores.score_lookup(scores)
+    model = word_scores.score_lookup(scores, stored=True)
     days = word_scores.predict_days(tokens, model, DAY_KEYS)
     writes = [
         lambda: publish(days, output_dir, "day_predictions"),
@@ -51,6 +53,7 @@ def run_nearest_day(
     cut: date = CUT_DATE,
     repeat_first: bool = True,
     keep_ties: bool = True,
+    min_count: int = nearest_days.MIN_COUNT,
 ) -> DataFrame:
     """Give each day from ``cut`` on the label of its symbol's most similar earlier day.
 
@@ -61,7 +64,7 @@ def run_nearest_day(
     headlines = on_all_cores(load_headline_files(spark, input_dir, output_dir))
     texts = headline_texts(headlines, cut, repeat_first)
     tokens = headline_tokens(texts)
-    vocabulary = nearest_days.vocabulary_lookup(nearest_days.up_day_vocabulary(tokens))
+    vocabulary = nearest_days.vocabulary_lookup(nearest_days.up_day_vocabulary(tokens, min_count))
     sets = checkpoint(nearest_days.day_sets(tokens, vocabulary, by))
     pairs = nearest_days.predict_nearest(sets, nearest_days.day_labels(texts, by), by, keep_ties)
     vocabulary_words = F.lit(vocabulary.size).cast("bigint").alias("vocabulary_words")

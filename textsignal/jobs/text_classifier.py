@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.store import publish
-from textsignal.functions.splits import is_test, is_train
-from textsignal.functions.text import WordList
-from textsignal.operators.classifiers import MAX_FEATURES, FeatureSet
+from textsignal.core.outputs import publish
+from textsignal.core.word_lists import Words
+from textsignal.functions.splits import TRAIN_SHARE, is_test, is_train
+from textsignal.operators.classifiers import FeatureSet
 from textsignal.operators.corpus import document_bag, with_unique_order
 from textsignal.operators.metrics import CONFUSION_COUNTS, confusion
 from textsignal.operators.relevance import (
@@ -19,7 +19,7 @@ from textsignal.operators.relevance import (
     labelled_comments,
     through_thread_filter,
 )
-from textsignal.operators.tuning import MODEL_NAMES, default_and_tuned_predictions
+from textsignal.operators.tuning import MODEL_NAMES, ModelSettings, default_and_tuned_predictions
 from textsignal.sources.post_files import load_post_files
 from textsignal.sources.tables import english_stop_words
 
@@ -29,16 +29,20 @@ def run_text_classifier(
     input_dir: str,
     output_dir: str,
     keywords: Sequence[str] = INDEX_KEYWORDS,
-    stop_words: WordList | None = None,
+    stop_words: Words | None = None,
     separator: str = "",
-    max_features: int = MAX_FEATURES,
     bloom_filter: bool = False,
+    models: ModelSettings = ModelSettings(),
+    seed: int | None = None,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Train on the daily documents of the threads whose title has one of the ``keywords``.
 
     Writes the loaded ``posts`` with their quarantine, ``test_predictions`` and ``test_scores``.
     Returns the last: a row per ``model`` and ``tuned``, with the sizes of the split, the confusion
     counts and ``auc``. The last two are null if training lacks a label or any feature.
+
+    With a ``seed``, a random ``train_share`` of the documents trains instead of seven days in ten.
     """
     posts = load_post_files(spark, input_dir, output_dir)
     used = ["row_idx", "post_id", "comment_text", "posted_at", "sp500"]
@@ -46,8 +50,10 @@ def run_text_classifier(
     relevant = select(posts.select(used).dropna(), posts, keywords)
     comments = labelled_comments(with_unique_order(relevant))
     bag = document_bag(comments, stop_words or english_stop_words(), separator)
-    features = FeatureSet(bag, max_features)
-    calls = default_and_tuned_predictions(bag, features)
+    if seed is not None:
+        bag = bag.at_random(train_share, seed)
+    features = FeatureSet(bag)
+    calls = default_and_tuned_predictions(bag, features, models)
     scores = confusion(publish(calls, output_dir, "test_predictions"), ["model", "tuned"])
 
     sizes = bag.documents.agg(

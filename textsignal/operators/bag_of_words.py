@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from textsignal.core.joins import Lookup
 from textsignal.core.ordering import with_index
-from textsignal.core.storage import materialize
-from textsignal.functions.splits import is_train
+from textsignal.core.storage import materialize, scratch_folder
+from textsignal.functions.splits import held_out_fold, is_train, random_fold, split_at_random
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,11 @@ class BagOfWords:
 
     rows: DataFrame
     keys: tuple[str, ...]
+    # Set if the documents were split at random. Otherwise split and folds follow the calendar.
+    seed: int | None = None
 
     @classmethod
-    def count(cls, texts: DataFrame, keys: Sequence[str], terms: Column) -> BagOfWords:
+    def count(cls, texts: DataFrame, keys: Sequence[str], terms: Column | str) -> BagOfWords:
         """Count and store the ``terms`` of texts, any number of which make up a document."""
         return cls(materialize(count_terms(texts, keys, terms)), tuple(keys))
 
@@ -39,7 +41,7 @@ class BagOfWords:
         return cls(term_counts.unionByName(markers), tuple(keys))
 
     @classmethod
-    def uncounted(cls, documents: DataFrame, keys: Sequence[str], terms: Column) -> BagOfWords:
+    def uncounted(cls, documents: DataFrame, keys: Sequence[str], terms: str) -> BagOfWords:
         """One row per occurrence, for documents of one row each; this needs no shuffle.
 
         A term can then have several rows in a document. Naive Bayes accepts that, whereas
@@ -47,6 +49,18 @@ class BagOfWords:
         """
         return cls(term_occurrences(documents, [*keys, "label", "split"], terms), tuple(keys))
 
+    def at_random(self, train_share: float, seed: int) -> BagOfWords:
+        """The same documents, dealt into the split and the folds by a seeded hash of their keys."""
+        split = split_at_random(F.struct(*self.keys), train_share, seed)
+        return replace(self, rows=self.rows.withColumn("split", split), seed=seed)
+
+    @property
+    def fold(self) -> Column:
+        """A training document's cross-validation fold, and ``TEST_FOLD`` for any other."""
+        if self.seed is None:
+            return held_out_fold("day")
+        return random_fold(F.struct(*self.keys), self.seed)
+
     @property
     def documents(self) -> DataFrame:
         """``keys..., label, split``."""
@@ -70,21 +84,50 @@ class BagOfWords:
         )
         return with_index(frequent, [F.desc("occurrences"), "term"], "term_index")
 
-    def vectors(self, indices: Lookup, size: int) -> DataFrame:
-        """``keys..., label, split, features``: a Spark ML sparse vector for every document.
+    def vectors(self, indices: Lookup, extras: DataFrame | None = None) -> DataFrame:
+        """``keys..., label, split, indices, values``: a sparse vector for every document.
 
-        If ``size`` is below the number of terms, the counts of terms with equal index add up.
+        The columns of ``extras`` beside the keys follow the terms, in their order. They must not be
+        negative, and count as 0 where they are missing.
         """
         document = [*self.keys, "label", "split"]
-        counts = indices.join(self.rows, "left")
-        if size < indices.size:
-            total = F.sum("occurrences").alias("occurrences")
-            counts = counts.groupBy(*document, "term_index").agg(total)
+        counts = indices.join(self.rows, "left").select(*document, "term_index", "occurrences")
+        if extras is not None:
+            appended = self.extra_entries(extras, indices.size).where(F.col("value") != 0)
+            counts = counts.union(appended.select(*document, "feature_index", "value"))
         entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "occurrences"))
         entries = counts.groupBy(document).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        vector = _sparse_vector(size, "entries.term_index", "entries.occurrences")
-        width = {"ml_attr": {"num_attrs": size}}
-        return entries.select(*document, vector.alias("features", metadata=width))
+        return entries.select(
+            *document,
+            F.col("entries.term_index").cast("array<int>").alias("indices"),
+            F.col("entries.occurrences").cast("array<double>").alias("values"),
+        )
+
+    def extra_entries(self, extras: DataFrame, first_index: int) -> DataFrame:
+        """``keys..., label, split, feature, feature_index, value`` per document and extra."""
+        names = [name for name in extras.columns if name not in self.keys]
+        entries = [
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.lit(index).cast("bigint").alias("feature_index"),
+                F.zeroifnull(F.col(name).cast("double")).alias("value"),
+            )
+            for index, name in enumerate(names, first_index)
+        ]
+        described = self.documents.join(extras, list(self.keys), "left")
+        return described.select(*self.documents.columns, F.inline(F.array(entries)))
+
+
+def with_ml_vector(vectors: DataFrame, size: int) -> DataFrame:
+    """Replace ``indices, values`` with ``features``, a sparse vector for Spark ML's estimators."""
+    # No function makes a vector of its fields, but Parquet stores both in the same way.
+    is_sparse = F.lit(0).cast("byte").alias("type")
+    fields = F.struct(is_sparse, F.lit(size).alias("size"), "indices", "values")
+    others = vectors.drop("indices", "values")
+    path = f"{scratch_folder(vectors.sparkSession)}/vectors"
+    vectors.select(*others.columns, fields.alias("features")).write.parquet(path)
+    features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": size}})
+    return vectors.sparkSession.read.schema(StructType([*others.schema, features])).parquet(path)
 
 
 def term_indices(vocabulary: DataFrame) -> Lookup:
@@ -92,27 +135,15 @@ def term_indices(vocabulary: DataFrame) -> Lookup:
     return Lookup(vocabulary.select("term", "term_index"), ["term"])
 
 
-def count_terms(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
+def count_terms(texts: DataFrame, keys: Sequence[str], terms: Column | str) -> DataFrame:
     """The rows of a ``BagOfWords``, from texts with ``keys..., label, split``."""
     document = [*keys, "label", "split"]
     occurrences = term_occurrences(texts, document, terms)
     return occurrences.groupBy(*document, "term").agg(F.count("*").alias("occurrences"))
 
 
-def term_occurrences(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
+def term_occurrences(texts: DataFrame, keys: Sequence[str], terms: Column | str) -> DataFrame:
     """``keys..., term, occurrences``: a row of 1 per occurrence, and a null term per text."""
     marked = F.concat(terms, F.array(F.lit(None).cast("string")))
     once = F.lit(1).cast("bigint").alias("occurrences")
     return texts.select(*keys, F.explode(marked).alias("term"), once)
-
-
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """No built-in function makes a sparse vector, but the JSON reader can, without Python."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col(indices).alias("indices"),
-        F.col(values).alias("values"),
-    )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]

@@ -3,43 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.ml.classification import (
-    LinearSVC,
-    LinearSVCModel,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
-from textsignal.functions.splits import TEST_FOLD, held_out_fold, is_train
+from textsignal.functions.splits import TEST_FOLD, is_train
 from textsignal.operators.bag_of_words import BagOfWords, term_indices
+from textsignal.operators.linear import Problem, fit_linear, hinge_loss, log_loss
 from textsignal.operators.trees import Forest, Sample, grow_trees
 
-# The default width of Spark ML's own text vectorisers.
-MAX_FEATURES = 1 << 18
 # Non-zero vector entries per partition of a linear model's training set.
 PARTITION_ENTRIES = 500_000
 
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class Model(Protocol):
     """A fitted classifier."""
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Add the 0/1 ``prediction`` and the classifier's other outputs to rows of ``features``."""
+        """Add the 0/1 ``prediction`` and the classifier's other outputs to sparse vectors."""
 
     def weights(self) -> dict[int, float]:
         """The weight of each feature that the model uses."""
@@ -54,91 +42,104 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """A Spark ML linear model, tuned by its penalty. The first candidate is the default."""
+    """A linear model with a "log" or "hinge" ``loss``.
+
+    ``candidates`` are values for the setting that ``parameter`` names. The first is the default.
+    """
 
     name: str
-    estimator: Callable[..., LogisticRegression | LinearSVC]
-    candidates: tuple[float, ...]
+    loss: str
+    candidates: Sequence[float]
     outputs: tuple[str, ...]
     parameter: str = "reg_param"
+    reg_param: float = 0.1
+    l1_share: float = 0.0
+    max_iterations: int = 10
+
+    def __post_init__(self) -> None:
+        _require_grid(self, ("reg_param", "l1_share"))
 
     def fit(self, features: FeatureSet, trials: Sequence[Trial]) -> list[Model]:
-        """One model per trial, fitted side by side."""
-        documents = features.ordered_training
+        """One model per trial. All are fitted in the same passes over the documents."""
 
-        def fit_one(trial: Trial) -> Model:
-            estimator = self.estimator(regParam=trial.value)
-            return _LinearModel(estimator.fit(documents.where(F.col("fold") != trial.held_out)))
+        def problem(value: float, held_out: int) -> Problem:
+            tried = replace(self, **{self.parameter: value})
+            l1 = tried.reg_param * tried.l1_share
+            log_odds = features.log_odds(held_out) if self.loss == "log" else 0.0
+            return Problem(held_out, l1, tried.reg_param - l1, log_odds)
 
-        return concurrently(documents.sparkSession, [partial(fit_one, trial) for trial in trials])
+        loss = {"log": log_loss, "hinge": hinge_loss}[self.loss]
+        documents, problems = features.ordered_training, [problem(*trial) for trial in trials]
+        return fit_linear(documents, features.size, problems, loss, self.max_iterations)
 
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A single tree or a random forest, tuned by its depth. The first candidate is the default."""
+    """A single tree or a random forest, with ``candidates`` like those of a linear model."""
 
     name: str
     trees: int
-    candidates: tuple[int, ...]
+    candidates: Sequence[int]
     outputs: tuple[str, ...]
     parameter: str = "max_depth"
+    max_depth: int = 5
+
+    def __post_init__(self) -> None:
+        _require_grid(self, ("max_depth", "trees"))
 
     def fit(self, features: FeatureSet, trials: Sequence[Trial]) -> list[Model]:
-        """One model per trial. All are grown together; a shallower one is the top of a deeper."""
-        seeds = range(self.trees) if self.trees > 1 else [None]
-        folds = sorted({trial.held_out for trial in trials})
-        samples = [Sample(fold, seed) for fold in folds for seed in seeds]
-        deepest = int(max(trial.value for trial in trials))
+        """One model per trial. All are grown together, and a smaller one is part of a larger."""
+        tried = [replace(self, **{self.parameter: int(trial.value)}) for trial in trials]
+        wanted = [
+            [Sample(trial.held_out, seed if each.trees > 1 else None) for seed in range(each.trees)]
+            for each, trial in zip(tried, trials)
+        ]
+        samples = list(dict.fromkeys(sample for forest in wanted for sample in forest))
+        deepest = max(each.max_depth for each in tried)
         grown = grow_trees(features.training, features.keys, samples, deepest, features.size)
         trees = dict(zip(samples, grown))
         return [
-            Forest([trees[Sample(fold, seed)] for seed in seeds], int(depth))
-            for depth, fold in trials
+            Forest([trees[sample] for sample in forest], each.max_depth)
+            for each, forest in zip(tried, wanted)
         ]
 
 
 Classifier = LinearClassifier | TreeClassifier
 
+
+def _require_grid(classifier: Classifier, tunable: Sequence[str]) -> None:
+    if classifier.parameter not in tunable or not classifier.candidates:
+        raise ValueError(f"{classifier.name} needs candidates for one of {', '.join(tunable)}")
+
+
 LOGISTIC_REGRESSION = LinearClassifier(
-    "logistic_regression",
-    partial(LogisticRegression, maxIter=10, elasticNetParam=0.8),
-    candidates=(0.3, 0.1, 0.03),
-    outputs=("probability",),
+    "logistic_regression", "log", (0.3, 0.1, 0.03), ("probability",), reg_param=0.3, l1_share=0.8
 )
 RANDOM_FOREST = TreeClassifier(
     "random_forest", trees=10, candidates=(5, 4, 3), outputs=("probability",)
 )
 DECISION_TREE = TreeClassifier(
-    "decision_tree", trees=1, candidates=(3, 2, 4), outputs=("leaf", "probability")
-)
-LINEAR_SVC = LinearClassifier(
-    "linear_svc", partial(LinearSVC, maxIter=10), candidates=(0.1, 1.0, 10.0), outputs=("margin",)
+    "decision_tree", trees=1, candidates=(3, 2, 4), outputs=("leaf", "probability"), max_depth=3
 )
+LINEAR_SVC = LinearClassifier("linear_svc", "hinge", (0.1, 1.0, 10.0), ("margin",))
 CLASSIFIERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, DECISION_TREE, LINEAR_SVC)
 
 
 class FeatureSet:
     """The vectors of a bag of daily documents, prepared once for any number of fits.
 
-    A vector is one value and a linear model's coefficients live in one process, so their width is
-    bounded. Up to ``max_features`` terms each have a feature of their own. A larger vocabulary
-    loses no term either: the most frequent fill half the features, and the rest share the others.
+    Every term of the vocabulary is a feature of its own, and so is each column of ``extras``.
     """
 
-    def __init__(self, bag: BagOfWords, max_features: int = MAX_FEATURES):
+    def __init__(self, bag: BagOfWords, extras: DataFrame | None = None):
         self.keys = bag.keys
         self.indices = term_indices(bag.vocabulary())
-        self.size = min(self.indices.size, max_features)
-        if self.size < self.indices.size:
-            index, own = F.col("term_index"), max_features // 2
-            folded = F.when(index < own, index).otherwise(own + index % (max_features - own))
-            self.indices = term_indices(self.indices.rows.withColumn("term_index", folded))
-        self.vectors = checkpoint(
-            bag.vectors(self.indices, self.size).withColumn("fold", held_out_fold("day"))
-        )
+        appended = 0 if extras is None else len(extras.drop(*bag.keys).columns)
+        self.size = self.indices.size + appended
+        self.vectors = checkpoint(bag.vectors(self.indices, extras).withColumn("fold", bag.fold))
         self.training = self.vectors.where(is_train())
-        entries = F.sum(F.array_size(F.unwrap_udt("features")["indices"])).alias("entries")
-        self._classes = self.training.groupBy("fold", "label").agg(entries).collect()
+        sizes = F.count("*").alias("documents"), F.sum(F.array_size("indices")).alias("entries")
+        self._classes = self.training.groupBy("fold", "label").agg(*sizes).collect()
 
     @cached_property
     def ordered_training(self) -> DataFrame:
@@ -148,9 +149,14 @@ class FeatureSet:
         happened to be stored.
         """
         partitions = math.ceil(sum(row.entries for row in self._classes) / PARTITION_ENTRIES)
-        labelled = self.training.withMetadata("label", _BINARY_LABEL)
-        laid_out = labelled.repartition(max(partitions, 1), *self.keys)
-        return checkpoint(laid_out.sortWithinPartitions(*self.keys))
+        laid_out = self.training.repartition(max(partitions, 1), *self.keys)
+        return checkpoint(laid_out.sortWithinPartitions(*self.keys).drop(*self.keys, "split"))
+
+    def log_odds(self, held_out: int) -> float:
+        """The log odds of label 1 among the training documents outside a fold."""
+        rows = [row for row in self._classes if row.fold != held_out]
+        downs, ups = (sum(row.documents for row in rows if row.label == label) for label in (0, 1))
+        return math.log(ups / downs)
 
     def can_train(self, held_out: int = TEST_FOLD) -> bool:
         """Whether there are features, and both labels outside the ``held_out`` fold."""
@@ -196,29 +202,6 @@ class FeatureSet:
         return {row.label for row in self._classes if row.fold != held_out}
 
 
-class _LinearModel:
-    def __init__(self, model: LogisticRegressionModel | LinearSVCModel):
-        # The training summary holds the session. It would be sent with every scoring task, and
-        # cannot be serialised at all once the session has observed any metrics.
-        model._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
-        self._model = model
-
-    def transform(self, documents: DataFrame) -> DataFrame:
-        margin = vector_to_array(F.col("rawPrediction"))[1]
-        return self._model.transform(documents).withColumns(
-            {
-                "margin": margin,
-                "probability": 1 / (1 + F.exp(-margin)),
-                "prediction": F.col("prediction").cast("int"),
-            }
-        )
-
-    def weights(self) -> dict[int, float]:
-        coefficients = self._model.coefficients.toArray()
-        used = coefficients.nonzero()[0]
-        return dict(zip(used.tolist(), coefficients[used].tolist()))
-
-
 class _ConstantModel(NamedTuple):
     label: int
 

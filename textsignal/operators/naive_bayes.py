@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.core.joins import Lookup, attach, lookup_join
+from textsignal.core.outputs import save
 from textsignal.core.storage import checkpoint
-from textsignal.core.store import Table
-from textsignal.functions.splits import FOLDS, TEST_FOLD, held_out_fold, is_test, is_train
+from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test, is_train
 from textsignal.functions.values import direction, sum_if, varies
 from textsignal.operators.bag_of_words import BagOfWords, term_occurrences
 
@@ -55,12 +55,12 @@ class NaiveBayesModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NaiveBayesModel:
         """Load a saved model; the folder holds all that scoring needs."""
-        table = Table(spark, path).read()
+        table = spark.read.parquet(path)
         return cls(table, tuple(table.columns[: table.columns.index("term")]))
 
     def save(self, path: str) -> NaiveBayesModel:
         """Store vocabulary and parameters in one write, and return the stored model."""
-        return NaiveBayesModel(Table(self.table.sparkSession, path).replace(self.table), self.by)
+        return NaiveBayesModel(save(self.table, path), self.by)
 
     def parameters(self) -> DataFrame:
         """``by..., label, term, occurrences, log_probability, log_prior``."""
@@ -130,19 +130,19 @@ def held_out_predictions(bag: BagOfWords, grid: Sequence[float] = SMOOTHING_GRID
     training. Counts are additive, so one pass over the bag yields all these models. There are no
     rows if training lacks a label or any feature.
     """
-    fold = held_out_fold("day")
+    fold = bag.fold
     models = [
         F.struct(F.lit(held_out).alias("fold"), *_class_counts(fold != held_out))
         for held_out in (*range(FOLDS), TEST_FOLD)
     ]
     counts = _feature_counts(bag, (), [F.array(models).alias("models")])
     counts = checkpoint(counts.select("term", F.inline("models")))
-    totals = _totals(counts, ["fold"])
+    # One row per fold.
+    totals = checkpoint(_totals(counts, ["fold"]))
     trainable = totals.where((F.col("fold") == TEST_FOLD) & _is_trainable()).exists()
     weights = F.array([_log_probability("pos", s) - _log_probability("neg", s) for s in grid])
-    table = attach(counts, totals.where(trainable), ["fold"]).select(
-        "fold", "term", weights.alias("weights")
-    )
+    totalled = counts.join(F.broadcast(totals.where(trainable)), "fold")
+    table = totalled.select("fold", "term", weights.alias("weights"))
 
     is_prior = F.col("term").isNull()
     document = [*bag.keys, "label", "fold"]
@@ -155,7 +155,7 @@ def held_out_predictions(bag: BagOfWords, grid: Sequence[float] = SMOOTHING_GRID
     log_odds = F.zip_with("evidence", "weights", _log_odds)
     by_smoothing = F.map_from_arrays(F.lit([float(s) for s in grid]), log_odds)
     return (
-        attach(evidence, table.where(is_prior).drop("term"), ["fold"])
+        evidence.join(F.broadcast(table.where(is_prior).drop("term")), "fold")
         .select(*document, F.explode(by_smoothing).alias("smoothing", "log_odds"))
         .select(*document, "smoothing", direction(F.col("log_odds")).alias("prediction"))
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup
+from textsignal.core.joins import Lookup, occurrences, token_columns
 from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import is_train
 from textsignal.operators.jaccard import k_most_similar, most_similar
@@ -29,7 +29,7 @@ def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFram
     return (
         tokens.where(is_train() & (F.col("label") == 1) & F.col("word").isNotNull())
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum(occurrences(tokens)).alias("occurrences"))
         .where(F.col("occurrences") >= min_count)
     )
 
@@ -47,7 +47,7 @@ def day_sets(tokens: DataFrame, vocabulary: Lookup, by: Sequence[str] = ()) -> D
     sets too, and is kept.
     """
     day = [*by, "day", "split"]
-    labelled = tokens.where(F.col("label").isNotNull()).select(*day, "word")
+    labelled = token_columns(tokens.where(F.col("label").isNotNull()), *day, "word")
     piece = _piece_of_word(vocabulary).alias("piece")
     kinds = [name for name in vocabulary.rows.columns if name not in ("word", "frequency")]
     members = vocabulary.join_occurrences(labelled)

@@ -61,8 +61,7 @@ class Forest:
             return pa.StructArray.from_arrays(columns, ["leaf", "probability"])
 
         scorer = F.arrow_udf(score, "leaf int, probability double")
-        vector = F.unwrap_udt("features")
-        scored = documents.withColumn("_score", scorer(vector["indices"], vector["values"]))
+        scored = documents.withColumn("_score", scorer("indices", "values"))
         prediction = (F.col("_score.probability") > 0.5).cast("int").alias("prediction")
         return scored.select(*documents.columns, "_score.*", prediction)
 
@@ -80,10 +79,8 @@ class Forest:
 def grow_trees(
     documents: DataFrame, keys: Sequence[str], samples: Sequence[Sample], depth: int, features: int
 ) -> list[np.ndarray]:
-    """Grow a tree per sample from rows of ``keys..., label, fold, features``."""
-    cases = documents.select(
-        F.xxhash64(*keys).alias("id"), "label", "fold", F.unwrap_udt("features").alias("vector")
-    ).select("id", "label", "fold", "vector.indices", "vector.values")
+    """Grow a tree per sample from rows of ``keys..., label, fold, indices, values``."""
+    cases = documents.select(F.xxhash64(*keys).alias("id"), "label", "fold", "indices", "values")
 
     trees = np.zeros((len(samples), 2 ** (depth + 1)), _NODE)
     for tree, downs, ups in _sample_sizes(cases, samples).collect():
@@ -116,11 +113,13 @@ def _sample_sizes(cases: DataFrame, samples: Sequence[Sample]) -> DataFrame:
 def _level_entries(
     cases: DataFrame, samples: Sequence[Sample], trees: np.ndarray, level: int, features: int
 ) -> DataFrame:
-    """The vector entries that each node of a level gets to see, weighted and by label."""
+    """The documents by label at each node of a level, per feature value that the node sees."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _Vectors(batch["indices"], batch["values"])
+            cell, cell_features, cell_values = vectors.distinct_entries()
+            histograms = []
             for number, (sample, tree) in enumerate(zip(samples, trees)):
                 downs, ups = _class_weights(batch, sample)
                 nodes = vectors.descend(tree, level)
@@ -129,18 +128,20 @@ def _level_entries(
                     draws = _uniform(sample.seed, nodes[vectors.row[seen]], vectors.feature[seen])
                     seen = seen[draws < features**-0.5]
                 rows = vectors.row[seen]
-                yield pa.record_batch(
-                    {
-                        "tree": np.full(len(seen), number),
-                        "node": nodes[rows],
-                        "node_downs": tree["downs"][nodes[rows]],
-                        "node_ups": tree["ups"][nodes[rows]],
-                        "feature": vectors.feature[seen],
-                        "value": vectors.value[seen],
-                        "downs": downs[rows],
-                        "ups": ups[rows],
-                    }
-                )
+                bins, at = np.unique(nodes[rows] << 32 | cell[seen], return_inverse=True)
+                node, entry = np.divmod(bins, 1 << 32)
+                columns = {
+                    "tree": np.full(len(bins), number),
+                    "node": node,
+                    "node_downs": tree["downs"][node],
+                    "node_ups": tree["ups"][node],
+                    "feature": cell_features[entry],
+                    "value": cell_values[entry],
+                    "downs": np.bincount(at, downs[rows]).astype(np.int64),
+                    "ups": np.bincount(at, ups[rows]).astype(np.int64),
+                }
+                histograms.append(pa.record_batch(columns))
+            yield pa.concat_batches(histograms)
 
     return cases.mapInArrow(route, _ENTRIES)
 
@@ -184,6 +185,12 @@ class _Vectors:
         # Ascending, and ended by a cell that no search can pass.
         self._cells = np.append(self._row_starts[self.row] + self.feature, len(indices) << 32)
 
+    def distinct_entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's number among the distinct pairs of feature and value, and those pairs."""
+        values, rank = np.unique(self.value[:-1], return_inverse=True)
+        pairs, number = np.unique(self.feature.astype(np.int64) << 32 | rank, return_inverse=True)
+        return number, (pairs >> 32).astype(np.int32), values[pairs & 0xFFFFFFFF]
+
     def descend(self, tree: np.ndarray, steps: int) -> np.ndarray:
         """The node that each vector reaches after at most that many splits."""
         numbers = np.ones_like(self._row_starts)

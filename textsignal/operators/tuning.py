@@ -1,12 +1,13 @@
 """Cross-validation, and running all five classifiers on one bag of daily documents.
 
-Folds are fixed by the calendar, and a candidate is judged by the mean AUC of its 0/1 predictions
+Folds are those of the bag, and a candidate is judged by the mean AUC of its 0/1 predictions
 over the folds that have both labels. Test documents never take part in a choice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
 from textsignal.functions.values import for_ranking
 from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet
+from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet, Model, Trial
 from textsignal.operators.metrics import confusion
 from textsignal.operators.naive_bayes import (
     SMOOTHING,
@@ -35,16 +36,36 @@ CANDIDATE = ("model", "candidate", "parameter_name", "parameter_value")
 _MEAN_DECIMALS = 12
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """The settings and grids of all five models."""
+
+    smoothing_grid: Sequence[float] = SMOOTHING_GRID
+    classifiers: Sequence[Classifier] = CLASSIFIERS
+
+    @classmethod
+    def with_changes(cls, changes: Mapping[str, Mapping]) -> ModelSettings:
+        """The defaults, with changes such as ``{"linear_svc": {"candidates": [0.1, 1]}}``.
+
+        Any field of a classifier may be changed. Naive Bayes has only ``candidates``.
+        """
+        if unknown := set(changes) - set(MODEL_NAMES):
+            raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+        grid = changes.get(NAIVE_BAYES, {}).get("candidates", SMOOTHING_GRID)
+        return cls(grid, [replace(each, **changes.get(each.name, {})) for each in CLASSIFIERS])
+
+
 class Search:
     """The outcome of cross-validating the candidates of one or more models.
 
     ``calls`` has ``CANDIDATE..., is_default, keys..., label, fold, prediction``. In it each
     candidate predicts every fold from the other two, and the test documents after a refit on all
-    three. Candidates are numbered from 1, and the lowest number wins a tie.
+    three. Candidates are numbered from 1, and the lowest number wins a tie. ``models`` are the fits
+    that made the calls, by name and trial, unless the model is a table.
     """
 
-    def __init__(self, calls: DataFrame):
-        self.calls = calls
+    def __init__(self, calls: DataFrame, models: Mapping[str, dict[Trial, Model]] | None = None):
+        self.calls, self.models = calls, models or {}
         auc, is_validation = F.col("auc"), F.col("fold") != TEST_FOLD
         scores = (
             confusion(calls, [*CANDIDATE, "fold"])
@@ -71,12 +92,12 @@ class Search:
         return (calls if tuned else calls.where("is_default")).drop("fold", "is_default")
 
 
-def search_smoothing(bag: BagOfWords) -> Search:
+def search_smoothing(bag: BagOfWords, grid: Sequence[float] = SMOOTHING_GRID) -> Search:
     """Choose the smoothing of naive Bayes. No rows if training lacks a label or any feature."""
-    smoothing = F.col("smoothing")
-    candidate = _candidate(NAIVE_BAYES, "smoothing", SMOOTHING_GRID, smoothing, SMOOTHING)
-    calls = held_out_predictions(bag).select(*candidate, *bag.keys, "label", "fold", "prediction")
-    return Search(checkpoint(calls))
+    default = SMOOTHING if SMOOTHING in grid else grid[0]
+    candidate = _candidate(NAIVE_BAYES, "smoothing", grid, F.col("smoothing"), default)
+    calls = held_out_predictions(bag, grid)
+    return Search(checkpoint(calls.select(*candidate, *bag.keys, "label", "fold", "prediction")))
 
 
 def search_parameters(
@@ -84,7 +105,17 @@ def search_parameters(
 ) -> Search:
     """Choose each classifier's parameter. No rows if training lacks a label or any feature."""
     jobs = [partial(_held_out_calls, features, classifier) for classifier in classifiers]
-    return Search(union_all(concurrently(features.vectors.sparkSession, jobs)))
+    calls, models = zip(*concurrently(features.vectors.sparkSession, jobs))
+    return Search(union_all(calls), {each.name: fits for each, fits in zip(classifiers, models)})
+
+
+def search_all(bag: BagOfWords, features: FeatureSet, models: ModelSettings) -> list[Search]:
+    """``search_smoothing`` and ``search_parameters``, side by side."""
+    searches = [
+        partial(search_smoothing, bag, models.smoothing_grid),
+        partial(search_parameters, features, models.classifiers),
+    ]
+    return concurrently(bag.rows.sparkSession, searches)
 
 
 def default_predictions(bag: BagOfWords) -> DataFrame:
@@ -112,24 +143,28 @@ def default_predictions(bag: BagOfWords) -> DataFrame:
     )
 
 
-def default_and_tuned_predictions(bag: BagOfWords, features: FeatureSet) -> DataFrame:
+def default_and_tuned_predictions(
+    bag: BagOfWords, features: FeatureSet, models: ModelSettings
+) -> DataFrame:
     """The test predictions of all five classifiers, with ``tuned`` false and true.
 
     There are no rows if training lacks a label or any feature.
     """
-    searches = [partial(search_smoothing, bag), partial(search_parameters, features)]
     return union_all(
         search.test_predictions(tuned).withColumn("tuned", F.lit(tuned))
-        for search in concurrently(bag.rows.sparkSession, searches)
+        for search in search_all(bag, features, models)
         for tuned in (False, True)
     )
 
 
-def _held_out_calls(features: FeatureSet, classifier: Classifier) -> DataFrame:
+def _held_out_calls(
+    features: FeatureSet, classifier: Classifier
+) -> tuple[DataFrame, dict[Trial, Model]]:
     """Fit every candidate for every fold, and apply them all in one pass over the documents."""
     values, folds = classifier.candidates, [*range(FOLDS), TEST_FOLD]
     scored, calls = features.vectors.where(F.lit(features.can_train())), {}
-    for (value, fold), model in features.fit(classifier, values, folds).items():
+    models = features.fit(classifier, values, folds)
+    for (value, fold), model in models.items():
         name = f"call_{len(calls)}"
         scored = model.transform(scored).select(*scored.columns, F.col("prediction").alias(name))
         calls[value, fold] = F.when(F.col("fold") == fold, F.col(name))
@@ -141,7 +176,7 @@ def _held_out_calls(features: FeatureSet, classifier: Classifier) -> DataFrame:
     document = [*features.keys, "label", "fold"]
     rows = scored.select(*document, F.explode(by_value).alias("value", "prediction"))
     candidate = _candidate(classifier.name, classifier.parameter, values, F.col("value"), values[0])
-    return checkpoint(rows.select(*candidate, *document, "prediction"))
+    return checkpoint(rows.select(*candidate, *document, "prediction")), models
 
 
 def _candidate(

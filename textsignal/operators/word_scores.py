@@ -2,7 +2,8 @@
 
 A frequent word's score is the log ratio of its share of all words on up days and on down days.
 A day is predicted to rise if the scores of its words sum above zero. The input is *tokens*:
-one row per word occurrence, with ``word``, ``label`` and ``split``.
+one row per word occurrence, with ``word``, ``label`` and ``split``. For fitting and
+predicting, a row may stand for several ``occurrences``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup, attach, with_totals
+from textsignal.core.joins import Lookup, attach, occurrences, token_columns, with_totals
 from textsignal.core.ordering import top_per_group
 from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import is_test, is_train
@@ -28,11 +29,11 @@ SHARE_FLOOR = 1e-7
 
 def class_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., word, pos, neg``: training occurrences under label 1 and under label 0."""
-    label = F.col("label")
+    label, amount = F.col("label"), occurrences(tokens)
     return (
         tokens.where(is_train() & label.isin(0, 1) & F.col("word").isNotNull())
         .groupBy(*by, "word")
-        .agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
+        .agg(sum_if(label == 1, amount).alias("pos"), sum_if(label == 0, amount).alias("neg"))
     )
 
 
@@ -56,9 +57,9 @@ def fit_scores(
     )
 
 
-def score_lookup(scores: DataFrame, by: Sequence[str] = ()) -> Lookup:
+def score_lookup(scores: DataFrame, by: Sequence[str] = (), stored: bool = False) -> Lookup:
     """Fitted scores in the form in which ``predict_days`` and ``explain_days`` take them."""
-    return Lookup(scores.select(*by, "word", "score"), [*by, "word"])
+    return Lookup(scores.select(*by, "word", "score"), [*by, "word"], stored)
 
 
 def summed_score(score: str = "score") -> Column:
@@ -71,8 +72,8 @@ def predict_days(tokens: DataFrame, scores: Lookup, keys: Sequence[str]) -> Data
 
     Words without a score add nothing, and a day's label is the smallest of its rows.
     """
-    scored = scores.join_occurrences(tokens.where(is_test()).select(*keys, "label", "word"), "left")
-    return _call_days(scored, keys)
+    tested = token_columns(tokens.where(is_test()), *keys, "label", "word")
+    return _call_days(scores.join_occurrences(tested, "left"), keys)
 
 
 def fit_and_predict(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
