@@ -1,15 +1,19 @@
 """The whole jobs, from their inputs to the tables they leave, and the command line."""
 
+import json
+import math
+
 import pytest
 
 from tests.odd_rows import HEADLINE_HEADER, headline_line
 from tests.support import assert_same_records, records, run_sql, tuples
 from textsignal import cli
-from textsignal.core.store import read_published
 from textsignal.jobs import collection_report
 from textsignal.jobs.comparison import APPROACHES
+from textsignal.operators.metrics import confusion
 from textsignal.operators.tuning import MODEL_NAMES
-from textsignal.plans import whole_jobs, whole_jobs_sql
+from textsignal.plans import ingestion, whole_jobs, whole_jobs_sql
+from textsignal.sources.post_files import load_post_files
 
 
 @pytest.fixture
@@ -31,12 +35,12 @@ def test_the_word_score_command(spark, headline_file, tmp_path, capsys):
     options = ["--input-dir", headline_file, "--output-dir", output, "--cut", "2020-02-01"]
     cli.main(["word-score", *options, "--save", output], spark)
     assert "accuracy" in capsys.readouterr().out
-    assert tuples(read_published(spark, output, "word-score")) == [(2, 3, 2, 2 / 3)]
-    scores = read_published(spark, output, "word_scores").select("word", "pos", "neg", "score")
+    assert tuples(spark.read.parquet(f"{output}/word-score")) == [(2, 3, 2, 2 / 3)]
+    scores = spark.read.parquet(f"{output}/word_scores").select("word", "pos", "neg", "score")
     assert tuples(scores) == [("boom", 120, 2, 0.5), ("bust", 0, 120, -0.5)]
-    days = read_published(spark, output, "day_predictions").select("total_score", "prediction")
+    days = spark.read.parquet(f"{output}/day_predictions").select("total_score", "prediction")
     assert tuples(days) == [(-1.0, 0), (0.0, 0), (1.0, 1)]
-    assert read_published(spark, output, "top_words").count() == 6
+    assert spark.read.parquet(f"{output}/top_words").count() == 6
 
 
 @pytest.mark.parametrize(
@@ -47,7 +51,7 @@ def test_the_nearest_day_command(spark, headline_file, tmp_path, ties, expected)
     output = str(tmp_path / "out")
     options = ["--input-dir", headline_file, "--output-dir", output, "--cut", "2020-02-01"]
     cli.main(["nearest-day", *options, ties, "--save", output], spark)
-    assert tuples(read_published(spark, output, "nearest-day")) == [expected]
+    assert tuples(spark.read.parquet(f"{output}/nearest-day")) == [expected]
 
 
 def test_any_query_runs_from_the_command_line(spark, tiny_dir, capsys):
@@ -65,7 +69,7 @@ def test_the_classifier_job_scores_ten_models(spark, odd_dir, tmp_path):
         assert row.auc == pytest.approx((row.tp / row.test_up + row.tn / (row.fp + row.tn)) / 2)
     naive_bayes = records(report.where("model = 'naive_bayes'").drop("model", "auc"))
     assert_same_records(naive_bayes, run_sql(whole_jobs_sql.NAIVE_BAYES_TEST_SCORES, odd_dir))
-    written = read_published(spark, str(tmp_path), "test_predictions")
+    written = spark.read.parquet(f"{tmp_path}/test_predictions")
     assert written.count() == 10 * rows[0].test_docs
 
 
@@ -73,7 +77,7 @@ def test_the_comparison_predicts_every_test_day_by_every_approach(spark, odd_dir
     report = records(whole_jobs.approach_comparison_job(spark, odd_dir, str(tmp_path)))
     exact = [row for row in report if row["approach"] in APPROACHES[:3]]
     assert_same_records(exact, run_sql(whole_jobs_sql.EXACT_APPROACH_ACCURACIES, odd_dir))
-    written = read_published(spark, str(tmp_path), "approach_predictions").groupBy("approach")
+    written = spark.read.parquet(f"{tmp_path}/approach_predictions").groupBy("approach")
     assert dict(tuples(written.count())) == dict.fromkeys(APPROACHES, exact[0]["test_days"])
 
 
@@ -100,3 +104,32 @@ def test_jobs_without_data_report_no_scores(spark, empty_dir):
     assert tuples(classifiers) == [(0, 0, 0, None, None, None, None, None)] * 10
     comparison = whole_jobs.approach_comparison_job(spark, empty_dir).drop("approach")
     assert tuples(comparison) == [(0, 0, 0, None)] * 7
+    assert whole_jobs.classifier_experiment_job(spark, empty_dir).isEmpty()
+
+
+def test_a_rerun_of_the_forum_data_set_replaces_both_outputs(spark, tiny_dir, tmp_path):
+    for _ in range(2):
+        rows = ingestion.forum_dataset_job(spark, tiny_dir, str(tmp_path)).count()
+    assert spark.read.parquet(f"{tmp_path}/forum_posts").count() == rows
+    assert load_post_files(spark, f"{tmp_path}/post_files", str(tmp_path)).count() == rows
+
+
+def test_the_experiment_tunes_and_scores_all_models_on_one_random_split(spark, odd_dir, tmp_path):
+    result = whole_jobs.classifier_experiment_job(spark, odd_dir, str(tmp_path), seed=7)
+    documents = tuples(result.select("day", "sp500", "split", "fold").distinct())
+    assert result.count() == len(MODEL_NAMES) * len(documents)
+    assert {row[2:] for row in documents} == {("test", None), *(("train", n) for n in range(3))}
+    training = sum(row[2] == "train" for row in documents)
+    assert abs(training - 0.7 * len(documents)) < 2.5 * math.sqrt(len(documents))
+
+    scores = spark.read.parquet(f"{tmp_path}/cv_scores").orderBy("parameter_value").collect()
+    grids = {name: [row for row in scores if row.model == name] for name in MODEL_NAMES}
+    assert [row.parameter_value for row in grids["random_forest"]] == [10, 20]
+    winners = (max(grid, key=lambda row: row.cv_auc) for grid in grids.values())
+    chosen = result.select("model", "chosen_value", "cv_auc").distinct()
+    assert tuples(chosen) == sorted((row.model, row.parameter_value, row.cv_auc) for row in winners)
+
+    reported = tuples(spark.read.parquet(f"{tmp_path}/test_scores"))
+    assert reported == tuples(confusion(result.where("split = 'test'"), ["model"]))
+    assert all(row[-1] > 0.6 for row in reported)
+    assert json.loads(spark.read.parquet(f"{tmp_path}/settings").first().settings)["seed"] == 7

@@ -39,6 +39,7 @@ from textsignal.plans import (
 STATEMENTS = {
     whole_jobs.word_score_job: whole_jobs_sql.WORD_SCORE_ACCURACY,
     whole_jobs.nearest_day_job: whole_jobs_sql.NEAREST_DAY_ACCURACY,
+    whole_jobs.prediction_backtest_job: whole_jobs_sql.BACKTEST_VALUES,
     ingestion.headline_csv_load: ingestion_sql.LOADED_HEADLINES,
     ingestion.post_csv_load: ingestion_sql.LOADED_POSTS,
     ingestion.forum_dataset_job: ingestion_sql.FORUM_POSTS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     corpus.corpus_day_lookup: corpus_sql.DOCUMENTS_OF_ONE_DAY,
     corpus.corpus_vocabulary: corpus_sql.TERM_VOCABULARY,
     corpus.corpus_count_vectors: corpus_sql.VECTOR_ENTRIES,
+    corpus.day_feature_assembly: corpus_sql.ASSEMBLED_FEATURES,
     terms.comment_ngram_counts: terms_sql.NGRAM_COUNTS,
     terms.term_change_correlation: terms_sql.TERM_CHANGE_CORRELATIONS,
     naive_bayes.naive_bayes_model: naive_bayes_sql.MODEL_PARAMETERS,

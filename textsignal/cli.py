@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,13 +14,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal import plans
+from textsignal.core.outputs import publish
 from textsignal.core.session import build_session
-from textsignal.core.store import publish
-from textsignal.functions.text import WordList
+from textsignal.core.word_lists import WordList
+from textsignal.jobs.backtest import run_backtest
 from textsignal.jobs.collection_report import run_collection_report
+from textsignal.jobs.experiment import run_classifier_experiment
 from textsignal.jobs.forum_dataset import run_forum_dataset
 from textsignal.jobs.headline_predictors import run_nearest_day, run_word_score
 from textsignal.jobs.text_classifier import run_text_classifier
+from textsignal.operators.tuning import ModelSettings
 from textsignal.streaming.forum import land_post_files
 
 PREVIEW_ROWS = 20
@@ -29,6 +33,8 @@ JOBS = {
     "word-score": run_word_score,
     "nearest-day": run_nearest_day,
     "text-classifier": run_text_classifier,
+    "classifier-experiment": run_classifier_experiment,
+    "backtest": run_backtest,
     "forum-dataset": run_forum_dataset,
     "collection-report": run_collection_report,
     "land-posts": land_post_files,
@@ -41,7 +47,8 @@ _OPTIONS = {
     "output_dir": {"help": "folder for the tables that are written"},
     "threads": {"help": "Parquet table of forum thread fetches"},
     "comments": {"help": "Parquet table of forum comment fetches"},
-    "prices": {"help": "Parquet table of index price fetches"},
+    "prices": {"help": "Parquet table of price fetches"},
+    "predictions": {"help": "Parquet table of symbol, day and prediction"},
     "cut": {"type": date.fromisoformat, "help": "first test day, as yyyy-mm-dd"},
     "day": {"type": date.fromisoformat, "help": "the day to look up, as yyyy-mm-dd"},
     "keywords": {"nargs": "+", "help": "a thread is relevant if its title has one of these"},
@@ -49,7 +56,16 @@ _OPTIONS = {
     "keep_ties": {"action": argparse.BooleanOptionalAction, "help": "keep all tied nearest days"},
     "bloom_filter": {"action": "store_true", "help": "select threads by a Bloom filter"},
     "separator": {"choices": ["", " "], "help": "what is put between a day's comments"},
-    "max_features": {"type": int, "help": "widest vector; beyond it rare terms share features"},
+    "min_total": {"type": int, "help": "a word is scored if it occurs more often than this"},
+    "score_bound": {"type": float, "help": "the largest size of a word's score"},
+    "min_count": {"type": int, "help": "occurrences on up days that put a word into the sets"},
+    "seed": {"type": int, "help": "seed of a random split into training and test documents"},
+    "train_share": {"type": float, "help": "share of the documents that a random split trains on"},
+    "models": {
+        "type": lambda text: ModelSettings.with_changes(json.loads(text)),
+        "help": 'changed settings and grids, such as {"linear_svc": {"candidates": [0.1, 1]}}',
+    },
+    "band_rows": {"type": int, "help": "MinHash values per band; more suit larger tables"},
     "files_per_batch": {"type": int, "help": "most files in one batch of the stream"},
     "stop_words": {
         "type": lambda path: WordList(Path(path).read_text(encoding="utf-8").split()),
@@ -62,8 +78,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of ``textsignal.plans``, by name."""
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(module_info.name)
-        found.update({name: getattr(module, name) for name in getattr(module, "__all__", ())})
+        if not module_info.name.endswith("_sql"):
+            module = importlib.import_module(module_info.name)
+            found.update({name: getattr(module, name) for name in getattr(module, "__all__", ())})
     return found
 
 

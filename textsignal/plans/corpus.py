@@ -7,27 +7,37 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.store import publish
+from textsignal.core.outputs import publish
+from textsignal.core.storage import checkpoint
+from textsignal.functions.text import words
 from textsignal.operators.bag_of_words import term_indices
-from textsignal.operators.corpus import DOCUMENT_KEYS, daily_documents
+from textsignal.operators.corpus import (
+    DOCUMENT_KEYS,
+    daily_documents,
+    document_bag,
+    document_chunks,
+    joined_chunks,
+)
 from textsignal.operators.relevance import in_keyword_threads, labelled_comments
+from textsignal.operators.sentiment import with_sentiment
 from textsignal.plans.inputs import load_document_bag, load_index_comments
-from textsignal.sources.tables import load_table
+from textsignal.sources.tables import load_lexicon, load_stop_words, load_table
 
 __all__ = [
     "daily_corpus",
     "corpus_day_lookup",
     "corpus_vocabulary",
     "corpus_count_vectors",
+    "day_feature_assembly",
 ]
 
 DEFAULT_LOOKUP_DAY = date(2022, 5, 4)
 
 
 def daily_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one cleaned, labelled document per day from the comments of index threads."""
-    documents = daily_documents(load_index_comments(spark, data_dir))
-    return publish(documents, output_dir, "daily_corpus")
+    """Store, in chunks, a cleaned and labelled document per day from index threads' comments."""
+    chunks = document_chunks(load_index_comments(spark, data_dir))
+    return joined_chunks(publish(chunks, output_dir, "daily_corpus"))
 
 
 def corpus_day_lookup(
@@ -53,6 +63,30 @@ def corpus_count_vectors(
     """Store a labelled sparse vector for every document, and return the vectors' entries."""
     bag = load_document_bag(spark, data_dir)
     indices = term_indices(bag.vocabulary())
-    publish(bag.vectors(indices, indices.size), output_dir, "count_vectors")
+    vectors = bag.vectors(indices).withColumn("size", F.lit(indices.size))
+    publish(vectors, output_dir, "count_vectors")
     entries = indices.join(bag.term_counts)
     return entries.select(*DOCUMENT_KEYS, "term", "split", "occurrences", "term_index")
+
+
+def day_feature_assembly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store term vectors followed by counts of comments and lexicon words; return their entries."""
+    comments = load_index_comments(spark, data_dir)
+    scored = with_sentiment(comments, words("comment_text"), load_lexicon(spark, data_dir))
+    sums = [F.sum(name).alias(name) for name in ("positive_words", "negative_words")]
+    extras = checkpoint(scored.groupBy(*DOCUMENT_KEYS).agg(F.count("*").alias("comments"), *sums))
+
+    bag = document_bag(comments, load_stop_words(spark, data_dir))
+    indices = term_indices(bag.vocabulary())
+    size = F.lit(indices.size + len(extras.drop(*DOCUMENT_KEYS).columns))
+    publish(bag.vectors(indices, extras).withColumn("size", size), output_dir, "feature_vectors")
+
+    names = {"term": "feature", "occurrences": "value", "term_index": "feature_index"}
+    terms = indices.join(bag.term_counts.withColumn("kind", F.lit("term")))
+    appended = bag.extra_entries(extras, indices.size).withColumn("kind", F.lit("extra"))
+    entries = terms.withColumnsRenamed(names).unionByName(appended)
+    return entries.select(
+        *DOCUMENT_KEYS, "kind", "feature", "split", "label", "value", "feature_index"
+    )

@@ -1,6 +1,6 @@
 """The daily documents and their features in DuckDB SQL, from each document's whole text."""
 
-from textsignal.plans.inputs_sql import COMMENTS, DAY_TRAINS, STOP_WORD
+from textsignal.plans.inputs_sql import COMMENTS, DAY_TRAINS, POLARITY, STOP_WORD
 
 
 def without_punctuation(text: str) -> str:
@@ -37,3 +37,20 @@ TERM_VOCABULARY = f"WITH {_VOCABULARY} SELECT * FROM vocabulary"
 VECTOR_ENTRIES = f"""WITH {_VOCABULARY}
 SELECT day, sp500, term, if(trains, 'train', 'test') AS split, count(*) AS occurrences, term_index
 FROM document_terms JOIN vocabulary USING (term) GROUP BY ALL"""
+
+ASSEMBLED_FEATURES = f"""WITH {_VOCABULARY}, {POLARITY},
+moods AS (
+    SELECT day, sp500, count(*) FILTER (positive) AS positive_words,
+           count(*) FILTER (negative) AS negative_words
+    FROM (SELECT day, sp500, unnest(regexp_extract_all(lower(original), '[0-9a-z]+')) AS word
+          FROM relevant)
+    JOIN polarity USING (word) GROUP BY day, sp500)
+SELECT day, sp500, 'term' AS kind, term AS feature, if(trains, 'train', 'test') AS split, label,
+       count(*)::DOUBLE AS value, term_index AS feature_index
+FROM document_terms JOIN vocabulary USING (term) GROUP BY ALL
+UNION ALL
+SELECT day, sp500, 'extra', unnest(['comments', 'positive_words', 'negative_words']),
+       if(trains, 'train', 'test'), label,
+       unnest([comments, coalesce(positive_words, 0), coalesce(negative_words, 0)]),
+       (SELECT count(*) FROM vocabulary) + unnest([0, 1, 2])
+FROM documents LEFT JOIN moods USING (day, sp500)"""

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textsignal.core.storage import output_folder
+from textsignal.jobs.backtest import publish_backtest
 from textsignal.jobs.collection_report import run_collection_report
 from textsignal.jobs.comparison import run_headline_comparison
+from textsignal.jobs.experiment import run_classifier_experiment
 from textsignal.jobs.headline_predictors import run_nearest_day, run_word_score
 from textsignal.jobs.text_classifier import run_text_classifier
+from textsignal.operators.tuning import ModelSettings
 from textsignal.plans.inputs import load_headline_texts, restore_headline_files, restore_post_files
-from textsignal.sources.tables import load_stop_words
+from textsignal.plans.word_scores import word_score_predictions
+from textsignal.sources.tables import load_stop_words, load_table
 
 __all__ = [
     "word_score_job",
@@ -18,8 +22,18 @@ __all__ = [
     "text_classifier_job",
     "approach_comparison_job",
     "collection_to_report_job",
+    "classifier_experiment_job",
+    "prediction_backtest_job",
 ]
 
+# The experiment's grids, each in rising order so that the smaller value wins a tie.
+EXPERIMENT_GRIDS = {
+    "logistic_regression": {"candidates": (0.03, 0.3)},
+    "random_forest": {"parameter": "trees", "candidates": (10, 20)},
+    "decision_tree": {"candidates": (3, 5)},
+    "linear_svc": {"candidates": (0.1, 1.0)},
+}
+
 
 def word_score_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the headline files to word scores, day predictions and test accuracy."""
@@ -55,3 +69,21 @@ def collection_to_report_job(
 ) -> DataFrame:
     """From raw forum and microblog collections to a report on all approaches, stage by stage."""
     return run_collection_report(spark, data_dir, output_folder(spark, output_dir))
+
+
+def classifier_experiment_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Split the daily documents 70/30 at random, tune five models and score every document."""
+    output_dir = output_folder(spark, output_dir)
+    models = ModelSettings.with_changes(EXPERIMENT_GRIDS)
+    return run_classifier_experiment(spark, data_dir, output_dir, seed, models=models)
+
+
+def prediction_backtest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hold each stock only after its word scores predict a rise, against always holding it."""
+    signals = word_score_predictions(spark, data_dir)
+    fetches = load_table(spark, data_dir, "stock_prices")
+    return publish_backtest(signals, fetches, output_folder(spark, output_dir))

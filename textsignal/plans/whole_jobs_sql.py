@@ -1,10 +1,14 @@
 """The whole jobs in DuckDB SQL, as far as their models have a closed form."""
 
 from textsignal.plans.ingestion_sql import HEADLINE_RECORDS, LOADED_POSTS
-from textsignal.plans.inputs_sql import HEADLINE_TOKENS, STOP_WORD, STORED_HEADLINES
+from textsignal.plans.inputs_sql import HEADLINE_TOKENS, STOP_WORD, STORED_HEADLINES, price_changes
 from textsignal.plans.naive_bayes_sql import HELD_OUT_CALLS, NAIVE_BAYES
 from textsignal.plans.nearest_days_sql import PAIR_ACCURACY, day_pairs
-from textsignal.plans.word_scores_sql import ONE_WORD_SCORE_MODEL, SELECT_WORD_SCORE_ACCURACY
+from textsignal.plans.word_scores_sql import (
+    DAY_PREDICTIONS,
+    ONE_WORD_SCORE_MODEL,
+    SELECT_WORD_SCORE_ACCURACY,
+)
 
 _FILE_TOKENS = f"{HEADLINE_RECORDS}, headlines AS (FROM loaded_headlines), {HEADLINE_TOKENS}"
 _STOCK_DAY = "{'symbol': symbol, 'day': day} AS doc"
@@ -44,3 +48,20 @@ hits AS (
 SELECT approach, (SELECT count(*) FROM docs WHERE trains) AS train_days, test_days, correct,
        correct / nullif(test_days, 0) AS accuracy
 FROM hits, (SELECT count(*) AS test_days FROM docs WHERE NOT trains)"""
+
+BACKTEST_VALUES = f"""WITH signals AS ({DAY_PREDICTIONS}), {price_changes("stock_prices")},
+spans AS (SELECT symbol, min(day) AS first_day, max(day) AS last_day FROM signals GROUP BY symbol),
+positions AS (
+    SELECT c.symbol, trade_date, pct_change, coalesce(prediction, 0) AS held,
+           price / previous_price AS growth
+    FROM changes c JOIN spans USING (symbol)
+    LEFT JOIN signals s ON s.symbol = c.symbol AND s.day = previous_date
+    WHERE previous_date >= first_day AND trade_date <= last_day),
+valued AS (
+    SELECT symbol, trade_date, pct_change, held AS "position",
+           product(if(held = 1, growth, 1)) OVER w AS strategy_value,
+           product(growth) OVER w AS hold_value
+    FROM positions WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT * EXCLUDE (fall), if(fall < 1e-9, 0, fall) AS drawdown FROM (
+    SELECT *, 1 - strategy_value / greatest(1, max(strategy_value) OVER w) AS fall
+    FROM valued WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))"""
