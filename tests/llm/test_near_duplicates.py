@@ -78,7 +78,8 @@ def test_odd_rows(spark):
     long_text = made_up_text(80_000, 1)
     texts = [None, None, "", " \n", "one", "ONE\t", "É", "é", "a b c d e", "a b c d e f", "a b c d"]
     rows = list(enumerate([*texts, long_text, f"{long_text} and more"])) + [(5, "ONE\t")]
-    docs = with_clashing_columns(documents(spark, [*rows, (None, "one")]), "id", "kept", "signature")
+    docs = documents(spark, [*rows, (None, "one")])
+    docs = with_clashing_columns(docs, "id", "kept", "signature")
     assert tuples(near_duplicate_groups(docs, 2)) == [(None, 1, None, True), *brute_force(rows, 2)]
 
 

@@ -65,8 +65,8 @@ class MultiIndex:
     def miss_rate(self, similarity: float) -> float:
         """At most how often the MinHash signatures of so similar sets exceed ``max_distance``."""
         return sum(
-            math.comb(self.size, wrong) * (1 - similarity) ** wrong * similarity ** (self.size - wrong)
-            for wrong in range(self.max_distance + 1, self.size + 1)
+            math.comb(self.size, n) * (1 - similarity) ** n * similarity ** (self.size - n)
+            for n in range(self.max_distance + 1, self.size + 1)
         )
 
     def matrix(self, signatures: pa.Array) -> np.ndarray:
@@ -89,7 +89,7 @@ class MultiIndex:
 
 
 def neighbourhoods(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """``pivot, id`` for rows of ``id, signature``: the least id of each of its keys, if not itself.
+    """``pivot, id, keys`` for rows of ``id, signature``: the least other ids of a row's keys.
 
     Of two ids within ``index.max_distance``, one is a pivot of the other, or they share a pivot.
     """
@@ -117,7 +117,7 @@ def neighbourhoods(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     # Stored, the pivots are a plain scan, so Spark can split a crowded key's part of the join.
     pivots = materialize(holders.groupBy("key").agg(F.min("id").alias("pivot")))
     members = holders.join(pivots, "key").where(F.col("id") != F.col("pivot"))
-    return materialize(members.select("pivot", "id").distinct())
+    return materialize(members.groupBy("pivot", "id").agg(F.count("*").alias("keys")))
 
 
 def close_tiles(
@@ -135,7 +135,8 @@ def close_tiles(
         return F.ceil(F.sum(F.when(on_side, F.col("weight"))) / side_weight)
 
     is_left, rows, columns = F.col("is_left"), F.col("rows"), F.col("columns")
-    grid = sides.groupBy("pivot").agg(blocks(is_left).alias("rows"), blocks(~is_left).alias("columns"))
+    shape = blocks(is_left).alias("rows"), blocks(~is_left).alias("columns")
+    grid = sides.groupBy("pivot").agg(*shape)
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
     along_row = F.sequence(row * columns, (row + 1) * columns - 1)
     along_column = F.sequence(column, rows * columns - 1, columns)
@@ -153,7 +154,7 @@ def close_tiles(
 def close_pairs(left: pa.RecordBatch, right: pa.RecordBatch, index: MultiIndex) -> np.ndarray:
     """A matrix of which rows of a tile's sides are close and of different components."""
     apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
-    return apart & index.are_close(index.matrix(left["signature"]), index.matrix(right["signature"]))
+    return apart & index.are_close(*(index.matrix(side["signature"]) for side in (left, right)))
 
 
 def per_tile(
@@ -177,7 +178,8 @@ def per_tile(
             yield pa.concat_batches(results)
 
     together = tiles.repartition("pivot", "tile")
-    return together.sortWithinPartitions("pivot", "tile", F.desc("is_left")).mapInArrow(apply, schema)
+    in_order = together.sortWithinPartitions("pivot", "tile", F.desc("is_left"))
+    return in_order.mapInArrow(apply, schema)
 
 
 def _runs_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -3,8 +3,8 @@
 Documents with equal shingle sets are first reduced to one. The join then gives each of the others
 its *pivots*, and links are confirmed on full sets in two passes:
 
-1. Every document is compared with its pivots. That alone connects most groups, in linear work.
-2. Documents that share a pivot are compared with each other, unless they are connected already.
+1. Every document is compared with two of its pivots. That connects most groups, in linear work.
+2. A pivot and its documents are compared with each other, unless they are connected already.
 
 Together the passes settle every pair within the signature distance, so the groups are those that
 confirming all such pairs would give.
@@ -13,6 +13,7 @@ confirming all such pairs would give.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -22,9 +23,16 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import lookup_join
 from textsignal.core.storage import materialize
-from textsignal.llm import arrays, hamming_join
+from textsignal.llm import arrays
 from textsignal.llm.components import connected_components, spanning_links
-from textsignal.llm.hamming_join import SIDE_WEIGHT, MultiIndex
+from textsignal.llm.hamming_join import (
+    SIDE_WEIGHT,
+    MultiIndex,
+    close_pairs,
+    close_tiles,
+    neighbourhoods,
+    per_tile,
+)
 from textsignal.llm.shingles import shingle_sets, signatures
 
 SHINGLE_WORDS = 5
@@ -45,9 +53,9 @@ def near_duplicate_groups(
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
     Two documents are linked if the shingle sets of their whole texts have a Jaccard similarity of
-    ``min_percent`` or more. ``component_id`` is the smallest ``doc_id`` that links lead to, and that
-    document is ``kept``. No link is false. With the default ``index``, the signatures of a pair
-    exactly at the threshold are too far apart less than once in 100,000 times.
+    ``min_percent`` or more. ``component_id`` is the smallest ``doc_id`` that links lead to, and
+    that document is ``kept``. No link is false. With the default ``index``, the signatures of a
+    pair exactly at the threshold are too far apart less than once in 100,000 times.
 
     A text that is null or has no words is linked with nothing. A row without ``doc_id`` takes no
     part, has no component and is kept. Rows that share a ``doc_id`` count as copies of one
@@ -63,8 +71,12 @@ def near_duplicate_groups(
 
     comparable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-    sets = materialize(comparable.groupBy("digest", "signature", weight).agg(F.min("id").alias("id")))
-    components = _components(sets, texts, _Comparison(shingle_words, min_percent, index, side_weight))
+    equal_sets = comparable.groupBy("digest", "signature", weight)
+    sets = materialize(equal_sets.agg(F.min("id").alias("id")))
+    confirm = partial(
+        _confirmed_links, shingle_words=shingle_words, min_percent=min_percent, index=index
+    )
+    components = _components(sets, texts, index, side_weight, confirm)
 
     by_digest = _with_component(sets, components).select("digest", "component")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
@@ -81,61 +93,84 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` keeps."""
     dropped = near_duplicate_groups(docs, shingle_words, min_percent).where(~F.col("kept"))
-    return docs.join(materialize(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(materialize(dropped.select("doc_id")), "doc_id", "left_anti")
+    return kept.select(docs.columns)
 
 
-def _components(sets: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
+def _components(
+    sets: DataFrame, texts: DataFrame, index: MultiIndex, side_weight: int, confirm: Callable
+) -> DataFrame:
     """``id, component`` of the distinct sets that are linked to one with a smaller id."""
-    members = hamming_join.neighbourhoods(sets, comparison.index)
-    involved = members.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
+    members = neighbourhoods(sets, index)
+    closest = F.min_by("pivot", F.struct(-F.col("keys"), "pivot")).alias("closest")
+    choices = materialize(members.groupBy("id").agg(F.min("pivot").alias("least"), closest))
+    involved = choices.select("id").union(members.select("pivot")).distinct()
     texts = materialize(lookup_join(texts, involved, ["id"], "left_semi"))
     described = sets.select("id", "weight", "signature")
 
     def links(left: DataFrame, right: DataFrame) -> DataFrame:
-        return comparison.links(left.join(described, "id"), right.join(described, "id"), texts)
+        sides = (side.join(described, "id") for side in (left, right))
+        tiles = close_tiles(*sides, index, side_weight)
+        return per_tile(tiles.join(texts, "id"), confirm, "high bigint, low bigint")
 
-    pivots = members.select("pivot").distinct().withColumn("id", F.col("pivot"))
-    alone = (side.withColumn("component", F.col("id")) for side in (pivots, members))
+    chosen = F.explode(F.array_distinct(F.array("least", "closest"))).alias("pivot")
+    tried = choices.select(chosen, "id")
+    alone = (side.withColumn("component", F.col("id")) for side in (_pivots(tried), tried))
     first = connected_components(links(*alone))
+    second = connected_components(links(*_unsettled(members, choices, first)))
+    merged = first.join(second.toDF("component", "merged"), "component", "left")
+    return merged.select("id", F.coalesce("merged", "component").alias("component")).union(second)
+
 
-    # Around a pivot, every pair that is still apart has a member outside the largest component.
-    members = materialize(_with_component(members, first))
-    sizes = members.groupBy("pivot", "component").count().groupBy("pivot")
+def _unsettled(
+    members: DataFrame, choices: DataFrame, components: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Around each pivot: the rows outside the largest component, and all that they must meet.
+
+    A pivot that is connected to its own least pivot hands its members over to that one. A group
+    of near copies, in which each has dozens of pivots, is then gone through once.
+    """
+    own = _with_component(choices, components).select("id", "least", "component")
+    above = _with_component(own.toDF("pivot", "id", "own"), components)
+    heirs = above.where("own = component").select("pivot", F.col("id").alias("heir"))
+    handed = members.drop("keys").union(_pivots(members)).join(heirs, "pivot", "left")
+    gathered = handed.select(F.coalesce("heir", "pivot").alias("pivot"), "id").distinct()
+    gathered = materialize(_with_component(gathered, components))
+
+    sizes = gathered.groupBy("pivot", "component").count().groupBy("pivot")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     divided = sizes.agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
-    unsettled = materialize(members.join(materialize(divided.drop("parts")), "pivot"))
+    unsettled = materialize(gathered.join(materialize(divided.drop("parts")), "pivot"))
     outsiders = unsettled.where(F.col("component") != F.col("largest"))
-    second = connected_components(links(outsiders.drop("largest"), unsettled.drop("largest")))
+    return outsiders.drop("largest"), unsettled.drop("largest")
 
-    merged = first.join(second.toDF("component", "merged"), "component", "left")
-    return merged.select("id", F.coalesce("merged", "component").alias("component")).union(second)
+
+def _pivots(members: DataFrame) -> DataFrame:
+    """``pivot, id`` for each pivot itself."""
+    return members.select("pivot").distinct().withColumn("id", F.col("pivot"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-class _Comparison:
-    """Finds the links between the two sides of each pivot: by signature, then on full sets."""
-
-    def __init__(self, shingle_words: int, min_percent: int, index: MultiIndex, side_weight: int):
-        self.shingle_words, self.min_percent = shingle_words, min_percent
-        self.index, self.side_weight = index, side_weight
-
-    def links(self, left: DataFrame, right: DataFrame, texts: DataFrame) -> DataFrame:
-        """``high, low``: enough pairs of linked components to connect all that are linked."""
-        tiles = hamming_join.close_tiles(left, right, self.index, self.side_weight)
-        return hamming_join.per_tile(tiles.join(texts, "id"), self._confirm, "high bigint, low bigint")
-
-    def _confirm(self, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-        sets = shingle_sets(pa.concat_arrays([left["text"], right["text"]]), self.shingle_words)
-        sizes = np.array([len(members) for members in sets])
-        shared = _intersection_sizes(sets, len(left))
-        union = sizes[: len(left), None] + sizes[len(left) :] - shared
-        similar = (100 * shared >= self.min_percent * union) & (shared > 0)
-        rows, columns = np.nonzero(similar & hamming_join.close_pairs(left, right, self.index))
-        ends = left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]
-        return pa.record_batch(list(spanning_links(*ends)), ["high", "low"])
+    joined = rows.join(components, "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
+
+
+def _confirmed_links(
+    left: pa.RecordBatch,
+    right: pa.RecordBatch,
+    shingle_words: int,
+    min_percent: int,
+    index: MultiIndex,
+) -> pa.RecordBatch:
+    """``high, low``: enough pairs of a tile's components to connect all that are linked."""
+    sets = shingle_sets(pa.concat_arrays([left["text"], right["text"]]), shingle_words)
+    sizes = np.array([len(members) for members in sets])
+    shared = _intersection_sizes(sets, len(left))
+    union = sizes[: len(left), None] + sizes[len(left) :] - shared
+    similar = (100 * shared >= min_percent * union) & (shared > 0)
+    rows, columns = np.nonzero(similar & close_pairs(left, right, index))
+    ends = left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]
+    return pa.record_batch(list(spanning_links(*ends)), ["high", "low"])
 
 
 def _intersection_sizes(sets: list[np.ndarray], lefts: int) -> np.ndarray:
