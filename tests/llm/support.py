@@ -23,7 +23,8 @@ def made_up_text(count, seed, syllables=SYLLABLES):
 def table(spark, name, rows):
     """A corpus table from tuples of its first columns; the other columns are null."""
     width = SCHEMAS[name].count(",") + 1
-    return spark.createDataFrame([(*row, *[None] * (width - len(row))) for row in rows], SCHEMAS[name])
+    padded = [(*row, *[None] * (width - len(row))) for row in rows]
+    return spark.createDataFrame(padded, SCHEMAS[name])
 
 
 def documents(spark, rows):

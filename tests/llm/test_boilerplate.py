@@ -21,7 +21,8 @@ def pages(sites):
     chance, lines = random.Random(sites), defaultdict(list)
     for spread in range(1, sites + 1):
         for site in chance.sample(range(sites), spread):
-            lines[site].append(chance.choice(["", " \t"]) + f"line {spread}" + chance.choice(["", "\r"]))
+            before, after = chance.choice(["", " \t"]), chance.choice(["", "\r"])
+            lines[site].append(f"{before}line {spread}{after}")
     rows = [(site, "\n".join([*own, ""]), "en", f"site{site}") for site, own in lines.items()]
     return rows + [(sites + n, "our own footer", "en", "site0") for n in range(sites)]
 

@@ -38,7 +38,8 @@ def test_slots_must_be_filled_consistently(spark):
 
 
 def test_each_variant_in_a_document_is_judged_by_itself(spark):
-    variants = [QUESTION.format(a, 1, "m", b, a, 2, "m", a) for a, b in (("Al", "Bo"), ("Cy", "Di"))]
+    casts = [("Al", "Bo"), ("Cy", "Di")]
+    variants = [QUESTION.format(a, 1, "m", b, a, 2, "m", a) for a, b in casts]
     assert flagged(spark, [" ".join(variants)], [ORIGINAL]) == [True]
 
 

@@ -10,7 +10,11 @@ from tests.llm.support import documents, made_up_text, with_clashing_columns
 from tests.support import tuples
 from textsignal.llm.language_id import identify_languages, keep_identified, learn_profiles
 
-LANGUAGES = {"aa": "ka lo mi ne su".split(), "bb": "th er ing wh é".split(), "cc": "да но ри".split()}
+LANGUAGES = {
+    "aa": "ka lo mi ne su".split(),
+    "bb": "th er ing wh é".split(),
+    "cc": "да но ри".split(),
+}
 LABELLED = [
     (n, made_up_text(60, n, LANGUAGES[lang]), lang) for n, lang in enumerate(list(LANGUAGES) * 4)
 ]
@@ -21,7 +25,8 @@ def profile(texts, size):
     for text in texts:
         for word in "".join(sign if sign.isalpha() else " " for sign in text.lower()).split():
             padded = f" {word} "
-            counts.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+            for n in (1, 2, 3):
+                counts.update(padded[at : at + n] for at in range(len(padded) - n + 1))
     del counts[" "]
     ranked = sorted(counts, key=lambda ngram: (-counts[ngram], ngram))[:size]
     return {ngram: place for place, ngram in enumerate(ranked)}
@@ -32,7 +37,7 @@ def test_predictions_and_scores_equal_brute_force(spark):
     texts = [made_up_text(n, n, everything).title() + ", 42!" for n in [*range(1, 30), 120_000]]
     profiles = learn_profiles(documents(spark, LABELLED), 40)
     found = identify_languages(documents(spark, list(enumerate(texts))), profiles, 25, 40).collect()
-    known = {lang: profile([row[1] for row in LABELLED if row[2] == lang], 40) for lang in LANGUAGES}
+    known = {name: profile([t for _, t, of in LABELLED if of == name], 40) for name in LANGUAGES}
     for row in found:
         own = profile([row.text], 25)
         distance, lang = min(

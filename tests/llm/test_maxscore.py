@@ -32,7 +32,10 @@ def sparse_vectors(count, lowest):
     """Vectors with a few common terms and many rare ones, some of them given twice."""
     chance = random.Random(count)
     terms = [[int(chance.paretovariate(0.6)) for _ in range(n % 9)] for n in range(count)]
-    return [(n, [t % 999 for t in ts], [chance.randint(lowest, 9) for _ in ts]) for n, ts in enumerate(terms)]
+    return [
+        (n, [term % 999 for term in own], [chance.randint(lowest, 9) for _ in own])
+        for n, own in enumerate(terms)
+    ]
 
 
 @pytest.mark.parametrize("lowest, shard_postings", [(1, 10**6), (-9, 10**6), (-9, 2500)])
@@ -48,7 +51,8 @@ def test_dense_search_with_ties_and_odd_rows(spark):
     common = [0.5, -0.25, 0.1, 0.0]
     rows = [(n, common if n % 3 == 0 else [chance.gauss(0, 1) for _ in common]) for n in range(700)]
     rows += [(-20, [1.0]), (720, []), (740, [-9.0] * 3000)]
-    unusable = [(760, None), (780, [1.0, None]), (800, [math.nan]), (820, [math.inf]), (None, [9.0])]
+    unusable = [(760, None), (780, [1.0, None]), (800, [math.nan]), (820, [math.inf])]
+    unusable += [(None, [9.0])]
     embeddings = table(spark, "embeddings", [*rows, *rows[:50], *unusable])
     vectors = quantized_vectors(embeddings, "vec_id", "embedding", 64)
     vectors = with_clashing_columns(vectors, "tile", "score", "rank")

@@ -48,7 +48,8 @@ def spans_of(spark, texts):
 
 def test_base_spans_equal_the_patterns(spark):
     chance = random.Random(1)
-    parts = [*"@@...+- ()aZé🙂İ_\0", "1", "0", "25", "256", "007", "1.2", ".3.4", "4242 4242", "b.org"]
+    parts = [*"@@...+- ()aZé🙂İ_\0", "1", "0", "25", "256", "007", "1.2", ".3.4"]
+    parts += ["4242 4242", "b.org"]
     parts += ["4242424242424242", "+1 (555) ", "account ", "token=", "://", "::", " Road"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(20_000)]
     found = [[span for span in spans if span[0] in BASE_KINDS] for spans in spans_of(spark, texts)]
@@ -72,7 +73,9 @@ def test_kinds_that_need_a_scheme_or_a_cue(spark):
         assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "token=", "account ", ":", "x://", " Road"])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1", "token=", "account ", ":", "x://", " Road"]
+)
 def test_long_runs_of_anchors_are_read_to_the_end(spark, unit):
     text = unit * 50_000 + ", jo@example.org"
     assert ("email", len(text) - 14, len(text)) in spans_of(spark, [text])[0]

@@ -50,7 +50,7 @@ def test_random_pairs_equal_brute_force(spark, turns_per_part):
         parts = [row for row in rows if row.conv_id == conv_id]
         shared = max(n for n in range(min(map(len, pair)) + 1) if pair[0][:n] == pair[1][:n])
         assert "".join(row.prompt for row in parts) == rendered(pair[0][:shared])
-        answers = [[f"{text}$" for role, text in turns[shared:] if role != "user"] for turns in pair]
+        answers = [[f"{text}$" for role, text in own[shared:] if role != "user"] for own in pair]
         for side, turns, expected in zip(("chosen", "rejected"), pair, answers):
             assert "".join(row[side] for row in parts) == rendered(turns[shared:])
             assert [text for row in parts for text in learned(row, side)] == expected
@@ -59,9 +59,10 @@ def test_random_pairs_equal_brute_force(spark, turns_per_part):
 
 def test_odd_rows(spark):
     long_text = "word " * 200_000
-    start = [(1, None, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user", "?")]
+    start = [(1, None, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user")]
     chosen = table(spark, "conversations", [*start, *start, (1, 7, "assistant", long_text)])
-    rejected = table(spark, "conversations", [*start, (1, 2, "assistant", None), (2, 0, "user", "")])
+    endings = [(1, 2, "assistant", None), (2, 0, "user", "")]
+    rejected = table(spark, "conversations", start + endings)
     chosen = with_clashing_columns(chosen, "chosen", "part", "prompt")
     paired, alone = format_preferences(chosen, rejected, PLAIN).orderBy("conv_id").collect()
     assert paired.prompt == "[unknown]$ [user]a$ [user]b$ "

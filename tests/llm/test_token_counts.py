@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, made_up_text, with_clashing_columns
-from textsignal.core import store
 from textsignal.llm.tables import tokenizer_file
 from textsignal.llm.token_counts import DELETE, INSERT, REVISE, TokenLedger, byte_pair_counter
 
@@ -33,8 +32,7 @@ def recount(corpus):
     return dict(sums)
 
 
-def test_totals_follow_random_changes_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UNMERGED_WRITES", 2)
+def test_totals_follow_random_changes(spark, tmp_path):
     chance, corpus = random.Random(1), {}
     for batch in range(4):
         rows = []

@@ -43,7 +43,7 @@ def widespread_lines(
     site: str = "source",
     bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """``line_hash, sites, exact``: the lines of ``docs`` that are on ``min_sites`` or more sites."""
+    """``line_hash, sites, exact``: the lines of ``docs`` on ``min_sites`` or more sites."""
     margin = max(1, min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**bits))
     estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("sites"))
     plausible = materialize(estimates.where(F.col("sites") >= min_sites - margin))

@@ -1,9 +1,9 @@
 """Benchmark decontamination that also catches questions with other numbers, names and units.
 
 Documents and benchmark items are turned into templates, and windows of their tokens are joined by
-hash. A Bloom filter of bounded size keeps nearly all corpus windows out of that join. Matches at one
-offset between a document and an item form an *alignment*, whose slots must be filled consistently:
-equal values stay equal, and different names or units stay different.
+hash. A Bloom filter of bounded size keeps nearly all corpus windows out of that join. Matches at
+one offset between a document and an item form an *alignment*, whose slots must be filled
+consistently: equal values stay equal, and different names or units stay different.
 """
 
 from __future__ import annotations

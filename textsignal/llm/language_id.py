@@ -74,7 +74,9 @@ def identify_languages(
     return docs.withColumns({"lang_pred": nearest["lang"], "score": nearest["score"]})
 
 
-def keep_identified(docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is of a known language by ``min_score``."""
     wrapped = docs.select("text", F.struct(docs.drop("text").columns).alias("others"))
     identified = identify_languages(wrapped, profiles)

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
 
 Candidates are dealt into shards and queries into blocks, and a task searches one shard for one
-block. It walks the shard's postings in segments of rising ids. For each query and segment, the terms
-whose score bounds together cannot beat the k-th best score so far are *non-essential*. Only the
-essential terms' postings are traversed. The others are probed, the largest bound first, for as long
-as a candidate can still get in. Each shard's best are then merged.
+block. It walks the shard's postings in segments of rising ids. For each query and segment, the
+terms whose score bounds together cannot beat the k-th best score so far are *non-essential*. Only
+the essential terms' postings are traversed. The others are probed, the largest bound first, for as
+long as a candidate can still get in. Each shard's best are then merged.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def top_k(
 
     Both tables have ``id, terms, weights``: integer terms with integer weights of either sign, such
     as quantised term impacts or vector components. Scores are exact while the sum of their parts'
-    sizes is below 2**53, and stop at the ends of 64 bits. Ties go to the smaller id, and a candidate
-    that shares no term with the query scores 0.
+    sizes is below 2**53, and stop at the ends of 64 bits. Ties go to the smaller id, and a
+    candidate that shares no term with the query scores 0.
 
     A row with a null anywhere, or with lists of unequal length, takes no part. Rows that share an
     id count as copies of one. Other columns are ignored, and an empty side gives an empty result.
@@ -72,7 +72,9 @@ def top_k(
     blocks = max(math.ceil(_total_terms(queries, k) / BLOCK_TERMS), math.ceil(2 * cores / shards))
 
     def tiled(rows: DataFrame, tiles: Column) -> DataFrame:
-        return rows.select(F.explode(tiles).alias("tile"), *(F.col(c).alias(c) for c in rows.columns))
+        # New columns, or Spark could not tell the sides apart if they come from one table.
+        renewed = [F.col(name).alias(name) for name in rows.columns]
+        return rows.select(F.explode(tiles).alias("tile"), *renewed)
 
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)) for count in (shards, blocks))
     asking = tiled(queries, F.sequence(block * shards, (block + 1) * shards - 1))
@@ -84,12 +86,13 @@ def top_k(
     tiles = asking.groupBy("tile").cogroup(indexed.groupBy("tile"))
     found = tiles.applyInArrow(search, "query_id bigint, id bigint, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "id", F.floor("score").alias("score"))
+    rank, score = F.col("place").alias("rank"), F.floor("score").alias("score")
+    return best.select("query_id", rank, "id", score)
 
 
 def _well_formed(rows: DataFrame) -> DataFrame:
     terms, weights = F.col("terms"), F.col("weights")
-    sizes = [F.array_size(each) for each in (weights, F.array_compact(terms), F.array_compact(weights))]
+    sizes = list(map(F.array_size, [weights, F.array_compact(terms), F.array_compact(weights)]))
     is_whole = F.array(*sizes) == F.array_repeat(F.array_size(terms), len(sizes))
     usable = rows.where(F.col("id").isNotNull() & terms.isNotNull() & is_whole)
     return usable.select(F.col("id").cast("bigint"), "terms", "weights")
@@ -229,7 +232,11 @@ def _beating(queries: _Vectors, floors: np.ndarray, segment: _Segment) -> list[n
 
 
 def _admit(
-    best_scores: np.ndarray, best_ids: np.ndarray, query: np.ndarray, scores: np.ndarray, ids: np.ndarray
+    best_scores: np.ndarray,
+    best_ids: np.ndarray,
+    query: np.ndarray,
+    scores: np.ndarray,
+    ids: np.ndarray,
 ) -> None:
     """Merge new hits into each query's row of best hits, in place."""
     count, k = best_scores.shape

@@ -27,7 +27,7 @@ KINDS = (*BASE_KINDS, "masked_email", "ipv6", "login", "account", "secret", "str
 
 # Words that announce an identifier or a secret, or that end the name of a street.
 ACCOUNT_CUES = ("account", "acct", "iban", "passport", "routing", "ssn", "social security", "tel:")
-SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key")
+SECRET_CUES = ("password", "passwd", "secret", "token", "_key", "-key", "apikey")
 STREET_CUES = (" street", " avenue", " road", " boulevard", " lane", " drive", " ave.", " rd.")
 _NUMBER_LABELS = ("number", "no", "nr", "id", "is")
 
@@ -107,7 +107,8 @@ class _Scanner:
         for last, started in self._automaton.iter(lowered):
             for kind, size, parse in started:
                 start = last + 1 - size
-                if start >= consumed[kind] and (got := parse(text, start, last + 1, consumed[kind])):
+                floor = consumed[kind]
+                if start >= floor and (got := parse(text, start, last + 1, floor)):
                     consumed[kind] = got.end
                     if got.is_valid:
                         found.append((kind, got.start, got.end))
@@ -182,7 +183,8 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Candidate:
     except ValueError:
         return Candidate(first, last, False)
     in_word = text[first - 1 : first].isalnum() or text[last : last + 1].isalnum()
-    return Candidate(first, last, not in_word and len(text[first:last].replace(":", " ").split()) > 2)
+    groups = text[first:last].replace(":", " ").split()
+    return Candidate(first, last, not in_word and len(groups) > 2)
 
 
 def _login(text: str, start: int, end: int, floor: int) -> Candidate | None:

@@ -51,7 +51,8 @@ class Tokens(NamedTuple):
         The verbatim key finds copies whose names have lost their capital letters.
         """
         placeholders = arrays.mix(np.arange(UNIT + 1, dtype=np.uint64))[self.kinds]
-        yield arrays.window_hashes(np.where(self.kinds == LITERAL, self.values, placeholders), width)
+        template = np.where(self.kinds == LITERAL, self.values, placeholders)
+        yield arrays.window_hashes(template, width)
         yield arrays.window_hashes(self.values, width)
 
 

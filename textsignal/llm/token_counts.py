@@ -48,7 +48,9 @@ def byte_pair_counter(
     ranks = spark.sparkContext.broadcast({base64.b64decode(token): int(n) for token, n in lines})
 
     def make_kernel() -> Callable[[pa.Array], pa.Array]:
-        encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}
+        )
         return lambda texts: pa.array(
             [len(encoding.encode_ordinary(text)) for text in arrays.strings(texts)], pa.int64()
         )
