@@ -31,7 +31,8 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` follows a changed text. A text that was null or blank already stays.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
+    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
+    cleaned = remove_boilerplate(wrapped)
     is_changed = F.col("n_removed") > 0
     size = F.when(is_changed, F.length("text")).otherwise(F.col("doc.n_chars"))
     updated = F.col("doc").withField("text", F.col("text")).withField("n_chars", size)
@@ -55,8 +56,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens`` and the ``text`` that the ids decode to. Null has no ids."""
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL))
-    derived = {"n_tokens": F.size("ids").cast("bigint"), "text": tokenizer.decode("ids")}
-    return tokenizer.encode(docs).withColumns(derived)
+    encoded = tokenizer.encode(docs, with_decoded=True).withColumnRenamed("decoded", "text")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "text")
 
 
 STAGES = [
