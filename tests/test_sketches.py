@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records, run_sql, tuples
-from textsignal.core.store import read_published
+from textsignal.core.word_lists import WordList
 from textsignal.functions.splits import split_at_random
-from textsignal.functions.text import WordList
 from textsignal.operators.bloom import BloomFilter
 from textsignal.operators.term_statistics import frequent_term_estimates
 from textsignal.plans import relevance, terms, terms_sql
@@ -71,7 +70,7 @@ def test_the_random_split_is_balanced_disjoint_and_independent_of_layout(spark,
     sizes = split.rollup("label").agg(F.count("*"), F.count_if(F.col("split") == "train"))
     assert all(abs(train - 0.7 * n) <= 2.5 * math.sqrt(n) for _, n, train in sizes.collect())
 
-    train, test = (read_published(spark, str(tmp_path), f"{s}_comments") for s in ("train", "test"))
+    train, test = (spark.read.parquet(f"{tmp_path}/{s}_comments") for s in ("train", "test"))
     assert train.join(test, "row_idx").isEmpty()
     assert train.count() + test.count() == split.count()
     assert split.repartition(5).where(F.col("split") != split_at_random("row_idx")).isEmpty()
