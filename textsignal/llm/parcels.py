@@ -91,12 +91,14 @@ def pack_by_key(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     Only one record per key goes to the key's bucket, with the key's ``count`` in this load. The
     others are known to repeat already and are dealt out evenly, so no key crowds a bucket. The
     fields ``key`` and ``count`` are overwritten.
+
+    Routes depend on the records' order, so a task that is run again must see the same order.
     """
     records["key"] = keys = shortened(records["key"], buckets)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     records["count"] = 0
-    records["count"][order[firsts]] = np.diff(firsts, append=len(keys))
+    records["count"][np.minimum.reduceat(order, firsts)] = np.diff(firsts, append=len(keys))
     anywhere = bucket_of(np.arange(len(keys)) >> 6, buckets)
     return pack(records, np.where(records["count"] > 0, keys >> 32, anywhere))
 

@@ -15,7 +15,7 @@ Hashes only route pieces. Every mark comes from bytes matched in an index.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -98,8 +98,8 @@ def _shared_anchors(
         crowds = pa.table({"anchor": keys[crowded].view(np.int64), "pieces": counts[crowded]})
         return pa.concat_tables([places, crowds], promote_options="default")
 
-    schema = f"{PARCELS}, anchor bigint, pieces bigint"
-    found = materialize(parcels.per_bucket(docs.mapInArrow(send, PARCELS), _ANCHOR, sift, schema))
+    sent, schema = _sent(docs, send), f"{PARCELS}, anchor bigint, pieces bigint"
+    found = materialize(parcels.per_bucket(sent, _ANCHOR, sift, schema))
     crowds = found.where(F.col("anchor").isNotNull()).select("anchor", "pieces")
     heaviest = crowds.orderBy(F.desc("pieces"), "anchor").limit(MAX_CROWDED_ANCHORS)
     crowded = _Crowded(heaviest.toArrow()["anchor"].to_numpy().view(np.uint64), buckets)
@@ -129,7 +129,12 @@ def _match_in_shards(
         marks += (repeats for repeats, _ in _match(shard[~shard["repeated"]], cutter))
         return _pack_by_document(np.concatenate(marks), shards)
 
-    return parcels.per_bucket(candidates.mapInArrow(send, PARCELS), cutter.piece, match, PARCELS)
+    return parcels.per_bucket(_sent(candidates, send), cutter.piece, match, PARCELS)
+
+
+def _sent(docs: DataFrame, send: Callable) -> DataFrame:
+    """Parcels made from documents in a fixed order, so that a lost task makes the same again."""
+    return docs.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
 
 
 def _match(pieces: np.ndarray, cutter: _Cutter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
