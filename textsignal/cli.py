@@ -7,7 +7,7 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -26,6 +26,8 @@ from textsignal.jobs.text_classifier import run_text_classifier
 from textsignal.operators.tuning import ModelSettings
 from textsignal.streaming.forum import land_post_files
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 60
 
@@ -84,11 +86,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job and per query, with an option for each of its parameters."""
+def build_parser(runs: Commands | None = None) -> argparse.ArgumentParser:
+    """A subcommand per job and per query, or per one of ``runs``, with an option per parameter."""
     parser = argparse.ArgumentParser(prog="textsignal", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, run in {**JOBS, **all_queries()}.items():
+    for name, run in (runs or {**JOBS, **all_queries()}).items():
         description = inspect.getdoc(run)
         command = commands.add_parser(
             name,
@@ -102,13 +104,17 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             flag = f"--{parameter.name.replace('_', '-')}"
             required = parameter.default is parameter.empty
-            command.add_argument(flag, required=required, **_OPTIONS[parameter.name])
+            command.add_argument(flag, required=required, **_OPTIONS.get(parameter.name, {}))
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    runs: Commands | None = None,
+) -> None:
     """Run one command and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(runs).parse_args(argv))
     name, run, save = arguments.pop("command"), arguments.pop("run"), arguments.pop("save", None)
     result = run(spark or build_session(), **arguments)
     if save:
