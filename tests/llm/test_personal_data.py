@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, with_clashing_columns
-from textsignal.llm.personal_data import BASE_KINDS, find_personal_data, redacted
+from textsignal.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data
 
 
 def digits(text):
@@ -85,7 +85,7 @@ def test_odd_rows_and_redaction(spark):
     text = "é 10.0.0.1@example.org or +49 30 555 0100."
     rows = [(1, None), (2, ""), (None, text), (None, text)]
     found = find_personal_data(with_clashing_columns(documents(spark, rows), "spans", "kind"))
-    cleaned = found.select(F.size("spans"), redacted(F.col("text"), F.col("spans")), "kind")
+    cleaned = redact_personal_data(found).select(F.size("spans"), "text", "kind")
     expected = [(0, None), (0, ""), (3, "é <IP> or <PHONE>."), (3, "é <IP> or <PHONE>.")]
     assert [tuple(row) for row in cleaned.collect()] == [(*row, "clash") for row in expected]
     assert spans_of(spark, []) == []

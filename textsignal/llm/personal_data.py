@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import ipaddress
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from textsignal.llm import arrays
 
@@ -64,23 +63,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("spans", arrays.per_text(lambda: _Scanner().scan, schema)("text"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with a tag such as ``<EMAIL>`` in place of each span, or of overlapping spans."""
+def redact_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with a tag such as ``<EMAIL>`` in place of each span of ``text``. Null stays null.
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        tagged = F.concat(state["text"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        so_far = F.when(span["start"] >= state["done"], tagged).otherwise(state["text"])
-        return F.struct(so_far.alias("text"), F.greatest(state["done"], span["end"]).alias("done"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["done"] + 1))
-
-    def by_start(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))
-
-    nothing = F.struct(F.lit(""), F.lit(0)).cast("struct<text: string, done: int>")
-    return F.aggregate(F.sort_array(F.transform(spans, by_start)), nothing, step, finish)
+    Spans that overlap share the tag of the first.
+    """
+    return docs.withColumn("text", arrays.per_text(lambda: _Scanner().redact, "string")("text"))
 
 
 class _Scanner:
@@ -98,9 +86,24 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The spans of each text."""
-        spans = map(self._spans, arrays.strings(texts), arrays.strings(pc.ascii_lower(texts)))
         fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-        return pa.array(list(spans), pa.list_(pa.struct(fields)))
+        return pa.array([spans for _, spans in self._scanned(texts)], pa.list_(pa.struct(fields)))
+
+    def redact(self, texts: pa.Array) -> pa.Array:
+        """Each text with tags for its spans."""
+        redacted = []
+        for text, spans in self._scanned(texts):
+            parts, done = [], 0
+            for kind, start, end in sorted(spans, key=lambda span: span[1:]):
+                if start >= done:
+                    parts += text[done:start], f"<{kind.upper()}>"
+                done = max(done, end)
+            redacted.append("".join([*parts, text[done:]]))
+        return pa.array(redacted, pa.string(), mask=texts.is_null())
+
+    def _scanned(self, texts: pa.Array) -> Iterator[tuple[str, list]]:
+        for text, lowered in zip(arrays.strings(texts), arrays.strings(pc.ascii_lower(texts))):
+            yield text, self._spans(text, lowered)
 
     def _spans(self, text: str, lowered: str) -> list[tuple[str, int, int]]:
         consumed, found = [0] * len(KINDS), []

@@ -15,6 +15,17 @@ from textsignal.llm.repeated_spans import remove_repeats
 from textsignal.llm.sentence_pieces import PieceTokenizer
 from textsignal.llm.tables import PIECE_MODEL, load_corpus_table, tokenizer_file
 
+__all__ = [
+    "repeated_span_removal",
+    "nearest_embeddings",
+    "personal_data_report",
+    "benchmark_contamination",
+    "word_pair_duplicates",
+    "language_predictions",
+    "boilerplate_removal",
+    "sentence_piece_round_trip",
+]
+
 QUANTIZATION_SCALE = 64
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
