@@ -6,7 +6,9 @@ tag ``file_name`` gives the name under which a file was first delivered.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from textsignal.core.folders import Folder
 from textsignal.core.joins import Lookup
 from textsignal.core.outputs import write_folder
+from textsignal.core.session import concurrently
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_BLOCK_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _EMPTY_TAG = "__HIVE_DEFAULT_PARTITION__"
 # Restored files end in an extra line break, so that scans see even empty ones. Unlike LF, CRLF
 # never alters the last line.
@@ -85,15 +89,13 @@ def restore_files(archive: DataFrame, folder: str, tags: Sequence[str] = ()) ->
     It lies inside ``folder``. One that an earlier run restored completely is used again.
     """
     spark, landing, tags = archive.sparkSession, f"{folder}/files", [*tags, "file_name"]
+    files = archive.select(*(_stored_tag(F.col(tag)).alias(tag) for tag in tags), "content")
+    value, values = F.col("value"), archive.select(F.explode(F.array(tags)).alias("value"))
+    hashed = values.where(~value.rlike(_PLAIN_TAG)).select(_stored_tag(value).alias("tag"), value)
 
     def write(draft: str) -> None:
-        files = archive.select(*(_stored_tag(F.col(tag)).alias(tag) for tag in tags), "content")
-        files.write.partitionBy(tags).text(draft, lineSep=_FINAL_BREAK)
-        value = F.col("value")
-        values = archive.select(F.explode(F.array(tags)).alias("value"))
-        unfit = values.where(~value.rlike(_PLAIN_TAG))
-        hashed = unfit.select(_stored_tag(value).alias("tag"), value)
-        if not hashed.isEmpty():
+        restore = partial(files.write.partitionBy(tags).text, draft, lineSep=_FINAL_BREAK)
+        if concurrently(spark, [hashed.count, restore])[0]:
             hashed.distinct().write.parquet(f"{draft}/{_HASHED_TAGS}")
 
     if not Folder(spark, landing).exists():
@@ -109,14 +111,26 @@ def _stored_tag(value: Column) -> Column:
 def _lines(scan: DataFrame) -> DataFrame:
     value, file = F.col("value"), F.col("_metadata")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    # A filter on the file's size alone lets a scan for split files pass over the small ones.
+    is_large = file["file_size"] > _smallest_block(scan.sparkSession)
     return scan.select(
         _without_scheme("_metadata.file_path").alias("path"),
         file["file_block_start"].alias("block"),
         file["file_block_length"].alias("block_size"),
-        (file["file_block_length"] < file["file_size"]).alias("is_split"),
+        (is_large & (file["file_block_length"] < file["file_size"])).alias("is_split"),
         line.alias("line"),
     )
 
 
+def _smallest_block(spark: SparkSession) -> int:
+    """Spark never splits a file of at most this many bytes."""
+
+    def in_bytes(setting: str) -> int:
+        number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+        return int(number) * 1024 ** "bkmgtp".index(unit)
+
+    return min(map(in_bytes, _BLOCK_SETTINGS))
+
+
 def _without_scheme(uri: str) -> Column:
     return F.regexp_replace(uri, "^[^/]*/+", "/")
