@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.core.storage import materialize
+from textsignal.functions.values import sum_if
 from textsignal.llm import arrays, parcels
 
 # A side of a tile weighs about this much at most, which bounds the memory of a comparison.
@@ -120,29 +121,41 @@ def neighbourhoods(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     return materialize(members.groupBy("pivot", "id").agg(F.count("*").alias("keys")))
 
 
-def close_tiles(
-    left: DataFrame, right: DataFrame, index: MultiIndex, side_weight: int = SIDE_WEIGHT
-) -> DataFrame:
-    """Tiles in which each row of ``left`` meets the close rows of ``right`` with its ``pivot``.
+def merged_neighbourhoods(members: DataFrame) -> DataFrame:
+    """``pivot, id`` from ``neighbourhoods``, such that any two close ids have a pivot in common.
+
+    Each of a group of near copies has dozens of pivots. A pivot therefore hands itself and its
+    members over to its own least pivot, unless they share a single key, which may be by chance.
+    """
+    related = members.where(F.col("keys") > 1).groupBy("id").agg(F.min("pivot"))
+    heirs = materialize(related.toDF("pivot", "heir"))
+    own = members.select("pivot").distinct().withColumn("id", F.col("pivot"))
+    handed = members.drop("keys").union(own).join(heirs, "pivot", "left")
+    return handed.select(F.coalesce("heir", "pivot").alias("pivot"), "id").distinct()
+
+
+def close_tiles(members: DataFrame, index: MultiIndex, side_weight: int = SIDE_WEIGHT) -> DataFrame:
+    """Tiles in which each pivot's members ``on_left`` meet its close members ``on_right``.
 
-    Both have ``pivot, id, component, weight, signature``. Rows of one component need not meet.
-    Returns them with ``tile`` and ``is_left``, but only those with a partner in their tile.
+    Members also have ``id, component, weight, signature``, and those of one component need not
+    meet. Returns them with ``tile`` and ``is_left``, but only those with a partner in their tile.
     """
-    sides = left.withColumn("is_left", F.lit(True))
-    sides = sides.unionByName(right.withColumn("is_left", F.lit(False)))
+    rows, columns = F.col("rows"), F.col("columns")
+    weights = [sum_if(F.col(side), "weight") for side in ("on_left", "on_right")]
+    shape = [F.ceil(weight / side_weight) for weight in weights]
+    grids = members.groupBy("pivot").agg(*shape).toDF("pivot", "rows", "columns")
 
-    def blocks(on_side: Column) -> Column:
-        return F.ceil(F.sum(F.when(on_side, F.col("weight"))) / side_weight)
+    def places(side: str, tiles: Column) -> Column:
+        is_left = F.lit(side == "on_left").alias("is_left")
+        listed = F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), is_left))
+        return F.when(F.col(side), listed).otherwise(F.array())
 
-    is_left, rows, columns = F.col("is_left"), F.col("rows"), F.col("columns")
-    shape = blocks(is_left).alias("rows"), blocks(~is_left).alias("columns")
-    grid = sides.groupBy("pivot").agg(*shape)
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
-    along_row = F.sequence(row * columns, (row + 1) * columns - 1)
-    along_column = F.sequence(column, rows * columns - 1, columns)
-    tile = F.explode(F.when(is_left, along_row).otherwise(along_column)).alias("tile")
-    placed = sides.join(materialize(grid.dropna()), "pivot")
-    tiles = placed.select("pivot", tile, "is_left", "id", "component", "signature")
+    along_row = places("on_left", F.sequence(row * columns, (row + 1) * columns - 1))
+    along_column = places("on_right", F.sequence(column, rows * columns - 1, columns))
+    tiles = members.join(materialize(grids.where(rows * columns > 0)), "pivot").select(
+        "pivot", F.inline(F.concat(along_row, along_column)), "id", "component", "signature"
+    )
 
     def with_partners(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
         close = close_pairs(left, right, index)

@@ -30,6 +30,7 @@ from textsignal.llm.hamming_join import (
     MultiIndex,
     close_pairs,
     close_tiles,
+    merged_neighbourhoods,
     neighbourhoods,
     per_tile,
 )
@@ -108,46 +109,34 @@ def _components(
     texts = materialize(lookup_join(texts, involved, ["id"], "left_semi"))
     described = sets.select("id", "weight", "signature")
 
-    def links(left: DataFrame, right: DataFrame) -> DataFrame:
-        sides = (side.join(described, "id") for side in (left, right))
-        tiles = close_tiles(*sides, index, side_weight)
-        return per_tile(tiles.join(texts, "id"), confirm, "high bigint, low bigint")
+    def connected(rows: DataFrame) -> DataFrame:
+        tiles = close_tiles(rows.join(described, "id"), index, side_weight).join(texts, "id")
+        return connected_components(per_tile(tiles, confirm, "high bigint, low bigint"))
 
-    chosen = F.explode(F.array_distinct(F.array("least", "closest"))).alias("pivot")
-    tried = choices.select(chosen, "id")
-    alone = (side.withColumn("component", F.col("id")) for side in (_pivots(tried), tried))
-    first = connected_components(links(*alone))
-    second = connected_components(links(*_unsettled(members, choices, first)))
+    first = connected(_first_tries(choices))
+    second = connected(_unsettled(_with_component(merged_neighbourhoods(members), first)))
     merged = first.join(second.toDF("component", "merged"), "component", "left")
     return merged.select("id", F.coalesce("merged", "component").alias("component")).union(second)
 
 
-def _unsettled(
-    members: DataFrame, choices: DataFrame, components: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Around each pivot: the rows outside the largest component, and all that they must meet.
+def _first_tries(choices: DataFrame) -> DataFrame:
+    """Each chosen pivot on the left, and those that chose it on the right."""
+    chosen = F.explode(F.array_distinct(F.array("least", "closest"))).alias("pivot")
+    tried = choices.select(chosen, "id")
+    pivots = tried.select("pivot").distinct().withColumn("id", F.col("pivot"))
+    is_pivot = F.col("id") == F.col("pivot")
+    sides = {"on_left": is_pivot, "on_right": ~is_pivot}
+    return tried.union(pivots).withColumns({"component": F.col("id"), **sides})
+
 
-    A pivot that is connected to its own least pivot hands its members over to that one. A group
-    of near copies, in which each has dozens of pivots, is then gone through once.
-    """
-    own = _with_component(choices, components).select("id", "least", "component")
-    above = _with_component(own.toDF("pivot", "id", "own"), components)
-    heirs = above.where("own = component").select("pivot", F.col("id").alias("heir"))
-    handed = members.drop("keys").union(_pivots(members)).join(heirs, "pivot", "left")
-    gathered = handed.select(F.coalesce("heir", "pivot").alias("pivot"), "id").distinct()
-    gathered = materialize(_with_component(gathered, components))
-
-    sizes = gathered.groupBy("pivot", "component").count().groupBy("pivot")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Each pivot's members on the right, and those outside its largest component on the left."""
+    members = materialize(members)
+    sizes = members.groupBy("pivot", "component").count().groupBy("pivot")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     divided = sizes.agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
-    unsettled = materialize(gathered.join(materialize(divided.drop("parts")), "pivot"))
-    outsiders = unsettled.where(F.col("component") != F.col("largest"))
-    return outsiders.drop("largest"), unsettled.drop("largest")
-
-
-def _pivots(members: DataFrame) -> DataFrame:
-    """``pivot, id`` for each pivot itself."""
-    return members.select("pivot").distinct().withColumn("id", F.col("pivot"))
+    sides = {"on_left": F.col("component") != F.col("largest"), "on_right": F.lit(True)}
+    return materialize(members.join(materialize(divided), "pivot").withColumns(sides))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
