@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from textsignal.llm.arrays import mix, run_starts
+from textsignal.llm.arrays import binary_array, mix, offsets_of, run_starts, utf8_bytes
 
 PARCELS = "bucket int, size int, parcel binary"
+STRING_PARCELS = f"{PARCELS}, strings binary"
 
 LOAD_BYTES = 12 << 20
 BUCKET_BYTES = 24 << 20
@@ -65,13 +67,24 @@ def pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def pack_with_strings(records: np.ndarray, strings: pa.Array, bucket: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``STRING_PARCELS``: each record travels with a string, noted in its ``length``."""
+    order = np.argsort(bucket, kind="stable")
+    records, (data, offsets) = records.take(order), utf8_bytes(strings.take(order))
+    records["length"] = np.diff(offsets)
+    packed = pack(records, bucket[order])
+    bounds = pairwise(offsets[offsets_of(packed["size"].to_numpy())])
+    parts = [pa.compress(data[low:high], "zstd", asbytes=True) for low, high in bounds]
+    return packed.append_column("strings", pa.array(parts, pa.binary()))
+
+
 def per_bucket(
     parcels: DataFrame,
     dtype: np.dtype,
-    work: Callable[[np.ndarray], pa.RecordBatch | pa.Table],
+    work: Callable[..., pa.RecordBatch | pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Shuffle ``parcels`` and apply ``work`` to all the records of each bucket."""
+    """Shuffle ``parcels`` and apply ``work`` to each bucket's records, and strings if any."""
 
     def apply(rows: pa.Table) -> pa.Table:
         records = np.empty(rows["size"].to_numpy().sum(), dtype)
@@ -80,7 +93,8 @@ def per_bucket(
             planes = pa.decompress(parcel.as_buffer(), size * dtype.itemsize, "zstd")
             _from_planes(np.frombuffer(planes, np.uint8), records[filled : filled + size])
             filled += size
-        return pa.table(work(records))
+        strings = [_strings(rows, records["length"])] if "strings" in rows.column_names else []
+        return pa.table(work(records, *strings))
 
     return parcels.groupBy("bucket").applyInArrow(apply, schema)
 
@@ -117,6 +131,13 @@ def repeated_keys(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return records[repeated], keys[firsts], counts
 
 
+def _strings(rows: pa.Table, lengths: np.ndarray) -> pa.Array:
+    offsets = offsets_of(lengths)
+    sizes = np.diff(offsets[offsets_of(rows["size"].to_numpy())]).tolist()
+    parts = (pa.decompress(part.as_buffer(), n, "zstd") for part, n in zip(rows["strings"], sizes))
+    return binary_array(np.frombuffer(b"".join(parts), np.uint8), offsets)
+
+
 def _fields(records: np.ndarray) -> Iterator[np.ndarray]:
     """Views of each field's bytes. Numbers are transposed, as their high bytes hardly vary."""
     matrix = records.view(np.uint8).reshape(len(records), records.itemsize)

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from textsignal.core.storage import checkpoint
-from textsignal.llm import arrays
+from textsignal.core.storage import materialize
+from textsignal.llm import arrays, parcels
+from textsignal.llm.parcels import STRING_PARCELS
 
 FREQUENT_BYTES = 16 << 20
 
@@ -37,6 +38,8 @@ _MARKER = "▁"
 _ENTRY_BYTES = 16
 _BLOCK_BYTES = 2 << 20
 _COUNTED_BYTES = 24 << 20
+_SEGMENTED_BYTES = 1 << 19
+_PLACE = np.dtype([("key", "<i8"), ("position", "<i4"), ("length", "<i4")])
 _BYTE_SHIFTS = np.array([0, 7, 14, 21], np.int32)
 
 
@@ -65,17 +68,21 @@ class PieceTokenizer:
         # A space stands for the marker until a chunk reaches the model.
         marked = F.concat(F.lit(" "), F.replace("text", F.lit(_MARKER), F.lit(" ")))
         text = F.when(F.col("text") != "", marked).cast("binary").alias("text")
-        is_keyed = docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
-        key = F.col("doc_id") if is_keyed else F.sha2("text", 256)
-        texts = docs.select("doc_id", key.alias("key"), text)
+        texts = docs.select(F.col("doc_id").cast("bigint"), text)
+        is_keyed, total_bytes = texts.agg(
+            F.count("*") == F.count_distinct("doc_id"), F.sum(F.length("text"))
+        ).first()
+        if is_keyed:
+            texts = texts.withColumn("key", F.col("doc_id"))
+        else:
+            texts = materialize(texts.withColumn("key", F.monotonically_increasing_id()))
 
         table = self._frequent_table(texts.select("text"), frequent_bytes)
         context = docs.sparkSession.sparkContext
         chunks, ids = (context.broadcast(table[name].combine_chunks()) for name in ("chunk", "ids"))
-        rare = _rare_chunks(texts, chunks)
-        rare_ids = self._segment_in_place(rare if is_keyed else rare.distinct())
+        buckets = parcels.bucket_count(docs.sparkSession, total_bytes or 0)
+        rare_ids = _rare_ids(texts, chunks, self._model, buckets)
         joined = _outlines(texts, chunks).join(rare_ids, "key", "left")
-        schema = f"{texts.select('doc_id').schema.toDDL()}, ids array<int>"
         model = self._model
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +93,7 @@ class PieceTokenizer:
                 yield block
 
         decoded = ", decoded string" if with_decoded else ""
-        return joined.drop("key").mapInArrow(fill, schema + decoded)
+        return joined.drop("key").mapInArrow(fill, f"doc_id bigint, ids array<int>{decoded}")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, as the model decodes it. A null list is empty."""
@@ -98,20 +105,10 @@ class PieceTokenizer:
 
         return F.arrow_udf(apply, "string")(ids)
 
-    def _segmented(self, chunk: str) -> Column:
-        model = self._model
-        return arrays.per_text(
-            lambda: partial(_segment, SentencePieceProcessor(model_proto=model.value)),
-            "binary",
-            _BLOCK_BYTES,
-        )(chunk)
-
     def _frequent_table(self, texts: DataFrame, budget: int) -> pa.Table:
         """``chunk, ids`` of the most frequent chunks that fit in ``budget``, commonest first."""
         repeats = texts.mapInArrow(_repeated_chunks, "chunk binary, count bigint")
-        summed = repeats.groupBy("chunk").agg(F.sum("count").alias("count"))
-        counts = checkpoint(summed)
-        summed.rdd.cleanShuffleDependencies()
+        counts = materialize(repeats.groupBy("chunk").agg(F.sum("count").alias("count")))
         # Counts fall into a few hundred tiers at most, which are admitted from the top.
         tier = F.floor(8 * F.log2("count"))
         tiers = counts.groupBy(tier).agg(F.sum(F.length("chunk") + _ENTRY_BYTES)).collect()
@@ -119,19 +116,13 @@ class PieceTokenizer:
         for level, size in sorted(tiers, reverse=True):
             if (budget := budget - size) >= 0:
                 admitted.append(level)
-        table = counts.where(tier.isin(admitted)).withColumn("ids", self._segmented("chunk"))
+        model = self._model
+        segment = arrays.per_text(
+            lambda: partial(_segment, SentencePieceProcessor(model_proto=model.value)), "binary"
+        )
+        table = counts.where(tier.isin(admitted)).withColumn("ids", segment("chunk"))
         return table.toArrow().sort_by([("count", "descending")])
 
-    def _segment_in_place(self, rare: DataFrame) -> DataFrame:
-        """``key, rare``: each text's rare chunks as a list of ``position`` and packed ``ids``."""
-        salt = F.when(F.length("chunk") > LONG_CHUNK_BYTES, F.col("key"))
-        together = rare.repartition("chunk", salt).sortWithinPartitions("chunk")
-        segmented = together.select("key", "position", self._segmented("chunk").alias("ids"))
-        entries = F.collect_list(F.struct("position", "ids")).alias("rare")
-        # In order of key, neighbouring rows differ less and compress better.
-        by_key = segmented.sortWithinPartitions("key").repartition("key")
-        return by_key.groupBy("key").agg(entries)
-
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of marked texts, and the offsets that divide them by text."""
@@ -145,13 +136,23 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
-    """Each chunk's packed ids. The model puts back the first marker, except on an empty text."""
+    """Each chunk's ids plus one and then a zero, packed, so that lists can be strung together."""
     distinct = chunks.dictionary_encode()
-    lone_marker = [processor.piece_to_id(_MARKER)]
-    words = [chunk[1:] for chunk in distinct.dictionary.to_pylist()]
-    ids = [found or lone_marker for found in processor.encode(words, num_threads=1)]
-    lists = pa.array(ids, pa.list_(pa.int32()))
-    return _pack_numbers(lists.values.to_numpy(), lists.offsets.to_numpy()).take(distinct.indices)
+    lone_marker, parts = [processor.piece_to_id(_MARKER)], []
+    for part in arrays.slices(pc.binary_length(distinct.dictionary).to_numpy(), _SEGMENTED_BYTES):
+        # The model puts back the first marker, except on an empty text.
+        words = [chunk[1:] for chunk in distinct.dictionary[part].to_pylist()]
+        ids = [[*(found or lone_marker), -1] for found in processor.encode(words, num_threads=1)]
+        lists = pa.array(ids, pa.list_(pa.int32()))
+        parts.append(_pack_numbers(lists.values.to_numpy() + 1, lists.offsets.to_numpy()))
+    return pa.concat_arrays(parts).take(distinct.indices)
+
+
+def _id_lists(packed: pa.Array) -> pa.Array:
+    """All the lists that ``_segment`` packed, however they have been strung together."""
+    numbers, _ = _unpack_numbers(packed)
+    sizes = np.diff(np.flatnonzero(numbers == 0), prepend=-1) - 1
+    return arrays.list_array(numbers[numbers > 0] - 1, sizes)
 
 
 def _decoded(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
@@ -170,20 +171,36 @@ def _repeated_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield counted.filter(pc.and_(pc.greater(count, 1), is_short))
 
 
-def _rare_chunks(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``key, position, chunk`` of each chunk that is not frequent, counting only those."""
+def _rare_ids(texts: DataFrame, frequent: Broadcast, model: Broadcast, buckets: int) -> DataFrame:
+    """``key, rare``: the packed ids of each text's chunks that are not frequent, in their order."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, 2 * _BLOCK_BYTES):
             chunks, offsets = _chunks(block["text"])
-            rare = np.flatnonzero(_table_numbers(chunks, frequent.value) == 0)
-            counts = np.diff(np.searchsorted(rare, offsets))
-            key = block["key"].take(np.repeat(np.arange(len(block)), counts))
-            position = arrays.ranges(0, counts).astype(np.int32)
-            yield pa.record_batch({"key": key, "position": position, "chunk": chunks.take(rare)})
-
-    schema = f"{texts.select('key').schema.toDDL()}, position int, chunk binary"
-    return texts.select("key", "text").mapInArrow(find, schema)
+            at = np.flatnonzero(_table_numbers(chunks, frequent.value) == 0)
+            rare, counts = chunks.take(at), np.diff(np.searchsorted(at, offsets))
+            places = np.zeros(len(rare), _PLACE)
+            places["key"] = np.repeat(block["key"].to_numpy(), counts)
+            places["position"] = arrays.ranges(0, counts)
+            data, bounds = arrays.utf8_bytes(rare)
+            hashes = arrays.span_hashes(data, bounds[:-1], np.diff(bounds)).view(np.int64)
+            route = np.where(np.diff(bounds) > LONG_CHUNK_BYTES, places["key"], hashes)
+            yield parcels.pack_with_strings(places, rare, parcels.bucket_of(route, buckets))
+
+    def segment(places: np.ndarray, chunks: pa.Array) -> pa.RecordBatch:
+        ids = _segment(SentencePieceProcessor(model_proto=model.value), chunks)
+        return parcels.pack_with_strings(places, ids, parcels.bucket_of(places["key"], buckets))
+
+    def gather(places: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+        order = np.lexsort((places["position"], places["key"]))
+        keys, (data, offsets) = places["key"][order], arrays.utf8_bytes(ids.take(order))
+        firsts = arrays.run_starts(keys)
+        rare = arrays.binary_array(data, np.append(offsets[firsts], len(data)))
+        return pa.record_batch({"key": keys[firsts], "rare": rare})
+
+    found = texts.select("key", "text").mapInArrow(find, STRING_PARCELS)
+    segmented = parcels.per_bucket(found, _PLACE, segment, STRING_PARCELS)
+    return parcels.per_bucket(segmented, _PLACE, gather, "key bigint, rare binary")
 
 
 def _outlines(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -195,7 +212,7 @@ def _outlines(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             outline = _pack_numbers(_table_numbers(chunks, frequent.value), offsets)
             yield block.drop_columns("text").append_column("outline", outline)
 
-    return texts.mapInArrow(draw, f"{texts.drop('text').schema.toDDL()}, outline binary")
+    return texts.mapInArrow(draw, "doc_id bigint, key bigint, outline binary")
 
 
 def _filled_outlines(
@@ -206,11 +223,8 @@ def _filled_outlines(
         for block in (batch[part] for part in arrays.text_slices(batch["outline"], 1 << 20)):
             numbers, offsets = _unpack_numbers(block["outline"])
             gaps = np.flatnonzero(numbers == 0)
-            position, ids = block["rare"].flatten().flatten()
-            counts = pc.list_value_length(block["rare"]).fill_null(0)
-            gap = np.repeat(np.searchsorted(gaps, offsets[:-1]), counts) + position.to_numpy()
-            numbers[gaps[gap]] = len(known) + 1 + np.arange(len(gap))
-            by_chunk = pa.concat_arrays([known, _id_lists(ids)]).take(numbers - 1)
+            numbers[gaps] = len(known) + 1 + np.arange(len(gaps))
+            by_chunk = pa.concat_arrays([known, _id_lists(block["rare"])]).take(numbers - 1)
             by_text = pa.ListArray.from_arrays(by_chunk.offsets.take(offsets), by_chunk.values)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": by_text})
 
@@ -240,11 +254,6 @@ def _unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(ends, offsets)
 
 
-def _id_lists(packed: pa.Array) -> pa.Array:
-    ids, offsets = _unpack_numbers(packed)
-    return arrays.list_array(ids, np.diff(offsets))
-
-
 def _require_independent_chunks(processor: SentencePieceProcessor) -> None:
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
