@@ -65,7 +65,7 @@ def remove_repeats(
     if min_length <= _SEED_BYTES:
         raise ValueError(f"min_length must be over {_SEED_BYTES}")
     cutter = _Cutter(min_length)
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select("doc_id", "text")
     known = docs.where(F.col("doc_id").isNotNull())
 
     shared, crowded, pieces = _shared_anchors(known, cutter, crowded_pieces)
@@ -204,7 +204,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         removed = np.bincount(row, ends - starts, len(block)).astype(np.int64)
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": block["doc_id"].cast(pa.int64()),
                 "n_bytes": np.diff(offsets),
                 "spans": _span_lists(starts, ends, row, len(block)),
                 "kept": arrays.binary_array(data[stays], offsets - arrays.offsets_of(removed)),
