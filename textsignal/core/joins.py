@@ -41,8 +41,7 @@ class Lookup:
         """``facts.join(self.rows, self.on, how)``, for inner, left, left_semi and left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.on, how)
-        sample = facts.select(self.on).sample(HOT_KEY_SAMPLE, seed=0)
-        return self._salted_join(facts, hot_keys(sample, self.on), how)
+        return salted_join(facts, self.rows, self.on, how)
 
     def join_occurrences(self, tokens: DataFrame, how: str = "inner") -> DataFrame:
         """``join`` for rows that repeat a lot; each result row stands for ``occurrences`` of them.
@@ -57,23 +56,33 @@ class Lookup:
         # The other columns come from the texts, so this filter runs before they are tokenised.
         origin = F.xxhash64(F.lit(0), *(name for name in tokens.columns if name not in self.on))
         sample = tokens.where(F.pmod(origin, round(1 / HOT_KEY_SAMPLE)) == 0)
-        return self._salted_join(counted, hot_keys(sample, self.on), how)
-
-    def _salted_join(self, facts: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-        # Keys are compared as one struct so that a hot null key is found and spread as well.
-        key = F.struct(self.on)
-        hot = F.broadcast(hot.select(key.alias("_hot_key"), "_salts"))
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.join(hot, key == F.col("_hot_key"), "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
-
-        # Unlike a random salt, the partition id is the same when a lost task is run again, and
-        # unlike a hash of the row it also separates exact copies.
-        spread = salted(facts, F.spark_partition_id() % salts)
-        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        return salted_join(counted, self.rows, self.on, how, sample)
+
+
+def salted_join(
+    facts: DataFrame,
+    rows: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join that spreads the hot keys of ``facts``, as a ``sample`` of it shows them."""
+    if sample is None:
+        sample = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    # Keys are compared as one struct so that a hot null key is found and spread as well.
+    key = F.struct(*on)
+    hot = F.broadcast(hot_keys(sample, on).select(key.alias("_hot_key"), "_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # Unlike a random salt, the partition id is the same when a lost task is run again, and unlike
+    # a hash of the row it also separates exact copies.
+    spread = salted(facts, F.spark_partition_id() % salts)
+    copied = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def occurrences(tokens: DataFrame) -> Column:
