@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import tuples
+from textsignal.core import joins
 from textsignal.llm.boilerplate import (
     merge_sketches,
     remove_boilerplate,
@@ -45,6 +46,16 @@ def test_merged_sketches_leave_only_lines_near_the_threshold_to_be_counted(spark
     assert tuples(found) == [(spread, spread <= 11) for spread in range(10, 31)]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_line_on_every_page_is_salted_when_the_boilerplate_is_shuffled(spark, monkeypatch):
+    found, find = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda *given: found.append(find(*given)) or found[-1])
+    rows = [(n, f"menu\nown {n}\nseen {n // 10}", "en", f"site{n % 50}") for n in range(3000)]
+    cleaned = remove_boilerplate(documents(spark, rows))
+    assert tuples(cleaned.select("doc_id", "text")) == [(n, f"own {n}") for n in range(3000)]
+    assert found[-1].where(F.col("line_hash") == F.xxhash64(F.lit("menu"))).count() == 1
+
+
 def test_odd_rows(spark):
     own = [f"own {n}" for n in range(40_000)]
     rows = [

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import union_all
+from textsignal.core.joins import Lookup, lookup_join, union_all
 from textsignal.core.storage import materialize
 
 MIN_SITES = 10
@@ -50,7 +50,8 @@ def widespread_lines(
     is_sure = F.col("sites") > min_sites + margin
 
     sightings = _lines(docs, F.col(site).alias("site")).select("line_hash", "site")
-    doubtful = sightings.join(plausible.where(~is_sure), "line_hash", "left_semi")
+    unsure = Lookup(plausible.where(~is_sure).select("line_hash"), ["line_hash"], stored=True)
+    doubtful = unsure.join_occurrences(sightings, "left_semi").select(sightings.columns)
     counted = doubtful.distinct().groupBy("line_hash").agg(F.count("*").alias("sites"))
     confirmed = counted.where(F.col("sites") >= min_sites).withColumn("exact", F.lit(True))
     return plausible.where(is_sure).withColumn("exact", F.lit(False)).unionByName(confirmed)
@@ -68,9 +69,9 @@ def remove_boilerplate(
     a null or repeated ``doc_id`` are cleaned like any other, and an empty table stays empty.
     """
     sketches = site_sketches(docs, site, bits)
-    boilerplate = materialize(widespread_lines(docs, sketches, min_sites, site, bits))
+    boilerplate = widespread_lines(docs, sketches, min_sites, site, bits).select("line_hash")
     row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
-    doomed = _lines(docs, row_key).join(boilerplate, "line_hash", "left_semi")
+    doomed = lookup_join(_lines(docs, row_key), boilerplate, ["line_hash"], "left_semi")
     removals = doomed.groupBy("row_key").agg(F.collect_set("number").alias("removed"))
 
     joined = docs.select(row_key, F.struct("*").alias("doc")).join(removals, "row_key", "left")
