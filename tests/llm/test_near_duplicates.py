@@ -67,6 +67,15 @@ def test_groups_equal_brute_force(spark, width, side_weight):
     assert tuples(found) == brute_force(rows, width)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_large_groups_of_exact_and_near_copies_are_whole_through_salted_joins(spark):
+    exact, near = made_up_text(100, 1), made_up_text(100, 2)
+    texts = [(exact, f"{near} edit{n}", made_up_text(30, n + 10))[n % 3] for n in range(3000)]
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    expected = [(n, n if n % 3 == 2 else n % 3) for n in range(3000)]
+    assert tuples(groups.select("doc_id", "component_id")) == expected
+
+
 def test_links_are_found_between_documents_that_only_share_a_pivot(spark):
     # With keys of one bit, the pivots are the first few documents, which are linked with nothing.
     rows = [(n - 600, made_up_text(50, n)) for n in range(20, 50)] + families()

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import Lookup
 from textsignal.core.storage import materialize
 
 
@@ -17,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("high", "low").where(F.col("high") > F.col("low")).distinct())
     while True:
-        parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
-        hooked = links.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
+        parents = Lookup(links.groupBy("high").agg(F.min("low")).toDF("id", "component"), ["id"])
+        hooked = _with_parent(links, parents, "high", "parent")
+        hooked = _with_parent(hooked, parents, "low", "above")
         upper = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
         lower = F.coalesce("above", "low")
         moved = (upper != F.col("high")) | (lower != F.col("low"))
@@ -26,7 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         stepped = hooked.where(upper != lower).select(*ends, moved.alias("moved"))
         links = materialize(stepped.groupBy("high", "low").agg(F.max("moved").alias("moved")))
         if not links.where("moved").count():
-            return parents.toDF("id", "component")
+            return parents.rows
+
+
+def _with_parent(links: DataFrame, parents: Lookup, end: str, name: str) -> DataFrame:
+    """Add the least neighbour below one end of each link. A large component's root is a hot key."""
+    joined = parents.join(links.withColumn("id", F.col(end)), "left")
+    return joined.select(*links.columns, F.col("component").alias(name))
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

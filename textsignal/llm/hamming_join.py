@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join, salted_join
 from textsignal.core.storage import materialize
 from textsignal.functions.values import sum_if
 from textsignal.llm import arrays, parcels
@@ -115,9 +116,9 @@ def neighbourhoods(signatures: DataFrame, index: MultiIndex) -> DataFrame:
 
     sent = signatures.select("id", "signature").mapInArrow(send, parcels.PARCELS)
     holders = materialize(parcels.per_bucket(sent, _KEYED, sift, "id bigint, key bigint"))
-    # Stored, the pivots are a plain scan, so Spark can split a crowded key's part of the join.
+    # A document has hundreds of keys, which makes their pivots too many to broadcast.
     pivots = materialize(holders.groupBy("key").agg(F.min("id").alias("pivot")))
-    members = holders.join(pivots, "key").where(F.col("id") != F.col("pivot"))
+    members = salted_join(holders, pivots, ["key"]).where(F.col("id") != F.col("pivot"))
     return materialize(members.groupBy("pivot", "id").agg(F.count("*").alias("keys")))
 
 
@@ -128,9 +129,9 @@ def merged_neighbourhoods(members: DataFrame) -> DataFrame:
     members over to its own least pivot, unless they share a single key, which may be by chance.
     """
     related = members.where(F.col("keys") > 1).groupBy("id").agg(F.min("pivot"))
-    heirs = materialize(related.toDF("pivot", "heir"))
+    heirs = related.toDF("pivot", "heir")
     own = members.select("pivot").distinct().withColumn("id", F.col("pivot"))
-    handed = members.drop("keys").union(own).join(heirs, "pivot", "left")
+    handed = lookup_join(members.drop("keys").union(own), heirs, ["pivot"], "left")
     return handed.select(F.coalesce("heir", "pivot").alias("pivot"), "id").distinct()
 
 
@@ -153,7 +154,7 @@ def close_tiles(members: DataFrame, index: MultiIndex, side_weight: int = SIDE_W
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
     along_row = places("on_left", F.sequence(row * columns, (row + 1) * columns - 1))
     along_column = places("on_right", F.sequence(column, rows * columns - 1, columns))
-    tiles = members.join(materialize(grids.where(rows * columns > 0)), "pivot").select(
+    tiles = lookup_join(members, grids.where(rows * columns > 0), ["pivot"]).select(
         "pivot", F.inline(F.concat(along_row, along_column)), "id", "component", "signature"
     )
 

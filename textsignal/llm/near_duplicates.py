@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import lookup_join
+from textsignal.core.joins import Lookup, lookup_join
 from textsignal.core.storage import materialize
 from textsignal.llm import arrays
 from textsignal.llm.components import connected_components, spanning_links
@@ -73,15 +73,16 @@ def near_duplicate_groups(
     comparable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
     equal_sets = comparable.groupBy("digest", "signature", weight)
-    sets = materialize(equal_sets.agg(F.min("id").alias("id")))
+    sets = materialize(equal_sets.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     confirm = partial(
         _confirmed_links, shingle_words=shingle_words, min_percent=min_percent, index=index
     )
     components = _components(sets, texts, index, side_weight, confirm)
 
-    by_digest = _with_component(sets, components).select("digest", "component")
+    loses_rows = (F.col("copies") > 1) | (F.col("component") != F.col("id"))
+    by_digest = _with_component(sets, components).where(loses_rows).select("digest", "component")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return sketches.join(by_digest, "digest", "left").select(
+    return lookup_join(sketches, by_digest, ["digest"], "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -115,7 +116,8 @@ def _components(
 
     first = connected(_first_tries(choices))
     second = connected(_unsettled(_with_component(merged_neighbourhoods(members), first)))
-    merged = first.join(second.toDF("component", "merged"), "component", "left")
+    mergers = Lookup(second.toDF("component", "merged"), ["component"], stored=True)
+    merged = mergers.join(first, "left")
     return merged.select("id", F.coalesce("merged", "component").alias("component")).union(second)
 
 
@@ -136,7 +138,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     divided = sizes.agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
     sides = {"on_left": F.col("component") != F.col("largest"), "on_right": F.lit(True)}
-    return materialize(members.join(materialize(divided), "pivot").withColumns(sides))
+    return materialize(lookup_join(members, divided, ["pivot"]).withColumns(sides))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
