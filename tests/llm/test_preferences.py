@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import table, with_clashing_columns
+from tests.support import tuples
 from textsignal.llm.preferences import ChatTemplate, format_preferences
 
 PLAIN = ChatTemplate(opening="[", after_role="]", closing="$", separator=" ")
@@ -57,6 +58,18 @@ def test_random_pairs_equal_brute_force(spark, turns_per_part):
         assert {row.usable for row in parts} == {all(answers)}
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_an_endless_conversation_forks_in_its_own_part_beside_short_ones(spark):
+    start = [("user", "q"), ("assistant", "a")] * 1500
+    sides = ([[*start, end, *start], [start[0], end]] for end in zip(["assistant"] * 2, "yn"))
+    pairs = format_preferences(*(conversations(spark, side) for side in sides), PLAIN)
+    in_prompt = [1024, 1024, 952, 0, 0, 0]
+    assert tuples(pairs.select("conv_id", "part", "n_prompt_turns", "usable")) == [
+        *((0, part, turns, True) for part, turns in enumerate(in_prompt)),
+        (1, 0, 1, True),
+    ]
+
+
 def test_odd_rows(spark):
     long_text = "word " * 200_000
     start = [(1, None, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user")]
@@ -70,9 +83,12 @@ def test_odd_rows(spark):
     assert (alone.prompt, alone.chosen, alone.rejected, alone.usable) == ("", "", "[user]$ ", False)
 
 
-def test_empty_tables_and_a_plan_without_python(spark, capsys):
+def test_empty_tables_and_a_plan_with_one_shuffle_and_without_python(spark, capsys):
     pairs = format_preferences(conversations(spark, []), conversations(spark, []))
     assert pairs.collect() == []
     pairs.explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    talks = conversations(spark, [[("user", "q")]])
+    format_preferences(talks, talks).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

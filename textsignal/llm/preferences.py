@@ -5,11 +5,14 @@ Everything here is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.core.joins import lookup_join
+
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
@@ -85,17 +88,12 @@ def format_preferences(
     """
     tables = [_turns(rows, side, turns_per_part) for rows, side in zip((chosen, rejected), _SIDES)]
     turns = tables[0].unionByName(tables[1], allowMissingColumns=True)
-    in_order = [F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES]
-    agree = F.zip_with(*_SIDES, lambda a, b: a.dropFields("turn").eqNullSafe(b.dropFields("turn")))
-    parts = turns.groupBy("conv_id", "part").agg(*in_order)
-    parts = parts.withColumn("fork", F.nullifzero(F.array_position(agree, False)).cast("int"))
-
     shared = (
         F.when(F.col("part") > F.col("fork_part"), 0)
         .when(F.col("part") == F.col("fork_part"), F.col("fork") - 1)
         .otherwise(F.size("chosen"))
     )
-    divided = parts.join(_forks(parts, template), "conv_id").withColumn("shared", shared)
+    divided = _forked_parts(turns, template).withColumn("shared", shared)
     completions = []
     for side in _SIDES:
         rest = F.slice(side, F.col("shared") + 1, F.size(side))
@@ -117,15 +115,39 @@ def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
     return rows.where(F.col("conv_id").isNotNull()).select("conv_id", part, turn.alias(side))
 
 
-def _forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """``conv_id, fork_part, usable``: the part in which each pair's sides first differ, if any."""
+def _parts(turns: DataFrame) -> DataFrame:
+    """``conv_id, part, chosen, rejected``, and as ``fork`` the first place where those differ."""
+    in_order = [F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES]
+    agree = F.zip_with(*_SIDES, lambda a, b: a.dropFields("turn").eqNullSafe(b.dropFields("turn")))
+    parts = turns.groupBy("conv_id", "part").agg(*in_order)
+    return parts.withColumn("fork", F.nullifzero(F.array_position(agree, False)).cast("int"))
+
+
+def _forked_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``_parts`` with ``usable``, and the ``fork_part`` in which the pair first differs, if any.
+
+    A pair of one part settles both by itself, so its texts are shuffled once. Only the pairs that
+    go on in further parts are summarised beforehand and looked up.
+    """
     forked = F.when(F.col("fork").isNotNull(), F.col("part"))
-    fork_part = F.min(forked)
 
-    def learns(side: str) -> Column:
-        after_fork = F.exists(F.slice(side, "fork", F.size(side)), template.is_learned)
+    def learns_here(side: str) -> Column:
+        return F.exists(F.slice(side, "fork", F.size(side)), template.is_learned)
+
+    def learns_anywhere(side: str) -> Column:
         last_part = F.max(F.when(F.exists(side, template.is_learned), F.col("part")))
-        return F.min_by(after_fork, forked) | (last_part > fork_part)
+        return F.min_by(learns_here(side), forked) | (last_part > F.min(forked))
+
+    def on_both_sides(learns: Callable[[str], Column]) -> Column:
+        return F.coalesce(learns("chosen") & learns("rejected"), F.lit(False))
 
-    usable = F.coalesce(learns("chosen") & learns("rejected"), F.lit(False))
-    return parts.groupBy("conv_id").agg(fork_part.alias("fork_part"), usable.alias("usable"))
+    continued = turns.where(F.col("part") != 0).select("conv_id").distinct()
+    long_pairs = _parts(lookup_join(turns, continued, ["conv_id"], "left_semi")).groupBy("conv_id")
+    summaries = long_pairs.agg(
+        F.min(forked).alias("fork_part"), on_both_sides(learns_anywhere).alias("usable")
+    )
+    settled = {
+        "fork_part": F.coalesce("fork_part", forked),
+        "usable": F.coalesce("usable", on_both_sides(learns_here)),
+    }
+    return lookup_join(_parts(turns), summaries, ["conv_id"], "left").withColumns(settled)
