@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from textsignal.functions.splits import TEST_FOLD, is_test, is_train, split_by_cycle
+from textsignal.operators import linear
 from textsignal.operators.bag_of_words import BagOfWords, with_ml_vector
 from textsignal.operators.classifiers import (
     CLASSIFIERS,
@@ -83,6 +85,45 @@ def test_logistic_regression_converges_to_that_of_spark_ml(bag, ml_rows, monkeyp
     assert ours.intercept == pytest.approx(theirs.intercept, abs=0.02)
 
 
+@pytest.mark.parametrize(
+    "classifier, days",
+    [(LOGISTIC_REGRESSION, 60), (LINEAR_SVC, 400)],
+    ids=["more features than documents", "more documents than features"],
+)
+def test_fitting_in_blocks_gives_the_same_models(spark, monkeypatch, classifier, days):
+    monkeypatch.setattr("textsignal.operators.classifiers.PARTITION_ENTRIES", 10 * days)
+    features = FeatureSet(bag_of(spark, [*planted_days(days), (date(2020, 1, 1), 0, [])]))
+    trials = classifier, classifier.candidates, [1, TEST_FOLD]
+    expected = features.fit(*trials)
+    monkeypatch.setattr(linear, "DRIVER_COEFFICIENTS", 0)
+    monkeypatch.setattr(linear, "BLOCK_ENTRIES", 6 * days)
+    for trial, model in features.fit(*trials).items():
+        assert model.coefficients == pytest.approx(expected[trial].coefficients, abs=1e-9)
+        assert model.intercept == pytest.approx(expected[trial].intercept, abs=1e-9)
+
+
+def fit_wide_models(spark):
+    """Fit four models on 40 documents with 200,000 features; return the bytes of all four."""
+    size, number = 200_000, F.col("id").cast("int")
+    indices = F.sequence(number, F.lit(size - 1), 20 + number)
+    values = F.transform(indices, lambda index: 1.0 + F.pmod(F.hash(index, number), 3))
+    documents = spark.range(40, numPartitions=2).select(number % 2, number % 3, indices, values)
+    documents = documents.toDF("label", "fold", "indices", "values")
+    problems = [linear.Problem(fold, 0.0, 0.1, 0.0) for fold in (0, 1, 2, TEST_FOLD)]
+    models = linear.fit_linear(documents, size, problems, linear.log_loss, iterations=3)
+    assert all(model.coefficients.any() for model in models)
+    return sum(model.coefficients.nbytes for model in models)
+
+
+def test_the_driver_holds_little_more_than_the_finished_models(spark):
+    tracemalloc.start()
+    try:
+        model_bytes = fit_wide_models(spark)
+        assert tracemalloc.get_traced_memory()[1] < 4 * model_bytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_tree_agrees_with_spark_ml(features, ml_rows):
     theirs = DecisionTreeClassifier(maxDepth=2).fit(ml_rows.where(is_train())).transform(ml_rows)
     (ours,) = features.fit(DECISION_TREE, [2], [TEST_FOLD]).values()
