@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_records, records, run_sql, tuples
 from textsignal.functions.splits import split_by_cycle
-from textsignal.operators import jaccard, minhash, similarity_join, word_sets
+from textsignal.operators import jaccard, minhash, prefix_filter, similarity_join, word_sets
 from textsignal.plans import nearest_days, nearest_days_sql, similar_days, similar_days_sql
 
 PAIR = ("test_symbol", "test_day", "train_symbol", "train_day")
@@ -127,6 +127,43 @@ def test_exact_candidates_grow_far_slower_than_the_square_of_the_sets(spark):
     assert candidates(5000) < 25 * candidates(500)
 
 
+def test_sets_of_common_words_store_fewer_buckets_than_words(spark):
+    rng = random.Random(2)
+    sets = [{f"w{number}" for number in rng.sample(range(500), 140)} for _ in range(2000)]
+    prepared = word_sets.WordSets(as_texts(spark, sets), ["number"], F.split("text", " "))
+    stored = prefix_filter.prefix_buckets(prepared.pieces, 0.6)
+    assert stored.agg(F.max(F.size("buckets"))).first()[0] < 140
+
+
+@pytest.mark.parametrize("words, pairs_per_set, piece_words", [(1, 1, 300), (2, 0.05, 1000)])
+def test_buckets_and_tiles_together_miss_no_pair(
+    spark, monkeypatch, words, pairs_per_set, piece_words
+):
+    monkeypatch.setattr(prefix_filter, "PAIRS_PER_SET", pairs_per_set)
+    monkeypatch.setattr("textsignal.operators.sketch_tiles.TILE_SETS", 40)
+    monkeypatch.setattr(word_sets, "GATHERED_BYTES", 1000)
+    monkeypatch.setattr(word_sets, "PIECE_WORDS", piece_words)
+    # Pairs of exactly three fifths, of all sizes and with any share of words that only they have.
+    rng, sets = random.Random(3), []
+    for pair in range(150):
+        fifth, rare = rng.choice([1, 4, 20, 35, 70, 120]), rng.choice([0, 0.02, 0.3, 0.9])
+        common = rng.sample(range(700), 5 * fifth)
+        first_rare = rng.choice([0, 3 * fifth])
+        union = [
+            f"{pair}x{word}" if at >= first_rare and rng.random() < rare else f"w{word}"
+            for at, word in enumerate(common)
+        ]
+        cut = rng.randint(3 * fifth, 5 * fifth)
+        sets += [set(union[:cut]), {*union[: 3 * fifth], *union[cut:]}]
+
+    prepared = word_sets.WordSets(as_texts(spark, sets), ["number"], F.split("text", " "))
+    candidates = similarity_join.prefix_candidates(prepared, 0.6, words)
+    found = similarity_join.similar_pairs(prepared, candidates, 0.6).drop("shared_words")
+    expected = [(*pair, value) for pair, value in all_pairs(sets).items() if value >= 0.6]
+    assert len(expected) >= 150
+    assert tuples(found) == expected
+
+
 def test_the_nearest_of_many_near_copies_is_found_from_few_candidates(spark, monkeypatch):
     shared = {f"w{number}" for number in range(100)}
     # All sets are alike, and each test set is closer still to the training set just before it.

@@ -5,11 +5,14 @@ leave enough words after them, in both, to reach the threshold. So only each set
 needed (Xiao et al., 2008). Single words still pair up many unrelated sets. If words are dealt into
 classes, then among the first ``classes * (k - 1) + 1`` shared words k are of one class, so buckets
 can be the combinations of k words of a class instead (Wang et al., 2016).
+
+Only rare words make buckets, which keeps both the buckets and their pairs in proportion to the
+input. A similar pair that shares too few rare words to meet there consists of two sets of mostly
+common words. Every such set gets a sketch, by which ``sketch_tiles`` finds those pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +22,12 @@ from pyspark.sql import functions as F
 
 from textsignal.functions.splits import is_test, is_train
 from textsignal.operators import word_sets
+from textsignal.operators.sketch_tiles import sketches
 
 WORD_CLASSES = 12
-MAX_WORDS = 4
 # Larger sets would have too many combinations, and use single words.
 MAX_COMBINED_SIZE = 400
-# A further word is taken while buckets would propose more unrelated pairs per set than this.
+# A word is rare if its bucket would propose no more than this many pairs per set in it.
 PAIRS_PER_SET = 32
 
 # About how many times fewer unrelated pairs each further word leaves.
@@ -34,69 +37,89 @@ _FREQUENCY_SLOTS = 1 << 18
 _SETS_AT_ONCE = 256
 
 
-def prefix_buckets(pieces: DataFrame, least: float, words: int | None = None) -> DataFrame:
+def prefix_buckets(pieces: DataFrame, least: float, words: int = 1) -> DataFrame:
     """Replace the ``hashes`` of pieces with ``buckets`` for a similarity of ``least`` or more.
 
     Each bucket has a ``key``, and ``remaining``: the most words that its set can share with another
-    if this is the first bucket that they share.
+    if this is the first bucket that they share. If two similar sets share none, both have an
+    ``allowance``, and the ``sketch`` of their common words differs by no more than both together.
     """
-    costs, single_word_pairs = _word_costs(pieces, least)
-    shared = pieces.sparkSession.sparkContext.broadcast(costs)
-    excess = max(single_word_pairs / PAIRS_PER_SET, 1)
-    words = words or min(1 + math.ceil(math.log(excess, _GAIN_PER_WORD)), MAX_WORDS)
-    largest = min(MAX_COMBINED_SIZE, word_sets.PIECE_WORDS)
+    shared = pieces.sparkSession.sparkContext.broadcast(_word_costs(pieces))
+    dearest, whole = PAIRS_PER_SET * _GAIN_PER_WORD ** (words - 1), word_sets.PIECE_WORDS
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SETS_AT_ONCE):
                 rows = batch.slice(start, _SETS_AT_ONCE)
-                buckets = _buckets(rows, shared.value, least, words, largest)
-                yield rows.drop_columns("hashes").append_column("buckets", buckets)
+                added = _signatures(rows, shared.value, least, words, dearest, whole)
+                kept = rows.drop_columns("hashes")
+                yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
 
     others = pieces.drop("hashes").schema.toDDL()
-    bucket_list = "array<struct<key: bigint, remaining: bigint>>"
-    return pieces.mapInArrow(apply, f"{others}, buckets {bucket_list}")
+    buckets = "buckets array<struct<key: bigint, remaining: bigint>>"
+    return pieces.mapInArrow(apply, f"{others}, {buckets}, sketch array<bigint>, allowance bigint")
 
 
-def _word_costs(pieces: DataFrame, least: float) -> tuple[np.ndarray, float]:
-    """The pairs that each word would propose, and about how many the rare ones do per set."""
+def _word_costs(pieces: DataFrame) -> np.ndarray:
+    """The pairs that each word would propose, per set that has it."""
     counted = (
-        pieces.select("split", "size", F.explode("hashes").alias("hash"))
+        pieces.select("split", F.explode("hashes").alias("hash"))
         .groupBy(F.pmod("hash", _FREQUENCY_SLOTS))
-        .agg(F.count_if(is_test()), F.count_if(is_train()), F.sum(1 / F.col("size")))
+        .agg(F.count_if(is_test()), F.count_if(is_train()))
         .toArrow()
     )
-    slots, tests, trains, sets = (column.to_numpy() for column in counted.columns)
+    slots, tests, trains = (column.to_numpy() for column in counted.columns)
     costs = np.zeros(_FREQUENCY_SLOTS, np.float32)
-    costs[slots] = pairs = 1.0 * tests * trains
-    order = np.argsort(pairs)
-    is_rare = np.cumsum((tests + trains)[order]) <= (1 - least) * (tests + trains).sum()
-    return costs, pairs[order][is_rare].sum() / max(sets.sum(), 1)
+    costs[slots] = 1.0 * tests * trains / np.maximum(tests + trains, 1)
+    return costs
 
 
-def _buckets(
-    rows: pa.RecordBatch, costs: np.ndarray, least: float, words: int, largest: int
-) -> pa.Array:
+def _signatures(
+    rows: pa.RecordBatch, costs: np.ndarray, least: float, words: int, dearest: float, whole: int
+) -> dict[str, pa.Array]:
     hashes, counts = rows["hashes"].flatten().to_numpy(), rows["hashes"].value_lengths().to_numpy()
     row, cost = np.repeat(np.arange(len(rows)), counts), costs[hashes % _FREQUENCY_SLOTS]
     order = np.lexsort((hashes, cost, row))
-    hashes, is_shared = hashes[order], cost[order] > 0
-    size = rows["size"].to_numpy()[row]
-    remaining = size - _positions(counts)
+    hashes, is_shared, is_rare = hashes[order], cost[order] > 0, cost[order] <= dearest
+    sizes, slack = rows["size"].to_numpy(), WORD_CLASSES * (words - 1)
+
+    # A set in pieces has no sketch, so it and all that may resemble it use common words as well.
+    is_usable = is_shared & (is_rare | (sizes[row] > least * whole))
+    buckets = _buckets(hashes, counts, sizes, is_usable, least, words, whole)
+
+    # A similar pair without a bucket in common shares no more than ``slack`` rare words.
+    unshared = np.maximum(np.bincount(row[is_rare], minlength=len(rows)) - slack, 0)
+    is_tiled = (sizes - unshared >= least * sizes) & (sizes <= whole)
+    allowance = np.ceil(sizes * (1 - least) / (1 + least)).astype(np.int64) - unshared
+    sketch = sketches(hashes[~is_rare], row[~is_rare], sizes * is_tiled, least)
+    return {"buckets": buckets, "sketch": sketch, "allowance": pa.array(allowance, mask=~is_tiled)}
+
+
+def _buckets(
+    hashes: np.ndarray,
+    counts: np.ndarray,
+    sizes: np.ndarray,
+    is_usable: np.ndarray,
+    least: float,
+    words: int,
+    whole: int,
+) -> pa.Array:
+    row, size = np.repeat(np.arange(len(sizes)), counts), np.repeat(sizes, counts)
+    remaining, largest = size - _positions(counts), min(MAX_COMBINED_SIZE, whole)
 
     # A pair uses single words if it may share too few for the pigeonhole, or has a large set.
     slack = WORD_CLASSES * (words - 1)
     uses_singles = (least * size <= slack) | (size > least * largest) | (words == 1)
-    single = np.flatnonzero(is_shared & uses_singles & (remaining >= least * size))
+    single = np.flatnonzero(is_usable & uses_singles & (remaining >= least * size))
     combines = (size > slack) & (size <= largest) & (words > 1)
-    prefix = np.flatnonzero(is_shared & combines & (remaining + slack >= least * size))
+    prefix = np.flatnonzero(is_usable & combines & (remaining + slack >= least * size))
     keys, last = _combinations(hashes[prefix], row[prefix], words)
 
     owner = np.append(row[single], row[prefix[last]])
     reach = np.append(remaining[single], remaining[prefix[last]] + slack)
     fields = [np.append(hashes[single], keys), reach]
     buckets = pa.StructArray.from_arrays(fields, ["key", "remaining"]).take(np.argsort(owner))
-    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows))))
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), buckets)
 
 

@@ -1,4 +1,4 @@
-"""Find the test sets and training sets that are closely similar, without comparing all of them.
+"""Find the test sets and training sets that are closely similar, without a row for every pair.
 
 Pairs are proposed by an equi-join on *buckets* that similar sets share: rare words for the exact
 search, a MinHash band for the approximate one. Three things keep that join in hand:
@@ -6,6 +6,8 @@ search, a MinHash band for the approximate one. Three things keep that join in h
 * Equal sets are compared once, and their copies are put back at the end.
 * Each side of a crowded bucket is cut into slices, and every two slices are a join key.
 * A small bit sketch rules out dissimilar sets inside the join, so they never become rows.
+
+Sets of mostly common words have no telling bucket. The exact search compares those in tiles too.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from textsignal.core.session import concurrently
 from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST, TRAIN, is_test
 from textsignal.operators.prefix_filter import prefix_buckets
+from textsignal.operators.sketch_tiles import close_sketches
 from textsignal.operators.word_sets import SKETCH, WordSets
 
 # Sets per slice of a bucket, on either side, and the share of them that is counted to find out.
@@ -32,11 +35,12 @@ _SLACK = 1e-9
 _SIDES = (TEST, TRAIN)
 
 
-def prefix_candidates(sets: WordSets, threshold: float, words: int | None = None) -> DataFrame:
-    """``collisions`` that include every pair with a similarity of at least ``threshold``.
+def prefix_candidates(sets: WordSets, threshold: float, words: int = 1) -> DataFrame:
+    """Pairs, described as in ``collisions``, among which is every one that reaches ``threshold``.
 
-    Buckets are combinations of ``words`` rare words. Any number gives the same similar pairs, and
-    by default it grows with the number of unrelated pairs that single words would propose.
+    Buckets are combinations of ``words`` rare words, and pairs that common words alone can make
+    similar come from tiles. Any number of words gives the same similar pairs. With more, fewer sets
+    need the tiles, but each further word takes several times the disk space.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1")
@@ -54,7 +58,9 @@ def prefix_candidates(sets: WordSets, threshold: float, words: int | None = None
         .select(*DESCRIPTION, "remaining", F.xxhash64("key", "lane").alias("bucket"))
     )
     needed = overlap_share * (F.col("test_size") + F.col("train_size"))
-    return collisions(buckets).where(F.least("test_remaining", "train_remaining") >= needed)
+    bucketed = collisions(buckets).where(F.least("test_remaining", "train_remaining") >= needed)
+    tiled = close_sketches(prefixes.dropna(subset="allowance"), DESCRIPTION[1:], least)
+    return tiled.union(bucketed.select(tiled.columns))
 
 
 def collisions(buckets: DataFrame) -> DataFrame:
