@@ -1,6 +1,7 @@
 """The five classifiers: agreement with Spark ML, held-out accuracy and cross-validation."""
 
 import math
+import pickle
 import random
 import tracemalloc
 from collections import defaultdict
@@ -9,6 +10,7 @@ from datetime import date, timedelta
 from statistics import mean
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
@@ -124,6 +126,29 @@ def test_the_driver_holds_little_more_than_the_finished_models(spark):
         tracemalloc.stop()
 
 
+@pytest.fixture
+def received(spark, monkeypatch):
+    """The size in bytes of each result that is collected on the driver."""
+    sizes = []
+
+    def counting(collect):
+        def counted(rows):
+            result = collect(rows)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return counted
+
+    for kind in (RDD, type(spark.range(0))):
+        monkeypatch.setattr(kind, "collect", counting(kind.collect))
+    return sizes
+
+
+def test_the_passes_of_a_wide_fit_send_the_driver_no_vectors(spark, received):
+    model_bytes = fit_wide_models(spark)
+    assert sum(received) < 1.1 * model_bytes
+
+
 def test_the_tree_agrees_with_spark_ml(features, ml_rows):
     theirs = DecisionTreeClassifier(maxDepth=2).fit(ml_rows.where(is_train())).transform(ml_rows)
     (ours,) = features.fit(DECISION_TREE, [2], [TEST_FOLD]).values()
