@@ -4,12 +4,16 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import HEADLINE_HEADER, headline_line
 from tests.support import assert_same_records, records, run_sql, tuples
 from textsignal import cli
+from textsignal.core.storage import checkpoint
+from textsignal.core.word_lists import WordList
 from textsignal.jobs import collection_report
-from textsignal.jobs.comparison import APPROACHES
+from textsignal.jobs.comparison import APPROACHES, run_headline_comparison
+from textsignal.operators import headlines
 from textsignal.operators.metrics import confusion
 from textsignal.operators.tuning import MODEL_NAMES
 from textsignal.plans import ingestion, whole_jobs, whole_jobs_sql
@@ -81,6 +85,30 @@ def test_the_comparison_predicts_every_test_day_by_every_approach(spark, odd_dir
     assert dict(tuples(written.count())) == dict.fromkeys(APPROACHES, exact[0]["test_days"])
 
 
+def test_the_comparison_takes_more_tasks_for_more_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(headlines, "TASK_TEXT_BYTES", 10_000, raising=False)
+    cores, loads = spark.sparkContext.defaultParallelism, []
+    # Each day has 100 words in 500 bytes, so a task should get about 2,000 counts.
+    text = F.lit("".join(f"w{number} " for number in range(100, 200)))
+    days = spark.range(100 * cores).select(
+        F.lit("A"), F.date_from_unix_date("id"), F.lit("train"), F.lit(1), text
+    )
+
+    def note_loads(counts, bag):
+        for rows in (counts, bag.term_counts):
+            loads.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("textsignal.jobs.comparison.predict_by_all_approaches", note_loads)
+    texts = checkpoint(days.toDF("symbol", "day", "split", "label", "text"))
+    settings = spark.conf.getAll
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_headline_comparison(texts, WordList([]), str(tmp_path))
+    assert [sum(load) for load in loads] == [10_000 * cores] * 2
+    assert max(map(max, loads)) < 7000
+    assert spark.conf.getAll == settings
+
+
 def test_the_collection_report_resumes_at_the_stage_that_stopped(
     spark, odd_dir, tmp_path, monkeypatch
 ):

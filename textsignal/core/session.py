@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,6 +51,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def divided_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """For a while, have Spark plan for at least that many tasks per scan and per shuffle.
+
+    Spark packs files into tasks by their size on disk, and a megabyte of stored counts holds about
+    half a million rows.
+    """
+    scans, shuffles = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    cores = str(spark.sparkContext.defaultParallelism)
+    current = {scans: spark.conf.get(scans, cores), shuffles: spark.conf.get(shuffles)}
+    raised = {name: str(tasks) for name, value in current.items() if int(value) < tasks}
+    return session_settings(spark, raised)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

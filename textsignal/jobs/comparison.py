@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from textsignal.core.joins import Lookup, union_all
 from textsignal.core.outputs import publish
-from textsignal.core.session import concurrently
+from textsignal.core.session import concurrently, divided_into
 from textsignal.core.storage import materialize
 from textsignal.core.word_lists import Words
 from textsignal.functions.splits import is_test, is_train
 from textsignal.operators import nearest_days, word_scores
 from textsignal.operators.bag_of_words import BagOfWords, term_occurrences
-from textsignal.operators.headlines import DAY_KEYS, headline_tokens
+from textsignal.operators.headlines import DAY_KEYS, counted_tokens, counting_tasks
 from textsignal.operators.metrics import accuracy_measures
 from textsignal.operators.tuning import MODEL_NAMES, default_predictions
 
@@ -26,13 +26,16 @@ def run_headline_comparison(texts: DataFrame, stop_words: Words, output_dir: str
     """Compare the approaches on the rows of ``headline_texts`` that are labelled 0 or 1.
 
     Writes ``approach_predictions`` and ``comparison``, and returns the latter. The texts are
-    tokenised once, and all seven approaches work from the stored counts.
+    tokenised once, and all seven approaches work from the stored counts. Grouping those by day
+    holds all of a task's rows in memory, so the number of tasks follows the amount of text.
     """
-    tokens = headline_tokens(texts.where(F.col("label").isin(0, 1)))
-    counts = materialize(tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences")))
-    bag = _day_bag(counts, stop_words)
-    calls = predict_by_all_approaches(counts, bag)
-    calls = publish(calls, output_dir, "approach_predictions")
+    labelled = texts.where(F.col("label").isin(0, 1))
+    tasks = counting_tasks(labelled)
+    with divided_into(texts.sparkSession, tasks):
+        counts = materialize(counted_tokens(labelled, tasks))
+        bag = _day_bag(counts, stop_words, tasks)
+        calls = predict_by_all_approaches(counts, bag)
+        calls = publish(calls, output_dir, "approach_predictions")
     return publish(compare(calls, bag.documents, APPROACHES), output_dir, "comparison")
 
 
@@ -74,12 +77,13 @@ def compare(calls: DataFrame, days: DataFrame, approaches: Sequence[str]) -> Dat
     )
 
 
-def _day_bag(counts: DataFrame, stop_words: Words) -> BagOfWords:
+def _day_bag(counts: DataFrame, stop_words: Words, tasks: int) -> BagOfWords:
     """Each day's words but the stop words, under the smallest label of its rows."""
     day = [*DAY_KEYS, "split"]
     labels = Lookup(counts.groupBy(day).agg(F.min("label").alias("label")), day)
     kept = stop_words.remove(counts, F.array("word"), "kept").where(F.array_size("kept") > 0)
     total = F.sum("occurrences").alias("occurrences")
-    terms = labels.join(kept.groupBy(*day, F.col("word").alias("term")).agg(total))
+    by_day = kept.select(*day, "word", "occurrences").repartition(tasks, *DAY_KEYS)
+    terms = labels.join(by_day.groupBy(*day, F.col("word").alias("term")).agg(total))
     markers = term_occurrences(labels.rows, labels.rows.columns, F.array())
     return BagOfWords(materialize(markers.unionByName(terms)), DAY_KEYS)

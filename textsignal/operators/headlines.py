@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from textsignal.sources.tables import HEADLINE_COLUMNS
 
 DAY_KEYS = ("symbol", "day")
 
+# One task counts the words of between these amounts of text.
+LEAST_TASK_TEXT_BYTES = 1 << 18
+TASK_TEXT_BYTES = 8 << 20
+
 # Many headlines were saved as Python byte strings, b'...', whose prefix is not a word.
 BYTES_PREFIX = "b"
 
@@ -49,6 +54,26 @@ def text_words() -> Column:
     return F.array_remove(words("text"), BYTES_PREFIX)
 
 
-def headline_tokens(texts: DataFrame) -> DataFrame:
-    """``symbol, day, split, label, word``: one row per word occurrence."""
-    return texts.select(*DAY_KEYS, "split", "label", F.explode(text_words()).alias("word"))
+def headline_tokens(texts: DataFrame, *carried: str) -> DataFrame:
+    """``symbol, day, split, label, carried..., word``: one row per word occurrence."""
+    word = F.explode(text_words()).alias("word")
+    return texts.select(*DAY_KEYS, "split", "label", *carried, word)
+
+
+def counting_tasks(texts: DataFrame) -> int:
+    """How many tasks it takes for each to hold the words of a bounded amount of text."""
+    volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(math.ceil(volume / LEAST_TASK_TEXT_BYTES), cores)
+    return max(math.ceil(volume / TASK_TEXT_BYTES), busy_cores)
+
+
+def counted_tokens(texts: DataFrame, tasks: int) -> DataFrame:
+    """``headline_tokens`` in which a row stands for several ``occurrences``.
+
+    The texts are shuffled and not their words. A day's texts from different input partitions are
+    counted apart, so that no day can crowd a task; its word may then have several rows.
+    """
+    dealt = texts.withColumn("_from", F.spark_partition_id()).repartition(tasks, "_from", *DAY_KEYS)
+    tokens = headline_tokens(dealt, "_from")
+    return tokens.groupBy(tokens.columns).agg(F.count("*").alias("occurrences")).drop("_from")
