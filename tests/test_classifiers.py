@@ -149,6 +149,17 @@ def test_the_passes_of_a_wide_fit_send_the_driver_no_vectors(spark, received):
     assert sum(received) < 1.1 * model_bytes
 
 
+def test_a_grid_of_many_narrower_fits_sends_the_driver_only_its_models(spark, received):
+    rng = random.Random(0)
+    days = [
+        (day, label, [*words, *(f"w{number}" for number in rng.sample(range(30_000), 6000))])
+        for day, label, words in planted_days(30)
+    ]
+    hasty, features = replace(LINEAR_SVC, max_iterations=2), FeatureSet(bag_of(spark, days))
+    models = features.fit(hasty, hasty.candidates, [0, 1, 2, TEST_FOLD]).values()
+    assert sum(received) < 1.1 * sum(model.coefficients.nbytes for model in models)
+
+
 def test_the_tree_agrees_with_spark_ml(features, ml_rows):
     theirs = DecisionTreeClassifier(maxDepth=2).fit(ml_rows.where(is_train())).transform(ml_rows)
     (ours,) = features.fit(DECISION_TREE, [2], [TEST_FOLD]).values()
