@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import assert_same_records, records, tuples
 from textsignal.functions.splits import TEST_FOLD, is_test, is_train, split_by_cycle
 from textsignal.operators import linear
 from textsignal.operators.bag_of_words import BagOfWords, with_ml_vector
@@ -160,6 +160,35 @@ def test_a_grid_of_many_narrower_fits_sends_the_driver_only_its_models(spark, re
     assert sum(received) < 1.1 * sum(model.coefficients.nbytes for model in models)
 
 
+@pytest.fixture(scope="module")
+def wide_features(spark):
+    rng = random.Random(0)
+    days = [
+        (day, label, [*words, *(f"w{number}" for number in rng.sample(range(60_000), 12_000))])
+        for day, label, words in planted_days(30)
+    ]
+    return FeatureSet(bag_of(spark, days))
+
+
+def test_tuning_and_scoring_wide_models_sends_the_driver_none_of_them(wide_features, received):
+    hasty = replace(LINEAR_SVC, candidates=(0.1, 1.0), max_iterations=2)
+    refit = search_parameters(wide_features, [hasty]).models[hasty.name][0.1, TEST_FOLD]
+    assert len(refit.transform(wide_features.vectors).select("day", "margin").collect()) == 30
+    assert sum(received) < refit.coefficients.nbytes / 10
+
+
+@pytest.mark.parametrize("days", [0, 20, 402], ids=["no documents", "a few", "more than features"])
+def test_models_in_blocks_score_like_their_coefficients(features, monkeypatch, days):
+    monkeypatch.setattr(linear, "DRIVER_COEFFICIENTS", 0)
+    monkeypatch.setattr(linear, "BLOCK_ENTRIES", 4000)
+    model = features.fit(replace(LINEAR_SVC, max_iterations=1), [0.1], [0, 1])[0.1, 1]
+    monkeypatch.setattr(linear, "BLOCK_ENTRIES", 4 * days + 1)
+    documents = features.vectors.orderBy("day").limit(days)
+    twice = documents.union(documents)
+    expected = linear.LinearModel(model.coefficients, model.intercept).transform(twice)
+    assert_same_records(records(model.transform(twice)), records(expected))
+
+
 def test_the_tree_agrees_with_spark_ml(features, ml_rows):
     theirs = DecisionTreeClassifier(maxDepth=2).fit(ml_rows.where(is_train())).transform(ml_rows)
     (ours,) = features.fit(DECISION_TREE, [2], [TEST_FOLD]).values()

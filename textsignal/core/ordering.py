@@ -60,7 +60,11 @@ def with_sum_before(
 
 def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 without gaps, under a total ``order``."""
-    placed = with_position(rows, order, name)
+    return without_gaps(with_position(rows, order, name), name)
+
+
+def without_gaps(placed: DataFrame, name: str) -> DataFrame:
+    """Turn a stored ``monotonically_increasing_id`` into consecutive numbers from 0."""
     partition = F.shiftright(name, _ROW_BITS)
     # One count per shuffle partition, whatever the size of the table.
     sizes = dict(placed.groupBy(partition).count().collect())

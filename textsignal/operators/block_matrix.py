@@ -49,6 +49,21 @@ def stored(blocks: RDD) -> RDD:
     return blocks
 
 
+def subdivided(vectors: RDD, at_least: int) -> RDD:
+    """The same vectors in ``at_least`` so many blocks, each old block being cut equally often."""
+    blocks = vectors.getNumPartitions()
+    if at_least <= blocks:
+        return vectors
+    pieces = -(-at_least // blocks)
+
+    def cut(number: int, held: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for block in held:
+            padded = np.pad(block, [(0, 0), (0, -block.shape[1] % pieces)])
+            yield from ((number + n * blocks, padded[:, n::pieces]) for n in range(pieces))
+
+    return zipped(np.hstack, _deliver(vectors.mapPartitionsWithIndex(cut), blocks * pieces))
+
+
 class _Strip(NamedTuple):
     """The entries of one block of the matrix's longer side.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import TEST_FOLD, is_train
 from textsignal.operators.bag_of_words import BagOfWords, term_indices
-from textsignal.operators.linear import Problem, fit_linear, hinge_loss, log_loss
+from textsignal.operators.linear import (
+    BlockModel,
+    Problem,
+    fit_linear,
+    hinge_loss,
+    log_loss,
+    margin_outputs,
+    with_margins,
+)
 from textsignal.operators.trees import Forest, Sample, grow_trees
 
 # Non-zero vector entries per partition of a linear model's training set.
@@ -33,6 +41,19 @@ class Model(Protocol):
         """The weight of each feature that the model uses."""
 
 
+def with_predictions(documents: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add a named column of 0/1 predictions for each of some models that were fitted together."""
+    scored = documents
+    if in_blocks := {name: each for name, each in models.items() if isinstance(each, BlockModel)}:
+        calls = {name: margin_outputs(name)["prediction"] for name in in_blocks}
+        scored = with_margins(scored, in_blocks).withColumns(calls)
+    for name, model in models.items():
+        if name not in in_blocks:
+            call = F.col("prediction").alias(name)
+            scored = model.transform(scored).select(*scored.columns, call)
+    return scored
+
+
 class Trial(NamedTuple):
     """A value of the tuned parameter, fitted on the training documents outside one fold."""
 

@@ -6,23 +6,27 @@ documents anew for every fold and candidate. Here one pass sums the gradients of
 
 An optimiser keeps some thirty vectors as long as the vocabulary. Only while those are small do they
 lie on the driver. Otherwise they are cut into blocks that stay on the executors, and the driver
-chooses the same steps from their inner products alone (Chen, Wang and Zhou, 2014).
+chooses the same steps from their inner products alone (Chen, Wang and Zhou, 2014). The finished
+models then stay in those blocks, and documents are scored there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.operators.block_matrix import BlockMatrix, deal, stored, zipped
+from textsignal.core.ordering import without_gaps
+from textsignal.core.storage import checkpoint
+from textsignal.operators.block_matrix import BlockMatrix, deal, stored, subdivided, zipped
 
 # Fits are optimised on the driver only if they have at most this many coefficients between them.
 DRIVER_COEFFICIENTS = 1 << 18
@@ -78,9 +82,7 @@ class LinearModel:
             return pa.array(sums, pa.float64())
 
         margin = F.arrow_udf(dot, "double")("indices", "values") + self.intercept
-        probability, prediction = 1 / (1 + F.exp(-F.col("margin"))), F.col("margin") > 0
-        outputs = {"probability": probability, "prediction": prediction.cast("int")}
-        return documents.withColumn("margin", margin).withColumns(outputs)
+        return documents.withColumn("margin", margin).withColumns(margin_outputs("margin"))
 
     def weights(self) -> dict[int, float]:
         """The coefficients that are not zero."""
@@ -88,9 +90,86 @@ class LinearModel:
         return dict(zip(used.tolist(), self.coefficients[used].tolist()))
 
 
+@dataclass(frozen=True)
+class BlockModel:
+    """A linear model that stays on the executors, as vector ``number`` of stored ``blocks``."""
+
+    blocks: RDD
+    size: int
+    number: int
+    intercept: float
+
+    @cached_property
+    def coefficients(self) -> np.ndarray:
+        """Fetch all coefficients, which scoring never does. Zeros travel as one bit each."""
+        number = self.number
+
+        def pack(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            values = block[number]
+            return np.packbits(values != 0), values[values != 0]
+
+        parts = zipped(pack, self.blocks).collect()
+        whole = np.zeros((self.size // len(parts) + 1, len(parts)))
+        for block, (is_used, values) in enumerate(parts):
+            whole[np.flatnonzero(np.unpackbits(is_used)), block] = values
+        return whole.ravel()[: self.size]
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """Add the same columns as a ``LinearModel``."""
+        return with_margins(documents, {"margin": self}).withColumns(margin_outputs("margin"))
+
+    def weights(self) -> dict[int, float]:
+        """The coefficients that are not zero."""
+        return LinearModel(self.coefficients, self.intercept).weights()
+
+
+def margin_outputs(margin: str) -> dict[str, Column]:
+    """The logistic ``probability`` of label 1 and the ``prediction``, from a column of margins."""
+    probability, prediction = 1 / (1 + F.exp(-F.col(margin))), F.col(margin) > 0
+    return {"probability": probability, "prediction": prediction.cast("int")}
+
+
+def with_margins(documents: DataFrame, models: Mapping[str, BlockModel]) -> DataFrame:
+    """Add a named column of margins for each of some models that were fitted together."""
+    ((fitted, size),) = {(model.blocks, model.size) for model in models.values()}
+    numbers = [model.number for model in models.values()]
+    count, filled = documents.agg(F.count("*"), F.sum(F.array_size("indices"))).first()
+    needed = _block_count(count * len(models), filled or 0)
+    coefficients = subdivided(zipped(lambda block: block[numbers], fitted), needed)
+    blocks = coefficients.getNumPartitions()
+
+    placed = documents.repartition(blocks).withColumn("_row", F.monotonically_increasing_id())
+    rows = without_gaps(checkpoint(placed), "_row")
+    matrix = _as_matrix(rows, "_row", rows.count(), size, blocks)
+    try:
+        sums = checkpoint(_by_row(matrix.times(coefficients), documents.sparkSession))
+    finally:
+        matrix.unpersist()
+    margins = {name: F.col("_sums")[at] + models[name].intercept for at, name in enumerate(models)}
+    return rows.join(sums.hint("merge"), "_row").withColumns(margins).drop("_row", "_sums")
+
+
+def _block_count(values: int, entries: int) -> int:
+    return math.ceil(max(values / BLOCK_VALUES, entries / BLOCK_ENTRIES))
+
+
+def _as_matrix(rows: DataFrame, row: str, height: int, size: int, blocks: int) -> BlockMatrix:
+    """Numbered sparse vectors as a matrix, with an empty last column for the intercept."""
+    entries = rows.select(row, F.inline(F.arrays_zip("indices", "values")))
+    return BlockMatrix(entries.toDF("row", "column", "value"), height, size + 1, blocks)
+
+
+def _by_row(vectors: RDD, spark: SparkSession) -> DataFrame:
+    """``_row, _sums``: each position of vectors in blocks, with the values that they have there."""
+    parts = vectors.mapPartitionsWithIndex(lambda n, held: ((n, each.T.tolist()) for each in held))
+    listed = spark.createDataFrame(parts, "block bigint, sums array<array<double>>")
+    row = F.col("pos").cast("bigint") * vectors.getNumPartitions() + F.col("block")
+    return listed.select("block", F.posexplode("sums")).select(row, "col").toDF("_row", "_sums")
+
+
 def fit_linear(
     documents: DataFrame, size: int, problems: Sequence[Problem], loss: Loss, iterations: int
-) -> list[LinearModel]:
+) -> list[LinearModel] | list[BlockModel]:
     """A model per problem from checkpointed rows of ``label, fold, indices, values``."""
     fit = _fit_on_driver if size * len(problems) <= DRIVER_COEFFICIENTS else _fit_in_blocks
     return fit(documents, size, problems, loss, iterations)
@@ -241,14 +320,15 @@ class _Descent:
 
 def _fit_in_blocks(
     documents: DataFrame, size: int, problems: Sequence[Problem], loss: Loss, iterations: int
-) -> list[LinearModel]:
+) -> list[BlockModel]:
     passes = _BlockPasses(documents, size, problems, loss)
     courses = [_Course(number, problem, iterations) for number, problem in enumerate(problems)]
     try:
         for _ in range(_PASSES_PER_ITERATION * iterations + 1):
             if active := [course for course in courses if not course.is_final]:
                 passes.advance(active)
-        return [LinearModel(passes.coefficients(course), course.intercept) for course in courses]
+        blocks = passes.coefficients(courses)
+        return [BlockModel(blocks, size, course.number, course.intercept) for course in courses]
     finally:
         passes.unpersist()
 
@@ -316,6 +396,10 @@ class _Course:
         self._mix = -_curved(units[-1], history, lambda left, right: left @ products @ right)
         self.is_final = math.sqrt(products[-1, -1]) < _TOLERANCE
 
+    def coefficients(self, block: _Features, visits: Sequence[_Visit]) -> np.ndarray:
+        """A block of the coefficients at the last point."""
+        return block.coefficients(self.problem, self._path(visits)[-1][0])
+
     def _path(self, visits: Sequence[_Visit]) -> list[tuple[np.ndarray, np.ndarray]]:
         return [visit[self.number] for visit in visits if self.number in visit]
 
@@ -326,16 +410,13 @@ class _BlockPasses:
     def __init__(self, documents: DataFrame, size: int, problems: Sequence[Problem], loss: Loss):
         self._size, self._loss = size, loss
         self._visits: list[RDD] = []
-        self._last_visits: dict[int, RDD] = {}
 
         partition = F.spark_partition_id().cast("bigint")
         within = F.monotonically_increasing_id() - F.shiftleft(partition, _ROW_BITS)
         rows = documents.withColumn("row", within * documents.rdd.getNumPartitions() + partition)
         height, filled = rows.agg(F.max("row") + 1, F.sum(F.array_size("indices"))).first()
-        values = max(height, size) * len(problems)
-        blocks = math.ceil(max(values / BLOCK_VALUES, filled / BLOCK_ENTRIES))
-        entries = rows.select("row", F.inline(F.arrays_zip("indices", "values")))
-        self._matrix = BlockMatrix(entries.toDF("row", "column", "value"), height, size + 1, blocks)
+        blocks = _block_count(max(height, size) * len(problems), filled)
+        self._matrix = _as_matrix(rows, "row", height, size, blocks)
         self._folds = sorted({problem.held_out for problem in problems})
         self._signs = stored(self._label_signs(rows))
         counts = self._signs.map(lambda signs: np.count_nonzero(list(signs.values()), axis=1))
@@ -371,18 +452,15 @@ class _BlockPasses:
         proposals.unpersist()
         outcomes.unpersist()
 
-    def coefficients(self, course: _Course) -> np.ndarray:
-        """Fetch the coefficients at a course's last point. Zeros travel as one bit each."""
+    def coefficients(self, courses: Sequence[_Course]) -> RDD:
+        """The coefficients at each course's last point, as blocks in shared storage."""
 
-        def pack(block: _Features, visit: _Visit) -> tuple[np.ndarray, np.ndarray]:
-            values = block.coefficients(course.problem, visit[course.number][0])
-            return np.packbits(values != 0), values[values != 0]
+        def weigh(block: _Features, *visits: _Visit) -> np.ndarray:
+            return np.array([course.coefficients(block, visits) for course in courses])
 
-        parts = zipped(pack, self._features, self._last_visits[course.number]).collect()
-        whole = np.zeros((self._matrix.block_width, len(parts)))
-        for block, (is_used, values) in enumerate(parts):
-            whole[np.flatnonzero(np.unpackbits(is_used)), block] = values
-        return whole.ravel()[: self._size]
+        blocks = stored(zipped(weigh, self._features, *self._visits))
+        blocks.count()
+        return blocks.unpersist()
 
     def unpersist(self) -> None:
         """Free the executors' memory of all blocks."""
@@ -411,7 +489,6 @@ class _BlockPasses:
             return [basis @ basis.T for basis in bases]
 
         self._visits.append(stored(zipped(record, self._features, proposals, sums)))
-        self._last_visits |= {course.number: self._visits[-1] for course in moved.values()}
         products = zipped(multiply, self._features, *self._visits).collect()
         for course, parts in zip(going_on, zip(*products)):
             course.aim(sum(parts))

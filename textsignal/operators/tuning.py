@@ -19,7 +19,14 @@ from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test
 from textsignal.functions.values import for_ranking
 from textsignal.operators.bag_of_words import BagOfWords
-from textsignal.operators.classifiers import CLASSIFIERS, Classifier, FeatureSet, Model, Trial
+from textsignal.operators.classifiers import (
+    CLASSIFIERS,
+    Classifier,
+    FeatureSet,
+    Model,
+    Trial,
+    with_predictions,
+)
 from textsignal.operators.metrics import confusion
 from textsignal.operators.naive_bayes import (
     SMOOTHING,
@@ -162,12 +169,13 @@ def _held_out_calls(
 ) -> tuple[DataFrame, dict[Trial, Model]]:
     """Fit every candidate for every fold, and apply them all in one pass over the documents."""
     values, folds = classifier.candidates, [*range(FOLDS), TEST_FOLD]
-    scored, calls = features.vectors.where(F.lit(features.can_train())), {}
     models = features.fit(classifier, values, folds)
-    for (value, fold), model in models.items():
-        name = f"call_{len(calls)}"
-        scored = model.transform(scored).select(*scored.columns, F.col("prediction").alias(name))
-        calls[value, fold] = F.when(F.col("fold") == fold, F.col(name))
+    named = {f"call_{number}": model for number, model in enumerate(models.values())}
+    scored = with_predictions(features.vectors.where(F.lit(features.can_train())), named)
+    calls = {
+        trial: F.when(F.col("fold") == trial.held_out, F.col(name))
+        for trial, name in zip(models, named)
+    }
 
     by_value = F.map_from_arrays(
         F.lit([float(value) for value in values]),
