@@ -177,6 +177,17 @@ def test_tuning_and_scoring_wide_models_sends_the_driver_none_of_them(wide_featu
     assert sum(received) < refit.coefficients.nbytes / 10
 
 
+def test_a_whole_grid_makes_the_same_calls_without_reaching_the_driver(
+    wide_features, received, monkeypatch
+):
+    hasty = [replace(each, max_iterations=2) for each in (LOGISTIC_REGRESSION, LINEAR_SVC)]
+    in_blocks = search_parameters(wide_features, hasty)
+    one_model_bytes = 8 * wide_features.size
+    assert sum(received) < one_model_bytes / 10
+    monkeypatch.setattr(linear, "DRIVER_COEFFICIENTS", math.inf)
+    assert tuples(in_blocks.calls) == tuples(search_parameters(wide_features, hasty).calls)
+
+
 @pytest.mark.parametrize("days", [0, 20, 402], ids=["no documents", "a few", "more than features"])
 def test_models_in_blocks_score_like_their_coefficients(features, monkeypatch, days):
     monkeypatch.setattr(linear, "DRIVER_COEFFICIENTS", 0)
