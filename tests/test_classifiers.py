@@ -30,7 +30,7 @@ from textsignal.operators.classifiers import (
 )
 from textsignal.operators.importance import term_importance
 from textsignal.operators.metrics import confusion, score_auc
-from textsignal.operators.naive_bayes import NaiveBayesModel
+from textsignal.operators.naive_bayes import NaiveBayesModel, held_out_predictions
 from textsignal.operators.tuning import MODEL_NAMES, default_predictions, search_parameters
 from textsignal.plans import classifiers
 
@@ -188,6 +188,28 @@ def test_a_whole_grid_makes_the_same_calls_without_reaching_the_driver(
     assert tuples(in_blocks.calls) == tuples(search_parameters(wide_features, hasty).calls)
 
 
+def test_a_longer_smoothing_grid_broadcasts_no_more_per_term(bag, monkeypatch):
+    broadcast, sides = F.broadcast, []
+
+    def noted(rows):
+        sides.append(rows)
+        return broadcast(rows)
+
+    grid = (0.5, 1.0, 20.0, 5000.0)
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "broadcast", noted)
+        held_out_predictions(bag, grid[:1])
+        calls = held_out_predictions(bag, grid).where(F.col("fold") == TEST_FOLD)
+    for_one, for_all = (rows.toArrow() for rows in sides if "term" in rows.columns)
+    assert len(for_all) == bag.vocabulary().count()
+    assert for_all.sort_by("term") == for_one.sort_by("term")
+    for smoothing in (grid[0], grid[-1]):
+        alone = NaiveBayesModel.fit(bag, smoothing=smoothing).predict(bag)
+        together = calls.where(F.col("smoothing") == smoothing)
+        columns = ["day", "prediction"]
+        assert tuples(together.select(columns)) == tuples(alone.select(columns))
+
+
 @pytest.mark.parametrize("days", [0, 20, 402], ids=["no documents", "a few", "more than features"])
 def test_models_in_blocks_score_like_their_coefficients(features, monkeypatch, days):
     monkeypatch.setattr(linear, "DRIVER_COEFFICIENTS", 0)

@@ -121,3 +121,25 @@ def test_restored_files_keep_awkward_and_long_names(spark, tmp_path):
     folder = landing.restore_files(archive, str(tmp_path), ["symbol"])
     parsed = parse_headlines(landing.read_lines(spark, folder), folder)
     assert tuples(parsed.select("file_name", "symbol").distinct()) == sorted(f[:2] for f in files)
+
+
+def test_many_folders_are_listed_in_one_task_per_core(spark, tmp_path):
+    context = spark.sparkContext
+    count = 40 + 2 * context.defaultParallelism
+    for number in range(count):
+        folder = tmp_path / f"delivery={number}"
+        folder.mkdir()
+        (folder / "posts.csv").write_text(str(number))
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting, None)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        lines = landing.read_lines(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(int(row.line) for row in lines.collect()) == list(range(count))
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+    assert spark.conf.get(setting, None) == before

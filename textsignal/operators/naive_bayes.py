@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.core.joins import Lookup, attach, lookup_join
+from textsignal.core.joins import Lookup, attach
 from textsignal.core.outputs import save
 from textsignal.core.storage import checkpoint
 from textsignal.functions.splits import FOLDS, TEST_FOLD, is_test, is_train
@@ -133,29 +133,33 @@ def held_out_predictions(bag: BagOfWords, grid: Sequence[float] = SMOOTHING_GRID
     fold = bag.fold
     models = [
         F.struct(F.lit(held_out).alias("fold"), *_class_counts(fold != held_out))
-        for held_out in (*range(FOLDS), TEST_FOLD)
+        for held_out in range(TEST_FOLD, FOLDS)
     ]
-    counts = _feature_counts(bag, (), [F.array(models).alias("models")])
-    counts = checkpoint(counts.select("term", F.inline("models")))
+    by_term = checkpoint(_feature_counts(bag, (), [F.array(models).alias("models")]))
+    counts = by_term.select("term", F.inline("models"))
     # One row per fold.
     totals = checkpoint(_totals(counts, ["fold"]))
     trainable = totals.where((F.col("fold") == TEST_FOLD) & _is_trainable()).exists()
-    weights = F.array([_log_probability("pos", s) - _log_probability("neg", s) for s in grid])
-    totalled = counts.join(F.broadcast(totals.where(trainable)), "fold")
-    table = totalled.select("fold", "term", weights.alias("weights"))
+    totals = F.broadcast(totals.where(trainable))
+    weights = [_log_probability("pos", s) - _log_probability("neg", s) for s in grid]
 
+    # Only a term's counts are looked up. Its weights would take a value per fold and smoothing.
     is_prior = F.col("term").isNull()
+    features = by_term.where(~is_prior).select("term", *(f"models.{side}" for side in _CLASSES))
     document = [*bag.keys, "label", "fold"]
-    rows = bag.rows.withColumn("fold", fold)
     evidence = (
-        lookup_join(rows, table.where(~is_prior), ["fold", "term"], "left")
+        Lookup(features, ["term"], stored=True)
+        .join(bag.rows.withColumn("fold", fold), "left")
+        .withColumns({side: F.col(side)[F.col("fold") - TEST_FOLD] for side in _CLASSES})
+        .join(totals, "fold")
         .groupBy(document)
-        .agg(F.array([_evidence(F.col("weights")[i]) for i in range(len(grid))]).alias("evidence"))
+        .agg(F.array([_evidence(weight) for weight in weights]).alias("evidence"))
     )
-    log_odds = F.zip_with("evidence", "weights", _log_odds)
+    priors = counts.where(is_prior).join(totals, "fold").withColumn("priors", F.array(weights))
+    log_odds = F.zip_with("evidence", "priors", _log_odds)
     by_smoothing = F.map_from_arrays(F.lit([float(s) for s in grid]), log_odds)
     return (
-        evidence.join(F.broadcast(table.where(is_prior).drop("term")), "fold")
+        evidence.join(F.broadcast(priors.select("fold", "priors")), "fold")
         .select(*document, F.explode(by_smoothing).alias("smoothing", "log_odds"))
         .select(*document, "smoothing", direction(F.col("log_odds")).alias("prediction"))
     )

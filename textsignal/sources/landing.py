@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import unquote
 
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from textsignal.core.folders import Folder
 from textsignal.core.joins import Lookup
 from textsignal.core.outputs import write_folder
-from textsignal.core.session import concurrently
+from textsignal.core.session import concurrently, session_settings
 
 # Files are read line by line, so that Spark can split even one huge file among tasks.
 _LINE_SCHEMA = "value string"
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BLOCK_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _EMPTY_TAG = "__HIVE_DEFAULT_PARTITION__"
 # Restored files end in an extra line break, so that scans see even empty ones. Unlike LF, CRLF
@@ -41,7 +43,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     if spark.conf.get(_SPLITS_SETTING, None) is None:
         spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return _lines(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder))
+    with listing_by_core(spark):
+        return _lines(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -52,6 +55,14 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _lines(reader.text(folder))
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, have Spark list files in one task per core instead of one per folder or file.
+
+    Every task sends back its metrics, which are several times the size of a file's entry.
+    """
+    return session_settings(spark, {_LISTING_SETTING: str(spark.sparkContext.defaultParallelism)})
+
+
 def with_empty_files(lines: DataFrame) -> DataFrame:
     """Add a blank line for each file of no bytes, which scans pass over.
 

@@ -6,17 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textsignal.core.session import session_settings
 from textsignal.incremental.comments import CommentStore, RelevantCommentStore
 from textsignal.operators.relevance import INDEX_KEYWORDS
-from textsignal.sources.landing import stream_lines
+from textsignal.sources.landing import listing_by_core, stream_lines
 from textsignal.sources.post_files import parse_posts, post_target
 from textsignal.streaming.runner import run_to_date
 
 FILES_PER_BATCH = 1000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def land_post_files(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -27,8 +24,7 @@ def land_post_files(
     def land(lines: DataFrame, batch: int) -> None:
         target.append(parse_posts(lines, input_dir), batch)
 
-    # By default, Spark looks up the files of a batch with one task for each of them.
-    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with listing_by_core(spark):
         run_to_date(stream_lines(spark, input_dir, files_per_batch), land, output_dir)
     return target.accepted()
 
