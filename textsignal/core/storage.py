@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -68,5 +69,17 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if _ONE_TASK_BYTES < size < cores * _SCAN_SPLIT_BYTES else scan
 
 
+def in_tasks_of(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal rows out evenly, one task for every ``stored_bytes`` of the files that they come from.
+
+    ``rows`` stem from one scan ``on_all_cores``, and stay as they are if a task per core is enough.
+    Directly after ``on_all_cores``, this shuffle takes the place of that one.
+    """
+    files = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    tasks = math.ceil(int(files.stats().sizeInBytes()) / stored_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if tasks > cores else rows
+
+
 def _unused_in(folder: str, purpose: str) -> str:
     return f"{folder.rstrip('/')}/textsignal-{purpose}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
-from textsignal.core.storage import checkpoint, on_all_cores
+from textsignal.core.storage import checkpoint, in_tasks_of, on_all_cores
 from textsignal.functions.splits import CUT_DATE
 from textsignal.operators import nearest_days, word_scores
 from textsignal.operators.headlines import DAY_KEYS, headline_texts, headline_tokens
@@ -65,7 +65,8 @@ def run_nearest_day(
     texts = headline_texts(headlines, cut, repeat_first)
     tokens = headline_tokens(texts)
     vocabulary = nearest_days.vocabulary_lookup(nearest_days.up_day_vocabulary(tokens, min_count))
-    sets = checkpoint(nearest_days.day_sets(tokens, vocabulary, by))
+    dealt = headline_texts(in_tasks_of(headlines, nearest_days.SET_TASK_BYTES), cut, repeat_first)
+    sets = checkpoint(nearest_days.day_sets(headline_tokens(dealt), vocabulary, by))
     pairs = nearest_days.predict_nearest(sets, nearest_days.day_labels(texts, by), by, keep_ties)
     vocabulary_words = F.lit(vocabulary.size).cast("bigint").alias("vocabulary_words")
     return publish(pairs, output_dir, "nearest_days").agg(

@@ -22,6 +22,9 @@ from textsignal.operators.metrics import accuracy_measures
 MIN_COUNT = 50
 VOTERS = 5
 PIECE_WORDS = 16_384
+# To gather ``day_sets``, Spark sorts all of a task's tokens, which take some tens of times the room
+# of their text. A task should therefore get no more than this much stored text.
+SET_TASK_BYTES = 2 << 20
 
 
 def up_day_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
