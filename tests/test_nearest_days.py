@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import at
-from tests.support import assert_same_records, records, run_sql, write_tables
+from tests.support import assert_same_records, records, run_sql, tuples, write_tables
 from tests.test_queries_match_sql import STATEMENTS
+from textsignal.operators import jaccard
 from textsignal.operators import nearest_days as predictor
-from textsignal.plans import whole_jobs
+from textsignal.plans import nearest_days, whole_jobs
 from textsignal.sources.headline_files import HEADLINE_FORMAT
 
 
@@ -74,3 +75,43 @@ def test_the_job_gathers_sets_in_small_tasks_after_one_shuffle(
     assert largest_share(tokens) < 0.5 / spark.sparkContext.defaultParallelism
     tokens.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_sweep_shuffles_one_copy_of_the_sets_for_all_thresholds(spark, tmp_path, monkeypatch):
+    # Headlines made up for the test. Above 25, B has no training set left and C no test set, and
+    # no word reaches 200.
+    rows = [
+        ("A", "2015-01-01", 1, "often " * 60 + "some " * 30 + "rare " * 15),
+        ("A", "2015-01-02", 0, "often"),
+        *[("A", "2016-01-01", 0, "often rare")] * 2,
+        ("A", "2016-01-02", None, "often"),
+        ("A", "2016-01-03", 1, None),
+        ("B", "2015-01-01", 0, "rare"),
+        ("B", "2016-01-01", 0, "often"),
+        ("C", "2015-01-01", 0, "often"),
+        ("C", "2016-01-01", 1, "rare"),
+        (None, "2015-01-01", 0, "often"),
+        (None, "2016-01-01", 0, "often"),
+    ]
+    shuffled, assign = [], jaccard._assign_tiles
+
+    def recording(*arguments):
+        shuffled.append(assign(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(jaccard, "_assign_tiles", recording)
+    data_dir = write_tables(tmp_path, {"daily_headlines": rows})
+    assert tuples(nearest_days.nearest_day_threshold_sweep(spark, data_dir)) == [
+        (25, 3, 3, 3, 1, 1 / 3),
+        (50, 2, 1, 1, 1, 1.0),
+        (100, 1, 1, 2, 1, 0.5),
+        (200, 0, 0, 0, 0, None),
+    ]
+    assert [tiled.select(F.explode("words")).count() for tiled in shuffled] == [10]
+
+
+def test_the_sweep_adds_up_shards_that_a_threshold_empties(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(predictor, "PIECE_WORDS", 10)
+    monkeypatch.setattr(jaccard, "SHARD_MEMBERS", 200)
+    query = nearest_days.nearest_day_threshold_sweep
+    assert_same_records(records(query(spark, crowded_dir)), run_sql(STATEMENTS[query], crowded_dir))

nearest_day_threshold_sweep: shuffle the word sets once for all thresholds

Symptom: The tasks that compare days sort several copies of every word set, and so fill their memory early as the headlines grow.
Evidence: Each set was copied once per threshold before the shuffle into tiles. On 33 MB of headlines that shuffle was 246 MB in 458,833 rows, and a task sorted up to 69 MB.
Fix: A higher threshold only takes words away, so most_similar now takes the thresholds, shuffles one copy of the sets and filters it inside the tile.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 578 s, shuffle 5.01 -> 3.16 GB, spill 0.84 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2940 -> 2382 s, shuffle 28.78 -> 16.23 GB, spill 8.05 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 319 -> 202 MB; with hot keys, at 1 GB of input CPU 635 -> 604 s, shuffle 5.01 -> 3.16 GB, spill 0.84 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,19 +39,26 @@ _MATCHES = "test_day date, train_day date, shared_words bigint, union_words bigi
 _Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def most_similar(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def most_similar(
+    sets: DataFrame, by: Sequence[str] = (), min_counts: Sequence[int] = ()
+) -> DataFrame:
     """For each test day, every training day of its group tied for the highest similarity.
 
     ``sets`` is read twice. Its rows of ``by..., day, split, piece, words`` are disjoint parts of
     the days' sets, and a word is in the same ``piece`` in all of them. The result has
     ``by..., test_day, train_day, shared_words, union_words, jaccard``.
+
+    With vocabulary thresholds as ``min_counts``, a row also names the highest that its words have
+    ``reached``. The result then has the matches for each ``min_count``, by the words that reach it.
     """
 
     def row_maxima(jaccard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.nonzero(jaccard == jaccard.max(axis=1, keepdims=True))
+        return np.nonzero(jaccard == jaccard.max(axis=1, keepdims=True, initial=0))
 
-    rank = F.rank().over(Window.partitionBy(*by, "test_day").orderBy(F.desc("jaccard")))
-    return _compare(sets, by, row_maxima).withColumn("rank", rank).where("rank = 1").drop("rank")
+    maxima = _compare(sets, by, row_maxima, min_counts)
+    groups = _match_groups(by, min_counts)
+    rank = F.rank().over(Window.partitionBy(*groups, "test_day").orderBy(F.desc("jaccard")))
+    return maxima.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def k_most_similar(sets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +83,17 @@ def similarity_matrix(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _compare(sets, by, all_cells)
 
 
-def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
+def _compare(
+    sets: DataFrame, by: Sequence[str], choose: _Choice, min_counts: Sequence[int] = ()
+) -> DataFrame:
     span = BLOCK_DAYS if by else min(BLOCK_DAYS, UNGROUPED_BLOCK_DAYS)
-    tiled = _assign_tiles(sets, by, span)
-    tile = [*by, *_TILE]
+    tiled = _assign_tiles(sets, by, span, ["reached"] if min_counts else [])
+    tile, groups = [*by, *_TILE], _match_groups(by, min_counts)
 
     def multiply(shard: pa.Table) -> pa.Table:
-        return pa.table({name: shard[name].slice(0, 1) for name in tile} | _overlaps(shard))
+        key = {name: shard[name].slice(0, 1) for name in tile}
+        rows = _overlaps_by_threshold(shard, min_counts) if min_counts else [_overlaps(shard)]
+        return pa.concat_tables(pa.table(key | row) for row in rows)
 
     def finish(
         key: tuple[pa.Scalar, ...], shards: Iterator[pa.RecordBatch]
@@ -89,16 +101,25 @@ def _compare(sets: DataFrame, by: Sequence[str], choose: _Choice) -> DataFrame:
         *group, test_block, train_block = key
         matches = _matches(shards, span * test_block.as_py(), span * train_block.as_py(), choose)
         size = len(matches["jaccard"])
-        yield pa.record_batch({n: pa.repeat(value, size) for n, value in zip(by, group)} | matches)
+        yield pa.record_batch({n: pa.repeat(v, size) for n, v in zip(groups, group)} | matches)
+
+    def schema(rows: DataFrame, keys: Sequence[str], values: str) -> StructType:
+        return StructType([*(rows.schema[name] for name in keys), *StructType.fromDDL(values)])
+
+    counted = f"min_count int, {_OVERLAPS}" if min_counts else _OVERLAPS
+    overlaps = tiled.groupBy(*tile, "shard").applyInArrow(multiply, schema(tiled, tile, counted))
+    return overlaps.groupBy(*groups, *_TILE).applyInArrow(
+        finish, schema(overlaps, groups, _MATCHES)
+    )
 
-    def schema(keys: Sequence[str], values: str) -> StructType:
-        return StructType([*(tiled.schema[name] for name in keys), *StructType.fromDDL(values)])
 
-    overlaps = tiled.groupBy(*tile, "shard").applyInArrow(multiply, schema(tile, _OVERLAPS))
-    return overlaps.groupBy(tile).applyInArrow(finish, schema(by, _MATCHES))
+def _match_groups(by: Sequence[str], min_counts: Sequence[int]) -> list[str]:
+    return ["min_count", *by] if min_counts else list(by)
 
 
-def _assign_tiles(sets: DataFrame, by: Sequence[str], span: int) -> DataFrame:
+def _assign_tiles(
+    sets: DataFrame, by: Sequence[str], span: int, carried: Sequence[str]
+) -> DataFrame:
     """Send each piece to its block's tiles: one for every block of the other side."""
     number = F.unix_date("day")
     placed = sets.select(
@@ -108,6 +129,7 @@ def _assign_tiles(sets: DataFrame, by: Sequence[str], span: int) -> DataFrame:
         F.pmod(number, span).alias("offset"),
         "piece",
         "words",
+        *carried,
     )
     tests, block = F.col("is_test"), F.col("block")
     blocks = placed.groupBy(*by, "is_test", "block").agg(F.sum(F.array_size("words")).alias("n"))
@@ -126,9 +148,23 @@ def _assign_tiles(sets: DataFrame, by: Sequence[str], span: int) -> DataFrame:
         "is_test",
         "offset",
         "words",
+        *carried,
     )
 
 
+def _overlaps_by_threshold(
+    shard: pa.Table, min_counts: Sequence[int]
+) -> Iterator[dict[str, pa.Array]]:
+    """``_overlaps`` under each ``min_count`` that leaves the shard a word, maybe on one side only.
+
+    A higher threshold only takes words away, so one shuffled copy of the sets serves them all.
+    """
+    for min_count in sorted(min_counts):
+        shard = shard.filter(pc.greater_equal(shard["reached"], min_count))
+        if len(shard):
+            yield {"min_count": pa.array([min_count], pa.int32())} | _overlaps(shard)
+
+
 def _overlaps(shard: pa.Table) -> dict[str, pa.Array]:
     """One row with a shard's days, their set sizes and the words that each two of them share."""
     # Training days take the matrix's first rows and test days the rest.

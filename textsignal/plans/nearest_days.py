@@ -86,8 +86,8 @@ def nearest_day_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     def per_threshold(rows: DataFrame) -> DataFrame:
         return rows.withColumn("min_count", F.explode(thresholds)).where("min_count <= reached")
 
-    sets = per_threshold(checkpoint(predictor.day_sets(tokens, vocabulary, _BY_SYMBOL)))
-    matches = most_similar(sets, ["min_count", *_BY_SYMBOL])
+    sets = checkpoint(predictor.day_sets(tokens, vocabulary, _BY_SYMBOL))
+    matches = most_similar(sets, _BY_SYMBOL, SWEPT_MIN_COUNTS)
     accuracies = (
         predictor.with_labels(matches, predictor.day_labels(texts, _BY_SYMBOL), _BY_SYMBOL)
         .groupBy("min_count")
