@@ -77,6 +77,13 @@ def test_the_job_gathers_sets_in_small_tasks_after_one_shuffle(
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_the_sweep_gathers_sets_in_small_tasks(spark, crowded_dir, gathered):
+    query = nearest_days.nearest_day_threshold_sweep
+    assert_same_records(records(query(spark, crowded_dir)), run_sql(STATEMENTS[query], crowded_dir))
+    (tokens,) = gathered
+    assert largest_share(tokens) < 0.5 / spark.sparkContext.defaultParallelism
+
+
 def test_the_sweep_shuffles_one_copy_of_the_sets_for_all_thresholds(spark, tmp_path, monkeypatch):
     # Headlines made up for the test. Above 25, B has no training set left and C no test set, and
     # no word reaches 200.

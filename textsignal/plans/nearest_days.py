nearest_day_threshold_sweep: gather word sets in tasks of bounded size

Symptom: The step that gathers each day's word set holds more per task as the headlines grow, until it spills to disk.
Evidence: collect_set falls back to sorting every word occurrence of its task, and there was one task per core. On 33 MB of headlines, 6 tasks held up to 336 MB of execution memory each.
Fix: Deal the texts evenly over one task per 2 MiB of stored text before gathering, so that neither more data nor one crowded day enlarges a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 578 s, shuffle 5.01 -> 3.16 GB, spill 0.84 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 2940 -> 2382 s, shuffle 28.78 -> 16.23 GB, spill 8.05 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 319 -> 202 MB; with hot keys, at 1 GB of input CPU 635 -> 604 s, shuffle 5.01 -> 3.16 GB, spill 0.84 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsignal.core.ordering import with_index
 from textsignal.core.outputs import publish
 from textsignal.core.session import concurrently
-from textsignal.core.storage import checkpoint
+from textsignal.core.storage import checkpoint, in_tasks_of
 from textsignal.operators import nearest_days as predictor
 from textsignal.operators.corpus import comment_tokens
 from textsignal.operators.headlines import DAY_KEYS, headline_tokens
@@ -86,7 +86,8 @@ def nearest_day_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     def per_threshold(rows: DataFrame) -> DataFrame:
         return rows.withColumn("min_count", F.explode(thresholds)).where("min_count <= reached")
 
-    sets = checkpoint(predictor.day_sets(tokens, vocabulary, _BY_SYMBOL))
+    dealt = in_tasks_of(texts, predictor.SET_TASK_BYTES)
+    sets = checkpoint(predictor.day_sets(headline_tokens(dealt), vocabulary, _BY_SYMBOL))
     matches = most_similar(sets, _BY_SYMBOL, SWEPT_MIN_COUNTS)
     accuracies = (
         predictor.with_labels(matches, predictor.day_labels(texts, _BY_SYMBOL), _BY_SYMBOL)
