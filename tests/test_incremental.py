@@ -5,16 +5,22 @@ from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import POST_HEADER, at, post
-from tests.support import assert_same_records, records, run_sql, tuples
+from tests.support import assert_same_records, records, run_sql, tuples, write_tables
 from tests.test_queries_match_sql import STATEMENTS
+from textsignal.core.joins import lookup_join
+from textsignal.core.outputs import ensure
 from textsignal.core.store import Table
 from textsignal.core.word_lists import Lexicon, WordList
 from textsignal.incremental.comments import CorpusStore, RelevantCommentStore
+from textsignal.incremental.headlines import HeadlineStore
 from textsignal.incremental.prices import PriceStore
+from textsignal.operators.headlines import with_day
 from textsignal.plans import backfills, streams
-from textsignal.sources.tables import SCHEMAS
+from textsignal.sources.headline_files import HEADLINE_FORMAT
+from textsignal.sources.tables import SCHEMAS, load_table
 from textsignal.streaming.forum import land_post_files
 from textsignal.streaming.microblog import track_daily_sentiment
 
@@ -44,6 +50,54 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_rows(
     assert set(tmp_path.rglob("batch=*")) == batches
 
 
+def test_headline_batches_are_planned_from_the_list_of_files(spark, tmp_path, monkeypatch):
+    def file(name, landed, *starts):
+        lines = [",".join(HEADLINE_FORMAT.header), *(start + "," * 24 for start in starts)]
+        return name, "A", at(f"2020-01-0{landed}"), "\n".join(lines)
+
+    # Headlines and faulty files made up for the test.
+    stored = [("A", "2016-01-01", 1, "old"), ("A", "2016-01-03", 1, "kept"), (None, "2016-01-01")]
+    files = [
+        file("a.csv", 1, "2016-01-01,1,first", "2016-01-02,1,first"),
+        file("b.csv", 2, "2016-01-01,0,twice", "2016-01-01,0,twice", "2016-01-02,0,second"),
+        file("c.csv", 2, "2016-01-02,,"),
+        file("d.csv", 3, "2016-01-03,up,rejected"),
+        file("e.csv", 4),
+        ("f.csv", "A", at("2020-01-05"), ""),
+    ]
+    data_dir = write_tables(tmp_path, {"daily_headlines": stored, "headline_files": files})
+    opened = []
+
+    def recording(session, path, build):
+        opened.extend(build().inputFiles())
+        return ensure(session, path, build)
+
+    monkeypatch.setattr("textsignal.incremental.batches.ensure", recording)
+    merged = backfills.headline_store_upsert(spark, data_dir)
+    assert tuples(merged.select("symbol", F.day("day"), "file_name", "label", "top1")) == [
+        (None, 1, None, None, None),
+        *[("A", 1, "b.csv", 0, "twice")] * 2,
+        ("A", 2, "c.csv", None, None),
+        ("A", 3, None, 1, "kept"),
+    ]
+    assert [os.path.basename(path) for path in opened] == ["headline_files.parquet"]
+
+
+def test_finding_last_deliveries_skips_the_initial_headlines(
+    spark, tiny_dir, tmp_path, monkeypatch, capsys
+):
+    def explaining(rows, last, *arguments):
+        last.explain()
+        return lookup_join(rows, last, *arguments)
+
+    monkeypatch.setattr("textsignal.incremental.headlines.lookup_join", explaining)
+    initial = with_day(load_table(spark, tiny_dir, "daily_headlines"))
+    store = HeadlineStore(spark, str(tmp_path))
+    store.initialise(initial)
+    assert store.read().count() == initial.count()
+    assert "PushedFilters: [IsNotNull(delivery.batch)]" in capsys.readouterr().out
+
+
 def test_a_late_title_rebuilds_only_the_days_of_its_thread(spark, tmp_path):
     store = CorpusStore(spark, str(tmp_path))
     first = [

@@ -14,14 +14,20 @@ BACKFILL_BATCHES = 3
 
 
 def batches_in_order(
-    rows: DataFrame, order: Column, store_path: str, count: int = BACKFILL_BATCHES
+    rows: DataFrame,
+    order: Column,
+    store_path: str,
+    count: int = BACKFILL_BATCHES,
+    sized_by: DataFrame | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(batch id, rows)`` for ranges of about equal size of a non-null numeric ``order``.
 
-    The ranges are kept beside the store, so a resumed backfill sees the same batches.
+    The ranges are kept beside the store, so a resumed backfill sees the same batches. If a smaller
+    table has the same ``order``, such as a list of files, ranges ``sized_by`` it spare a pass over
+    ``rows``.
     """
     quantiles = F.percentile_approx(order, [step / count for step in range(1, count + 1)])
-    plan = rows.agg(quantiles.alias("upper_ends"))
+    plan = (rows if sized_by is None else sized_by).agg(quantiles.alias("upper_ends"))
     upper_ends = ensure(rows.sparkSession, f"{store_path}_batches", lambda: plan).first().upper_ends
     for batch, (above, up_to) in enumerate(pairwise([None, *(upper_ends or [])[:-1], None])):
         part = rows if above is None else rows.where(order > above)

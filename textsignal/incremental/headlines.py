@@ -54,7 +54,8 @@ class WordCountStore:
 
 
 def _last_deliveries(rows: DataFrame) -> DataFrame:
-    delivered = rows.where(F.col("delivery").isNotNull())
+    # Every delivery has a batch. Parquet skips the initial rows by this field, not by the struct.
+    delivered = rows.where(F.col("delivery.batch").isNotNull())
     last = delivered.groupBy(*DAY_KEYS).agg(F.max("delivery").alias("last"))
     compared = lookup_join(rows, last, DAY_KEYS, "left")
     return compared.where(F.col("delivery").eqNullSafe(F.col("last"))).drop("last")

@@ -38,7 +38,8 @@ def headline_store_upsert(
     loaded = load_headline_files(spark, restore_headline_files(spark, data_dir), output_dir)
     arrivals = load_table(spark, data_dir, "headline_files").select("file_name", "landed_at")
     delivered = lookup_join(loaded, arrivals, ["file_name"])
-    for batch, rows in batches_in_order(delivered, F.unix_micros("landed_at"), store.table.path):
+    landed = F.unix_micros("landed_at")
+    for batch, rows in batches_in_order(delivered, landed, store.table.path, sized_by=arrivals):
         store.merge(rows, batch)
     return store.read()
 
